@@ -15,6 +15,9 @@ from staylake.sources.warehouse import Table, Warehouse
 
 LOAD_LOG = Table("audit", "load_log")
 
+# The library's own entries also say which kind of job made them, and under what name the file lay.
+_SCHEMA = f"{LOAD_LOG_SCHEMA}, loader string, stored_name string"
+
 # The outcomes of an attempt, as the log spells them.
 LOADED = "Loaded"
 FAILED = "Load failed"
@@ -22,15 +25,14 @@ SKIPPED = "Load skipped"
 
 
 def read_load_log(warehouse: Warehouse) -> DataFrame:
-    """The log, with a last column `loader` that names the kind of job behind each attempt."""
     if warehouse.exists(LOAD_LOG):
         return warehouse.read(LOAD_LOG)
-    return empty_frame(warehouse.spark, f"{LOAD_LOG_SCHEMA}, loader string")
+    return empty_frame(warehouse.spark, _SCHEMA)
 
 
 def import_load_log(warehouse: Warehouse, load_log: DataFrame) -> None:
-    """Start the warehouse's log with attempts that were made elsewhere. Their `loader` is null."""
-    entries = load_log.withColumn("loader", F.lit(None).cast("string"))
+    """Start the warehouse's log with attempts that were made elsewhere."""
+    entries = empty_frame(warehouse.spark, _SCHEMA).unionByName(load_log, allowMissingColumns=True)
     warehouse.publish(warehouse.stage_replace(LOAD_LOG, entries))
 
 
@@ -55,4 +57,5 @@ def log_entries(outcomes: DataFrame, loader: str, clock: datetime) -> DataFrame:
         F.col("message").alias("first_error_message"),
         instant(clock).alias("last_load_time"),
         F.lit(loader).alias("loader"),
+        "stored_name",
     )

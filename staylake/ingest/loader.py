@@ -6,37 +6,31 @@ together, so a load that stops at any point can be run again without losing or r
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
-from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.feeds import Feed
 from staylake.ingest import ledger
-from staylake.operators.joins import group_join
-from staylake.session import side_by_side
 from staylake.sources.landing import Landing
 from staylake.sources.raw_tables import RAW_TABLES, create_raw_tables
-from staylake.sources.scratch import materialize
 from staylake.sources.warehouse import Change, Warehouse
 
 
 class OnError(Enum):
-    """What a broken file holds back: all files that agree with it in this SQL expression."""
+    """What a broken file holds back besides itself: the files that share this SQL expression with it."""
 
-    SKIP_FILE = "path"
+    SKIP_FILE = None
     ABORT_FOLDER = "regexp_extract(path, '(?s)(.*)/')"
     ABORT_LOAD = "feed"
 
 
-@dataclass(frozen=True)
-class StagedLoad:
-    """A load that is written but not yet published. `outcomes` has each file's `status`."""
+class StagedLoad(NamedTuple):
+    """The raw rows and the log entries of a load, written but not yet published."""
 
-    outcomes: DataFrame
     rows: Change
     log: Change
 
@@ -53,30 +47,30 @@ def stage_load(
     force: bool = False,
 ) -> StagedLoad:
     """Check and read the pending ones among `files`, or all of them if forced."""
-    # The listing is split by file size. Joins would pack its tiny rows into a few tasks, so that
-    # split is restored before each pass over the files' contents.
+    # The listing is split by file size. A shuffle would pack its tiny rows into a few tasks, so that
+    # split is restored before each of the two passes over the files' contents.
     tasks = max(files.rdd.getNumPartitions(), 1)
     if not force:
         files = ledger.pending_files(files, ledger.read_load_log(warehouse)).repartition(tasks)
-    outcomes = _with_status(materialize(landing.inspect(files)), on_error)
-    accepted = outcomes.where(f"status = '{ledger.LOADED}' AND records > 0").repartition(tasks)
-    rows, log = side_by_side(
-        warehouse.spark,
-        partial(warehouse.stage_append, RAW_TABLES[feed], landing.read(accepted, feed, clock)),
-        partial(warehouse.stage_append, ledger.LOAD_LOG, ledger.log_entries(outcomes, loader, clock)),
-    )
-    return StagedLoad(outcomes, rows, log)
+    outcomes = _with_status(landing.inspect(files), on_error)
+    log = warehouse.stage_append(ledger.LOAD_LOG, ledger.log_entries(outcomes, loader, clock))
+
+    accepted = warehouse.added_rows(log).where("row_count > 0").withColumnRenamed("file_name", "path")
+    rows = landing.read(accepted.repartition(tasks), feed, clock)
+    return StagedLoad(warehouse.stage_append(RAW_TABLES[feed], rows), log)
 
 
 def _with_status(verdicts: DataFrame, on_error: OnError) -> DataFrame:
-    files = verdicts.withColumn("unit", F.expr(on_error.value))
-    broken = files.where("problem IS NOT NULL").groupBy("unit").agg(F.min("path").alias("culprit"))
+    culprit = F.when(F.isnotnull("problem"), F.col("path"))
+    if on_error.value:
+        # This window holds one small row per file, and so no more than the folder's listing does.
+        culprit = F.min(culprit).over(Window.partitionBy(F.expr(on_error.value)))
     status = (
         F.when(F.isnotnull("problem"), ledger.FAILED)
         .when(F.isnotnull("culprit"), ledger.SKIPPED)
         .otherwise(ledger.LOADED)
     )
-    return group_join(files, broken, ["unit"], "left").withColumns(
+    return verdicts.withColumn("culprit", culprit).withColumns(
         {"status": status, "message": F.expr("coalesce(message, 'Held back by ' || culprit)")}
     )
 
@@ -98,5 +92,5 @@ def bulk_load(
     load = stage_load(
         warehouse, landing, feed, files, clock, loader="bulk", on_error=on_error, force=force
     )
-    warehouse.publish(load.rows, load.log)
+    warehouse.publish(*load)
     return warehouse.added_rows(load.log)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +19,13 @@ NAME = "fair_price"
 
 _LABELS = ["neighbourhood", "room_type", "property_type"]
 _COUNTS = ["accommodates", "bedrooms", "beds", "minimum_nights"]
+_NUMBERS = {f"log_{count}": f"log1p(greatest({count}, 0))" for count in _COUNTS} | {
+    f"no_{count}": f"{count} IS NULL" for count in _COUNTS
+}
 
-# Labels are hashed, so the model has a fixed size however many there are, and new ones do no harm.
-_HASH_SLOTS = 1 << 14
+# The commonest labels get an effect of their own, and rarer or new ones count as average. With a
+# bounded number of effects the regression is solved exactly, in a single pass over the listings.
+_LABELS_WITH_EFFECT = 1000
 
 # Each effect is pulled towards zero as by this many average listings, which tames rare labels.
 _PRIOR_LISTINGS = 1.0
@@ -30,24 +35,24 @@ _LOG_PRICE_RANGE = (math.log(0.01), math.log(1e8))
 
 
 def _with_features(listings: DataFrame) -> DataFrame:
-    numbers = {}
-    for count in _COUNTS:
-        numbers[f"log_{count}"] = F.expr(f"log1p(greatest({count}, 0))")
-        numbers[f"no_{count}"] = F.isnull(count)
-    hasher = FeatureHasher(inputCols=_LABELS, outputCol="labels", numFeatures=_HASH_SLOTS)
-    hashed = hasher.transform(listings.withColumns(numbers))
-    return VectorAssembler(inputCols=["labels", *numbers], outputCol="features").transform(hashed)
+    labels = ", ".join(f"concat_ws('=', '{label}', {label})" for label in _LABELS)
+    numbers = (f"{value} AS {name}" for name, value in _NUMBERS.items())
+    return listings.selectExpr("*", f"array({labels}) AS labels", *numbers)
 
 
-def fit(training: DataFrame) -> LinearRegressionModel | None:
+def fit(training: DataFrame) -> PipelineModel | None:
     """Learn from listings with a price above zero. Without any there is no model."""
     if not (rows := training.count()):
         return None
-    regression = LinearRegression(regParam=_PRIOR_LISTINGS / rows, standardization=False, tol=1e-4)
-    return regression.fit(_with_features(training).select("features", F.log("price").alias("label")))
+    stages = [
+        CountVectorizer(inputCol="labels", outputCol="label_flags", vocabSize=_LABELS_WITH_EFFECT),
+        VectorAssembler(inputCols=["label_flags", *_NUMBERS], outputCol="features"),
+        LinearRegression(regParam=_PRIOR_LISTINGS / rows, standardization=False),
+    ]
+    return Pipeline(stages=stages).fit(_with_features(training).withColumn("label", F.log("price")))
 
 
-def score(listings: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
+def score(listings: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add `predicted_price`, which is 1 if there is no model."""
     if model is None:
         return listings.withColumn("predicted_price", F.lit(1.0))
@@ -77,6 +82,6 @@ def train_and_score(warehouse: Warehouse, sightings: DataFrame) -> DataFrame:
     )
     model = fit(listings.where("NOT is_holdout"))
     path = save_model(warehouse, NAME, model) if model else None
-    scored = score(listings, LinearRegressionModel.load(path) if path else None)
+    scored = score(listings, PipelineModel.load(path) if path else None)
     publish_card(warehouse, NAME, path, holdout_error(scored))
     return scored.drop(*_LABELS, *_COUNTS)

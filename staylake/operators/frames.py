@@ -18,6 +18,11 @@ def union_tagged(tag: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())
 
 
+def schema_of(rows: DataFrame) -> str:
+    """Names and types as DDL text."""
+    return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows of the given DDL schema, in a form that the optimizer knows to be empty."""
     return spark.sql(f"SELECT cast(NULL AS struct<{schema}>) AS row").select("row.*").limit(0)

@@ -27,6 +27,8 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every column expression doubles planning time.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A build compiles several hundred classes, and the checks that follow need many of them again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         **(settings or {}),
     }
     return tune(SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate())

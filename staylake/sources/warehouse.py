@@ -20,7 +20,7 @@ from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.operators.frames import empty_frame
+from staylake.operators.frames import empty_frame, schema_of
 from staylake.sources.folders import Folder, OwnFolder
 from staylake.sources.scratch import scratch_path
 
@@ -63,10 +63,6 @@ def every_partition(value: str | None) -> bool:
     return True
 
 
-def _schema_of(rows: DataFrame) -> str:
-    return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
-
-
 class Warehouse:
     """The tables under one root folder."""
 
@@ -117,7 +113,7 @@ class Warehouse:
 
     def stage_create(self, table: Table, like: DataFrame) -> Change:
         """Declare a table for rows such as those of `like`, without writing any."""
-        return Change(table, _schema_of(table.layout(like)))
+        return Change(table, schema_of(table.layout(like)))
 
     def stage_append(self, table: Table, rows: DataFrame) -> Change:
         """Write rows that are to be added to the table, which need not exist yet."""
@@ -130,7 +126,7 @@ class Warehouse:
         else:
             added = (write,)
         self._own_writes.update({(table, folder): target for folder in added})
-        return Change(table, _schema_of(rows), added)
+        return Change(table, schema_of(rows), added)
 
     def stage_replace(
         self, table: Table, rows: DataFrame, partitions: PartitionFilter = every_partition

@@ -64,6 +64,10 @@ def complete(statement: str) -> str:
     return re.sub(call, lambda use: f"({_SHORTHANDS[use[1]].replace('@', use[2])})", whole)
 
 
+def has_sql_spec(name: str) -> bool:
+    return name in _files()
+
+
 def sql_spec(name: str) -> str:
     """The self-contained SQL for the named result."""
     return complete(_files()[name])

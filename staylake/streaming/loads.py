@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylake.feeds import Feed
 from staylake.ingest import ledger
-from staylake.ingest.loader import OnError, stage_load
+from staylake.ingest.loader import OnError, StagedLoad, stage_load
 from staylake.operators.frames import union_tagged
 from staylake.sources.landing import Landing
 from staylake.sources.raw_tables import create_raw_tables
-from staylake.sources.warehouse import Change, Warehouse
+from staylake.sources.warehouse import Warehouse
 from staylake.streaming.sink import start_sink
 
 # How the load log names these loads.
@@ -40,11 +40,8 @@ def start_load(
     once, so a file that is corrected in place needs a bulk load or a reload.
     """
 
-    def stage(files: DataFrame) -> list[Change]:
-        load = stage_load(
-            warehouse, landing, feed, files, clock(), loader=LOADER, on_error=OnError.SKIP_FILE
-        )
-        return [load.rows, load.log]
+    def stage(files: DataFrame) -> StagedLoad:
+        return stage_load(warehouse, landing, feed, files, clock(), loader=LOADER, on_error=OnError.SKIP_FILE)
 
     create_raw_tables(warehouse)
     files = landing.arriving_files(feed, files_per_batch)

@@ -68,7 +68,7 @@ def _start(
         )
         return [*changes, quarantined]
 
-    return start_sink(raw, warehouse, target.name, stage, every)
+    return start_sink(raw.select(spec.raw_columns), warehouse, target.name, stage, every)
 
 
 def start_calendar_fact(

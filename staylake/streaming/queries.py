@@ -66,7 +66,8 @@ def stream_load_ledger(
     data = Dataset(spark, data_dir)
     warehouse = _warehouse_with_log(data)
     replay_arrivals(data.landing_files(), warehouse, FEEDS, clock)
-    return read_load_log(warehouse).where(F.col("loader") == loads.LOADER).drop("load_id", "loader")
+    entries = read_load_log(warehouse).where(F.col("loader") == loads.LOADER)
+    return entries.drop("load_id", "loader", "stored_name")
 
 
 def stream_load_status(

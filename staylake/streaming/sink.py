@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from staylake.operators.frames import empty_frame, schema_of
 from staylake.sources.warehouse import Change, Warehouse
 
 
@@ -28,7 +29,10 @@ def start_sink(
 
     def publish(batch: DataFrame, number: int) -> None:
         if number > warehouse.last_batch(name):
-            warehouse.publish(*stage_batch(batch), batch=(name, number))
+            # Each stream has a session of its own, which would start its own Python workers and may
+            # have adaptive execution turned off. A union belongs to the session of its left side.
+            rows = empty_frame(warehouse.spark, schema_of(batch)).union(batch)
+            warehouse.publish(*stage_batch(rows), batch=(name, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)
