@@ -66,6 +66,14 @@ class Star:
         """The models over a warehouse's raw tables."""
         return cls(warehouse.spark, lambda feed: warehouse.read(RAW_TABLES[feed]), run_date)
 
+    @classmethod
+    def as_built(cls, warehouse: Warehouse) -> Star:
+        """The marts as a warehouse stores them, and the staging models over its raw tables."""
+        star = cls.of_warehouse(warehouse)
+        for mart in MARTS:
+            star.use_stored(warehouse, mart)
+        return star
+
     def loaded_before(self, clock: datetime) -> Star:
         """The models as a run at `clock` would have built them."""
         known = F.col("_loaded_at") < instant(clock)

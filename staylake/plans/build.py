@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from staylake.models.star import CALENDAR_FACT, VIEWS, Star
 from staylake.operators.frames import union_tagged
-from staylake.plans.calendar_fact import update_fact
+from staylake.plans.calendar_fact import reprocess_fact, update_fact
 from staylake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,23 +43,31 @@ class BuildError(Exception):
         return ", ".join(f"{name} {outcome}" for name, outcome in self.outcomes.items() if outcome != BUILT)
 
 
-def build_models(warehouse: Warehouse, star: Star, full_refresh: bool = False) -> None:
+def build_models(
+    warehouse: Warehouse, star: Star, full_refresh: bool = False, reprocess_from: date | None = None
+) -> None:
     """Publish the staging views, store the marts and quarantine the rejects.
 
-    The calendar fact is merged into unless `full_refresh` is set. When a model fails, those that
-    read it are skipped and keep their stored tables, the rest are built, and `BuildError` is raised.
+    New snapshots are merged into the calendar fact, unless it is to be rebuilt in full or from a
+    given snapshot on. When a model fails, those that read it are skipped and keep their stored
+    tables, the rest are built, and `BuildError` is raised.
     """
 
+    def publish(model: str) -> None:
+        if model in VIEWS:
+            star.publish_view(model)
+        elif model != CALENDAR_FACT.name or full_refresh:
+            star.store(warehouse, model)
+        elif reprocess_from and warehouse.exists(CALENDAR_FACT):
+            reprocess_fact(warehouse, star, reprocess_from)
+        else:
+            update_fact(warehouse, star)
+
     def build(model: str, inputs: list[Future[str]]) -> str:
         if any(outcome.result() != BUILT for outcome in inputs):
             return SKIPPED
         try:
-            if model in VIEWS:
-                star.publish_view(model)
-            elif model == CALENDAR_FACT.name and not full_refresh:
-                update_fact(warehouse, star)
-            else:
-                star.store(warehouse, model)
+            publish(model)
         except Exception:
             log.exception("Could not build %s", model)
             return FAILED

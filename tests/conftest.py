@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -43,8 +44,11 @@ def settings(spark):
             spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
-        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    for key, value in reversed(before.items()):
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture(scope="session")
@@ -69,3 +73,25 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def landing(spark, tmp_path) -> Landing:
     return Landing(spark, str(tmp_path / "landing area"))
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Make a job crash just "before" or just "after" it publishes the first rows it has written."""
+
+    @contextmanager
+    def crashing(warehouse: Warehouse, moment: str):
+        publish = warehouse.publish
+
+        def publish_and_crash(*changes, **options):
+            has_rows = any(change.added for change in changes)
+            if moment == "after" or not has_rows:
+                publish(*changes, **options)
+            if has_rows:
+                raise OSError("planted crash")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="planted crash"):
+            patch.setattr(warehouse, "publish", publish_and_crash)
+            yield
+
+    return crashing
