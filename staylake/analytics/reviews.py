@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staylake.feeds import FILE_ORDER
 from staylake.functions.dates import month_start
 from staylake.functions.keys import key_or_unknown, text_identity
+from staylake.models.dimensions import join_days
 from staylake.models.facts import sighting_periods
 from staylake.models.staging import REVIEW_STAGING, Field
 from staylake.operators.dedup import keep_first
@@ -61,7 +62,7 @@ def review_revisions(raw_reviews: DataFrame) -> DataFrame:
 def review_trend(reviews: DataFrame, dim_listing: DataFrame, dim_date: DataFrame) -> DataFrame:
     """A gap-free monthly series of reviews per neighbourhood, with yearly comparisons."""
     series = Window.partitionBy("neighbourhood").orderBy("month_start")
-    dated = reviews.join(dim_date, F.expr("review_date = date_day"), "left_semi")
+    dated = join_days(reviews, dim_date, "review_date")
     months_to_next = F.months_between(F.lead("month_start").over(series), "month_start").cast("int")
     return (
         current_version_join(dated, dim_listing, "listing_id", ["neighbourhood"])

@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Texts that stand for a missing value in snapshot files.
-NULL_TOKENS = ("", "N/A", "NULL")
-
 _NUMBER = r"^ *[+-]?(\d++\.?\d*+|\.\d++) *\z"
 _DATE = r"\d{4}-\d\d-\d\d"
 
@@ -21,11 +18,6 @@ def _decimal(text: str, precision: int, scale: int) -> str:
     return f"if({text} RLIKE r'{_NUMBER}', try_cast({text} AS decimal({precision}, {scale})), NULL)"
 
 
-def parse_text(column: str) -> Column:
-    """The text as it stands, or null if it is exactly one of `NULL_TOKENS`."""
-    return F.expr(f"if(`{column}` IN {NULL_TOKENS}, NULL, `{column}`)")
-
-
 def parse_whole(column: str) -> Column:
     """A 64-bit id or count. Padding is ignored and fractions round half away from zero."""
     text = f"`{column}`"

@@ -58,6 +58,14 @@ def dim_host(stg_hosts: DataFrame) -> DataFrame:
     return with_unknown_member(versions, "host_key", "host_name")
 
 
+def join_days(rows: DataFrame, dim_date: DataFrame, on: str) -> DataFrame:
+    """The rows whose date `on` is in the date dimension, with that day's attributes.
+
+    The dimension has a row per day, whatever the size of the data, so it is always broadcast.
+    """
+    return rows.join(F.broadcast(dim_date.withColumnRenamed("date_day", on)), on)
+
+
 def dim_date(spark: SparkSession, run_date: date, load_log: DataFrame | None = None) -> DataFrame:
     """One row per day, far enough past the run date for a year of calendar nights.
 

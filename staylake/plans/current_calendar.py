@@ -13,9 +13,7 @@ from staylake.operators.merge import stage_merge
 from staylake.sources.warehouse import Table, Warehouse
 
 # A snapshot looks a year ahead, so merging one leaves all earlier quarters as they are.
-CURRENT_CALENDAR = Table(
-    "marts", "current_calendar", "quarter", lambda rows: rows.hint("rebalance", "quarter")
-)
+CURRENT_CALENDAR = Table("marts", "current_calendar", "quarter")
 
 _KEY = ["listing_id", "calendar_date"]
 _STATE = ["is_available", "price", "minimum_nights", "snapshot_date"]

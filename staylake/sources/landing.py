@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from staylake.feeds import FEEDS, Feed
 from staylake.functions.dates import instant
-from staylake.functions.parsing import parse_text
 from staylake.operators.frames import empty_frame
 from staylake.sources import snapshot_csv
 from staylake.sources.folders import Folder
@@ -99,9 +98,7 @@ class Landing:
             partial(snapshot_csv.read_files, self.root.url, feed.columns),
             f"{feed.payload_schema}, _source_file string, _file_row bigint",
         )
-        return records.withColumns(
-            {column: parse_text(column) for column in feed.columns} | {"_loaded_at": instant(loaded_at)}
-        )
+        return records.withColumn("_loaded_at", instant(loaded_at))
 
     def _described(self, listing: DataFrame) -> DataFrame:
         stored_name = F.expr(f"substring(path, {len(self.root.url) + 2})")

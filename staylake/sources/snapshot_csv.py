@@ -2,91 +2,145 @@
 
 Spark's CSV source cannot give a load what it needs. It maps fields by position, so it shifts a file
 whose layout has changed; it does not number records; and it passes a file that was cut off inside a
-quoted field. These functions stream each file through the standard library's strict reader
-instead, a block of records at a time. Gzip cannot be split, so either way one task reads one file.
+quoted field. Here each file is streamed in blocks of records: one pattern checks a block's quoting,
+Arrow's reader parses it, and no Python runs per row. Gzip cannot be split, so either way one task
+reads one file.
 
 This module is shipped to the executors with each job, and so imports nothing from the package.
 """
 
 from __future__ import annotations
 
-import csv
 import gzip
-import io
 import re
 import sys
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from functools import partial
-from itertools import batched, chain
+from itertools import chain
 from urllib.parse import quote
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.fs
+import pyarrow.compute as pc
+from pyarrow import csv, fs
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]
 
+# Texts that stand for a missing value in snapshot files.
+NULL_TOKENS = ("", "N/A", "NULL")
+
 VERDICT_SCHEMA = "header array<string>, records bigint, problem string, message string"
 _VERDICT = pa.struct(
-    {
-        "header": pa.list_(pa.string()),
-        "records": pa.int64(),
-        "problem": pa.string(),
-        "message": pa.string(),
-    }
+    {"header": pa.list_(pa.string()), "records": pa.int64(), "problem": pa.string(), "message": pa.string()}
 )
 
-_FIELDS_PER_BLOCK = 50_000
+BLOCK_BYTES = 4 << 20
 
-# The reader takes any carriage return for a line end, so one that no line feed follows is escaped.
-# The escape is a lone surrogate, which text decoded from UTF-8 cannot hold.
-_ESCAPE = "\ud800"
-_LONE_RETURN = re.compile(r"\r(?!\n)")
+# A record that has not ended after this many bytes is taken for a runaway quote.
+_MAX_RECORD_BYTES = 256 << 20
 
+# A quote opens a field only at the field's start, and must then close it. Elsewhere it is text.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_RECORD = rf'(?:[^"\n]++|(?<=[^,\n])"|{_QUOTED}(?=,|\r?\n))*+\n'
+_RECORDS = re.compile(f"(?:{_RECORD})*+".encode())
+_HEADER = re.compile(rf"(?:\r?\n)*+({_RECORD})".encode())
 
-def _file_system(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(root, safe=":/@")))
+# Arrow takes a lone carriage return for a line end and may trip over a NUL, so these are escaped
+# while it parses. Each entry is a character, the pattern that finds it, and its escape.
+_ESCAPES = (("\x1b", rb"\x1b", "\x1be"), ("\r", rb"\r(?!\n)", "\x1br"), ("\0", rb"\0", "\x1bz"))
 
 
-def _rows(batches: Batches) -> Iterator[dict]:
-    return chain.from_iterable(batch.to_pylist() for batch in batches)
+class BadRecord(Exception):
+    """Its arguments are the number of sound data records before it, and what is wrong with it."""
 
 
-@contextmanager
-def _records(store: pyarrow.fs.FileSystem, location: str) -> Iterator[Iterator[list[str]]]:
-    """The file's records, header included, without empty lines."""
-    csv.field_size_limit(2**31 - 1)
-    with store.open_input_stream(location, compression=None, buffer_size=1 << 20) as packed:
-        text = io.TextIOWrapper(gzip.GzipFile(fileobj=packed), encoding="utf-8", newline="\n")
-        lines = chain(map(partial(_LONE_RETURN.sub, _ESCAPE + "\r"), text), ["\n"])
-        yield filter(None, csv.reader(lines, strict=True, escapechar=_ESCAPE))
+def _file_system(root: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(root, safe=":/@")))
 
 
-def _verdict(records: Iterator[list[str]], columns: Sequence[str], header_only: bool) -> tuple:
+def _blocks(store: fs.FileSystem, location: str) -> Iterator[bytes | None]:
+    """A file in pieces of whole, well quoted records, then None if any other text is left."""
+    with store.open_input_stream(location, compression=None, buffer_size=1 << 20) as packed:
+        text, rest = gzip.GzipFile(fileobj=packed), bytearray()
+        for more in chain(iter(lambda: text.read(BLOCK_BYTES), b""), [b"\r\n"]):
+            rest += more
+            if block := _RECORDS.match(rest)[0]:
+                block.decode()  # Raises unless the block is UTF-8.
+                yield block
+                del rest[: len(block)]
+            elif len(rest) > _MAX_RECORD_BYTES:
+                break
+    if rest:
+        yield None
+
+
+def _split_header(blocks: Iterator[bytes | None]) -> tuple[list[str], Iterator[bytes | None]]:
+    """The column names, none for an empty file, and the blocks of data records."""
+    for block in blocks:
+        if block is None:
+            raise BadRecord(0, "a quoted name does not close properly")
+        if first := _HEADER.match(block):
+            names = re.findall(f"(?:({_QUOTED})|([^,]*)),", re.sub(r"\r?\n\Z", ",", first[1].decode()))
+            header = [plain or quoted[1:-1].replace('""', '"') for quoted, plain in names]
+            return header, chain([block[first.end() :]], blocks)
+    return [], blocks
+
+
+def _tables(header: list[str], blocks: Iterator[bytes | None]) -> Iterator[tuple[int, pa.Table]]:
+    """Each block as a table of text columns, after the number of data records that precede it."""
+    before, faults = 0, []
+
+    def refuse(row: csv.InvalidRow) -> str:
+        fault = f"{row.actual_columns} fields where the header has {len(header)}"
+        faults.append(BadRecord(before + row.number - 1, fault))
+        return "error"
+
+    parsing = csv.ParseOptions(newlines_in_values=True, invalid_row_handler=refuse)
+    types = dict.fromkeys(header, pa.string())
+    converting = csv.ConvertOptions(column_types=types, null_values=NULL_TOKENS, strings_can_be_null=True)
+    for block in blocks:
+        if block is None:
+            raise BadRecord(before, "a quoted field never closes, or has text after its closing quote")
+        # The leading empty line keeps Arrow from mistaking a first character for a byte order mark.
+        text = b"\n" + block
+        for character, pattern, escape in _ESCAPES:
+            if character.encode() in block:
+                text = re.sub(pattern, escape.encode(), text)
+        reading = csv.ReadOptions(column_names=header, block_size=len(text), use_threads=False)
+        try:
+            table = csv.read_csv(pa.BufferReader(text), reading, parsing, converting)
+        except pa.ArrowInvalid as error:
+            raise faults[0] if faults else error from None
+        if len(text) > len(block) + 1:
+            for character, _, escape in reversed(_ESCAPES):
+                table = pa.table([pc.replace_substring(c, escape, character) for c in table.columns], header)
+        yield before, table
+        before += table.num_rows
+
+
+def _verdict(blocks: Iterator[bytes | None], columns: Sequence[str], header_only: bool) -> tuple:
     """The fields of `VERDICT_SCHEMA`. `records` counts the data records before the first problem."""
-    header, count = None, 0
+    header, records = None, 0
     try:
-        header = next(records, None)
-        for position, name in enumerate(header or ()):
+        header, blocks = _split_header(blocks)
+        for position, name in enumerate(header):
             if name not in columns or name in header[:position]:
                 fault = "repeated" if name in columns else "unknown"
                 return header, 0, "bad header", f"Column {name!r} is {fault}"
-        for width in () if header_only else map(len, records):
-            if width != len(header):
-                raise csv.Error(f"{width} fields where the header has {len(header)}")
-            count += 1
-    except csv.Error as error:
+        for _, table in () if header_only else _tables(header, blocks):
+            records += table.num_rows
+    except BadRecord as error:
+        records, fault = error.args
         if header is None:
-            return None, 0, "bad header", f"Header: {error}"
-        return header, count, "bad record", f"Record {count + 1}: {error}"
+            return None, 0, "bad header", f"Header: {fault}"
+        return header, records, "bad record", f"Record {records + 1}: {fault}"
     except (gzip.BadGzipFile, EOFError, zlib.error, UnicodeDecodeError) as error:
-        return header, count, "bad file", f"Not whole gzipped UTF-8 text: {error}"
-    return header, count, None, None
+        return header, records, "bad file", f"Not whole gzipped UTF-8 text: {error}"
+    return header or None, records, None, None
 
 
 def inspect_files(
@@ -95,10 +149,10 @@ def inspect_files(
     """Add a verdict to each row of `files`, which give a `stored_name` and a `feed`."""
     store, base = _file_system(root)
     for batch in files:
-        verdicts = []
-        for file in batch.to_pylist():
-            with _records(store, f"{base}/{file['stored_name']}") as records:
-                verdicts.append(_verdict(records, columns[file["feed"]], header_only))
+        verdicts = [
+            _verdict(_blocks(store, f"{base}/{file['stored_name']}"), columns[file["feed"]], header_only)
+            for file in batch.to_pylist()
+        ]
         added = pa.array(verdicts, _VERDICT).flatten()
         yield pa.record_batch(batch.columns + added, batch.schema.names + _VERDICT.names)
 
@@ -106,18 +160,15 @@ def inspect_files(
 def read_files(root: str, columns: Sequence[str], files: Batches) -> Batches:
     """The records of sound files, mapped to `columns` by name, with path and record number."""
     store, base = _file_system(root)
-    for file in _rows(files):
-        with _records(store, f"{base}/{file['stored_name']}") as records:
-            header, first_row = next(records, []), 1
-            for block in batched(records, _FIELDS_PER_BLOCK // len(columns)):
-                size = len(block)
-                arrays = dict.fromkeys(columns, pa.nulls(size, pa.string()))
-                for name, *texts in zip(header, *block, strict=True):
-                    arrays[name] = pa.array(texts, pa.string())
-                arrays["_source_file"] = pa.repeat(file["path"], size)
-                arrays["_file_row"] = pa.array(range(first_row, first_row + size), pa.int64())
-                first_row += size
-                yield pa.record_batch(arrays)
+    for file in chain.from_iterable(batch.to_pylist() for batch in files):
+        header, blocks = _split_header(_blocks(store, f"{base}/{file['stored_name']}"))
+        for before, table in _tables(header, blocks):
+            size = table.num_rows
+            arrays = dict.fromkeys(columns, pa.nulls(size, pa.string()))
+            arrays.update(zip(header, table.columns, strict=True))
+            arrays["_source_file"] = pa.repeat(file["path"], size)
+            arrays["_file_row"] = np.arange(1, size + 1) + before
+            yield from pa.table(arrays).to_batches()
 
 
 def write_files(root: str, objects: Batches) -> Batches:

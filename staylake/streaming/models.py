@@ -32,23 +32,18 @@ from staylake.streaming.sink import start_sink
 # It does not limit parallelism, because a large bucket is written as many files.
 _BUCKETS = 8
 
+LIVE_REVIEWS = Table("live", "reviews", "bucket")
+LIVE_MONTHLY_REVIEWS = Table("live", "monthly_reviews", "bucket")
+LIVE_LISTINGS = Table("live", "dim_listing", "bucket")
+LOAD_QUALITY = Table("live", "calendar_load_quality")
+LIVE_REJECTS = Table("audit", "stream_rejects")
 
-def _bucketed(layer: str, name: str) -> Table:
-    return Table(layer, name, "bucket", lambda rows: rows.hint("rebalance", "bucket"))
+_COUNTED_REVIEWS = Table("state", "counted_reviews", "bucket")
+_SIGHTINGS = Table("state", "listing_sightings", "bucket")
 
 
 def _with_bucket(rows: DataFrame, key: str) -> DataFrame:
-    return rows.withColumn("bucket", F.expr(f"if({key} IS NULL, NULL, pmod(xxhash64({key}), {_BUCKETS}))"))
-
-
-LIVE_REVIEWS = _bucketed("live", "reviews")
-LIVE_MONTHLY_REVIEWS = _bucketed("live", "monthly_reviews")
-LIVE_LISTINGS = _bucketed("live", "dim_listing")
-LOAD_QUALITY = Table("live", "calendar_load_quality")
-LIVE_REJECTS = Table("audit", "stream_rejects")
-
-_COUNTED_REVIEWS = _bucketed("state", "counted_reviews")
-_SIGHTINGS = _bucketed("state", "listing_sightings")
+    return rows.withColumn("bucket", F.when(F.isnotnull(key), F.pmod(F.xxhash64(key), _BUCKETS)))
 
 
 def _start(

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 
 from staylake.analytics.availability import open_and_closed_days
 from staylake.analytics.queries import approx_distinct_reviewers
+from staylake.feeds import CALENDAR
 from staylake.learning import fair_price, night_pickup, segments
 from staylake.learning.training import model_card
 from staylake.models.star import Star
@@ -49,7 +50,7 @@ def test_holdout_prices_teach_nothing_and_odd_listings_get_a_price(spark, wareho
 
 
 def test_pickup_is_predicted_for_unseen_listings(spark, warehouse, largest):
-    scored = night_pickup.train_and_score(warehouse, open_and_closed_days(Star.of(spark, largest).calendar_nights))
+    scored = night_pickup.train_and_score(warehouse, open_and_closed_days(Star.of(spark, largest).raw(CALENDAR)))
     outcomes = """SELECT listing_id, previous_snapshot AS snapshot_date, calendar_date, NOT is_open AS was_closed,
                          listing_id % 5 = 0 AS is_holdout
                   FROM compared_nights WHERE was_open"""
@@ -66,7 +67,7 @@ def test_pickup_is_predicted_for_unseen_listings(spark, warehouse, largest):
 @pytest.mark.parametrize(("listing", "chance"), [(5, 0.5), (1, 1.0)], ids=["no training", "one outcome"])
 def test_pickup_with_next_to_nothing_to_learn_from(spark, warehouse, listing, chance):
     calendar = [seen(day, listing_id=listing, date="2025-05-31", available=flag) for day, flag in [(JAN, "t"), (FEB, "f")]]
-    months = open_and_closed_days(star_of(spark, calendar=calendar).calendar_nights)
+    months = open_and_closed_days(star_of(spark, calendar=calendar).raw(CALENDAR))
     assert bag(night_pickup.train_and_score(warehouse, months), "was_closed", "close_probability") == bag([(True, chance)])
 
 

@@ -31,7 +31,6 @@ CONVERSIONS = {
         "2024-02-29": date(2024, 2, 29),
         **dict.fromkeys(["2025-02-29", "2025-1-15", "2025", " 2025-01-15", "2025-01-15\n", "0000-01-01"]),
     },
-    parsing.parse_text: {"": None, "N/A": None, "NULL": None, "null": "null", " ": " ", "N/A ": "N/A "},
     parsing.snapshot_date_from_path: {
         "calendar/dt=2025-01-15/c.csv.gz": JAN,
         "dt=soon/dt=2025-01-15/dt=2025-02-15": JAN,
