@@ -2,24 +2,22 @@
 
 The calendar is by far the largest table. Its nights are therefore always added up per listing and
 snapshot first, and only these totals are joined to dimensions. `calendar` may be the staged calendar
-or the stored fact.
+or the stored fact, and `months` is `open_and_closed_days`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.feeds import FILE_ORDER
-from staylake.functions.dates import month_start
 from staylake.functions.measures import total_cents
+from staylake.models.calendar_months import with_previous_calendar
 from staylake.models.dimensions import join_days
 from staylake.models.facts import with_dimension_keys
 from staylake.models.pricing import PEER_GROUP
-from staylake.models.staging import CALENDAR_STAGING, NIGHT, SIGHTING
-from staylake.operators.day_sets import day_runs, day_set
-from staylake.operators.dedup import keep_first
-from staylake.operators.joins import all_present, group_join, lookup_join, point_in_time_join
+from staylake.models.staging import SIGHTING
+from staylake.operators.day_sets import day_runs
+from staylake.operators.joins import group_join, lookup_join, point_in_time_join
 from staylake.operators.quantiles import exact_median
 from staylake.sources.scratch import materialize
 
@@ -81,57 +79,6 @@ def weekend_rates_by_host_status(
     )
 
 
-def open_and_closed_days(raw_calendar: DataFrame) -> DataFrame:
-    """The `open` and the `closed` days per listing, snapshot and month. A night's first row counts.
-
-    This says what `calendar_nights` says, without shuffling a row per night. Files list nights in
-    order, so the records of a month form a strip in which record number minus day is constant. A
-    strip holds each day once, and if one strip precedes another in file order on one day, it does
-    so on all. Whole strips can therefore be laid over one another. Rows in any other order only
-    make for shorter strips.
-    """
-    month = [*SIGHTING, "month_start"]
-    strips = (
-        CALENDAR_STAGING.accepted(raw_calendar)
-        .where(all_present(*NIGHT))
-        .withColumn("month_start", month_start("calendar_date"))
-        .withColumn("_file_row", F.col("_file_row") - F.dayofmonth("calendar_date"))
-        .groupBy(*month, *FILE_ORDER)
-        .agg(
-            day_set("calendar_date").alias("days"),
-            day_set("calendar_date", "is_available").alias("open"),
-            day_set("calendar_date", "NOT is_available").alias("closed"),
-        )
-    )
-    # Of strips that cover the same days only the first can show. That leaves few even of a listing
-    # that repeats its nights endlessly, so from here on each listing can stay in one partition.
-    strips = keep_first(strips, [*month, "days"], FILE_ORDER, [*FILE_ORDER, "open", "closed"])
-    above = Window.partitionBy(*month).orderBy(*FILE_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        strips.repartition("listing_id")
-        .withColumn("covered", F.zeroifnull(F.bit_or("days").over(above)))
-        .groupBy(*month)
-        .agg(F.expr("bit_or(open & ~covered) AS open"), F.expr("bit_or(closed & ~covered) AS closed"))
-    )
-
-
-def with_previous_calendar(months: DataFrame, *columns: str) -> DataFrame:
-    """The months that the listing's `previous_snapshot` has too, with `was_open` and `was_closed`.
-
-    The earlier values of further `columns` are added in the same way.
-    """
-    edition = F.dense_rank().over(Window.partitionBy("listing_id").orderBy("snapshot_date"))
-    same_month = Window.partitionBy("listing_id", "month_start").orderBy("snapshot_date")
-    earlier = {"_previous_edition": "_edition", "previous_snapshot": "snapshot_date"}
-    earlier |= {f"was_{column}": column for column in ("open", "closed", *columns)}
-    return (
-        months.withColumn("_edition", edition)
-        .withColumns({name: F.lag(column).over(same_month) for name, column in earlier.items()})
-        .where("_previous_edition = _edition - 1")
-        .drop("_edition", "_previous_edition")
-    )
-
-
 def booking_pickup(months: DataFrame) -> DataFrame:
     """The nights that closed or reopened since each listing's previous calendar."""
     nights = {

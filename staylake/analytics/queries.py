@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylake import defaults
 from staylake.analytics import availability, hosts, listings, prices, revenue, reviews
-from staylake.feeds import CALENDAR, LISTINGS, REVIEWS
+from staylake.feeds import LISTINGS, REVIEWS
 from staylake.models.star import Star
 from staylake.sources.dataset import Dataset
 
@@ -29,14 +29,12 @@ def weekend_rates_by_host_status(spark: SparkSession, data_dir: str) -> DataFram
 
 def booking_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nights that closed or reopened between a listing's calendars: a direct sign of bookings."""
-    months = availability.open_and_closed_days(Dataset(spark, data_dir).raw(CALENDAR))
-    return availability.booking_pickup(months)
+    return availability.booking_pickup(Star.of(spark, data_dir).calendar_months)
 
 
 def unavailable_night_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each calendar's runs of consecutive unavailable nights."""
-    months = availability.open_and_closed_days(Dataset(spark, data_dir).raw(CALENDAR))
-    return availability.unavailable_night_runs(months)
+    return availability.unavailable_night_runs(Star.of(spark, data_dir).calendar_months)
 
 
 def listings_as_of(spark: SparkSession, data_dir: str, as_of: date = defaults.AS_OF_DAY) -> DataFrame:

@@ -28,6 +28,20 @@ from staylake.streaming.loads import load_status, start_load, utc_now
 log = logging.getLogger(__name__)
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
+_ARGUMENTS = {
+    "landing": {"help": "root folder of the landing area"},
+    "feed": {"choices": _FEEDS},
+    "snapshot": {"type": date.fromisoformat, "help": "YYYY-MM-DD"},
+    "query": {},
+    "data_dir": {"help": "folder of Parquet tables"},
+    "--feed": {"choices": _FEEDS, "action": "append", "help": "default: all feeds"},
+    "--on-error": {"choices": [mode.name.lower() for mode in OnError], "default": "abort_folder"},
+    "--force": {"action": "store_true", "help": "also load files that were loaded before"},
+    "--every": {"help": "an interval such as '5 minutes'"},
+    "--full-refresh": {"action": "store_true", "help": "rebuild the whole calendar fact"},
+    "--reprocess-from": {"type": date.fromisoformat, "help": "rebuild it from this snapshot on"},
+    "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
+}
 
 
 def _feeds(args: Namespace) -> list[Feed]:
@@ -113,37 +127,46 @@ def _refresh(warehouse: Warehouse, args: Namespace) -> bool:
     return not refresh(warehouse, Landing(warehouse.spark, args.landing), args.clock).quality.errors
 
 
+def _sql(warehouse: Warehouse, args: Namespace) -> bool:
+    """Run a Spark SQL query over the raw tables, the models and the load log."""
+    star = Star.as_built(warehouse)
+    for name, rows in (star.relations() | {"load_log": ledger.read_load_log(warehouse)}).items():
+        rows.createOrReplaceTempView(name)
+    warehouse.spark.sql(args.query).show(args.rows, truncate=False)
+    return True
+
+
+def _tidy(warehouse: Warehouse, args: Namespace) -> bool:
+    """Compact the load log, and list the folders that no table uses any more. Nothing is erased."""
+    ledger.compact_load_log(warehouse)
+    print(*warehouse.unused_folders(), sep="\n")
+    return True
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="staylake")
     parser.add_argument("--warehouse", required=True, help="root folder of the tables")
     parser.add_argument("--clock", type=datetime.fromisoformat, default=utc_now(), help="UTC; default: now")
     commands = parser.add_subparsers(required=True)
 
-    def command(run: Callable[[Warehouse, Namespace], bool]) -> ArgumentParser:
+    def command(run: Callable[[Warehouse, Namespace], bool], *arguments: str) -> None:
         options = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
-        return options
-
-    load, watch, reload, withdraw, build, cycle = map(
-        command, (_load, _watch, _reload, _withdraw, _build, _refresh)
-    )
-    for options in (load, watch, reload, cycle):
-        options.add_argument("landing", help="root folder of the landing area")
-    for options in (load, watch, withdraw):
-        options.add_argument("--feed", choices=_FEEDS, action="append", help="default: all feeds")
-    load.add_argument("--on-error", choices=[mode.name.lower() for mode in OnError], default="abort_folder")
-    load.add_argument("--force", action="store_true", help="also load files that were loaded before")
-    watch.add_argument("--every", help="an interval such as '5 minutes'")
-    reload.add_argument("feed", choices=_FEEDS)
-    for options in (reload, withdraw):
-        options.add_argument("snapshot", type=date.fromisoformat)
-    scope = build.add_mutually_exclusive_group()
-    scope.add_argument("--full-refresh", action="store_true", help="rebuild the whole calendar fact")
-    scope.add_argument("--reprocess-from", type=date.fromisoformat, help="rebuild it from this snapshot on")
+        for argument in arguments:
+            options.add_argument(argument, **_ARGUMENTS[argument])
+
+    command(_refresh, "landing")
+    command(_load, "landing", "--feed", "--on-error", "--force")
+    command(_watch, "landing", "--feed", "--every")
+    command(_reload, "landing", "feed", "snapshot")
+    command(_withdraw, "snapshot", "--feed")
+    command(_build, "--full-refresh", "--reprocess-from")
     command(_check)
     command(_freshness)
-    command(_history).add_argument("--rows", type=int, default=50)
-    command(_import).add_argument("data_dir", help="folder of Parquet tables")
+    command(_history, "--rows")
+    command(_sql, "query", "--rows")
+    command(_import, "data_dir")
+    command(_tidy)
     return parser
 
 

@@ -12,7 +12,7 @@ from staylake.feeds import CALENDAR, FEEDS, LISTINGS, ROOM_TYPES, Feed
 from staylake.functions.dates import instant
 from staylake.functions.parsing import snapshot_date_from_path
 from staylake.ingest.ledger import FAILED, LOADED
-from staylake.operators.frames import union_tagged
+from staylake.operators.frames import evaluate_once, union_tagged
 from staylake.operators.joins import group_join
 from staylake.operators.ranking import with_position
 from staylake.sources.landing import feed_of
@@ -179,6 +179,54 @@ def shifted_files(raw: Mapping[Feed, DataFrame]) -> DataFrame:
     return union_tagged("feed", counts).where("2 * suspect_rows > total_rows")
 
 
+def snapshots_to_reload(shifted: DataFrame, verdicts: DataFrame, raw: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Each snapshot with `shifted_files`, and whether the inspected landed files allow its reload.
+
+    A reload replaces the whole snapshot. It is refused if a file is broken, and it would lose the
+    rows of every loaded file that has since left the landing area.
+    """
+    loaded = union_tagged("feed", {feed.name: _loads(rows) for feed, rows in raw.items()})
+    sources = {
+        "shifted": shifted.selectExpr("feed", "_source_file AS path"),
+        "loaded": loaded.selectExpr("feed", "_source_file AS path"),
+    }
+    landed = verdicts.selectExpr("if(problem IS NULL, 'sound', 'broken') AS mark", "feed", "path")
+    return (
+        union_tagged("mark", sources)
+        .unionByName(landed)
+        .groupBy("feed", "path")
+        .agg(*(F.expr(f"bool_or(mark = '{mark}') AS {mark}") for mark in ("shifted", "sound", "broken")))
+        .groupBy("feed", snapshot_date_from_path("path").alias("snapshot_date"))
+        .agg(
+            F.count_if("shifted").alias("shifted_files"),
+            F.count_if("sound").alias("sound_files"),
+            F.count_if("broken").alias("broken_files"),
+            F.expr("count_if(NOT sound AND NOT broken)").alias("missing_files"),
+        )
+        .where("shifted_files > 0")
+        .withColumn("can_reload", F.expr("snapshot_date IS NOT NULL AND broken_files + missing_files = 0"))
+    )
+
+
+def snapshot_volumes(raw: Mapping[Feed, DataFrame], tolerance: float = 0.2) -> DataFrame:
+    """Files and rows per feed and snapshot, flagged where the rows jump against the snapshot before.
+
+    A fall suggests files that never came, and a rise files that were loaded twice.
+    """
+    previous = F.lag("row_count").over(Window.partitionBy("feed").orderBy("snapshot_date"))
+    return (
+        union_tagged("feed", {feed.name: rows.groupBy("_source_file").count() for feed, rows in raw.items()})
+        .groupBy("feed", snapshot_date_from_path("_source_file").alias("snapshot_date"))
+        .agg(F.count("*").alias("file_count"), F.sum("count").alias("row_count"))
+        # Otherwise the filter would move down to the scan, and parse the path of every row.
+        .transform(evaluate_once, "snapshot_date")
+        .where("snapshot_date IS NOT NULL")
+        .select("feed", "snapshot_date", "file_count", "row_count")
+        .withColumn("growth", (F.col("row_count") - previous) / previous)
+        .withColumn("is_unusual", F.abs(F.zeroifnull("growth")) > tolerance)
+    )
+
+
 def value_counts(raw: DataFrame, column: str, snapshot: date) -> DataFrame:
     """How often each text of a raw column occurs in one snapshot."""
     return rows_naming(raw, snapshot).groupBy(column).agg(F.count("*").alias("n_records"))

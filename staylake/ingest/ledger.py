@@ -36,6 +36,11 @@ def import_load_log(warehouse: Warehouse, load_log: DataFrame) -> None:
     warehouse.publish(warehouse.stage_replace(LOAD_LOG, entries))
 
 
+def compact_load_log(warehouse: Warehouse) -> None:
+    """Put the log, to which every load adds a folder, into few files. No load may be running."""
+    warehouse.store(LOAD_LOG, read_load_log(warehouse).hint("rebalance"))
+
+
 def pending_files(files: DataFrame, load_log: DataFrame) -> DataFrame:
     """The files that have never been loaded. Failed and skipped attempts do not count."""
     loaded = load_log.where(F.col("status") == LOADED).selectExpr("file_name AS path")

@@ -2,6 +2,7 @@
 
 Every file is checked in full before any of its rows is stored. Rows and log entries are published
 together, so a load that stops at any point can be run again without losing or repeating a file.
+Loads of different feeds may run side by side, but only one per feed.
 """
 
 from __future__ import annotations

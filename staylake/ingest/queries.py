@@ -163,6 +163,18 @@ def shifted_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.shifted_files(Dataset(spark, data_dir).raw_tables())
 
 
+def snapshots_to_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots that have shifted files, and whether each can be reloaded without losing rows."""
+    data = Dataset(spark, data_dir)
+    landing, raw = Landing.unpacked(data.landing_files()), data.raw_tables()
+    return audit.snapshots_to_reload(audit.shifted_files(raw), landing.inspect(landing.data_files()), raw)
+
+
+def snapshot_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each loaded snapshot against the one before, to catch partial and double loads."""
+    return audit.snapshot_volumes(Dataset(spark, data_dir).raw_tables())
+
+
 def room_type_distribution(
     spark: SparkSession, data_dir: str, snapshot: date = defaults.SHIFTED_LISTINGS_SNAPSHOT
 ) -> DataFrame:

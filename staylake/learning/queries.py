@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.analytics.availability import open_and_closed_days
-from staylake.feeds import CALENDAR
 from staylake.learning import fair_price, night_pickup, segments
 from staylake.models.star import Star
 from staylake.sources.warehouse import Warehouse
@@ -19,7 +17,7 @@ def fair_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def night_pickup_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each open night's predicted chance of being taken by the next snapshot, beside what happened."""
-    months = open_and_closed_days(Star.of(spark, data_dir).raw(CALENDAR))
+    months = Star.of(spark, data_dir).calendar_months
     return night_pickup.train_and_score(Warehouse.temporary(spark), months)
 
 

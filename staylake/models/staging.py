@@ -25,7 +25,7 @@ from staylake.functions.parsing import (
 from staylake.operators.dedup import keep_first
 from staylake.operators.frames import evaluate_once
 from staylake.operators.joins import all_present
-from staylake.sources.raw_tables import PARTITION, snapshot_date
+from staylake.sources.raw_tables import with_snapshot_date
 
 
 @dataclass(frozen=True)
@@ -71,18 +71,17 @@ class Staging:
 
     def graded(self, raw: DataFrame) -> DataFrame:
         """Every row, typed, with its `snapshot_date`, its lineage and `is_rejected`."""
+        # The snapshot comes first, so that a filter on it spares its rows all other parsing.
+        dated = with_snapshot_date(self._relevant(raw), self.raw_columns)
         strict = [field for field in self.fields if field.strict]
-        typed = self._relevant(raw).select(
+        typed = dated.select(
             *(field.value().alias(field.name) for field in self.fields),
             *(F.expr(f"`{field.raw_name}` IS NOT NULL AS _had_{field.name}") for field in strict),
-            snapshot_date(raw),
+            "snapshot_date",
             *LINEAGE,
         )
-        keys = [field.name for field in strict]
-        if PARTITION not in raw.columns:
-            keys.append("snapshot_date")
         rejected = " OR ".join(f"_had_{field.name} AND {field.name} IS NULL" for field in strict)
-        return evaluate_once(typed, *keys).selectExpr(
+        return evaluate_once(typed, *(field.name for field in strict)).selectExpr(
             *self.columns, "snapshot_date", *LINEAGE, f"{rejected} AS is_rejected"
         )
 
@@ -197,7 +196,7 @@ def stg_hosts(raw_listings: DataFrame) -> DataFrame:
 
 def first_seen_order(snapshot: str = "snapshot_date") -> list[Column | str]:
     """Earliest snapshot first, undated rows last, then file order."""
-    return [F.isnull(snapshot), snapshot, *FILE_ORDER]
+    return [F.isnull(snapshot).alias("is_undated"), snapshot, *FILE_ORDER]
 
 
 def stg_reviews(raw_reviews: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from staylake import defaults
 from staylake.feeds import CALENDAR, FEEDS, LISTINGS, REVIEWS, Feed
 from staylake.functions.dates import instant
 from staylake.models import dimensions, facts, occupancy, pricing, staging
+from staylake.models.calendar_months import open_and_closed_days
 from staylake.operators.frames import union_tagged
 from staylake.session import side_by_side
 from staylake.sources.dataset import Dataset
@@ -85,6 +86,11 @@ class Star:
     def raw_tables(self) -> dict[Feed, DataFrame]:
         return {feed: self.raw(feed) for feed in FEEDS}
 
+    def relations(self) -> dict[str, DataFrame]:
+        """The raw tables, staging models and marts, by name."""
+        raw = {feed.raw_name: self.raw(feed) for feed in FEEDS}
+        return raw | {model: self[model] for model in (*VIEWS, *MARTS)}
+
     @cached_property
     def stg_calendar(self) -> DataFrame:
         return staging.stg_calendar(self.raw(CALENDAR))
@@ -109,6 +115,10 @@ class Star:
     def calendar_nights(self) -> DataFrame:
         return staging.calendar_nights(self.raw(CALENDAR))
 
+    @cached_property
+    def calendar_months(self) -> DataFrame:
+        return open_and_closed_days(self.raw(CALENDAR))
+
     @cached_property
     def dim_host(self) -> DataFrame:
         return dimensions.dim_host(self.stg_hosts)

@@ -20,6 +20,19 @@ def day_set(day: str, where: str = "true") -> Column:
     return F.expr(f"bit_or(if({where}, shiftleft(1L, coalesce(dayofmonth({day}), 1) - 1), 0L))")
 
 
+def day_counts(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """The same as `rows.groupBy(*keys, day).count()`, shuffling a row of 31 counters per month."""
+    counters = ", ".join(f"count_if(_day = {number})" for number in range(1, 32))
+    return (
+        rows.selectExpr(*keys, f"trunc({day}, 'month') AS _month", f"coalesce(dayofmonth({day}), 1) AS _day")
+        .groupBy(*keys, "_month")
+        .agg(F.expr(f"array({counters}) AS _counts"))
+        .selectExpr(*keys, "_month", "posexplode(_counts) AS (_offset, count)")
+        .where("count > 0")
+        .selectExpr(*keys, f"date_add(_month, _offset) AS {day}", "count")
+    )
+
+
 def _runs_within_months(months: DataFrame, keys: Sequence[str], mask: str) -> DataFrame:
     rest = f"shiftright({mask}, _bit)"
     length = f"bit_count({rest} & ~({rest} + 1))"

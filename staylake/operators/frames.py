@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,6 +31,13 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT cast(NULL AS struct<{schema}>) AS row").select("row.*").limit(0)
 
 
+def small_frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """A few rows from Python. Handed over as Arrow data, they need no Python worker to be read."""
+    struct = StructType.fromDDL(schema)
+    records = pa.array(rows, pa.struct(to_arrow_schema(struct)))
+    return spark.createDataFrame(pa.Table.from_struct_array(records), struct)
+
+
 def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep later filters and joins from recomputing the costly expressions behind `columns`.
 

@@ -19,7 +19,7 @@ from staylake.ingest.ledger import import_load_log
 from staylake.models.star import CALENDAR_FACT, Star
 from staylake.operators.frames import union_tagged
 from staylake.plans import calendar_fact
-from staylake.plans.build import MODEL_INPUTS, build_models, model_summary
+from staylake.plans.build import build_models, model_summary
 from staylake.plans.current_calendar import merge_nights, read_current_calendar
 from staylake.plans.refresh import refresh
 from staylake.quality.checks import dangling_keys
@@ -51,10 +51,8 @@ def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _row_counts(star: Star, name: str) -> DataFrame:
-    relations = {feed.raw_name: rows for feed, rows in star.raw_tables().items()}
-    relations |= {model: star[model] for model in MODEL_INPUTS}
-    count = F.count("*").alias(name)
-    return union_tagged("relation", {relation: rows.agg(count) for relation, rows in relations.items()})
+    counts = {relation: rows.agg(F.count("*").alias(name)) for relation, rows in star.relations().items()}
+    return union_tagged("relation", counts)
 
 
 def refresh_from_landing(

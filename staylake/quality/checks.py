@@ -12,6 +12,8 @@ from staylake.feeds import Feed
 from staylake.functions.dates import instant
 from staylake.functions.keys import UNKNOWN_KEY
 from staylake.models.occupancy import OCCUPANCY_CAP
+from staylake.models.staging import NIGHT, SIGHTING
+from staylake.operators.day_sets import day_counts
 from staylake.operators.frames import union_tagged
 from staylake.operators.joins import all_present
 
@@ -53,6 +55,12 @@ def repeated_combinations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("n_records")).where("n_records > 1")
 
 
+def repeated_nights(calendar: DataFrame) -> DataFrame:
+    """`repeated_combinations` of listing, night and snapshot, at a fraction of the shuffle."""
+    counts = day_counts(calendar, SIGHTING, "calendar_date")
+    return counts.where("count > 1").selectExpr(*NIGHT, "count AS n_records")
+
+
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values that occur more than once."""
     return repeated_combinations(rows.where(all_present(column)), [column])

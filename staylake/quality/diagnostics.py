@@ -10,12 +10,23 @@ from pyspark.sql import functions as F
 from staylake.feeds import FILE_ORDER, Feed
 from staylake.functions.dates import month_start
 from staylake.functions.keys import text_identity
+from staylake.functions.parsing import parse_whole
 from staylake.models.dimensions import HOST_TRACKED
-from staylake.models.staging import HOST_STAGING, NIGHT, REVIEW_STAGING, SIGHTING, STAGINGS
+from staylake.models.occupancy import for_each_rate
+from staylake.models.staging import (
+    HOST_STAGING,
+    LISTING_STAGING,
+    NIGHT,
+    REVIEW_STAGING,
+    SIGHTING,
+    STAGINGS,
+    Field,
+)
 from staylake.operators.day_sets import day_gaps, day_set
+from staylake.operators.dedup import keep_first
 from staylake.operators.frames import union_all
-from staylake.operators.joins import all_present
-from staylake.sources.raw_tables import snapshot_date
+from staylake.operators.joins import all_present, lookup_join
+from staylake.sources.raw_tables import with_snapshot_date
 
 # Sketches of 2**16 registers have a standard error of 0.4%.
 _SKETCH_BITS = 16
@@ -37,8 +48,8 @@ def column_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     names = F.split(F.lit(" ".join(columns)), " ")
     return (
-        raw.select(snapshot_date(raw), F.expr(f"array({', '.join(columns)}) AS cells"))
-        .selectExpr("snapshot_date", "posexplode(cells) AS (position, text)")
+        with_snapshot_date(raw, columns)
+        .selectExpr("snapshot_date", f"posexplode(array({', '.join(columns)})) AS (position, text)")
         .groupBy("snapshot_date", "position", text_identity("text").alias("value"))
         .agg(F.count("*").alias("rows"), F.max(F.length("text")).alias("length"))
         .groupBy("snapshot_date", names[F.col("position")].alias("column_name"))
@@ -150,3 +161,47 @@ def review_count_reconciliation(sightings: DataFrame, raw_reviews: DataFrame) ->
                     ELSE 'differs' END AS verdict""",
         )
     )
+
+
+def availability_reconciliation(sightings: DataFrame, months: DataFrame) -> DataFrame:
+    """Each sighting's stated open nights against its calendar's, in the 365 days from the snapshot.
+
+    `months` has the `open` days per listing, snapshot and month.
+    """
+
+    def days_before(offset: int) -> str:
+        return f"shiftleft(1L, least(greatest(datediff(snapshot_date, month_start) + {offset}, 0), 31)) - 1"
+
+    in_year = f"({days_before(365)}) & ~({days_before(0)})"
+    found = months.groupBy(*SIGHTING).agg(F.expr(f"sum(bit_count(open & {in_year})) AS found_nights"))
+    verdict = """CASE WHEN found_nights IS NULL THEN 'no calendar'
+                      WHEN stated_nights IS NULL THEN 'not stated'
+                      WHEN stated_nights = found_nights THEN 'match'
+                      ELSE 'differs' END"""
+    stated = sightings.selectExpr(*SIGHTING, "availability_365 AS stated_nights")
+    return stated.join(found, list(SIGHTING), "left").withColumn("verdict", F.expr(verdict))
+
+
+def review_rate_fit(est_occupancy: DataFrame, raw_listings: DataFrame) -> DataFrame:
+    """Per snapshot and review rate: our estimate of the past year's nights against the publisher's.
+
+    The year is the twelve calendar months before the snapshot's. A rate whose `bias` is near zero
+    suits the market.
+    """
+    nights = Field("published", parse_whole, "estimated_occupancy_l365d")
+    rows = LISTING_STAGING.only("listing_id", "host_id").plus(nights).accepted(raw_listings)
+    published = keep_first(rows, SIGHTING, FILE_ORDER, ["published"])
+    published = published.where(all_present(*SIGHTING, "published"))
+    in_year = F.months_between(month_start("snapshot_date"), "month_start").between(1, 12)
+    return (
+        lookup_join(for_each_rate(published), est_occupancy, ["listing_id", "review_rate"], "left", in_year)
+        .groupBy(*SIGHTING, "review_rate", "published")
+        .agg(F.expr("zeroifnull(sum(est_occupancy * days_in_month)) AS estimated"))
+        .groupBy("snapshot_date", "review_rate")
+        .agg(
+            F.count("*").alias("listing_count"),
+            F.avg("published").alias("avg_published_nights"),
+            F.expr("avg(estimated - published)").alias("bias"),
+            F.expr("avg(abs(estimated - published))").alias("mean_absolute_error"),
+        )
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staylake import defaults
 from staylake.feeds import LISTINGS, REVIEWS, ROOM_TYPES
 from staylake.functions.keys import key_or_unknown
-from staylake.models.staging import NIGHT, SIGHTING
+from staylake.models.staging import SIGHTING
 from staylake.models.star import Star
 from staylake.operators.frames import union_tagged
 from staylake.operators.joins import point_in_time_join
@@ -37,7 +37,7 @@ def check_unique_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star.of(spark, data_dir)
     listings = checks.repeated_combinations(star.stg_listings, SIGHTING)
     repeats = {
-        "stg_calendar": checks.repeated_combinations(star.stg_calendar, NIGHT),
+        "stg_calendar": checks.repeated_nights(star.stg_calendar),
         "stg_listings": listings.withColumn("calendar_date", F.lit(None)),
     }
     return union_tagged("model", repeats)
@@ -113,3 +113,15 @@ def review_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     """Whether the listings and reviews feeds agree on how many reviews each listing has."""
     star = Star.of(spark, data_dir)
     return diagnostics.review_count_reconciliation(star.listing_sightings, star.raw(REVIEWS))
+
+
+def availability_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the listings and calendar feeds agree on how many nights each listing has open."""
+    star = Star.of(spark, data_dir)
+    return diagnostics.availability_reconciliation(star.listing_sightings, star.calendar_months)
+
+
+def review_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which review rate brings the occupancy estimate closest to the publisher's own figure."""
+    star = Star.of(spark, data_dir)
+    return diagnostics.review_rate_fit(star.est_occupancy, star.raw(LISTINGS))

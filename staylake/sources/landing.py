@@ -37,7 +37,7 @@ def _map_parts(path: str, part_to_text: str) -> Column:
 
 
 class Landing:
-    """A landing folder. Frames of files have `path`, `feed`, `stored_name` and `modified_at`."""
+    """A landing folder. It lists a file's `path`, `feed`, `stored_name`, `stored_bytes` and `modified_at`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -101,11 +101,15 @@ class Landing:
         return records.withColumn("_loaded_at", instant(loaded_at))
 
     def _described(self, listing: DataFrame) -> DataFrame:
-        stored_name = F.expr(f"substring(path, {len(self.root.url) + 2})")
         decoded = f"cast(unhex(substring(part, {len(_HEX_MARK) + 1})) AS string)"
+        path = _map_parts("stored_name", f"if(startswith(part, '{_HEX_MARK}'), {decoded}, part)")
         return (
-            listing.select(stored_name.alias("stored_name"), F.col("modificationTime").alias("modified_at"))
-            .withColumn("path", _map_parts("stored_name", f"if(startswith(part, '{_HEX_MARK}'), {decoded}, part)"))
+            listing.selectExpr(
+                f"substring(path, {len(self.root.url) + 2}) AS stored_name",
+                "length AS stored_bytes",
+                "modificationTime AS modified_at",
+            )
+            .withColumn("path", path)
             .withColumn("feed", feed_of("path"))
             .where("feed IS NOT NULL")
         )

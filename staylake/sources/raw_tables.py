@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.feeds import FEEDS, Feed
 from staylake.functions.parsing import snapshot_date_from_path, snapshot_tags
-from staylake.operators.frames import empty_frame
+from staylake.operators.frames import empty_frame, evaluate_once
 from staylake.session import side_by_side
 from staylake.sources.warehouse import PartitionFilter, Table, Warehouse
 
@@ -28,12 +28,13 @@ def _with_partition(raw: DataFrame) -> DataFrame:
 RAW_TABLES = {feed: Table("raw", feed.name, PARTITION, _with_partition) for feed in FEEDS}
 
 
-def snapshot_date(raw: DataFrame) -> Column:
-    """The snapshot of each raw row. Filters on it prune the partitions of a stored table."""
+def with_snapshot_date(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Some raw columns and `snapshot_date`. Filters on it prune the partitions of a stored table."""
     if PARTITION in raw.columns:
         first_tag = f"if({PARTITION} >= '0001', try_cast(left({PARTITION}, 10) AS date), NULL)"
-        return F.expr(first_tag).alias("snapshot_date")
-    return snapshot_date_from_path("_source_file").alias("snapshot_date")
+        return raw.selectExpr(*columns, f"{first_tag} AS snapshot_date")
+    dated = raw.withColumn("snapshot_date", snapshot_date_from_path("_source_file"))
+    return evaluate_once(dated.selectExpr(*columns, "snapshot_date"), "snapshot_date")
 
 
 def partitions_naming(snapshot: date) -> PartitionFilter:
@@ -50,14 +51,13 @@ def rows_naming(raw: DataFrame, snapshot: date) -> DataFrame:
 
 def create_raw_tables(warehouse: Warehouse) -> None:
     """Declare the raw tables that the warehouse does not have yet."""
-    missing = [feed for feed in FEEDS if not warehouse.exists(RAW_TABLES[feed])]
+    missing = [
+        warehouse.stage_create(table, empty_frame(warehouse.spark, feed.raw_schema))
+        for feed, table in RAW_TABLES.items()
+        if not warehouse.exists(table)
+    ]
     if missing:
-        warehouse.publish(
-            *(
-                warehouse.stage_create(RAW_TABLES[feed], empty_frame(warehouse.spark, feed.raw_schema))
-                for feed in missing
-            )
-        )
+        warehouse.publish(*missing)
 
 
 def import_raw_tables(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> None:

@@ -98,10 +98,13 @@ class Warehouse:
         return self.read_folders(table, self.schema(table), self.folders(table))
 
     def added_rows(self, change: Change) -> DataFrame:
+        """The rows that a change has written."""
         return self.read_folders(change.table, change.schema, change.added)
 
-    def dropped_rows(self, change: Change) -> DataFrame:
-        return self.read_folders(change.table, change.schema, change.dropped)
+    def rows_after(self, change: Change) -> DataFrame:
+        """The table as it will be once the change is published."""
+        folders = set(self.folders(change.table)).difference(change.dropped).union(change.added)
+        return self.read_folders(change.table, change.schema, sorted(folders))
 
     def read_folders(self, table: Table, schema: str, folders: Iterable[str]) -> DataFrame:
         base = f"{self.root.url}/{table.path}"
@@ -179,6 +182,18 @@ class Warehouse:
                 left.append(f"{self.root.url}/{change.table.path}/{folder}")
         return left
 
+    def unused_folders(self) -> list[str]:
+        """The paths that no table names: replaced data, and writes of stopped or still running jobs."""
+        unused = []
+        for path, entry in self._current()["tables"].items():
+            used = set(entry["folders"])
+            partly_used = {folder.partition("/")[0] for folder in used} - used
+            found = [write for write in self.root.children(path) if write not in partly_used]
+            for write in partly_used:
+                found += [f"{write}/{partition}" for partition in self.root.children(f"{path}/{write}")]
+            unused += [f"{self.root.url}/{path}/{folder}" for folder in found if folder not in used]
+        return sorted(unused)
+
     def _next_manifest(self) -> str:
         return f"manifests/{self._next_number:012d}.json"
 

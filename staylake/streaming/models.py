@@ -10,40 +10,46 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylake.feeds import FILE_ORDER, LINEAGE
+from staylake.functions.dates import month_start
 from staylake.models import dimensions, facts, staging
-from staylake.models.occupancy import LISTING_MONTH, monthly_reviews
+from staylake.models.occupancy import LISTING_MONTH
 from staylake.models.staging import CALENDAR_STAGING, LISTING_STAGING, REVIEW_STAGING, SIGHTING, Staging
 from staylake.models.star import CALENDAR_FACT
 from staylake.operators.dedup import keep_first
 from staylake.operators.frames import union_tagged
-from staylake.operators.joins import all_present
-from staylake.operators.merge import stage_merge
+from staylake.operators.joins import all_present, group_join
+from staylake.operators.merge import stage_merge, stage_upsert
 from staylake.quality.checks import grade
 from staylake.session import side_by_side
-from staylake.sources.warehouse import Change, Table, Warehouse, partition_of
+from staylake.sources.scratch import materialize
+from staylake.sources.warehouse import Change, Table, Warehouse
 from staylake.streaming.sink import start_sink
 
-# A batch rewrites only the buckets that its keys fall in. The number is part of the stored layout.
-# It does not limit parallelism, because a large bucket is written as many files.
-_BUCKETS = 8
-
+# A batch rewrites only the partitions that it touches.
 LIVE_REVIEWS = Table("live", "reviews", "bucket")
-LIVE_MONTHLY_REVIEWS = Table("live", "monthly_reviews", "bucket")
 LIVE_LISTINGS = Table("live", "dim_listing", "bucket")
+LIVE_MONTHLY_REVIEWS = Table("live", "monthly_reviews", "year")
 LOAD_QUALITY = Table("live", "calendar_load_quality")
 LIVE_REJECTS = Table("audit", "stream_rejects")
 
-_COUNTED_REVIEWS = Table("state", "counted_reviews", "bucket")
-_SIGHTINGS = Table("state", "listing_sightings", "bucket")
+_SIGHTINGS = Table("state", "listing_sightings", "snapshot_date")
+_COUNTED_REVIEWS = Table("state", "counted_reviews")
+
+# More buckets make small batches cheaper and files smaller. A table's number is fixed for good by
+# its first batch. It does not limit parallelism, because a large bucket is written as many files.
+BUCKETS = 8
 
 
-def _with_bucket(rows: DataFrame, key: str) -> DataFrame:
-    return rows.withColumn("bucket", F.when(F.isnotnull(key), F.pmod(F.xxhash64(key), _BUCKETS)))
+def _bucket(warehouse: Warehouse, table: Table, key: str, buckets: int) -> Column:
+    suffix = f"_of_{buckets}"
+    if not all(folder.endswith(suffix) for folder in warehouse.folders(table)):
+        raise ValueError(f"{table.path} is not stored in {buckets} buckets.")
+    return F.expr(f"pmod(xxhash64({key}), {buckets}) || '{suffix}' AS bucket")
 
 
 def _start(
@@ -89,31 +95,44 @@ def _first_seen(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _stage_reviews(warehouse: Warehouse, table: Table, raw_reviews: DataFrame) -> Change:
-    seen = REVIEW_STAGING.accepted(raw_reviews).selectExpr(
-        *REVIEW_STAGING.columns,
-        *LINEAGE,
-        "snapshot_date AS first_seen_snapshot",
-        "snapshot_date AS last_seen_snapshot",
-        "1L AS times_seen",
-    )
-    return stage_merge(warehouse, table, _with_bucket(seen, "review_id"), _first_seen)
-
-
 def start_first_seen_reviews(
-    raw_reviews: DataFrame, warehouse: Warehouse, every: str | None = None
+    raw_reviews: DataFrame, warehouse: Warehouse, every: str | None = None, buckets: int = BUCKETS
 ) -> StreamingQuery:
     """Keep `LIVE_REVIEWS`: each review as its earliest snapshot showed it, whenever that arrives."""
+    bucket = _bucket(warehouse, LIVE_REVIEWS, "review_id", buckets)
 
     def stage(batch: DataFrame) -> list[Change]:
-        return [_stage_reviews(warehouse, LIVE_REVIEWS, batch)]
+        seen = REVIEW_STAGING.accepted(batch).selectExpr(
+            *REVIEW_STAGING.columns,
+            *LINEAGE,
+            "snapshot_date AS first_seen_snapshot",
+            "snapshot_date AS last_seen_snapshot",
+            "1L AS times_seen",
+        )
+        return [stage_merge(warehouse, LIVE_REVIEWS, seen.select("*", bucket), _first_seen)]
 
     return _start(raw_reviews, warehouse, REVIEW_STAGING, LIVE_REVIEWS, stage, every)
 
 
+def _new_or_corrected_reviews(warehouse: Warehouse, raw_reviews: DataFrame) -> DataFrame:
+    """The reviews that a batch shows first, or from an earlier snapshot: their `new` and `old` rows."""
+    rank = F.struct(*staging.first_seen_order())
+    row = F.struct(rank.alias("rank"), "listing_id", month_start("review_date").alias("month_start"))
+    offered = REVIEW_STAGING.accepted(raw_reviews).groupBy("review_id").agg(F.min(row).alias("new"))
+    if not warehouse.exists(_COUNTED_REVIEWS):
+        return offered.withColumn("old", F.lit(None).cast(offered.schema["new"].dataType))
+
+    # With its size known, a small batch is broadcast, and the state is only scanned.
+    offered = materialize(offered)
+    counted = warehouse.read(_COUNTED_REVIEWS)
+    known = group_join(counted, offered.select("review_id"), ["review_id"], "left_semi")
+    standing = known.groupBy("review_id").agg(F.min("new").alias("old"))
+    return group_join(offered, standing, ["review_id"], "left").where("old IS NULL OR new.rank < old.rank")
+
+
 def _net_counts(counts: DataFrame) -> DataFrame:
     total = F.sum("reviews_in_month").alias("reviews_in_month")
-    return counts.groupBy(*LISTING_MONTH, "bucket").agg(total).where("reviews_in_month != 0")
+    return counts.groupBy(*LISTING_MONTH, "year").agg(total).where("reviews_in_month != 0")
 
 
 def start_monthly_reviews(
@@ -121,43 +140,45 @@ def start_monthly_reviews(
 ) -> StreamingQuery:
     """Keep `LIVE_MONTHLY_REVIEWS`: reviews per listing and month, each counted once.
 
-    The reviews that a batch rewrites are counted out as they were and in as they now are, so one
-    that a late snapshot redates moves to its new month.
+    Most rows repeat a known review and cause no write. A new review is counted in, and one that a
+    late snapshot corrects is also counted out of the month it had.
     """
 
     def stage(batch: DataFrame) -> list[Change]:
-        reviews = _stage_reviews(warehouse, _COUNTED_REVIEWS, batch)
-        gained = monthly_reviews(warehouse.added_rows(reviews))
-        lost = monthly_reviews(warehouse.dropped_rows(reviews))
-        moves = gained.unionByName(lost.withColumn("reviews_in_month", -F.col("reviews_in_month")))
-        moves = _with_bucket(moves.where(all_present(*LISTING_MONTH)), "listing_id")
-        return [reviews, stage_merge(warehouse, LIVE_MONTHLY_REVIEWS, moves, _net_counts)]
+        counted = warehouse.stage_append(_COUNTED_REVIEWS, _new_or_corrected_reviews(warehouse, batch))
+        moves = (
+            warehouse.added_rows(counted)
+            .selectExpr("stack(2, new, 1L, old, -1L) AS (review, reviews_in_month)")
+            .select("review.listing_id", "review.month_start", "reviews_in_month")
+            .where(all_present(*LISTING_MONTH))
+            .withColumn("year", F.year("month_start"))
+        )
+        return [counted, stage_merge(warehouse, LIVE_MONTHLY_REVIEWS, moves, _net_counts)]
 
     return _start(raw_reviews, warehouse, REVIEW_STAGING, LIVE_MONTHLY_REVIEWS, stage, every)
 
 
 def _first_sightings(rows: DataFrame) -> DataFrame:
-    values = [*dimensions.LISTING_ATTRIBUTES, *LINEAGE]
-    return keep_first(rows, [*SIGHTING, "bucket"], FILE_ORDER, values)
+    return keep_first(rows, SIGHTING, FILE_ORDER, [*dimensions.LISTING_ATTRIBUTES, *LINEAGE])
 
 
 def start_listing_history(
-    raw_listings: DataFrame, warehouse: Warehouse, every: str | None = None
+    raw_listings: DataFrame, warehouse: Warehouse, every: str | None = None, buckets: int = BUCKETS
 ) -> StreamingQuery:
     """Keep `LIVE_LISTINGS` equal to the listing dimension over all rows seen so far.
 
     A late snapshot can split a version or move its start, which the versions alone cannot show. So
-    the sightings are kept too, and the versions of the touched buckets are derived from them anew.
+    the sightings are kept too, and each listing in a batch has all its versions derived anew.
     """
+    bucket = _bucket(warehouse, LIVE_LISTINGS, "listing_id", buckets)
 
     def stage(batch: DataFrame) -> list[Change]:
         rows = LISTING_STAGING.accepted(batch).where(all_present(*SIGHTING))
         rows = rows.select(*SIGHTING, *dimensions.LISTING_ATTRIBUTES, *LINEAGE)
-        seen = stage_merge(warehouse, _SIGHTINGS, _with_bucket(rows, "listing_id"), _first_sightings)
-        versions = _with_bucket(dimensions.dim_listing(warehouse.added_rows(seen)), "listing_id")
-        # The unknown member has the null bucket to itself.
-        touched = {None, *map(partition_of, seen.added)}
-        return [seen, warehouse.stage_replace(LIVE_LISTINGS, versions, touched.__contains__)]
+        seen = stage_merge(warehouse, _SIGHTINGS, rows, _first_sightings)
+        affected = warehouse.rows_after(seen).join(rows.select("listing_id").distinct(), "listing_id", "semi")
+        versions = dimensions.dim_listing(affected).select("*", bucket)
+        return [seen, stage_upsert(warehouse, LIVE_LISTINGS, versions, ["listing_id"])]
 
     return _start(raw_listings, warehouse, LISTING_STAGING, LIVE_LISTINGS, stage, every)
 
@@ -194,4 +215,4 @@ def start_calendar_load_quality(
 
 def read_live(warehouse: Warehouse, table: Table) -> DataFrame:
     """A table that a stream keeps, without the columns that only serve its upkeep."""
-    return warehouse.read(table).drop("bucket", *LINEAGE)
+    return warehouse.read(table).drop("bucket", "year", *LINEAGE)

@@ -91,7 +91,7 @@ def stream_load_status(
 
 
 def _await_first_trigger(query: StreamingQuery) -> None:
-    while query.status["message"] != "Waiting for next trigger":
+    while not query.status["message"].startswith("Waiting"):
         if query.awaitTermination(0.1):
             return
 

@@ -6,25 +6,17 @@ from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from staylake.feeds import Feed
 from staylake.models.star import Star
+from staylake.operators.frames import small_frame
 from staylake.sources.landing import Landing
 
 JAN, FEB, MAR = date(2025, 1, 15), date(2025, 2, 15), date(2025, 3, 15)
 CLOCK = datetime(2025, 4, 1)
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
-    struct = StructType.fromDDL(schema)
-    records = [row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
 def seen(snapshot: date | None, **values: object) -> dict:
     """A raw row of a snapshot. Payload values become text."""
     folder = f"dt={snapshot}" if snapshot else "manual"
@@ -34,7 +26,7 @@ def seen(snapshot: date | None, **values: object) -> dict:
 
 def raw(spark: SparkSession, feed: Feed, rows: Iterable[dict]) -> DataFrame:
     numbered = ({"_file_row": number, "_loaded_at": CLOCK, **row} for number, row in enumerate(rows, 1))
-    return frame(spark, feed.raw_schema, numbered)
+    return small_frame(spark, feed.raw_schema, numbered)
 
 
 def star_of(spark: SparkSession, **rows: list[dict]) -> Star:
@@ -42,7 +34,7 @@ def star_of(spark: SparkSession, **rows: list[dict]) -> Star:
 
 
 def deliver(landing: Landing, bodies: Mapping[str, str]) -> None:
-    landing.deliver(frame(landing.spark, "path string, body string", bodies.items()).coalesce(1))
+    landing.deliver(small_frame(landing.spark, "path string, body string", bodies.items()).coalesce(1))
 
 
 def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:

@@ -7,9 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from staylake.analytics.availability import open_and_closed_days
 from staylake.analytics.queries import approx_distinct_reviewers
-from staylake.feeds import CALENDAR
 from staylake.learning import fair_price, night_pickup, segments
 from staylake.learning.training import model_card
 from staylake.models.star import Star
@@ -38,7 +36,8 @@ def test_fair_prices_beat_the_median_on_unseen_listings(spark, warehouse, larges
 def test_holdout_prices_teach_nothing_and_odd_listings_get_a_price(spark, warehouse):
     def predictions(holdout_price, training):
         listings = [seen(JAN, id=n, price=50 * n, beds=n, room_type="Hotel room") for n in training]
-        listings += [seen(JAN, id=5, price=holdout_price), seen(JAN, id=-10, price=9, beds=2**63 - 1, room_type="Tent")]
+        listings.append(seen(JAN, id=5, price=holdout_price))
+        listings.append(seen(JAN, id=-10, price=9, beds=2**63 - 1, room_type="Tent"))
         scored = fair_price.train_and_score(warehouse, star_of(spark, listings=listings).listing_sightings)
         return dict(scored.select("listing_id", "predicted_price").collect())
 
@@ -50,10 +49,11 @@ def test_holdout_prices_teach_nothing_and_odd_listings_get_a_price(spark, wareho
 
 
 def test_pickup_is_predicted_for_unseen_listings(spark, warehouse, largest):
-    scored = night_pickup.train_and_score(warehouse, open_and_closed_days(Star.of(spark, largest).raw(CALENDAR)))
-    outcomes = """SELECT listing_id, previous_snapshot AS snapshot_date, calendar_date, NOT is_open AS was_closed,
-                         listing_id % 5 = 0 AS is_holdout
-                  FROM compared_nights WHERE was_open"""
+    scored = night_pickup.train_and_score(warehouse, Star.of(spark, largest).calendar_months)
+    outcomes = """
+        SELECT listing_id, previous_snapshot AS snapshot_date, calendar_date, NOT is_open AS was_closed,
+               listing_id % 5 = 0 AS is_holdout
+        FROM compared_nights WHERE was_open"""
     nights = scored.toArrow()
     assert_same_rows(nights.drop_columns("close_probability"), run_sql(complete(outcomes), largest))
 
@@ -66,17 +66,19 @@ def test_pickup_is_predicted_for_unseen_listings(spark, warehouse, largest):
 
 @pytest.mark.parametrize(("listing", "chance"), [(5, 0.5), (1, 1.0)], ids=["no training", "one outcome"])
 def test_pickup_with_next_to_nothing_to_learn_from(spark, warehouse, listing, chance):
-    calendar = [seen(day, listing_id=listing, date="2025-05-31", available=flag) for day, flag in [(JAN, "t"), (FEB, "f")]]
-    months = open_and_closed_days(star_of(spark, calendar=calendar).raw(CALENDAR))
-    assert bag(night_pickup.train_and_score(warehouse, months), "was_closed", "close_probability") == bag([(True, chance)])
+    flags = {JAN: "t", FEB: "f"}
+    calendar = [seen(day, listing_id=listing, date="2025-05-31", available=flags[day]) for day in flags]
+    scored = night_pickup.train_and_score(warehouse, star_of(spark, calendar=calendar).calendar_months)
+    assert bag(scored, "was_closed", "close_probability") == bag([(True, chance)])
 
 
 def test_segments_are_tight_and_settled(spark, warehouse, largest):
     labels = segments.segment_listings(warehouse, Star.of(spark, largest).listing_sightings).toPandas()
-    usable = """SELECT listing_id, ln(price) AS a, ln(accommodates) AS b, ln(minimum_nights) AS c, availability_365
-                FROM listing_sightings
-                WHERE snapshot_date = (SELECT max(snapshot_date) FROM listing_sightings)
-                  AND price > 0 AND accommodates > 0 AND minimum_nights > 0 AND availability_365 IS NOT NULL"""
+    usable = """
+        SELECT listing_id, ln(price) AS a, ln(accommodates) AS b, ln(minimum_nights) AS c, availability_365
+        FROM listing_sightings
+        WHERE snapshot_date = (SELECT max(snapshot_date) FROM listing_sightings)
+          AND price > 0 AND accommodates > 0 AND minimum_nights > 0 AND availability_365 IS NOT NULL"""
     points = run_sql(complete(usable), largest).to_pandas().set_index("listing_id")
     assert sorted(labels.listing_id) == sorted(points.index)
     points = ((points - points.mean()) / points.std(ddof=0)).loc[labels.listing_id].to_numpy()
@@ -100,6 +102,7 @@ def test_fewer_points_than_segments(spark, warehouse, prices, sizes):
 
 def test_guest_estimates_are_within_five_percent(spark, odd_dir, largest):
     for data_dir in (odd_dir, largest):
-        exact = [tuple(row.values()) for row in run_sql(sql_spec("exact_distinct_guests"), data_dir).to_pylist()]
-        estimates = approx_distinct_reviewers(spark, data_dir).collect()
-        assert {row[:4]: row[4] for row in estimates} == pytest.approx({row[:4]: row[4] for row in exact}, rel=0.05, abs=2)
+        counted = run_sql(sql_spec("exact_distinct_guests"), data_dir).to_pylist()
+        exact = {tuple(row.values())[:4]: row["guests"] for row in counted}
+        estimates = {row[:4]: row[4] for row in approx_distinct_reviewers(spark, data_dir).collect()}
+        assert estimates == pytest.approx(exact, rel=0.05, abs=2)

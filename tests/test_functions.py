@@ -8,7 +8,8 @@ import pytest
 from staylake.functions import parsing
 from staylake.functions.dates import instant
 from staylake.functions.keys import surrogate_key, text_identity
-from tests.rows import JAN, frame
+from staylake.operators.frames import small_frame
+from tests.rows import JAN
 
 CONVERSIONS = {
     parsing.parse_whole: {
@@ -44,25 +45,25 @@ CONVERSIONS = {
 def test_conversion(spark, settings, parse, ansi):
     settings({"spark.sql.ansi.enabled": ansi})
     expected = CONVERSIONS[parse] | {None: None}
-    texts = frame(spark, "text string", [(text,) for text in expected])
+    texts = small_frame(spark, "text string", [(text,) for text in expected])
     assert dict(texts.select("text", parse("text")).collect()) == expected
 
 
 def test_surrogate_keys_are_stable(spark):
-    row = frame(spark, "id bigint, night date, snapshot date", [(1, date(2025, 2, 1), JAN)])
+    row = small_frame(spark, "id bigint, night date, snapshot date", [(1, date(2025, 2, 1), JAN)])
     keys = row.select(surrogate_key("id", "snapshot"), surrogate_key("id", "night", "snapshot")).first()
     assert tuple(keys) == ("97b49f1cf281c5bcc07f0ced1632496b", "238f37078edaca0b3da4f7fe5b14742e")
 
 
 def test_a_null_keeps_its_place_in_a_key(spark):
-    rows = frame(spark, "a date, b date", [(JAN, None), (None, JAN)])
+    rows = small_frame(spark, "a date, b date", [(JAN, None), (None, JAN)])
     assert len(set(rows.select(surrogate_key("a", "b")).collect())) == 2
 
 
 def test_text_identity_sees_the_end_of_a_long_text(spark):
     texts = ["", "a", "x" * 30_000, "x" * 30_000 + "!", None]
-    identities = frame(spark, "text string", [(text,) for text in texts * 2]).select(text_identity("text"))
-    assert len(set(identities.collect())) == len(texts)
+    rows = small_frame(spark, "text string", [(text,) for text in texts * 2])
+    assert len(set(rows.select(text_identity("text")).collect())) == len(texts)
 
 
 def test_an_instant_ignores_the_time_zone(spark, settings):

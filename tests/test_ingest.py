@@ -17,12 +17,13 @@ from tests.rows import CLOCK, FEB, JAN, bag, deliver, raw, seen
 
 
 def test_awkward_texts_survive_a_load_whole(warehouse, landing):
-    texts = ["a,b", 'say "hi"', "two\nlines", "dos\r\nlines", "\r", "back\\", " padded ", "😀\x00", "w" * 300_000]
-    texts += [f"review {number}" for number in range(20_000)]
+    texts = ["a,b", 'say "hi"', "two\nlines", "dos\r\nlines", "\r", "back\\", " padded ", "😀\x00"]
+    texts += ["w" * 5_000_000, *(f"review {number}" for number in range(20_000))]
     body = "comments,id\r\n" + "".join('"{}",N/A\r\n'.format(text.replace('"', '""')) for text in texts)
     deliver(landing, {f"reviews/dt={JAN}/a.csv.gz": body})
     bulk_load(warehouse, landing, REVIEWS, CLOCK)
-    assert bag(warehouse.read(RAW_TABLES[REVIEWS]), "_file_row", "comments", "id", "date", "_loaded_at") == bag(
+    stored = warehouse.read(RAW_TABLES[REVIEWS])
+    assert bag(stored, "_file_row", "comments", "id", "date", "_loaded_at") == bag(
         (number, text, None, None, CLOCK) for number, text in enumerate(texts, 1)
     )
 
@@ -31,7 +32,8 @@ def test_old_and_new_layouts_load_together(warehouse, landing):
     added = ("host_profile_", "hosts_time_", "price_quote_")
     layouts = {JAN: [name for name in LISTINGS.columns if not name.startswith(added)], FEB: LISTINGS.columns}
     assert [len(names) for names in layouts.values()] == [79, 90]
-    deliver(landing, {f"listings/dt={day}/a.csv.gz": f"{','.join(names)}\n" * 2 for day, names in layouts.items()})
+    bodies = {f"listings/dt={day}/a.csv.gz": f"{','.join(names)}\n" * 2 for day, names in layouts.items()}
+    deliver(landing, bodies)
     bulk_load(warehouse, landing, LISTINGS, CLOCK)
     assert bag(warehouse.read(RAW_TABLES[LISTINGS]), *LISTINGS.columns) == bag(
         [name if name in names else None for name in LISTINGS.columns] for names in layouts.values()
@@ -95,7 +97,7 @@ def test_a_stopped_load_is_finished_by_the_next_and_a_third_adds_nothing(spark,
 
 @pytest.fixture
 def shifted(spark, warehouse):
-    rows = [seen(JAN, listing_id=1, minimum_nights=2), seen(FEB, listing_id=1, price=3), seen(None, listing_id=1)]
+    rows = [seen(JAN, minimum_nights=2), seen(FEB, price=3), seen(None)]
     import_raw_tables(warehouse, {CALENDAR: raw(spark, CALENDAR, rows)})
     return warehouse
 
@@ -104,14 +106,15 @@ def test_a_reload_needs_every_file_sound_and_touches_only_its_snapshot(shifted,
     table, folder = RAW_TABLES[CALENDAR], f"calendar/dt={FEB}"
     before = shifted.folders(table)
     assert not repair.reload_snapshot(shifted, landing, CALENDAR, FEB, CLOCK)
-    deliver(landing, {f"{folder}/a.csv.gz": "listing_id,minimum_nights\n1,3\n", f"{folder}/b.csv.gz": "what\n"})
+    deliver(landing, {f"{folder}/a.csv.gz": "minimum_nights\n3\n", f"{folder}/b.csv.gz": "what\n"})
     assert not repair.reload_snapshot(shifted, landing, CALENDAR, FEB, CLOCK)
     assert shifted.folders(table) == before
 
     deliver(landing, {f"{folder}/b.csv.gz": ""})
     for _ in range(2):
         assert repair.reload_snapshot(shifted, landing, CALENDAR, FEB, CLOCK)
-    assert bag(repair.verify_reload(shifted, CALENDAR, FEB)) == bag([(JAN, 1, 1, 0), (FEB, 1, 1, 0), (None, 1, 0, 0)])
+    fill_counts = repair.verify_reload(shifted, CALENDAR, FEB)
+    assert bag(fill_counts) == bag([(JAN, 1, 1, 0), (FEB, 1, 1, 0), (None, 1, 0, 0)])
     assert len(set(before) & set(shifted.folders(table))) == 2
     assert bag(read_load_log(shifted), "status") == {(FAILED,): 1, (SKIPPED,): 1, (LOADED,): 4}
 

@@ -11,7 +11,8 @@ import pytest
 
 from staylake.models.dimensions import dim_date
 from staylake.models.occupancy import est_occupancy
-from tests.rows import FEB, JAN, MAR, bag, frame, seen, star_of
+from staylake.operators.frames import small_frame
+from tests.rows import FEB, JAN, MAR, bag, seen, star_of
 
 
 def key(natural_id: int, valid_from: date) -> str:
@@ -95,7 +96,7 @@ def test_the_date_dimension_reaches_past_the_run_date_or_the_last_load(spark):
     assert tuple(days[0]) == (date(2010, 1, 1), 2010, 1, 1, "January", 5, False)
     assert [(day.day_of_week, day.is_weekend) for day in days[1:4]] == [(6, True), (0, True), (1, False)]
 
-    log = frame(spark, "last_load_time timestamp_ntz", [(datetime(2026, 6, 26, 23),)])
+    log = small_frame(spark, "last_load_time timestamp_ntz", [(datetime(2026, 6, 26, 23),)])
     assert dim_date(spark, date(2026, 6, 24), log).count() == 6420
     assert dim_date(spark, date(2026, 6, 24), log.limit(0)).count() == 6418
 

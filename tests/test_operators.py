@@ -17,11 +17,12 @@ from staylake.functions.dates import month_start
 from staylake.operators.components import connected_components
 from staylake.operators.day_sets import day_gaps, day_runs, day_set
 from staylake.operators.dedup import keep_first
+from staylake.operators.frames import small_frame
 from staylake.operators.history import scd2
 from staylake.operators.joins import group_join, lookup_join, point_in_time_join
 from staylake.operators.quantiles import exact_median
 from staylake.operators.ranking import with_position
-from tests.rows import JAN, bag, frame
+from tests.rows import JAN, bag
 
 # Each example costs Spark jobs, so there are few of them, and each holds many groups.
 few_examples = search_settings(
@@ -30,14 +31,15 @@ few_examples = search_settings(
 
 
 def test_keep_first_takes_all_values_from_one_row(spark):
-    rows = frame(spark, "k int, rank int, a string", [(1, 2, "late"), (1, 1, None), (None, 1, "x"), (None, 2, "y")])
-    kept = keep_first(rows, ["k"], ["rank"], ["a"], F.count("*"))
+    rows = [(1, 2, "late"), (1, 1, None), (None, 1, "x"), (None, 2, "y")]
+    ranked = small_frame(spark, "k int, rank int, a string", rows)
+    kept = keep_first(ranked, ["k"], ["rank"], ["a"], F.count("*"))
     assert bag(kept.collect()) == bag([(1, None, 2), (None, "x", 2)])
 
 
 def test_null_keys_match_groups_but_not_lookups(spark):
-    rows = frame(spark, "k int", [(0,), (None,)])
-    other = frame(spark, "k int, v string", [(0, "zero"), (None, "null")])
+    rows = small_frame(spark, "k int", [(0,), (None,)])
+    other = small_frame(spark, "k int, v string", [(0, "zero"), (None, "null")])
     assert bag(group_join(rows, other, ["k"])) == bag([(0, "zero"), (None, "null")])
     assert bag(lookup_join(rows, other, ["k"])) == bag([(0, "zero"), (None, None)])
 
@@ -53,7 +55,7 @@ def test_null_keys_match_groups_but_not_lookups(spark):
 )
 def test_each_observation_lies_in_the_one_version_that_describes_it(spark, states):
     rows = [(key, JAN + timedelta(day), *state) for (key, day), state in sorted(states.items())]
-    observations = frame(spark, "k int, snapshot_date date, a string, b string", rows)
+    observations = small_frame(spark, "k int, snapshot_date date, a string, b string", rows)
     versions = scd2(observations, "k", ["a", "b"])
 
     starts = [next(run) for _, run in groupby(rows, lambda row: (row[0], row[2:]))]
@@ -72,7 +74,7 @@ def test_exact_median(spark, most_values):
     groups = {size: [float(draws[size % 3]()) for _ in range(size)] for size in (*range(1, 30), 1000, 1001)}
     groups[None] = [-1e300, 0.0, 1e-300, 1e300]
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [(-1, None)]
-    histogram = frame(spark, "k int, v double", rows).groupBy("k", "v").count()
+    histogram = small_frame(spark, "k int, v double", rows).groupBy("k", "v").count()
     found = {row.k: (row.n, row.median) for row in exact_median(histogram, ["k"], "v", most_values).collect()}
     assert found == {key: (len(values), median(values)) for key, values in groups.items()}
 
@@ -99,7 +101,7 @@ def test_runs_and_gaps_cross_month_ends(spark):
 
     days = [(k, start + timedelta(n)) for k, flags in held.items() for n in range(120) if flags[n]]
     months = (
-        frame(spark, "k int, day date", days * 2)
+        small_frame(spark, "k int, day date", days * 2)
         .groupBy("k", month_start("day").alias("month_start"))
         .agg(day_set("day").alias("days"))
     )
@@ -112,5 +114,5 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     links = [*pairwise(chain), *((200, spoke) for spoke in range(100, 200)), *pairwise([301, 302, 300, 301])]
     links += [(400, 400), (500, None)]
     groups = [range(-50, 50), range(100, 201), range(300, 303)]
-    found = connected_components(frame(spark, "a bigint, b bigint", links), "a", "b")
+    found = connected_components(small_frame(spark, "a bigint, b bigint", links), "a", "b")
     assert bag(found) == bag((node, group[0]) for group in groups for node in group[1:])

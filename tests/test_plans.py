@@ -75,6 +75,14 @@ def test_deliveries_from_the_command_line(warehouse, landing, capsys):
     assert [run("load", landing.root.url), run("build"), run("check")] == [0, 0, 1]
     assert bag(Star.as_built(warehouse).fct_calendar_day, "snapshot_date") == bag([(JAN,), (FEB,)])
 
-    assert [run("reload", landing.root.url, "listings", MAR), run("withdraw", FEB), run("history")] == [1, 0, 0]
-    assert bag(Star.as_built(warehouse).stg_listings, "room_type") == bag([("Hotel room",)])
-    assert f"reviews/dt={FEB}/a.csv.gz" in capsys.readouterr().out
+    assert run("reload", landing.root.url, "listings", MAR) == 1
+    assert run("withdraw", FEB) == 0
+    shown = {
+        ("history",): f"reviews/dt={FEB}/a.csv.gz",
+        ("sql", "SELECT max(room_type) FROM stg_listings JOIN fct_reviews USING (listing_id)"): "Hotel room",
+        ("tidy",): "raw/reviews/write=",
+    }
+    for words, expected in shown.items():
+        capsys.readouterr()
+        assert run(*words) == 0
+        assert expected in capsys.readouterr().out

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylake.feeds import CALENDAR, FEEDS
+from staylake.operators.frames import small_frame
 from staylake.quality import checks, queries
 from staylake.quality.suite import SUITE, QualityError, grade_checks, not_null, run_checks
 from staylake.sql_specs import sql_spec
 from tests.compare import run_sql
-from tests.rows import CLOCK, FEB, JAN, MAR, bag, frame, raw, seen, star_of
+from tests.rows import CLOCK, FEB, JAN, MAR, bag, raw, seen, star_of
 
 VERSIONS = "id bigint, valid_from date, valid_to date, is_current boolean"
 
@@ -58,6 +59,12 @@ def test_every_check_can_fail_and_three_only_warn(spark):
     assert warnings == {"not_null:price", "positive_prices", "orphan_share"}
 
 
+def test_a_check_that_cannot_run_stops_no_other(spark):
+    suite = [not_null("stg_calendar", "missing", checks.WARN), not_null("stg_hosts", "host_id")]
+    results = grade_checks(star_with(spark, row(spark)), suite)
+    assert bag(results, "failures", "status") == bag([(None, "error"), (0, "pass")])
+
+
 def test_only_errors_fail_a_run(spark, warehouse):
     star = star_with(spark, row(spark, price="NULL"))
     run_checks(warehouse, star, [not_null("stg_calendar", "price", checks.WARN)]).raise_on_error()
@@ -77,8 +84,9 @@ def test_orphan_share(spark, expected):
 def test_history_faults(spark):
     first_versions = {1: (FEB, False), 2: (MAR, False), 3: (None, True), 4: (JAN + timedelta(1), False)}
     rows = [(key, JAN, *end) for key, end in first_versions.items()]
-    rows += [(key, FEB, None, True) for key in first_versions] + [(5, JAN, FEB, False), (None, JAN, FEB, False)]
-    versions = frame(spark, VERSIONS, rows)
+    rows += [(key, FEB, None, True) for key in first_versions]
+    rows += [(5, JAN, FEB, False), (None, JAN, FEB, False)]
+    versions = small_frame(spark, VERSIONS, rows)
     faults = [(2, "window overlap"), (3, "current-row count <> 1"), (5, "current-row count <> 1")]
     assert bag(checks.history_faults(versions, "id")) == bag(faults)
     faults += [(3, "window left open"), (4, "window gap")]
@@ -96,7 +104,8 @@ def test_freshness_limits_are_inclusive(spark):
 
 
 def test_duplication_estimates_are_within_three_percent(spark, odd_dir):
-    exact = {row["snapshot_date"]: row for row in run_sql(sql_spec("exact_calendar_duplication"), odd_dir).to_pylist()}
+    counted = run_sql(sql_spec("exact_calendar_duplication"), odd_dir).to_pylist()
+    exact = {row["snapshot_date"]: row for row in counted}
     estimates = queries.approx_calendar_duplication(spark, odd_dir).collect()
     assert len(estimates) == len(exact)
     for snapshot, total, listings, nights in estimates:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 import pytest
 
@@ -52,9 +53,10 @@ def test_a_crashed_load_loses_and_repeats_nothing(spark, warehouse, landing, sto
 
 
 def test_a_batch_that_is_offered_twice_counts_once(warehouse, send, stop_at):
+    start = models.start_calendar_load_quality
     with stop_at(warehouse, "after"):
-        send(models.start_calendar_load_quality, CALENDAR, seen(JAN, listing_id=1))
-    send(models.start_calendar_load_quality, CALENDAR, seen(JAN, listing_id="x"), seen(FEB, listing_id=1, price=1))
+        send(start, CALENDAR, seen(JAN, listing_id=1))
+    send(start, CALENDAR, seen(JAN, listing_id="x"), seen(FEB, listing_id=1, price=1))
     assert bag(warehouse.read(models.LOAD_QUALITY)) == bag(
         [(CLOCK.date(), JAN, 2, 1, 0, 1, "error"), (CLOCK.date(), FEB, 1, 0, 0, 0, "pass")]
     )
@@ -80,6 +82,12 @@ def test_late_snapshots_move_and_split_listing_versions(warehouse, send):
         assert len(stored) == len(versions) + 1
 
 
+def test_the_number_of_buckets_cannot_change(send):
+    send(models.start_first_seen_reviews, REVIEWS, seen(JAN, id=1))
+    with pytest.raises(ValueError, match="64 buckets"):
+        send(partial(models.start_first_seen_reviews, buckets=64), REVIEWS, seen(FEB, id=1))
+
+
 def test_the_ledger_has_one_entry_per_pending_file(spark, odd_dir):
     ledger = queries.stream_load_ledger(spark, odd_dir)
     expected = run_sql(sql_spec("pending_file_outcomes"), odd_dir)

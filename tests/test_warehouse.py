@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from staylake.operators.frames import small_frame
 from staylake.operators.merge import stage_merge, stage_upsert
 from staylake.sources.scratch import scratch_path
 from staylake.sources.warehouse import Table, Warehouse
-from tests.rows import bag, frame
+from tests.rows import bag
 
 PLAIN = Table("test", "plain")
 PARTS = Table("test", "parts", "part")
@@ -17,12 +18,15 @@ PARTS = Table("test", "parts", "part")
 
 @pytest.fixture
 def rows(spark):
-    return lambda *values: frame(spark, "part int, k int, v bigint", values).coalesce(1)
+    return lambda *values: small_frame(spark, "part int, k int, v bigint", values).coalesce(1)
 
 
 def test_changes_show_only_once_published_and_then_together(spark, warehouse, rows):
     warehouse.store(PLAIN, rows((1, 1, 1)))
-    changes = [warehouse.stage_replace(PLAIN, rows((2, 2, 2))), warehouse.stage_append(PARTS, rows((None, 3, 3)))]
+    changes = [
+        warehouse.stage_replace(PLAIN, rows((2, 2, 2))),
+        warehouse.stage_append(PARTS, rows((None, 3, 3))),
+    ]
     reader = Warehouse(spark, warehouse.root.url)
     assert bag(reader.read(PLAIN)) == bag([(1, 1, 1)])
     assert not reader.exists(PARTS)
@@ -77,10 +81,22 @@ def test_a_merge_folds_touched_partitions_and_may_empty_them(warehouse, rows):
     assert bag(warehouse.read(PARTS)) == bag([(1, 1, 1), (None, 1, 5)])
 
 
+def test_unused_folders_are_the_replaced_and_the_unpublished_ones(warehouse, rows):
+    warehouse.store(PLAIN, rows((1, 1, 1)))
+    warehouse.store(PARTS, rows((1, 1, 1), (2, 1, 1), (None, 1, 1)))
+    replacing = warehouse.stage_replace(PARTS, rows((2, 2, 2)), lambda part: part != "1")
+    warehouse.publish(replacing)
+    [abandoned] = warehouse.stage_append(PLAIN, rows((3, 3, 3))).added
+    unused = [*(f"parts/{folder}" for folder in replacing.dropped), f"plain/{abandoned}"]
+    assert len(unused) == 3
+    assert warehouse.unused_folders() == [f"{warehouse.root.url}/test/{folder}" for folder in unused]
+
+
 def test_working_storage_is_where_the_session_says(spark, settings, tmp_path):
     cluster = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(conf={}, sparkContext=cluster), "rows")
 
-    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
+    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    settings({"spark.checkpoint.dir": str(tmp_path)})
     assert scratch_path(spark, "rows").startswith(f"file:{tmp_path}/")
