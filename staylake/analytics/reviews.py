@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.feeds import FILE_ORDER
-from staylake.functions.dates import month_start
 from staylake.functions.keys import key_or_unknown, text_identity
 from staylake.models.dimensions import join_days
 from staylake.models.facts import sighting_periods
+from staylake.models.occupancy import monthly_reviews
 from staylake.models.staging import REVIEW_STAGING, Field
 from staylake.operators.dedup import keep_first
 from staylake.operators.joins import all_present, current_version_join, lookup_join, point_in_time_join
@@ -62,12 +62,12 @@ def review_revisions(raw_reviews: DataFrame) -> DataFrame:
 def review_trend(reviews: DataFrame, dim_listing: DataFrame, dim_date: DataFrame) -> DataFrame:
     """A gap-free monthly series of reviews per neighbourhood, with yearly comparisons."""
     series = Window.partitionBy("neighbourhood").orderBy("month_start")
-    dated = join_days(reviews, dim_date, "review_date")
+    months = monthly_reviews(join_days(reviews, dim_date, "review_date"))
     months_to_next = F.months_between(F.lead("month_start").over(series), "month_start").cast("int")
     return (
-        current_version_join(dated, dim_listing, "listing_id", ["neighbourhood"])
-        .groupBy("neighbourhood", month_start("review_date").alias("month_start"))
-        .count()
+        current_version_join(months, dim_listing, "listing_id", ["neighbourhood"])
+        .groupBy("neighbourhood", "month_start")
+        .agg(F.sum("reviews_in_month").alias("count"))
         .withColumn("span", F.coalesce(months_to_next, F.lit(1)))
         .withColumn("step", F.expr("explode(sequence(0, span - 1))"))
         .selectExpr(

@@ -132,7 +132,7 @@ def late_snapshot_loads(raw: Mapping[Feed, DataFrame]) -> DataFrame:
         )
     )
     # The newest snapshot can change only at a snapshot's first load, so the running maximum is
-    # taken over one row per snapshot and not over all loads of a feed.
+    # taken over one row per snapshot and not over all loads. So few rows are safe to broadcast.
     by_arrival = Window.partitionBy("feed").orderBy("since")
     periods = (
         loads.groupBy("feed", "snapshot_date")
@@ -146,7 +146,7 @@ def late_snapshot_loads(raw: Mapping[Feed, DataFrame]) -> DataFrame:
     )
     during = F.expr("_loaded_at > since AND (_loaded_at <= until OR until IS NULL)")
     return (
-        group_join(loads, periods, ["feed"], condition=during)
+        group_join(loads, F.broadcast(periods), ["feed"], condition=during)
         .where("snapshot_date < newest_before")
         .selectExpr(
             "feed",

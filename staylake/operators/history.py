@@ -64,4 +64,5 @@ def with_adjacent_snapshots(rows: DataFrame) -> DataFrame:
             "get(dates, position + 1) AS next_snapshot",
         )
     )
-    return rows.join(adjacent, "snapshot_date")
+    # There is at most one snapshot a day, so this is safe to broadcast.
+    return rows.join(F.broadcast(adjacent), "snapshot_date")
