@@ -24,10 +24,12 @@ from staylake.sources.landing import Landing
 from staylake.sources.raw_tables import import_raw_tables
 from staylake.sources.warehouse import Warehouse
 from staylake.streaming.loads import load_status, start_load, utc_now
+from staylake.streaming.models import CalendarLoadQuality, FirstSeenReviews, ListingHistory, MonthlyReviews
 
 log = logging.getLogger(__name__)
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
+_LIVE_MODELS = (CalendarLoadQuality(), ListingHistory(), FirstSeenReviews(), MonthlyReviews())
 _ARGUMENTS = {
     "landing": {"help": "root folder of the landing area"},
     "feed": {"choices": _FEEDS},
@@ -38,6 +40,7 @@ _ARGUMENTS = {
     "--on-error": {"choices": [mode.name.lower() for mode in OnError], "default": "abort_folder"},
     "--force": {"action": "store_true", "help": "also load files that were loaded before"},
     "--every": {"help": "an interval such as '5 minutes'"},
+    "--live": {"action": "store_true", "help": "also keep the live models current"},
     "--full-refresh": {"action": "store_true", "help": "rebuild the whole calendar fact"},
     "--reprocess-from": {"type": date.fromisoformat, "help": "rebuild it from this snapshot on"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
@@ -68,7 +71,8 @@ def _load(warehouse: Warehouse, args: Namespace) -> bool:
 def _watch(warehouse: Warehouse, args: Namespace) -> bool:
     """Load files as they land, or without --every those that have landed since the last run."""
     landing = Landing(warehouse.spark, args.landing)
-    loads = {feed: start_load(warehouse, landing, feed, every=args.every) for feed in _feeds(args)}
+    live = _LIVE_MODELS if args.live else ()
+    loads = {feed: start_load(warehouse, landing, feed, every=args.every, live=live) for feed in _feeds(args)}
     if args.every:
         warehouse.spark.streams.awaitAnyTermination()
     for load in loads.values():
@@ -128,9 +132,10 @@ def _refresh(warehouse: Warehouse, args: Namespace) -> bool:
 
 
 def _sql(warehouse: Warehouse, args: Namespace) -> bool:
-    """Run a Spark SQL query over the raw tables, the models and the load log."""
-    star = Star.as_built(warehouse)
-    for name, rows in (star.relations() | {"load_log": ledger.read_load_log(warehouse)}).items():
+    """Run a Spark SQL query over the raw tables, the models, `load_log` and any `live_*` tables."""
+    views = Star.as_built(warehouse).relations() | {"load_log": ledger.read_load_log(warehouse)}
+    views |= {f"live_{m.table.name}": m.read(warehouse) for m in _LIVE_MODELS if warehouse.exists(m.table)}
+    for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     warehouse.spark.sql(args.query).show(args.rows, truncate=False)
     return True
@@ -157,7 +162,7 @@ def _parser() -> ArgumentParser:
 
     command(_refresh, "landing")
     command(_load, "landing", "--feed", "--on-error", "--force")
-    command(_watch, "landing", "--feed", "--every")
+    command(_watch, "landing", "--feed", "--every", "--live")
     command(_reload, "landing", "feed", "snapshot")
     command(_withdraw, "snapshot", "--feed")
     command(_build, "--full-refresh", "--reprocess-from")

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from staylake.operators.frames import empty_frame, schema_of
 from staylake.sources.folders import Folder, OwnFolder
@@ -112,7 +113,7 @@ class Warehouse:
         if not paths:
             return empty_frame(self.spark, schema)
         rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
-        return rows.selectExpr(*empty_frame(self.spark, schema).columns)
+        return rows.selectExpr(*StructType.fromDDL(schema).names)
 
     def stage_create(self, table: Table, like: DataFrame) -> Change:
         """Declare a table for rows such as those of `like`, without writing any."""

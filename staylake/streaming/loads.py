@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -11,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylake.feeds import Feed
 from staylake.ingest import ledger
-from staylake.ingest.loader import OnError, StagedLoad, stage_load
+from staylake.ingest.loader import OnError, stage_load
 from staylake.operators.frames import union_tagged
 from staylake.sources.landing import Landing
 from staylake.sources.raw_tables import create_raw_tables
-from staylake.sources.warehouse import Warehouse
+from staylake.sources.warehouse import Change, Warehouse
+from staylake.streaming.models import LiveModel
 from staylake.streaming.sink import start_sink
 
 # How the load log names these loads.
@@ -33,15 +34,25 @@ def start_load(
     clock: Callable[[], datetime] = utc_now,
     every: str | None = None,
     files_per_batch: int = 10_000,
+    live: Sequence[LiveModel] = (),
 ) -> StreamingQuery:
     """Watch a feed's folder. A broken file is logged and skipped whole; it holds up no other.
 
     The stream carries only the names of files, and each batch is an ordinary load. A name is offered
     once, so a file that is corrected in place needs a bulk load or a reload.
+
+    Those of the `live` models that read this feed are updated in the same step as the raw table. A
+    new one starts from all raw rows; after that it sees only what this load adds.
     """
 
-    def stage(files: DataFrame) -> StagedLoad:
-        return stage_load(warehouse, landing, feed, files, clock(), loader=LOADER, on_error=OnError.SKIP_FILE)
+    def stage(files: DataFrame) -> list[Change]:
+        load = stage_load(warehouse, landing, feed, files, clock(), loader=LOADER, on_error=OnError.SKIP_FILE)
+        changes = list(load)
+        for model in live:
+            if model.staging.feed == feed:
+                unseen = warehouse.added_rows if warehouse.exists(model.table) else warehouse.rows_after
+                changes += model.stage(warehouse, unseen(load.rows))
+        return changes
 
     create_raw_tables(warehouse)
     files = landing.arriving_files(feed, files_per_batch)

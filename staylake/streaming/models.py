@@ -1,24 +1,32 @@
-"""Models kept current from streams of raw rows.
+"""Live models: tables that are kept current from batches of raw rows.
 
 Snapshots come months late and must still count, so no watermark could ever let state go. The state
 therefore lives in warehouse tables instead of executor memory, and each batch is folded into it in
-a way that does not depend on arrival order. Rejected rows go to the quarantine table.
+a way that does not depend on arrival order. A batch rewrites only the partitions that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylake.feeds import FILE_ORDER, LINEAGE
 from staylake.functions.dates import month_start
-from staylake.models import dimensions, facts, staging
+from staylake.models.dimensions import LISTING_ATTRIBUTES, dim_listing
+from staylake.models.facts import fct_calendar_day
 from staylake.models.occupancy import LISTING_MONTH
-from staylake.models.staging import CALENDAR_STAGING, LISTING_STAGING, REVIEW_STAGING, SIGHTING, Staging
+from staylake.models.staging import (
+    CALENDAR_STAGING,
+    LISTING_STAGING,
+    REVIEW_STAGING,
+    SIGHTING,
+    Staging,
+    first_seen_order,
+)
 from staylake.models.star import CALENDAR_FACT
 from staylake.operators.dedup import keep_first
 from staylake.operators.frames import union_tagged
@@ -30,122 +38,145 @@ from staylake.sources.scratch import materialize
 from staylake.sources.warehouse import Change, Table, Warehouse
 from staylake.streaming.sink import start_sink
 
-# A batch rewrites only the partitions that it touches.
-LIVE_REVIEWS = Table("live", "reviews", "bucket")
-LIVE_LISTINGS = Table("live", "dim_listing", "bucket")
-LIVE_MONTHLY_REVIEWS = Table("live", "monthly_reviews", "year")
-LOAD_QUALITY = Table("live", "calendar_load_quality")
 LIVE_REJECTS = Table("audit", "stream_rejects")
 
-_SIGHTINGS = Table("state", "listing_sightings", "snapshot_date")
-_COUNTED_REVIEWS = Table("state", "counted_reviews")
 
-# More buckets make small batches cheaper and files smaller. A table's number is fixed for good by
-# its first batch. It does not limit parallelism, because a large bucket is written as many files.
-BUCKETS = 8
+class LiveModel(ABC):
+    """A `table` that follows the raw rows that `staging` reads.
 
+    Feed it a stream of its own with `start`, or hand it to the continuous load of its feed.
+    """
 
-def _bucket(warehouse: Warehouse, table: Table, key: str, buckets: int) -> Column:
-    suffix = f"_of_{buckets}"
-    if not all(folder.endswith(suffix) for folder in warehouse.folders(table)):
-        raise ValueError(f"{table.path} is not stored in {buckets} buckets.")
-    return F.expr(f"pmod(xxhash64({key}), {buckets}) || '{suffix}' AS bucket")
+    table: Table
+    staging: Staging
 
+    @abstractmethod
+    def fold(self, warehouse: Warehouse, raw: DataFrame) -> list[Change]:
+        """Write what a batch changes in the model's tables."""
 
-def _start(
-    raw: DataFrame,
-    warehouse: Warehouse,
-    spec: Staging,
-    target: Table,
-    stage_model: Callable[[DataFrame], list[Change]],
-    every: str | None,
-) -> StreamingQuery:
-    def stage(batch: DataFrame) -> list[Change]:
-        rejects = union_tagged("model", {target.name: spec.rejects(batch)})
+    def stage(self, warehouse: Warehouse, raw: DataFrame) -> list[Change]:
+        """`fold` a batch, and quarantine the rows that it rejects."""
+        rejects = union_tagged("model", {self.table.name: self.staging.rejects(raw)})
         changes, quarantined = side_by_side(
             warehouse.spark,
-            partial(stage_model, batch),
+            partial(self.fold, warehouse, raw),
             partial(warehouse.stage_append, LIVE_REJECTS, rejects),
         )
         return [*changes, quarantined]
 
-    return start_sink(raw.select(spec.raw_columns), warehouse, target.name, stage, every)
+    def start(self, warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+        rows = raw.select(self.staging.raw_columns)
+        return start_sink(rows, warehouse, self.table.name, partial(self.stage, warehouse), every)
 
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The table without the columns that only serve its upkeep."""
+        return warehouse.read(self.table).drop("bucket", "year", *LINEAGE)
 
-def start_calendar_fact(
-    raw_calendar: DataFrame, warehouse: Warehouse, timeline: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Append each accepted calendar row to the fact, with its keys from a stored `timeline`."""
 
-    def stage(batch: DataFrame) -> list[Change]:
-        rows = facts.fct_calendar_day(staging.stg_calendar(batch), timeline)
-        return [warehouse.stage_append(CALENDAR_FACT, rows)]
+class BucketedModel(LiveModel):
+    """A live model whose keys have no natural partitioning, and are spread over hash buckets.
 
-    return _start(raw_calendar, warehouse, CALENDAR_STAGING, CALENDAR_FACT, stage, every)
+    More buckets make small batches cheaper and files smaller. The number is fixed for good by the
+    first batch. It does not limit parallelism, because a large bucket is written as many files.
+    """
 
+    def __init__(self, buckets: int = 8):
+        self.buckets = buckets
 
-def _first_seen(reviews: DataFrame) -> DataFrame:
-    return keep_first(
-        reviews,
-        ["review_id", "bucket"],
-        staging.first_seen_order("first_seen_snapshot"),
-        [*REVIEW_STAGING.columns[1:], "first_seen_snapshot", *LINEAGE],
-        F.max("last_seen_snapshot").alias("last_seen_snapshot"),
-        F.sum("times_seen").alias("times_seen"),
-    )
+    def with_bucket(self, warehouse: Warehouse, rows: DataFrame, key: str) -> DataFrame:
+        suffix = f"_of_{self.buckets}"
+        if not all(folder.endswith(suffix) for folder in warehouse.folders(self.table)):
+            raise ValueError(f"{self.table.path} is not stored in {self.buckets} buckets.")
+        return rows.withColumn("bucket", F.expr(f"pmod(xxhash64({key}), {self.buckets}) || '{suffix}'"))
 
 
-def start_first_seen_reviews(
-    raw_reviews: DataFrame, warehouse: Warehouse, every: str | None = None, buckets: int = BUCKETS
-) -> StreamingQuery:
-    """Keep `LIVE_REVIEWS`: each review as its earliest snapshot showed it, whenever that arrives."""
-    bucket = _bucket(warehouse, LIVE_REVIEWS, "review_id", buckets)
+class CalendarFact(LiveModel):
+    """The calendar fact, appended to with keys from a stored listing timeline."""
 
-    def stage(batch: DataFrame) -> list[Change]:
-        seen = REVIEW_STAGING.accepted(batch).selectExpr(
-            *REVIEW_STAGING.columns,
-            *LINEAGE,
-            "snapshot_date AS first_seen_snapshot",
-            "snapshot_date AS last_seen_snapshot",
-            "1L AS times_seen",
+    table = CALENDAR_FACT
+    staging = CALENDAR_STAGING
+
+    def __init__(self, timeline: DataFrame):
+        self.timeline = timeline
+
+    def fold(self, warehouse: Warehouse, raw: DataFrame) -> list[Change]:
+        rows = fct_calendar_day(self.staging.accepted(raw), self.timeline)
+        return [warehouse.stage_append(self.table, rows)]
+
+
+class CalendarLoadQuality(LiveModel):
+    """Rows, rejects, missing ids and missing prices per load day and snapshot, graded."""
+
+    table = Table("live", "calendar_load_quality")
+    staging = CALENDAR_STAGING.only("listing_id", "calendar_date", "price")
+
+    _COUNTS = {
+        "total_rows": "true",
+        "rejected_rows": "is_rejected",
+        "null_id_rows": "NOT is_rejected AND listing_id IS NULL",
+        "null_price_rows": "NOT is_rejected AND price IS NULL",
+    }
+
+    def fold(self, warehouse: Warehouse, raw: DataFrame) -> list[Change]:
+        counts = self.staging.graded(raw).selectExpr(
+            "cast(_loaded_at AS date) AS load_day",
+            "snapshot_date",
+            *(f"bigint({condition}) AS {name}" for name, condition in self._COUNTS.items()),
         )
-        return [stage_merge(warehouse, LIVE_REVIEWS, seen.select("*", bucket), _first_seen)]
+        return [stage_merge(warehouse, self.table, counts, self._graded_totals)]
 
-    return _start(raw_reviews, warehouse, REVIEW_STAGING, LIVE_REVIEWS, stage, every)
+    def stage(self, warehouse: Warehouse, raw: DataFrame) -> list[Change]:
+        """Rejected rows are counted here and not left out, so there is nothing to quarantine."""
+        return self.fold(warehouse, raw)
 
+    def _graded_totals(self, counts: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in self._COUNTS)
+        status = grade(error="rejected_rows + null_id_rows > 0", warn="null_price_rows > 0")
+        return counts.groupBy("load_day", "snapshot_date").agg(*totals).select("*", status)
 
-def _new_or_corrected_reviews(warehouse: Warehouse, raw_reviews: DataFrame) -> DataFrame:
-    """The reviews that a batch shows first, or from an earlier snapshot: their `new` and `old` rows."""
-    rank = F.struct(*staging.first_seen_order())
-    row = F.struct(rank.alias("rank"), "listing_id", month_start("review_date").alias("month_start"))
-    offered = REVIEW_STAGING.accepted(raw_reviews).groupBy("review_id").agg(F.min(row).alias("new"))
-    if not warehouse.exists(_COUNTED_REVIEWS):
-        return offered.withColumn("old", F.lit(None).cast(offered.schema["new"].dataType))
 
-    # With its size known, a small batch is broadcast, and the state is only scanned.
-    offered = materialize(offered)
-    counted = warehouse.read(_COUNTED_REVIEWS)
-    known = group_join(counted, offered.select("review_id"), ["review_id"], "left_semi")
-    standing = known.groupBy("review_id").agg(F.min("new").alias("old"))
-    return group_join(offered, standing, ["review_id"], "left").where("old IS NULL OR new.rank < old.rank")
+class FirstSeenReviews(BucketedModel):
+    """Each review as its earliest snapshot showed it, whenever that snapshot arrives."""
 
+    table = Table("live", "reviews", "bucket")
+    staging = REVIEW_STAGING
 
-def _net_counts(counts: DataFrame) -> DataFrame:
-    total = F.sum("reviews_in_month").alias("reviews_in_month")
-    return counts.groupBy(*LISTING_MONTH, "year").agg(total).where("reviews_in_month != 0")
+    def fold(self, warehouse: Warehouse, raw: DataFrame) -> list[Change]:
+        seen = self.staging.accepted(raw).selectExpr(
+            *self.staging.columns,
+            *LINEAGE,
+            "snapshot_date AS first_seen_snapshot",
+            "snapshot_date AS last_seen_snapshot",
+            "1L AS times_seen",
+        )
+        seen = self.with_bucket(warehouse, seen, "review_id")
+        return [stage_merge(warehouse, self.table, seen, self._first_seen)]
+
+    def _first_seen(self, reviews: DataFrame) -> DataFrame:
+        return keep_first(
+            reviews,
+            ["review_id", "bucket"],
+            first_seen_order("first_seen_snapshot"),
+            [*self.staging.columns[1:], "first_seen_snapshot", *LINEAGE],
+            F.max("last_seen_snapshot").alias("last_seen_snapshot"),
+            F.sum("times_seen").alias("times_seen"),
+        )
 
 
-def start_monthly_reviews(
-    raw_reviews: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Keep `LIVE_MONTHLY_REVIEWS`: reviews per listing and month, each counted once.
+class MonthlyReviews(LiveModel):
+    """Reviews per listing and month, each counted once.
 
-    Most rows repeat a known review and cause no write. A new review is counted in, and one that a
+    Most rows repeat a known review and change no table. A new review is counted in, and one that a
     late snapshot corrects is also counted out of the month it had.
     """
 
-    def stage(batch: DataFrame) -> list[Change]:
-        counted = warehouse.stage_append(_COUNTED_REVIEWS, _new_or_corrected_reviews(warehouse, batch))
+    table = Table("live", "monthly_reviews", "year")
+    staging = REVIEW_STAGING
+
+    _COUNTED = Table("state", "counted_reviews")
+
+    def fold(self, warehouse: Warehouse, raw: DataFrame) -> list[Change]:
+        counted = warehouse.stage_append(self._COUNTED, self._new_or_corrected(warehouse, raw))
         moves = (
             warehouse.added_rows(counted)
             .selectExpr("stack(2, new, 1L, old, -1L) AS (review, reviews_in_month)")
@@ -153,66 +184,46 @@ def start_monthly_reviews(
             .where(all_present(*LISTING_MONTH))
             .withColumn("year", F.year("month_start"))
         )
-        return [counted, stage_merge(warehouse, LIVE_MONTHLY_REVIEWS, moves, _net_counts)]
+        return [counted, stage_merge(warehouse, self.table, moves, self._net_counts)]
 
-    return _start(raw_reviews, warehouse, REVIEW_STAGING, LIVE_MONTHLY_REVIEWS, stage, every)
+    def _new_or_corrected(self, warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+        """The reviews that a batch shows first, or from an earlier snapshot: their `new` and `old` rows."""
+        rank = F.struct(*first_seen_order()).alias("rank")
+        row = F.struct(rank, "listing_id", month_start("review_date").alias("month_start"))
+        offered = self.staging.accepted(raw).groupBy("review_id").agg(F.min(row).alias("new"))
+        if not warehouse.exists(self._COUNTED):
+            return offered.withColumn("old", F.lit(None).cast(offered.schema["new"].dataType))
 
+        # With its size known, a small batch is broadcast, and the state is only scanned.
+        offered = materialize(offered)
+        known = group_join(warehouse.read(self._COUNTED), offered.select("review_id"), ["review_id"], "semi")
+        standing = known.groupBy("review_id").agg(F.min("new").alias("old"))
+        compared = group_join(offered, standing, ["review_id"], "left")
+        return compared.where("old IS NULL OR new.rank < old.rank")
 
-def _first_sightings(rows: DataFrame) -> DataFrame:
-    return keep_first(rows, SIGHTING, FILE_ORDER, [*dimensions.LISTING_ATTRIBUTES, *LINEAGE])
+    def _net_counts(self, counts: DataFrame) -> DataFrame:
+        total = F.sum("reviews_in_month").alias("reviews_in_month")
+        return counts.groupBy(*LISTING_MONTH, "year").agg(total).where("reviews_in_month != 0")
 
 
-def start_listing_history(
-    raw_listings: DataFrame, warehouse: Warehouse, every: str | None = None, buckets: int = BUCKETS
-) -> StreamingQuery:
-    """Keep `LIVE_LISTINGS` equal to the listing dimension over all rows seen so far.
+class ListingHistory(BucketedModel):
+    """The listing dimension over all rows seen so far.
 
     A late snapshot can split a version or move its start, which the versions alone cannot show. So
     the sightings are kept too, and each listing in a batch has all its versions derived anew.
     """
-    bucket = _bucket(warehouse, LIVE_LISTINGS, "listing_id", buckets)
-
-    def stage(batch: DataFrame) -> list[Change]:
-        rows = LISTING_STAGING.accepted(batch).where(all_present(*SIGHTING))
-        rows = rows.select(*SIGHTING, *dimensions.LISTING_ATTRIBUTES, *LINEAGE)
-        seen = stage_merge(warehouse, _SIGHTINGS, rows, _first_sightings)
-        affected = warehouse.rows_after(seen).join(rows.select("listing_id").distinct(), "listing_id", "semi")
-        versions = dimensions.dim_listing(affected).select("*", bucket)
-        return [seen, stage_upsert(warehouse, LIVE_LISTINGS, versions, ["listing_id"])]
-
-    return _start(raw_listings, warehouse, LISTING_STAGING, LIVE_LISTINGS, stage, every)
-
 
-_LOAD_COUNTS = {
-    "total_rows": "true",
-    "rejected_rows": "is_rejected",
-    "null_id_rows": "NOT is_rejected AND listing_id IS NULL",
-    "null_price_rows": "NOT is_rejected AND price IS NULL",
-}
+    table = Table("live", "dim_listing", "bucket")
+    staging = LISTING_STAGING.only("listing_id", *LISTING_ATTRIBUTES)
 
+    _SIGHTINGS = Table("state", "listing_sightings", "snapshot_date")
 
-def _graded_totals(counts: DataFrame) -> DataFrame:
-    totals = (F.sum(name).alias(name) for name in _LOAD_COUNTS)
-    status = grade(error="rejected_rows + null_id_rows > 0", warn="null_price_rows > 0")
-    return counts.groupBy("load_day", "snapshot_date").agg(*totals).select("*", status)
-
-
-def start_calendar_load_quality(
-    raw_calendar: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Keep `LOAD_QUALITY`: rows, rejects, missing ids and missing prices per load day and snapshot."""
-
-    def stage(batch: DataFrame) -> list[Change]:
-        counts = CALENDAR_STAGING.graded(batch).selectExpr(
-            "cast(_loaded_at AS date) AS load_day",
-            "snapshot_date",
-            *(f"bigint({condition}) AS {name}" for name, condition in _LOAD_COUNTS.items()),
-        )
-        return [stage_merge(warehouse, LOAD_QUALITY, counts, _graded_totals)]
-
-    return start_sink(raw_calendar, warehouse, LOAD_QUALITY.name, stage, every)
-
+    def fold(self, warehouse: Warehouse, raw: DataFrame) -> list[Change]:
+        rows = self.staging.accepted(raw).where(all_present(*SIGHTING))
+        seen = stage_merge(warehouse, self._SIGHTINGS, rows, self._first_sightings)
+        affected = warehouse.rows_after(seen).join(rows.select("listing_id").distinct(), "listing_id", "semi")
+        versions = self.with_bucket(warehouse, dim_listing(affected), "listing_id")
+        return [seen, stage_upsert(warehouse, self.table, versions, ["listing_id"])]
 
-def read_live(warehouse: Warehouse, table: Table) -> DataFrame:
-    """A table that a stream keeps, without the columns that only serve its upkeep."""
-    return warehouse.read(table).drop("bucket", "year", *LINEAGE)
+    def _first_sightings(self, rows: DataFrame) -> DataFrame:
+        return keep_first(rows, SIGHTING, FILE_ORDER, [*LISTING_ATTRIBUTES, *LINEAGE])

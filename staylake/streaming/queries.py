@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from contextlib import ExitStack
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +13,11 @@ from staylake import defaults
 from staylake.feeds import CALENDAR, FEEDS, LISTINGS, REVIEWS, Feed
 from staylake.ingest.ledger import import_load_log, read_load_log
 from staylake.ingest.queries import raw_report
-from staylake.models.staging import CALENDAR_STAGING, LISTING_STAGING, REVIEW_STAGING, Staging
-from staylake.models.star import CALENDAR_FACT, Star
+from staylake.models.star import Star
 from staylake.sources.dataset import Dataset
 from staylake.sources.landing import Landing
 from staylake.sources.scratch import materialize
-from staylake.sources.warehouse import Table, Warehouse
+from staylake.sources.warehouse import Warehouse
 from staylake.streaming import loads, models
 from staylake.streaming.replay import replay_arrivals, replay_rows, time_slices
 
@@ -96,42 +93,32 @@ def _await_first_trigger(query: StreamingQuery) -> None:
             return
 
 
-def _replayed(
-    data: Dataset,
-    spec: Staging,
-    start: Callable[[DataFrame, Warehouse], StreamingQuery],
-    table: Table,
-) -> DataFrame:
-    warehouse = Warehouse.temporary(data.spark)
-    replay_rows(data.raw(spec.feed).select(spec.raw_columns), lambda rows: start(rows, warehouse))
-    return models.read_live(warehouse, table)
+def _replayed(spark: SparkSession, data_dir: str, model: models.LiveModel) -> DataFrame:
+    warehouse = Warehouse.temporary(spark)
+    replay_rows(Dataset(spark, data_dir).raw(model.staging.feed), warehouse, model)
+    return model.read(warehouse)
 
 
 def stream_calendar_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar fact, appended to batch by batch against complete dimensions."""
-    start = partial(models.start_calendar_fact, timeline=Star.of(spark, data_dir).stored_timeline)
-    return _replayed(Dataset(spark, data_dir), CALENDAR_STAGING, start, CALENDAR_FACT)
+    return _replayed(spark, data_dir, models.CalendarFact(Star.of(spark, data_dir).stored_timeline))
 
 
 def stream_calendar_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graded counts of the calendar rows loaded on each day."""
-    start = models.start_calendar_load_quality
-    return _replayed(Dataset(spark, data_dir), CALENDAR_STAGING, start, models.LOAD_QUALITY)
+    return _replayed(spark, data_dir, models.CalendarLoadQuality())
 
 
 def stream_first_seen_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review as first seen, with when it was last seen and how often."""
-    start = models.start_first_seen_reviews
-    return _replayed(Dataset(spark, data_dir), REVIEW_STAGING, start, models.LIVE_REVIEWS)
+    return _replayed(spark, data_dir, models.FirstSeenReviews())
 
 
 def stream_monthly_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews per listing and month, from a stream that repeats every review."""
-    start = models.start_monthly_reviews
-    return _replayed(Dataset(spark, data_dir), REVIEW_STAGING, start, models.LIVE_MONTHLY_REVIEWS)
+    return _replayed(spark, data_dir, models.MonthlyReviews())
 
 
 def stream_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing dimension, kept right while snapshots arrive out of order."""
-    start = models.start_listing_history
-    return _replayed(Dataset(spark, data_dir), LISTING_STAGING, start, models.LIVE_LISTINGS)
+    return _replayed(spark, data_dir, models.ListingHistory())

@@ -6,12 +6,11 @@ checkpoint for the next, as it is when a scheduler runs it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from staylake.feeds import Feed
 from staylake.functions.dates import instant
@@ -19,6 +18,7 @@ from staylake.sources.landing import Landing
 from staylake.sources.scratch import scratch_path
 from staylake.sources.warehouse import Warehouse
 from staylake.streaming.loads import start_load
+from staylake.streaming.models import LiveModel
 
 
 def time_slices(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
@@ -32,12 +32,13 @@ def time_slices(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
     return [*slices, rows]
 
 
-def replay_rows(raw: DataFrame, start: Callable[[DataFrame], StreamingQuery], slices: int = 3) -> None:
-    """Stream a raw table, in the order in which it was loaded, to the job that `start` starts."""
-    inbox = scratch_path(raw.sparkSession, "inbox")
-    for rows in time_slices(raw, "_loaded_at", slices):
+def replay_rows(raw: DataFrame, warehouse: Warehouse, model: LiveModel, slices: int = 3) -> None:
+    """Stream a raw table to a live model, in the order in which its rows were loaded."""
+    inbox = scratch_path(warehouse.spark, "inbox")
+    for rows in time_slices(raw.select(model.staging.raw_columns), "_loaded_at", slices):
         rows.write.mode("append").parquet(inbox)
-        start(raw.sparkSession.readStream.schema(raw.schema).parquet(inbox)).awaitTermination()
+        stream = warehouse.spark.readStream.schema(rows.schema).parquet(inbox)
+        model.start(warehouse, stream).awaitTermination()
 
 
 def replay_arrivals(

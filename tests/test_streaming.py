@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
-from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from staylake.feeds import CALENDAR, LISTINGS, REVIEWS
+from staylake.feeds import CALENDAR, REVIEWS
 from staylake.ingest.ledger import FAILED, LOADED, read_load_log
-from staylake.sources.raw_tables import RAW_TABLES
+from staylake.sources.raw_tables import RAW_TABLES, import_raw_tables
 from staylake.sources.warehouse import Warehouse
 from staylake.sql_specs import sql_spec
 from staylake.streaming import loads, models, queries
@@ -19,12 +19,13 @@ from tests.rows import CLOCK, FEB, JAN, MAR, bag, deliver, raw, seen
 
 @pytest.fixture
 def send(spark, warehouse, tmp_path):
-    """Hand one batch of raw rows to a streaming job, and wait until it has stopped."""
+    """Stream one batch of raw rows to a live model, and return its table once the stream has stopped."""
 
-    def run(start, feed, *rows):
-        inbox = str(tmp_path / "inbox")
+    def run(model, *rows):
+        feed, inbox = model.staging.feed, str(tmp_path / "inbox")
         raw(spark, feed, rows).coalesce(1).write.mode("append").parquet(inbox)
-        start(spark.readStream.schema(feed.raw_schema).parquet(inbox), warehouse).awaitTermination()
+        model.start(warehouse, spark.readStream.schema(feed.raw_schema).parquet(inbox)).awaitTermination()
+        return model.read(warehouse)
 
     return run
 
@@ -52,40 +53,48 @@ def test_a_crashed_load_loses_and_repeats_nothing(spark, warehouse, landing, sto
     assert bag(status) == bag([("calendar", "stopped", 1, 2, 1, 2, "calendar/old.csv.gz", CLOCK)])
 
 
+def test_a_load_keeps_a_live_model_in_step_with_its_raw_table(spark, warehouse, landing):
+    import_raw_tables(warehouse, {REVIEWS: raw(spark, REVIEWS, [seen(FEB, id=1, listing_id=7)])})
+    reviews, listings = models.FirstSeenReviews(), models.ListingHistory()
+    for snapshot, listing in [(MAR, 8), (JAN, 9)]:
+        deliver(landing, {f"reviews/dt={snapshot}/a.csv.gz": f"id,listing_id\n1,{listing}\n"})
+        loads.start_load(warehouse, landing, REVIEWS, live=[reviews, listings]).awaitTermination()
+    assert bag(reviews.read(warehouse)) == bag([(1, 9, None, None, JAN, MAR, 3)])
+    assert not warehouse.exists(listings.table)
+
+
 def test_a_batch_that_is_offered_twice_counts_once(warehouse, send, stop_at):
-    start = models.start_calendar_load_quality
+    model = models.CalendarLoadQuality()
     with stop_at(warehouse, "after"):
-        send(start, CALENDAR, seen(JAN, listing_id=1))
-    send(start, CALENDAR, seen(JAN, listing_id="x"), seen(FEB, listing_id=1, price=1))
-    assert bag(warehouse.read(models.LOAD_QUALITY)) == bag(
+        send(model, seen(JAN, listing_id=1))
+    assert bag(send(model, seen(JAN, listing_id="x"), seen(FEB, listing_id=1, price=1))) == bag(
         [(CLOCK.date(), JAN, 2, 1, 0, 1, "error"), (CLOCK.date(), FEB, 1, 0, 0, 0, "pass")]
     )
 
 
 def test_a_late_snapshot_moves_a_review_to_another_month(warehouse, send):
-    send(models.start_monthly_reviews, REVIEWS, seen(MAR, id=1, listing_id=7, date=FEB), seen(MAR, id="?"))
-    send(models.start_monthly_reviews, REVIEWS, seen(FEB, id=1, listing_id=8, date=JAN))
-    assert bag(models.read_live(warehouse, models.LIVE_MONTHLY_REVIEWS)) == bag([(8, JAN.replace(day=1), 1)])
+    model = models.MonthlyReviews()
+    send(model, seen(MAR, id=1, listing_id=7, date="2024-12-31"), seen(MAR, id="?"))
+    assert bag(send(model, seen(FEB, id=1, listing_id=8, date=JAN))) == bag([(8, JAN.replace(day=1), 1)])
     assert bag(warehouse.read(models.LIVE_REJECTS), "column_name", "raw_value") == bag([("id", "?")])
 
 
-def test_late_snapshots_move_and_split_listing_versions(warehouse, send):
+def test_late_snapshots_move_and_split_listing_versions(send):
     steps = [
         (seen(MAR, id=1, beds=1), [(MAR, None)]),
         (seen(JAN, id=1, beds=1), [(JAN, None)]),
         (seen(FEB, id=1, beds=2), [(JAN, FEB), (FEB, MAR), (MAR, None)]),
     ]
     for row, versions in steps:
-        send(models.start_listing_history, LISTINGS, row)
-        stored = warehouse.read(models.LIVE_LISTINGS).collect()
+        stored = send(models.ListingHistory(), row).collect()
         assert bag((v.valid_from, v.valid_to) for v in stored if v.listing_id) == bag(versions)
         assert len(stored) == len(versions) + 1
 
 
 def test_the_number_of_buckets_cannot_change(send):
-    send(models.start_first_seen_reviews, REVIEWS, seen(JAN, id=1))
-    with pytest.raises(ValueError, match="64 buckets"):
-        send(partial(models.start_first_seen_reviews, buckets=64), REVIEWS, seen(FEB, id=1))
+    send(models.FirstSeenReviews(), seen(JAN, id=1))
+    with pytest.raises(StreamingQueryException, match="not stored in 64 buckets"):
+        send(models.FirstSeenReviews(buckets=64), seen(FEB, id=1))
 
 
 def test_the_ledger_has_one_entry_per_pending_file(spark, odd_dir):
