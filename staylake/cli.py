@@ -9,6 +9,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from staylake.feeds import FEEDS, Feed
 from staylake.ingest import audit, ledger, repair
@@ -51,6 +52,11 @@ def _feeds(args: Namespace) -> list[Feed]:
     return [_FEEDS[name] for name in args.feed or _FEEDS]
 
 
+def _stopped_clock(text: str) -> Callable[[], datetime]:
+    moment = datetime.fromisoformat(text)
+    return lambda: moment
+
+
 def _import(warehouse: Warehouse, args: Namespace) -> bool:
     """Take over raw tables and a load log that were kept elsewhere."""
     data = Dataset(warehouse.spark, args.data_dir)
@@ -63,7 +69,7 @@ def _load(warehouse: Warehouse, args: Namespace) -> bool:
     """Load the new files of the landing area."""
     landing, on_error = Landing(warehouse.spark, args.landing), OnError[args.on_error.upper()]
     for feed in _feeds(args):
-        entries = bulk_load(warehouse, landing, feed, args.clock, on_error, args.force)
+        entries = bulk_load(warehouse, landing, feed, args.clock(), on_error, args.force)
         entries.groupBy("table_name", "status").agg({"*": "count", "row_count": "sum"}).show()
     return True
 
@@ -72,7 +78,8 @@ def _watch(warehouse: Warehouse, args: Namespace) -> bool:
     """Load files as they land, or without --every those that have landed since the last run."""
     landing = Landing(warehouse.spark, args.landing)
     live = _LIVE_MODELS if args.live else ()
-    loads = {feed: start_load(warehouse, landing, feed, every=args.every, live=live) for feed in _feeds(args)}
+    start = partial(start_load, warehouse, landing, clock=args.clock, every=args.every, live=live)
+    loads = {feed: start(feed) for feed in _feeds(args)}
     if args.every:
         warehouse.spark.streams.awaitAnyTermination()
     for load in loads.values():
@@ -84,7 +91,7 @@ def _watch(warehouse: Warehouse, args: Namespace) -> bool:
 def _reload(warehouse: Warehouse, args: Namespace) -> bool:
     """Replace one snapshot of a feed with its landed files."""
     landing, feed = Landing(warehouse.spark, args.landing), _FEEDS[args.feed]
-    reloaded = repair.reload_snapshot(warehouse, landing, feed, args.snapshot, args.clock)
+    reloaded = repair.reload_snapshot(warehouse, landing, feed, args.snapshot, args.clock())
     if reloaded:
         repair.verify_reload(warehouse, feed, args.snapshot).show()
     return reloaded
@@ -99,7 +106,7 @@ def _withdraw(warehouse: Warehouse, args: Namespace) -> bool:
 
 def _build(warehouse: Warehouse, args: Namespace) -> bool:
     """Build all models from the raw tables."""
-    star = Star.of_warehouse(warehouse, args.clock.date())
+    star = Star.of_warehouse(warehouse, args.clock().date())
     build_models(warehouse, star, args.full_refresh, args.reprocess_from)
     return True
 
@@ -113,7 +120,7 @@ def _check(warehouse: Warehouse, args: Namespace) -> bool:
 
 def _freshness(warehouse: Warehouse, args: Namespace) -> bool:
     """Grade the age of each raw table's newest load."""
-    grades = source_freshness(Star.of_warehouse(warehouse).raw_tables(), args.clock).collect()
+    grades = source_freshness(Star.of_warehouse(warehouse).raw_tables(), args.clock()).collect()
     for grade in grades:
         print(f"{grade.feed}: {grade.status}, last loaded at {grade.max_loaded_at}")
     return all(grade.status != ERROR for grade in grades)
@@ -121,14 +128,14 @@ def _freshness(warehouse: Warehouse, args: Namespace) -> bool:
 
 def _history(warehouse: Warehouse, args: Namespace) -> bool:
     """Show the newest file loads of the last two weeks."""
-    history = audit.load_history(ledger.read_load_log(warehouse), args.clock)
+    history = audit.load_history(ledger.read_load_log(warehouse), args.clock())
     history.orderBy("position").show(args.rows, truncate=False)
     return True
 
 
 def _refresh(warehouse: Warehouse, args: Namespace) -> bool:
     """Load every sound new file, rebuild all models and check them."""
-    return not refresh(warehouse, Landing(warehouse.spark, args.landing), args.clock).quality.errors
+    return not refresh(warehouse, Landing(warehouse.spark, args.landing), args.clock()).quality.errors
 
 
 def _sql(warehouse: Warehouse, args: Namespace) -> bool:
@@ -151,7 +158,7 @@ def _tidy(warehouse: Warehouse, args: Namespace) -> bool:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="staylake")
     parser.add_argument("--warehouse", required=True, help="root folder of the tables")
-    parser.add_argument("--clock", type=datetime.fromisoformat, default=utc_now(), help="UTC; default: now")
+    parser.add_argument("--clock", type=_stopped_clock, default=utc_now, help="a UTC time to use for now")
     commands = parser.add_subparsers(required=True)
 
     def command(run: Callable[[Warehouse, Namespace], bool], *arguments: str) -> None:

@@ -123,7 +123,7 @@ class Warehouse:
         """Write rows that are to be added to the table, which need not exist yet."""
         rows = table.layout(rows)
         target = self.root.new_subfolder(f"{table.path}/write=w")
-        rows.write.parquet(target.url, partitionBy=table.partition_by)
+        rows.write.parquet(target.url, partitionBy=table.partition_by, compression="zstd")
         write = target.name.rpartition("/")[2]
         if table.partition_by:
             added = tuple(f"{write}/{child}" for child in self.root.children(target.name))
