@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from staylake.functions.measures import total_cents
 from staylake.models.calendar_months import with_previous_calendar
 from staylake.models.dimensions import join_days
-from staylake.models.facts import with_dimension_keys
 from staylake.models.pricing import PEER_GROUP
 from staylake.models.staging import SIGHTING
 from staylake.operators.day_sets import day_runs
@@ -53,7 +52,7 @@ def availability_rollup(calendar: DataFrame, dim_listing: DataFrame) -> DataFram
 
 
 def weekend_rates_by_host_status(
-    calendar: DataFrame, timeline: DataFrame, dim_host: DataFrame, dim_date: DataFrame
+    calendar: DataFrame, sightings: DataFrame, dim_host: DataFrame, dim_date: DataFrame
 ) -> DataFrame:
     """Availability and median price per snapshot and month, by weekend and by top-host status."""
     period = ["year", "month_num", "is_weekend"]
@@ -63,9 +62,9 @@ def weekend_rates_by_host_status(
         .groupBy(*SIGHTING, *period, "price")
         .agg(F.count("*").alias("count"), F.count_if("is_available").alias("available"))
     )
-    status = dim_host.select("host_key", "is_superhost")
+    hosts = point_in_time_join(sightings, dim_host, "host_id", "snapshot_date", ["is_superhost"])
     histogram = materialize(
-        lookup_join(with_dimension_keys(prices, timeline), status, ["host_key"])
+        lookup_join(prices, hosts.select(*SIGHTING, "is_superhost"), SIGHTING)
         .groupBy(*keys, "price")
         .agg(F.sum("count").alias("count"), F.sum("available").alias("available"))
     )

@@ -23,7 +23,7 @@ def weekend_rates_by_host_status(spark: SparkSession, data_dir: str) -> DataFram
     """Weekend against weekday prices and availability, by month and top-host status."""
     star = Star.of(spark, data_dir)
     return availability.weekend_rates_by_host_status(
-        star.stg_calendar, star.listing_timeline, star.dim_host, star.dim_date
+        star.stg_calendar, star.listing_sightings, star.dim_host, star.dim_date
     )
 
 

@@ -19,9 +19,7 @@ NAME = "fair_price"
 
 _LABELS = ["neighbourhood", "room_type", "property_type"]
 _COUNTS = ["accommodates", "bedrooms", "beds", "minimum_nights"]
-_NUMBERS = {f"log_{count}": f"log1p(greatest({count}, 0))" for count in _COUNTS} | {
-    f"no_{count}": f"{count} IS NULL" for count in _COUNTS
-}
+_NUMBERS = {f"log_{count}": f"log1p(greatest({count}, 0))" for count in _COUNTS}
 
 # The commonest labels get an effect of their own, and rarer or new ones count as average. With a
 # bounded number of effects the regression is solved exactly, in a single pass over the listings.
@@ -35,9 +33,10 @@ _LOG_PRICE_RANGE = (math.log(0.01), math.log(1e8))
 
 
 def _with_features(listings: DataFrame) -> DataFrame:
-    labels = ", ".join(f"concat_ws('=', '{label}', {label})" for label in _LABELS)
+    labels = [f"concat_ws('=', '{label}', {label})" for label in _LABELS]
+    labels += [f"if({count} IS NULL, 'no {count}', NULL)" for count in _COUNTS]
     numbers = (f"{value} AS {name}" for name, value in _NUMBERS.items())
-    return listings.selectExpr("*", f"array({labels}) AS labels", *numbers)
+    return listings.selectExpr("*", f"array_compact(array({', '.join(labels)})) AS labels", *numbers)
 
 
 def fit(training: DataFrame) -> PipelineModel | None:
@@ -53,11 +52,11 @@ def fit(training: DataFrame) -> PipelineModel | None:
 
 
 def score(listings: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add `predicted_price`, which is 1 if there is no model."""
+    """Add `predicted_price`, in whole cents. It is 1 if there is no model."""
     if model is None:
         return listings.withColumn("predicted_price", F.lit(1.0))
     low, high = map(F.lit, _LOG_PRICE_RANGE)
-    price = F.exp(F.greatest(low, F.least(high, "prediction"))).alias("predicted_price")
+    price = F.round(F.exp(F.greatest(low, F.least(high, "prediction"))), 2).alias("predicted_price")
     return model.transform(_with_features(listings)).select(*listings.columns, price)
 
 

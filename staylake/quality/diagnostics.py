@@ -25,7 +25,7 @@ from staylake.models.staging import (
 from staylake.operators.day_sets import day_gaps, day_set
 from staylake.operators.dedup import keep_first
 from staylake.operators.frames import union_all
-from staylake.operators.joins import all_present, lookup_join
+from staylake.operators.joins import all_present, lookup_join, point_in_time_join
 from staylake.sources.raw_tables import with_snapshot_date
 
 # Sketches of 2**16 registers have a standard error of 0.4%.
@@ -94,13 +94,15 @@ def calendar_coverage_gaps(stg_calendar: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_calendar_listings(calendar: DataFrame, timeline: DataFrame) -> DataFrame:
+def unmatched_calendar_listings(calendar: DataFrame, sightings: DataFrame, dim_host: DataFrame) -> DataFrame:
     """The calendars whose fact rows have an unknown listing or host, each with the reason."""
     calendars = calendar.where(all_present(*SIGHTING)).groupBy(*SIGHTING)
-    listed = timeline.groupBy("listing_id").agg(
-        F.min("seen_on").alias("first_listed"),
-        F.collect_list("seen_on").alias("seen"),
-        F.expr("collect_list(seen_on) FILTER (WHERE host_key IS NOT NULL)").alias("seen_with_host"),
+    hosted = point_in_time_join(sightings, dim_host, "host_id", "snapshot_date", ["host_key"])
+    # These lists are no longer than the list of snapshots.
+    listed = hosted.groupBy("listing_id").agg(
+        F.min("snapshot_date").alias("first_listed"),
+        F.collect_list("snapshot_date").alias("seen"),
+        F.expr("collect_list(snapshot_date) FILTER (WHERE host_key IS NOT NULL)").alias("seen_with_host"),
     )
     return (
         calendars.agg(F.count("*").alias("fact_rows"))

@@ -101,7 +101,7 @@ def calendar_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_calendar_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why calendar rows point to the unknown listing or host."""
     star = Star.of(spark, data_dir)
-    return diagnostics.unmatched_calendar_listings(star.stg_calendar, star.listing_timeline)
+    return diagnostics.unmatched_calendar_listings(star.stg_calendar, star.listing_sightings, star.dim_host)
 
 
 def host_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ def build_session(
     """Start or reuse a session. Cluster settings come from `spark-submit` or from `settings`."""
     chosen = {
         "spark.sql.session.timeZone": "UTC",
+        # Beyond 2,000 shuffle partitions Spark otherwise averages block sizes, and overlooks hot keys.
+        "spark.shuffle.accurateBlockSkewedFactor": "5",
         # Recording the Python call site of every column expression doubles planning time.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A build compiles several hundred classes, and the checks that follow need many of them again.

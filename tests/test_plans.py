@@ -78,6 +78,7 @@ def test_deliveries_from_the_command_line(warehouse, landing, capsys):
     assert run("reload", landing.root.url, "listings", MAR) == 1
     assert run("withdraw", FEB) == 0
     shown = {
+        ("watch", landing.root.url, "--feed", "reviews"): "|reviews|stopped|0",
         ("history",): f"reviews/dt={FEB}/a.csv.gz",
         ("sql", "SELECT max(room_type) FROM stg_listings JOIN fct_reviews USING (listing_id)"): "Hotel room",
         ("tidy",): "raw/reviews/write=",
