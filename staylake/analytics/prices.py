@@ -137,6 +137,5 @@ def peer_price_median_polish(sightings: DataFrame, sweeps: int = 10) -> DataFram
     groups = cells.groupBy(*PEER_GROUP).agg(F.sum("count").alias("peer_count"))
     levels = areas.selectExpr("neighbourhood", "exp(effect) AS neighbourhood_level")
     factors = rooms.selectExpr("room_type", "exp(effect) AS room_factor")
-    return (
-        group_join(group_join(groups, levels, ["neighbourhood"]), factors, ["room_type"])
-    ).withColumn("expected_price", F.expr("neighbourhood_level * room_factor"))
+    effects = group_join(group_join(groups, levels, ["neighbourhood"]), factors, ["room_type"])
+    return effects.withColumn("expected_price", F.expr("neighbourhood_level * room_factor"))

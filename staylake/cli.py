@@ -183,6 +183,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     try:
         return 0 if args.run(Warehouse(build_session(), args.warehouse), args) else 1

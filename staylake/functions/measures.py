@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 
 def total_cents(price: str) -> Column:
+    """The sum of the non-null prices in cents; null if there are none."""
     return F.expr(f"sum(rint(cast(`{price}` AS double) * 100))")
 
 

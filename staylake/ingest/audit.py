@@ -251,4 +251,5 @@ def fill_counts(raw: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 def calendar_fill_counts(raw_calendar: DataFrame) -> DataFrame:
+    """`fill_counts` of the two columns between which a shifted calendar file moves its values."""
     return fill_counts(raw_calendar, {"minimum_nights": "min_nights_filled", "price": "price_filled"})

@@ -25,6 +25,7 @@ SKIPPED = "Load skipped"
 
 
 def read_load_log(warehouse: Warehouse) -> DataFrame:
+    """The warehouse's log, which is empty before the first load."""
     if warehouse.exists(LOAD_LOG):
         return warehouse.read(LOAD_LOG)
     return empty_frame(warehouse.spark, _SCHEMA)

@@ -30,5 +30,6 @@ def save_model(warehouse: Warehouse, name: str, model: Model) -> str:
 
 
 def publish_card(warehouse: Warehouse, name: str, path: str | None, quality: DataFrame) -> None:
+    """Store and log a model's one row of holdout `quality`. The path is None if nothing was learned."""
     card = quality.withColumn("model_path", F.lit(path).cast("string"))
     log.info("%s: %s", name, warehouse.store(model_card(name), card).first().asDict())

@@ -32,6 +32,7 @@ def for_each_rate(rows: DataFrame, rates: Sequence[float] = REVIEW_RATES) -> Dat
 
 
 def monthly_reviews(reviews: DataFrame) -> DataFrame:
+    """Reviews per listing and month. Null listings and null dates form groups of their own."""
     return reviews.groupBy("listing_id", month_start("review_date").alias("month_start")).agg(
         F.count("*").alias("reviews_in_month")
     )

@@ -64,9 +64,11 @@ class Staging:
         return [*(field.raw_name for field in self.fields), *LINEAGE]
 
     def only(self, *names: str) -> Staging:
+        """The same reading of fewer fields. Those that are left out no longer reject a row."""
         return replace(self, fields=tuple(field for field in self.fields if field.name in names))
 
     def plus(self, *fields: Field) -> Staging:
+        """The same reading with further fields."""
         return replace(self, fields=self.fields + fields)
 
     def graded(self, raw: DataFrame) -> DataFrame:

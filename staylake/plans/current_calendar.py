@@ -50,4 +50,5 @@ def merge_nights(warehouse: Warehouse, raw_calendar: DataFrame) -> None:
 
 
 def read_current_calendar(warehouse: Warehouse) -> DataFrame:
+    """One row per listing and night, with the snapshots that showed it last and first."""
     return warehouse.read(CURRENT_CALENDAR).select(*_KEY, *_STATE, "first_snapshot")

@@ -87,6 +87,7 @@ def dangling_keys(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
 
 
 def non_positive_prices(stg_listings: DataFrame) -> DataFrame:
+    """The listings priced at or below zero. A missing price passes."""
     return stg_listings.where(IS_NOT_POSITIVE).select("listing_id", "price", "snapshot_date")
 
 

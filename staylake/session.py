@@ -16,6 +16,10 @@ TUNING = {
     # Calendars compress to about a byte per row, so Spark's smallest split of 4 MB would hand
     # millions of rows to one core while the others idle.
     "spark.sql.files.openCostInBytes": "128k",
+    # The rows of a hot key compress far better than others, so its partition is much larger in rows
+    # than in bytes. Spark's own limits would split it too late.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
 

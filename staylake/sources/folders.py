@@ -70,5 +70,6 @@ class OwnFolder:
         self._parent._fs.delete(self._parent._path(f"{self.name}/{child}"), True)
 
     def remove_on_exit(self) -> None:
+        """Make the folder now, and have it removed when the application ends."""
         self._parent.make(self.name)
         self._parent._fs.deleteOnExit(self._parent._path(self.name))

@@ -56,6 +56,7 @@ class Change:
 
 
 def partition_of(folder: str) -> str | None:
+    """The text of the partition value in a table's folder name, as a `PartitionFilter` takes it."""
     value = folder.partition("/")[2].partition("=")[2]
     return None if value in ("", _NULL_PARTITION) else value
 
@@ -108,6 +109,7 @@ class Warehouse:
         return self.read_folders(change.table, change.schema, sorted(folders))
 
     def read_folders(self, table: Table, schema: str, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of a table's folders, published or not."""
         base = f"{self.root.url}/{table.path}"
         paths = [f"{base}/{folder}" for folder in folders]
         if not paths:
@@ -141,6 +143,7 @@ class Warehouse:
         return Change(table, written.schema, written.added, dropped)
 
     def stage_drop(self, table: Table, partitions: PartitionFilter) -> Change:
+        """Let go of the chosen partitions, without reading or writing a row."""
         return Change(table, self.schema(table), dropped=self.folders(table, partitions))
 
     def publish(self, *changes: Change, batch: tuple[str, int] | None = None) -> None:

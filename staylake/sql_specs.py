@@ -37,6 +37,7 @@ def _files() -> dict[str, str]:
 
 
 def _statement(name: str) -> str | None:
+    """The SQL behind a name; None for an input table or a name local to a statement."""
     variant, _, base = name.partition("__")
     if name in _files() or base not in _files():
         return _files().get(name)
@@ -49,6 +50,7 @@ def _statement(name: str) -> str | None:
 
 
 def _gather(statement: str, found: dict[str, str]) -> dict[str, str]:
+    """Add all that a statement reads to `found`, each after what it reads in turn."""
     for _, name in _RELATION.findall(statement):
         if name not in found and (text := _statement(name)):
             _gather(text, found)

@@ -65,6 +65,7 @@ class LiveModel(ABC):
         return [*changes, quarantined]
 
     def start(self, warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of raw rows: at the given interval, or else until it has caught up."""
         rows = raw.select(self.staging.raw_columns)
         return start_sink(rows, warehouse, self.table.name, partial(self.stage, warehouse), every)
 
