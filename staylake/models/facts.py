@@ -50,16 +50,19 @@ def fct_calendar_day(stg_calendar: DataFrame, timeline: DataFrame) -> DataFrame:
     return _with_day_key(with_dimension_keys(stg_calendar, timeline))
 
 
-def clustered_by_night(fact: DataFrame) -> DataFrame:
-    """Arrange the fact so that a file holds few nights, in order, and date filters skip the rest.
+def clustered_by_calendar_date(fact: DataFrame) -> DataFrame:
+    """Arrange the fact in runs of one calendar week each, so that date filters skip all other weeks.
 
-    Rebalancing splits an oversized night over several files. The day key is computed anew after the
+    Within a week a listing's nights stay together. Scattering them over single days would stop its
+    two dimension keys from compressing, which doubles the table and triples the shuffle.
+    Rebalancing splits an oversized week over several files. The day key is computed anew after the
     shuffle, because its 32 random characters would be most of the shuffled bytes.
     """
     return _with_day_key(
         fact.drop("calendar_day_key")
-        .hint("rebalance", "snapshot_date", "calendar_date")
-        .sortWithinPartitions("snapshot_date", "calendar_date")
+        .withColumn("week", F.trunc("calendar_date", "week"))
+        .hint("rebalance", "snapshot_date", "week")
+        .sortWithinPartitions("snapshot_date", "week", "listing_id", "calendar_date")
     )
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,14 +106,13 @@ class Staging:
 
 
 def _unreadable(raw: DataFrame, fields: list[Field]) -> DataFrame:
+    lost = {field.raw_name: F.isnotnull(field.raw_name) & F.isnull(field.value()) for field in fields}
     candidates = (
-        F.struct(
-            F.lit(field.raw_name).alias("column_name"),
-            F.when(F.isnull(field.value()), F.col(field.raw_name)).alias("raw_value"),
-        )
-        for field in fields
+        F.struct(F.lit(column).alias("column_name"), F.when(is_lost, F.col(column)).alias("raw_value"))
+        for column, is_lost in lost.items()
     )
-    return raw.select(F.inline(F.array(*candidates)), *LINEAGE).where("raw_value IS NOT NULL")
+    faulty = raw.where(reduce(or_, lost.values()))
+    return faulty.select(F.inline(F.array(*candidates)), *LINEAGE).where("raw_value IS NOT NULL")
 
 
 CALENDAR_STAGING = Staging(

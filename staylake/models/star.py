@@ -25,7 +25,7 @@ from staylake.sources.warehouse import Table, Warehouse
 log = logging.getLogger(__name__)
 
 VIEWS = tuple(spec.model for spec in staging.STAGINGS)
-CALENDAR_FACT = Table("marts", "fct_calendar_day", "snapshot_date", facts.clustered_by_night)
+CALENDAR_FACT = Table("marts", "fct_calendar_day", "snapshot_date", facts.clustered_by_calendar_date)
 MARTS = {
     table.name: table
     for table in (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 from hashlib import md5
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
@@ -61,13 +62,17 @@ def test_fact_keys_are_those_of_the_snapshot_and_not_of_the_night(history):
     )
 
 
-def test_stored_fact_files_are_in_order_of_night(spark, warehouse, tmp_path):
-    nights = [seen(JAN, listing_id=n, date=date(2025, 1 + n * 7 % 12, 1 + n % 28)) for n in range(200)]
+def test_each_week_of_the_stored_fact_is_one_sorted_run_in_one_file(spark, warehouse, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    nights = [seen(JAN, listing_id=n % 9, date=date(2025, 1 + n * 7 % 12, 1 + n % 28)) for n in range(200)]
     star_of(spark, calendar=nights).store(warehouse, "fct_calendar_day")
-    files = list(tmp_path.glob(f"**/snapshot_date={JAN}/*.parquet"))
-    stored = [pq.ParquetFile(file).read()["calendar_date"].to_pylist() for file in files]
-    assert sum(map(len, stored)) == 200
-    assert all(days == sorted(days) for days in stored)
+    files, runs = list(tmp_path.glob(f"**/snapshot_date={JAN}/*.parquet")), []
+    for file in files:
+        rows = [(row["listing_id"], row["calendar_date"]) for row in pq.ParquetFile(file).read().to_pylist()]
+        runs += [(week, list(run)) for week, run in groupby(rows, lambda row: row[1].isocalendar().week)]
+    assert len(files) > 1 and sum(len(run) for _, run in runs) == 200
+    assert len(dict(runs)) == len(runs)
+    assert all(run == sorted(run) for _, run in runs)
 
 
 def test_a_host_keeps_its_first_accepted_row(spark):
