@@ -11,13 +11,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylake.operators.joins import group_join
+from staylake.sources.scratch import materialize
+
 
 def day_set(day: str, where: str = "true") -> Column:
     """Aggregate the days of one month into a mask. Bit 0 is the first of the month.
 
     Null days, which make up a month of their own, take bit 0 too.
     """
-    return F.expr(f"bit_or(if({where}, shiftleft(1L, coalesce(dayofmonth({day}), 1) - 1), 0L))")
+    return F.expr(f"bit_or(if({where}, {_bit_of(day)}, 0L))")
+
+
+def _bit_of(day: str) -> str:
+    return f"shiftleft(1L, coalesce(dayofmonth({day}), 1) - 1)"
+
+
+def days_not_in(rows: DataFrame, others: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """The rows whose keys and day do not occur in `others`: an anti join in which nulls are equal.
+
+    The two sides are compared month by month. When they mostly agree, the months that are left are
+    few enough for Spark to broadcast, and no row is shuffled at all.
+    """
+    month = [*keys, "_month"]
+    rows, others = (side.withColumn("_month", F.trunc(day, "month")) for side in (rows, others))
+    held = rows.groupBy(*month).agg(day_set(day).alias("_held"))
+    taken = others.groupBy(*month).agg(day_set(day).alias("_taken"))
+    left = materialize(
+        group_join(held, taken, month, "left")
+        .selectExpr(*month, "_held & ~zeroifnull(_taken) AS _left")
+        .where("_left != 0")
+    )
+    return group_join(rows, left, month, "semi", F.expr(f"(_left & {_bit_of(day)}) != 0")).drop("_month")
 
 
 def day_counts(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staylake.feeds import Feed
 from staylake.functions.dates import instant
-from staylake.functions.keys import UNKNOWN_KEY
+from staylake.functions.keys import UNKNOWN_KEY, surrogate_key
 from staylake.models.occupancy import OCCUPANCY_CAP
 from staylake.models.staging import NIGHT, SIGHTING
 from staylake.operators.day_sets import day_counts
@@ -66,6 +66,18 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return repeated_combinations(rows.where(all_present(column)), [column])
 
 
+def repeated_day_keys(fact: DataFrame) -> DataFrame:
+    """`repeated_values` of `calendar_day_key`.
+
+    Shuffling every one of these random keys is needless if each is the hash of its own row's grain,
+    which a scan can tell.
+    """
+    due = surrogate_key(*NIGHT)
+    if fact.where(~due.eqNullSafe(F.col("calendar_day_key"))).count():
+        return repeated_values(fact, "calendar_day_key")
+    return repeated_nights(fact).select(due.alias("calendar_day_key"), "n_records")
+
+
 def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
     """The non-null values outside `accepted`."""
     strays = rows.where(~F.col(column).isin(*accepted))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staylake.functions.dates import month_start
 from staylake.operators.components import connected_components
-from staylake.operators.day_sets import day_gaps, day_runs, day_set
+from staylake.operators.day_sets import day_counts, day_gaps, day_runs, day_set, days_not_in
 from staylake.operators.dedup import keep_first
 from staylake.operators.frames import small_frame
 from staylake.operators.history import scd2
@@ -109,6 +109,15 @@ def test_runs_and_gaps_cross_month_ends(spark):
     assert bag(day_gaps(months, ["k"], "days")) == bag(gaps)
 
 
+def test_counting_and_subtracting_days_by_month_equals_doing_it_by_row(spark):
+    random, days = Random(4), [None, *(date(2024, 1, 25) + timedelta(n) for n in range(70))]
+    rows = [(random.choice([None, 1, 2]), random.choice(days)) for _ in range(300)] + [(1, None), (2, None)]
+    others = [(random.choice([None, 1]), random.choice(days)) for _ in range(150)] + [(1, None)]
+    left, right = (small_frame(spark, "k int, day date", side) for side in (rows, others))
+    assert bag(day_counts(left, ["k"], "day")) == bag((*row, times) for row, times in bag(rows).items())
+    assert bag(days_not_in(left, right, ["k"], "day")) == bag(row for row in rows if row not in others)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = Random(3).sample(range(-50, 50), 100)
     links = [*pairwise(chain), *((200, spoke) for spoke in range(100, 200)), *pairwise([301, 302, 300, 301])]
