@@ -23,7 +23,7 @@ from staylake.session import build_session
 from staylake.sources.dataset import Dataset
 from staylake.sources.landing import Landing
 from staylake.sources.raw_tables import import_raw_tables
-from staylake.sources.warehouse import Warehouse
+from staylake.sources.warehouse import MissingTable, Warehouse
 from staylake.streaming.loads import load_status, start_load, utc_now
 from staylake.streaming.models import CalendarLoadQuality, FirstSeenReviews, ListingHistory, MonthlyReviews
 
@@ -189,4 +189,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0 if args.run(Warehouse(build_session(), args.warehouse), args) else 1
     except BuildError as error:
         log.error("The build is incomplete: %s", error)
-        return 1
+    except MissingTable as error:
+        log.error("%s Load and build first.", error)
+    return 1

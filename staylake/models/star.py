@@ -40,6 +40,8 @@ MARTS = {
 }
 QUARANTINE = Table("audit", "staging_rejects")
 
+_HISTORY_DIMENSIONS = ("dim_listing", "dim_host")
+
 
 class Star:
     """Each model is an attribute, planned on first use from the models it reads.
@@ -179,17 +181,20 @@ class Star:
 
     def store(self, warehouse: Warehouse, mart: str) -> DataFrame:
         """Build a mart in full and put it in the place of the stored one."""
+        self._forget(mart)
         warehouse.publish(warehouse.stage_replace(MARTS[mart], self[mart]))
         return self.use_stored(warehouse, mart)
 
     def store_dimensions(self, warehouse: Warehouse) -> None:
         """Rebuild the two dimensions that the calendar fact points to."""
-        steps = (partial(self.store, warehouse, mart) for mart in ("dim_listing", "dim_host"))
+        steps = (partial(self.store, warehouse, mart) for mart in _HISTORY_DIMENSIONS)
         side_by_side(self.spark, *steps)
 
     def use_stored(self, warehouse: Warehouse, mart: str) -> DataFrame:
         """Read a mart from the warehouse from now on."""
         setattr(self, mart, warehouse.read(MARTS[mart]))
+        if mart in _HISTORY_DIMENSIONS:
+            self._forget("listing_timeline", "stored_timeline")
         return self[mart]
 
     def quarantine(self, warehouse: Warehouse, models: Iterable[str] = VIEWS) -> DataFrame:
@@ -198,3 +203,8 @@ class Star:
         if rejected := stored.count():
             log.warning("%d unreadable ids or dates are listed in %s", rejected, QUARANTINE.path)
         return stored
+
+    def _forget(self, *models: str) -> None:
+        """Have models planned anew from their inputs when they are next used."""
+        for model in models:
+            vars(self).pop(model, None)

@@ -31,6 +31,10 @@ PartitionFilter = Callable[[str | None], bool]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class MissingTable(LookupError):
+    """A table was read that has never been published."""
+
+
 @dataclass(frozen=True)
 class Table:
     """Where a table is kept. `layout` arranges rows into files just before they are written."""
@@ -92,7 +96,7 @@ class Warehouse:
 
     def schema(self, table: Table) -> str:
         if not self.exists(table):
-            raise LookupError(f"There is no table {table.path} in {self.root.url}.")
+            raise MissingTable(f"There is no table {table.path} in {self.root.url}.")
         return self._current()["tables"][table.path]["schema"]
 
     def read(self, table: Table) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from staylake.cli import main
 from staylake.feeds import CALENDAR
+from staylake.models import dimensions
 from staylake.models.star import CALENDAR_FACT, MARTS, Star
 from staylake.plans import calendar_fact
 from staylake.plans.build import BUILT, BuildError, build_models
@@ -46,9 +47,17 @@ def test_a_late_old_snapshot_does_not_overwrite_the_current_calendar(spark, ware
     assert bag(current, "price", "snapshot_date", "first_snapshot") == bag([(None, MAR, JAN)])
 
 
-def test_the_dependents_of_a_failed_model_are_skipped(spark, warehouse):
+def test_storing_a_mart_rebuilds_it_even_if_its_stored_table_was_in_use(spark, warehouse):
+    star_of(spark, reviews=[seen(JAN, id=1)]).store(warehouse, "fct_reviews")
+    star = star_of(spark, reviews=[seen(JAN, id=1), seen(FEB, id=2)])
+    assert star.use_stored(warehouse, "fct_reviews").count() == 1
+    assert star.store(warehouse, "fct_reviews").count() == 2
+
+
+def test_the_dependents_of_a_failed_model_are_skipped(spark, warehouse, monkeypatch):
     star = star_of(spark, listings=[seen(JAN, id=1, host_id=1)])
-    star.dim_host = spark.range(1).selectExpr("string(raise_error('planted')) AS host_key")
+    broken = spark.range(1).selectExpr("string(raise_error('planted')) AS host_key")
+    monkeypatch.setattr(dimensions, "dim_host", lambda hosts: broken)
     with pytest.raises(BuildError) as error:
         build_models(warehouse, star)
     unbuilt = {model: outcome for model, outcome in error.value.outcomes.items() if outcome != BUILT}
@@ -67,6 +76,7 @@ def test_deliveries_from_the_command_line(warehouse, landing, capsys):
             f"reviews/dt={day}/a.csv.gz": "listing_id,id,date\n1,3,2025-01-01\n",
         }
 
+    assert run("check") == 1
     deliver(landing, delivery(JAN, "Hotel room"))
     assert run("refresh", landing.root.url) == 0
     assert run("freshness") == 0
