@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.operators.joins import group_join
-from staylake.sources.scratch import materialize
+from staylake.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -25,7 +25,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         .distinct()
     )
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        previous, edges = edges, materialize(_small_star(_large_star(edges)))
+        release(previous)
     return edges.selectExpr("high AS node", "low AS component")
 
 

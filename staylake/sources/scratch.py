@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.sources.folders import Folder
+from staylake.sources.folders import Folder, OwnFolder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The working folder of each application, by application id and shared folder.
-_working_folders: dict[tuple[str, str], str] = {}
+_working_folders: dict[tuple[str, str], OwnFolder] = {}
+
+# Where each result of `materialize` is stored.
+_copies: WeakKeyDictionary[DataFrame, tuple[OwnFolder, str]] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -24,15 +28,19 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under `spark.checkpoint.dir`. It is cleared when the application ends."""
+def _working_folder(spark: SparkSession) -> OwnFolder:
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _working_folders:
         working = Folder(spark, shared).new_subfolder("staylake-")
         working.remove_on_exit()
-        _working_folders[key] = working.url
-    return f"{_working_folders[key]}/{purpose}-{uuid4().hex}"
+        _working_folders[key] = working
+    return _working_folders[key]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path under `spark.checkpoint.dir`. It is cleared when the application ends."""
+    return f"{_working_folder(spark).url}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,6 +50,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     be read column by column, and its true size tells Spark whether it may be broadcast.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder, name = _working_folder(spark), f"rows-{uuid4().hex}"
+    rows.write.parquet(f"{folder.url}/{name}")
+    copy = spark.read.schema(rows.schema).parquet(f"{folder.url}/{name}")
+    _copies[copy] = folder, name
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Free results of `materialize` before the application ends. Nothing may read them afterwards."""
+    for copy in copies:
+        folder, name = _copies.pop(copy)
+        folder.remove(name)
