@@ -9,15 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = ("raw_calendar", "raw_listings", "raw_reviews", "landing_files", "load_log")
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for table in INPUT_TABLES:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return database.sql(sql).to_arrow_table()
 
 
