@@ -7,9 +7,9 @@ from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
-# Where a block lies: in the marked article, in page furniture, outside of a marked article, or, on a
-# page that marks none, in the container with the most prose or elsewhere.
-ARTICLE, FURNITURE, OUTSIDE, PROSE, OPEN = ZONES = ("article", "furniture", "outside", "prose", "open")
+# Where a block lies: in page furniture; in or outside of a marked article; on a page that marks none,
+# in or beside the container with the most prose; or on a page without any such structure.
+ARTICLE, FURNITURE, OUTSIDE, PROSE, BESIDE, OPEN = ZONES = "article furniture outside prose beside open".split()
 
 # HTML elements by the way they affect text.
 _RAW = "script|style|title|textarea|noscript|template|iframe"
@@ -19,10 +19,20 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base body col embed head hr html input link meta param track".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_SELF_ENDING = frozenset("li dd dt td th tr option".split())
 _CONTAINERS = frozenset("article center div main section td".split())
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer label menu nav select svg video".split())
 
+# The open elements that a start tag ends. Every block-level tag also ends a paragraph.
+_IMPLIED_ENDS = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+    "option": ("option",),
+}
+
 # Words in a class, id or role that mark furniture, the article, or merely a state of the page.
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline "
@@ -107,16 +117,14 @@ class _Page:
         elif tag not in _INLINE:
             self._end_block()
             if is_end:
-                self._in_link &= tag not in _SELF_ENDING and tag != "p"
+                self._in_link &= tag not in _IMPLIED_ENDS and tag != "p"
                 while self._open[tag] and self._close() != tag:
                     pass
             elif tag != "br" and tag not in _VOID and not attributes.endswith("/"):
                 self._start(tag, attributes)
 
     def _start(self, tag: str, attributes: str) -> None:
-        if self._stack[-1].tag == "p":
-            self._close()
-        if self._stack[-1].tag == tag and tag in _SELF_ENDING:
+        while self._stack[-1].tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
             self._close()
         parent = self._stack[-1]
         element = _Element(tag, _zone(tag, attributes, parent), len(self.blocks), parent.container)
@@ -157,12 +165,12 @@ class _Page:
             for block in self._form_blocks:
                 block.zone = FURNITURE
         _, start, end = self._wordiest
-        if any(block.zone == ARTICLE for block in self.blocks):
-            zone, moved = OUTSIDE, self.blocks
-        else:
-            zone, moved = PROSE, self.blocks[start:end] if end - start < len(self.blocks) else []
-        for block in moved:
-            block.zone = zone if block.zone == OPEN else block.zone
+        has_article = any(block.zone == ARTICLE for block in self.blocks)
+        for position, block in enumerate(self.blocks):
+            if block.zone == OPEN and has_article:
+                block.zone = OUTSIDE
+            elif block.zone == OPEN and 0 < end - start < len(self.blocks):
+                block.zone = PROSE if start <= position < end else BESIDE
         return self.blocks
 
 
