@@ -21,12 +21,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.llm.arrays import changes, find, scramble, spread
+from staylake.llm.arrays import changes, distinct, find, offsets_of, scramble
 from staylake.llm.texts import Words, chunk_bounds, whole_text
 from staylake.sources.scratch import materialize
 
 _KEY_BITS = 56
 _SHARD_WORDS = 1 << 20
+_WORDS_SCORED_AT_ONCE = 1 << 17
 
 _BLOCK_SCHEMA = "doc_ids array<bigint>, n_words bigint, lengths binary, vocabulary binary, codes binary"
 _ENTRY_SCHEMA = "high binary, low binary, counts binary"
@@ -73,13 +74,18 @@ def _to_blocks(block_bytes: int, batches: Batches) -> Batches:
             )
 
 
-def _ngrams(block: dict, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length: the words of the block at which an n-gram of it ends, and those n-grams' keys."""
-    runs = words = np.frombuffer(block["vocabulary"], np.uint64)[_unpack(block["codes"])]
-    places = spread(_unpack(block["lengths"]))[1].astype(np.int32)
+def _words(block: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of a block's words, and how many each document has."""
+    return np.frombuffer(block["vocabulary"], np.uint64)[_unpack(block["codes"])], _unpack(block["lengths"])
+
+
+def _ngrams(words: np.ndarray, lengths: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length: the words at which an n-gram of it ends within a document, and those n-grams' keys."""
+    runs, ends, starts = scramble(words), np.ones(len(words), bool), offsets_of(lengths)[:-1][lengths > 0]
     for length in range(1, order + 1):
-        runs = scramble(np.roll(runs, 1) + words if length > 1 else words)
-        ends = places >= length - 1
+        if length > 1:
+            runs, ends = scramble(np.roll(runs, 1) + words), np.roll(ends, 1)
+            ends[starts] = False
         yield length, ends, (runs[ends] >> 64 - _KEY_BITS).view(np.int64)
 
 
@@ -87,7 +93,7 @@ def _explode(order: int, shards: int, batches: Batches) -> Batches:
     for blocks in batches:
         for row in range(len(blocks)):
             (block,) = blocks.slice(row, 1).to_pylist()
-            for length, _, occurrences in _ngrams(block, order):
+            for length, _, occurrences in _ngrams(*_words(block), order):
                 keys, counts = np.unique(occurrences, return_counts=True)
                 shard = keys // ((1 << _KEY_BITS) // shards + 1)
                 rows = [
@@ -123,35 +129,30 @@ def _join(ngrams: pa.Table, table: pa.Table) -> pa.Table:
     return ngrams.select(["block", "length", "shard"]).append_column("totals", pa.array(answers, pa.binary()))
 
 
-def _counts_elsewhere(keys: np.ndarray, owners: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """For each occurrence, the n-gram's count outside its document. `totals` is ordered by key."""
+def _counts_elsewhere(keys: np.ndarray, owners: np.ndarray, known: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """For each occurrence, the n-gram's count outside its document, given the `totals` of the `known` keys."""
     order = np.argsort(keys)
-    ranked = np.sort(np.cumsum(changes(keys[order])) - 1 << 32 | order)
-    ranks, order = ranked >> 32, ranked & 0xFFFFFFFF
-    firsts = np.flatnonzero(changes(ranks) | changes(owners[order]))
+    order = np.sort(np.cumsum(changes(keys[order])) << 32 | order) & 0xFFFFFFFF
+    firsts = np.flatnonzero(changes(keys[order]) | changes(owners[order]))
     own = np.diff(firsts, append=len(keys))
     elsewhere = np.empty(len(keys), np.int64)
-    elsewhere[order] = np.repeat(totals[ranks[firsts]] - own, own)
+    elsewhere[order] = np.repeat(totals[np.searchsorted(known, keys[order[firsts]])] - own, own)
     return elsewhere
 
 
-def _score(order: int, backoff: float, corpus_words: int, blocks: pa.Table, joined: pa.Table) -> pa.Table:
-    (block,) = blocks.to_pylist()
-    answers = joined.sort_by("shard").to_pylist()
-    lengths = _unpack(block["lengths"])
+def _sums(words: np.ndarray, lengths: np.ndarray, tables: list[tuple], backoff: float, corpus_words: int) -> pa.Table:
+    """Score the words of some documents from the lowest order up, and add the scores up per document."""
     owners = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     contexts = np.maximum(corpus_words - lengths, 1)[owners]
     scores = 1 / contexts
-    for length, ends, keys in _ngrams(block, order):
-        totals = [_unpack(answer["totals"]) for answer in answers if answer["length"] == length]
+    for (_, ends, keys), table in zip(_ngrams(words, lengths, len(tables)), tables, strict=True):
         counts = np.zeros(len(owners), np.int64)
-        counts[ends] = _counts_elsewhere(keys, owners[ends], np.concatenate([counts[:0], *totals]))
+        counts[ends] = _counts_elsewhere(keys, owners[ends], *table)
         scores[ends] *= backoff
         np.divide(counts, contexts, out=scores, where=counts > 0)
         contexts = np.roll(counts, 1)
     return pa.table(
         {
-            "doc_id": pa.array(block["doc_ids"], pa.int64()),
             "n_words": lengths,
             "n_matched": np.bincount(owners[counts > 0], minlength=len(lengths)),
             "log10_score": np.bincount(owners, np.log10(scores), len(lengths)).astype(float),
@@ -159,6 +160,21 @@ def _score(order: int, backoff: float, corpus_words: int, blocks: pa.Table, join
     )
 
 
+def _score(order: int, backoff: float, corpus_words: int, blocks: pa.Table, joined: pa.Table) -> pa.Table:
+    (block,) = blocks.to_pylist()
+    (words, lengths), answers, tables = _words(block), joined.sort_by("shard").to_pylist(), []
+    for length, _, keys in _ngrams(words, lengths, order):
+        totals = (_unpack(answer["totals"]) for answer in answers if answer["length"] == length)
+        tables.append((distinct(keys), np.concatenate([keys[:0], *totals])))
+    offsets = offsets_of(lengths)
+    firsts = np.flatnonzero(changes(offsets[:-1] // _WORDS_SCORED_AT_ONCE))
+    parts = (
+        _sums(words[offsets[start] : offsets[end]], lengths[start:end], tables, backoff, corpus_words)
+        for start, end in pairwise([*firsts, len(lengths)])
+    )
+    return pa.concat_tables(parts).add_column(0, "doc_id", pa.array(block["doc_ids"], pa.int64())).combine_chunks()
+
+
 def score_documents(
     docs: DataFrame, order: int = 3, backoff: float = 0.4, block_bytes: int = 20 << 20
 ) -> DataFrame:
