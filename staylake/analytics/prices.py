@@ -122,17 +122,15 @@ def peer_price_median_polish(sightings: DataFrame, sweeps: int = 10) -> DataFram
         .groupBy(*PEER_GROUP, F.log("price").alias("log_price"))
         .count()
     )
-    most_values = cells.count()
 
     def fit(factor: str, given: DataFrame) -> DataFrame:
         residuals = given.selectExpr(factor, "log_price - effect AS residual", "count")
-        medians = exact_median(residuals, [factor], "residual", most_values)
-        return medians.selectExpr(factor, "median AS effect")
+        return materialize(exact_median(residuals, [factor], "residual").selectExpr(factor, "median AS effect"))
 
     rooms = cells.selectExpr("room_type", "0D AS effect").distinct()
     for _ in range(sweeps):
         areas = fit("neighbourhood", group_join(cells, rooms, ["room_type"]))
-        rooms = materialize(fit("room_type", group_join(cells, areas, ["neighbourhood"])))
+        rooms = fit("room_type", group_join(cells, areas, ["neighbourhood"]))
 
     groups = cells.groupBy(*PEER_GROUP).agg(F.sum("count").alias("peer_count"))
     levels = areas.selectExpr("neighbourhood", "exp(effect) AS neighbourhood_level")

@@ -1,17 +1,25 @@
-"""A fair nightly price for a listing's attributes: ridge regression on the logarithm of price."""
+"""A fair nightly price for a listing's attributes: ridge regression on the logarithm of price.
+
+There is no limit to the number of neighbourhoods, so the effects of labels are kept in tables and
+joined to the listings. They and the slopes of the counts are fitted by backfitting: each in turn
+explains what the others leave.
+"""
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.learning.training import IS_HOLDOUT, publish_card, save_model
 from staylake.operators.dedup import latest_snapshot
+from staylake.operators.joins import group_join
+from staylake.operators.quantiles import exact_median
 from staylake.sources.scratch import materialize
 from staylake.sources.warehouse import Warehouse
 
@@ -20,10 +28,7 @@ NAME = "fair_price"
 _LABELS = ["neighbourhood", "room_type", "property_type"]
 _COUNTS = ["accommodates", "bedrooms", "beds", "minimum_nights"]
 _NUMBERS = {f"log_{count}": f"log1p(greatest({count}, 0))" for count in _COUNTS}
-
-# The commonest labels get an effect of their own, and rarer or new ones count as average. With a
-# bounded number of effects the regression is solved exactly, in a single pass over the listings.
-_LABELS_WITH_EFFECT = 1000
+_NUMBERS |= {f"no_{count}": f"double({count} IS NULL)" for count in _COUNTS}
 
 # Each effect is pulled towards zero as by this many average listings, which tames rare labels.
 _PRIOR_LISTINGS = 1.0
@@ -32,37 +37,67 @@ _PRIOR_LISTINGS = 1.0
 _LOG_PRICE_RANGE = (math.log(0.01), math.log(1e8))
 
 
-def _with_features(listings: DataFrame) -> DataFrame:
-    labels = [f"concat_ws('=', '{label}', {label})" for label in _LABELS]
-    labels += [f"if({count} IS NULL, 'no {count}', NULL)" for count in _COUNTS]
-    numbers = (f"{value} AS {name}" for name, value in _NUMBERS.items())
-    return listings.selectExpr("*", f"array_compact(array({', '.join(labels)})) AS labels", *numbers)
+@dataclass
+class PriceModel:
+    """A `regression` on the counts, and for each label a table of its values and their `effect`."""
+
+    regression: PipelineModel
+    effects: dict[str, DataFrame]
+
+    def save(self, path: str) -> None:
+        self.regression.save(path)
+        for label, table in self.effects.items():
+            table.write.parquet(f"{path}/effects/{label}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PriceModel:
+        effects = {label: spark.read.parquet(f"{path}/effects/{label}") for label in _LABELS}
+        return cls(PipelineModel.load(path), effects)
 
 
-def fit(training: DataFrame) -> PipelineModel | None:
+def _with_level(listings: DataFrame, effects: dict[str, DataFrame]) -> DataFrame:
+    """Add the counts as numbers, and `level`, the sum of the labels' effects. An unseen label has none."""
+    rows = listings.selectExpr("*", "0D AS level", *(f"{value} AS {name}" for name, value in _NUMBERS.items()))
+    for label, table in effects.items():
+        rows = group_join(rows, table, [label], "left")
+        rows = rows.withColumn("level", F.col("level") + F.zeroifnull("effect")).drop("effect")
+    return rows
+
+
+def fit(training: DataFrame, sweeps: int = 3) -> PriceModel | None:
     """Learn from listings with a price above zero. Without any there is no model."""
     if not (rows := training.count()):
         return None
     stages = [
-        CountVectorizer(inputCol="labels", outputCol="label_flags", vocabSize=_LABELS_WITH_EFFECT),
-        VectorAssembler(inputCols=["label_flags", *_NUMBERS], outputCol="features"),
+        VectorAssembler(inputCols=list(_NUMBERS), outputCol="features"),
         LinearRegression(regParam=_PRIOR_LISTINGS / rows, standardization=False),
     ]
-    return Pipeline(stages=stages).fit(_with_features(training).withColumn("label", F.log("price")))
-
-
-def score(listings: DataFrame, model: PipelineModel | None) -> DataFrame:
+    shrunken_mean = F.expr(f"sum(ln(price) - level - prediction) / (count(*) + {_PRIOR_LISTINGS}) AS effect")
+    effects = {}
+    for _ in range(sweeps):
+        unexplained = _with_level(training, effects).withColumn("label", F.expr("ln(price) - level"))
+        regression = Pipeline(stages=stages).fit(unexplained)
+        for label in _LABELS:
+            effects.pop(label, None)
+            residuals = regression.transform(_with_level(training, effects))
+            effects[label] = materialize(residuals.groupBy(label).agg(shrunken_mean))
+    return PriceModel(regression, effects)
+
+
+def score(listings: DataFrame, model: PriceModel | None) -> DataFrame:
     """Add `predicted_price`, in whole cents. It is 1 if there is no model."""
     if model is None:
         return listings.withColumn("predicted_price", F.lit(1.0))
     low, high = map(F.lit, _LOG_PRICE_RANGE)
-    price = F.round(F.exp(F.greatest(low, F.least(high, "prediction"))), 2).alias("predicted_price")
-    return model.transform(_with_features(listings)).select(*listings.columns, price)
+    price = F.round(F.exp(F.greatest(low, F.least(high, F.expr("prediction + level")))), 2)
+    predicted = model.regression.transform(_with_level(listings, model.effects))
+    return predicted.select(*listings.columns, price.alias("predicted_price"))
 
 
 def holdout_error(scored: DataFrame) -> DataFrame:
     """The mean absolute log error on the holdout, beside that of always naming the training median."""
-    median = scored.where("NOT is_holdout").agg(F.percentile_approx("price", 0.5)).scalar()
+    prices = scored.where("NOT is_holdout").groupBy("is_holdout", "price").count()
+    median = exact_median(prices, ["is_holdout"], "price").agg(F.max("median")).scalar()
     errors = scored.where("is_holdout").select(
         F.abs(F.log("predicted_price") - F.log("price")).alias("model"),
         F.abs(F.log(median) - F.log("price")).alias("baseline"),
@@ -81,6 +116,6 @@ def train_and_score(warehouse: Warehouse, sightings: DataFrame) -> DataFrame:
     )
     model = fit(listings.where("NOT is_holdout"))
     path = save_model(warehouse, NAME, model) if model else None
-    scored = score(listings, PipelineModel.load(path) if path else None)
+    scored = score(listings, PriceModel.load(warehouse.spark, path) if path else None)
     publish_card(warehouse, NAME, path, holdout_error(scored))
     return scored.drop(*_LABELS, *_COUNTS)

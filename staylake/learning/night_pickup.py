@@ -14,24 +14,22 @@ from pyspark.sql import functions as F
 from staylake.analytics.availability import with_previous_calendar
 from staylake.learning.training import IS_HOLDOUT, publish_card, save_model
 from staylake.models.staging import SIGHTING
+from staylake.operators.quantiles import with_running_count
 from staylake.sources.scratch import materialize
 from staylake.sources.warehouse import Warehouse
 
 NAME = "night_pickup"
 
-_LEAD = "least(greatest(datediff(calendar_date, snapshot_date), 0), 730)"
+_LEAD = "datediff(calendar_date, snapshot_date)"
 _FEATURES = {
     "years_ahead": f"{_LEAD} / 365D",
-    "log_days_ahead": f"log1p({_LEAD})",
+    "log_days_ahead": f"asinh({_LEAD})",
     "season_sine": "sin(month(month_start) * pi() / 6)",
     "season_cosine": "cos(month(month_start) * pi() / 6)",
     "month_fullness": "month_fullness",
     "calendar_fullness": "calendar_fullness",
 }
 
-# The area under the ROC curve is reckoned from probabilities rounded to this many steps.
-_CURVE_STEPS = 1000
-
 
 def labelled_months(months: DataFrame) -> DataFrame:
     """Per listing, snapshot and month: its open days that were `taken`, and those `left` open."""
@@ -50,22 +48,22 @@ def labelled_months(months: DataFrame) -> DataFrame:
     )
 
 
-def fit(training: DataFrame) -> LogisticRegressionModel | None:
-    """Learn from `labelled_months`. Without any open night there is no model.
+def _nights(months: DataFrame) -> DataFrame:
+    return (
+        months.withColumn("day", F.expr("explode(sequence(0, 30))"))
+        .where("getbit(taken | left, day) = 1")
+        .selectExpr("*", "date_add(month_start, day) AS calendar_date", "getbit(taken, day) = 1 AS was_closed")
+    )
 
-    A month's nights stand together as two weighted rows, dated in its middle. The passes of the
-    optimizer are then over a fifteenth of the rows.
-    """
-    examples = training.selectExpr(
-        "*",
-        "date_add(month_start, 15) AS calendar_date",
-        "stack(2, 1D, bit_count(taken), 0D, bit_count(left)) AS (label, weight)",
-    ).where("weight > 0")
+
+def fit(training: DataFrame) -> LogisticRegressionModel | None:
+    """Learn from every night of `labelled_months`, on its own date. Without any there is no model."""
+    examples = _nights(training).withColumn("label", F.col("was_closed").cast("double"))
     if examples.isEmpty():
         return None
     examples = examples.withColumns({name: F.expr(value) for name, value in _FEATURES.items()})
     examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples)
-    return LogisticRegression(weightCol="weight", family="binomial", regParam=1e-4, tol=1e-4).fit(examples)
+    return LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4).fit(examples)
 
 
 def score(months: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
@@ -77,42 +75,22 @@ def score(months: DataFrame, model: LogisticRegressionModel | None) -> DataFrame
     if model is not None:
         terms = zip(model.coefficients, _FEATURES.values(), strict=True)
         log_odds = sum((F.expr(value) * float(weight) for weight, value in terms), F.lit(model.intercept))
-    return (
-        months.withColumn("day", F.expr("explode(sequence(0, 30))"))
-        .where("getbit(taken | left, day) = 1")
-        .withColumn("calendar_date", F.date_add("month_start", F.col("day")))
-        .select(
-            *SIGHTING,
-            "calendar_date",
-            F.expr("getbit(taken, day) = 1").alias("was_closed"),
-            "is_holdout",
-            (1 / (1 + F.exp(-log_odds))).alias("close_probability"),
-        )
-    )
+    chance = (1 / (1 + F.exp(-log_odds))).alias("close_probability")
+    return _nights(months).select(*SIGHTING, "calendar_date", "was_closed", "is_holdout", chance)
 
 
 def holdout_quality(scored: DataFrame) -> DataFrame:
-    """The holdout's nights, its Brier score, and its area under the ROC curve with ties as half."""
-    steps = (
+    """The holdout's nights, its Brier score, and its exact area under the ROC curve with ties as half."""
+    chances = (
         scored.where("is_holdout")
-        .groupBy(F.round(F.col("close_probability") * _CURVE_STEPS).alias("step"))
-        .agg(
-            F.count_if("was_closed").alias("taken"),
-            F.count_if(~F.col("was_closed")).alias("left"),
-            F.expr("sum(pow(close_probability - int(was_closed), 2))").alias("loss"),
-        )
+        .groupBy("is_holdout", F.col("close_probability").alias("chance"))
+        .agg(F.count_if("was_closed").alias("taken"), F.count_if(~F.col("was_closed")).alias("count"))
     )
-    rightly_ordered_pairs = """aggregate(
-        sort_array(collect_list(struct(step, taken, left))),
-        named_struct('below', 0D, 'pairs', 0D),
-        (so_far, at) -> named_struct(
-            'below', so_far.below + at.left,
-            'pairs', so_far.pairs + at.taken * (so_far.below + at.left / 2))
-    ).pairs"""
-    return steps.selectExpr(
-        "coalesce(sum(taken + left), 0) AS holdout_rows",
-        "sum(loss) / sum(taken + left) AS brier_score",
-        f"try_divide({rightly_ordered_pairs}, double(sum(taken)) * sum(left)) AS roc_area",
+    # `count` and `reached` are the nights left open with this chance, and with this or a lower one.
+    return with_running_count(chances, ["is_holdout"], "chance").selectExpr(
+        "coalesce(sum(taken + count), 0) AS holdout_rows",
+        "sum(taken * pow(1 - chance, 2) + count * pow(chance, 2)) / sum(taken + count) AS brier_score",
+        "try_divide(sum(taken * (reached - count / 2)), double(sum(taken)) * sum(count)) AS roc_area",
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.operators.joins import group_join
@@ -18,8 +18,22 @@ from staylake.operators.joins import group_join
 # Bands are equally wide on a logarithmic scale: each spans about a thousandth of its values.
 _BANDS_PER_LOG_UNIT = 1024
 
-# A group with at most this many distinct values fits easily in one aggregation buffer.
-MAX_BUFFERED_VALUES = 500_000
+
+def _band(value: str) -> Column:
+    return F.expr(f"int(signum({value}) * floor(log1p(abs({value})) * {_BANDS_PER_LOG_UNIT})) AS _band")
+
+
+def with_running_count(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add `reached`, a group's rows up to and including each non-null value, and `n`, all of them."""
+    banded, group = histogram.select("*", _band(value)), Window.partitionBy(*keys)
+    bands = (
+        banded.groupBy(*keys, "_band")
+        .agg(F.sum("count").alias("_size"))
+        .withColumn("_below", F.sum("_size").over(group.orderBy("_band")) - F.col("_size"))
+        .withColumn("n", F.sum("_size").over(group))
+    )
+    reached = F.col("_below") + F.sum("count").over(Window.partitionBy(*keys, "_band").orderBy(value))
+    return group_join(banded, bands, [*keys, "_band"]).select(*histogram.columns, reached.alias("reached"), "n")
 
 
 def values_at_ranks(
@@ -29,8 +43,7 @@ def values_at_ranks(
 
     `ranks` maps an output column to a SQL expression in `n` that gives a position from 1 to `n`.
     """
-    band = F.expr(f"signum({value}) * floor(log1p(abs({value})) * {_BANDS_PER_LOG_UNIT})")
-    banded = histogram.select(*keys, value, "count", band.cast("int").alias("_band"))
+    banded = histogram.select(*keys, value, "count", _band(value))
 
     # Null values are weighed as nothing instead of being filtered out, so that this reads the very
     # shuffle that the caller's other uses of the histogram read.
@@ -57,19 +70,7 @@ def values_at_ranks(
     )
 
 
-def exact_median(
-    histogram: DataFrame, keys: Sequence[str], value: str, most_values: int | None = None
-) -> DataFrame:
-    """Per group with values: `n` and `median`, the mean of the middle two for an even `n`.
-
-    A caller that has counted the histogram rows of its largest group passes that as `most_values`.
-    If they are few enough, Spark's own one-step aggregate is used, which computes in doubles.
-    """
-    if most_values is not None and most_values <= MAX_BUFFERED_VALUES:
-        return (
-            histogram.where(F.isnotnull(value))
-            .groupBy(*keys)
-            .agg(F.sum("count").alias("n"), F.percentile(value, 0.5, F.col("count")).alias("median"))
-        )
+def exact_median(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group with values: `n` and `median`, the mean of the middle two for an even `n`."""
     middle = values_at_ranks(histogram, keys, value, {"low": "(n + 1) DIV 2", "high": "n DIV 2 + 1"})
     return middle.selectExpr(*keys, "n", "(low + high) / 2 AS median")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
 from staylake.analytics.queries import approx_distinct_reviewers
 from staylake.learning import fair_price, night_pickup, segments
@@ -29,8 +28,22 @@ def test_fair_prices_beat_the_median_on_unseen_listings(spark, warehouse, larges
     assert held.sum() >= 200 and error <= 0.75 * baseline
 
     card = warehouse.read(model_card(fair_price.NAME)).first()
-    assert (card.model_error, card.baseline_error) == pytest.approx((error, baseline), rel=0.01)
-    assert PipelineModel.load(card.model_path).stages
+    assert (card.model_error, card.baseline_error) == pytest.approx((error, baseline), rel=1e-6)
+    assert fair_price.PriceModel.load(spark, card.model_path).effects["room_type"].count() > 1
+
+
+def test_every_one_of_thousands_of_neighbourhoods_has_its_own_price_level(spark, warehouse):
+    sightings = spark.range(60_000).selectExpr(
+        "id AS listing_id",
+        f"DATE '{JAN}' AS snapshot_date",
+        "string(id DIV 10) AS neighbourhood",
+        *(f"'any' AS {label}" for label in ("room_type", "property_type")),
+        *(f"1 + id % 3 AS {count}" for count in ("accommodates", "bedrooms", "beds", "minimum_nights")),
+        "cast(30 * exp(pmod(hash(id DIV 10), 100) / 40) * (2 + id % 3) AS decimal(10, 2)) AS price",
+    )
+    fair_price.train_and_score(warehouse, sightings)
+    card = warehouse.read(model_card(fair_price.NAME)).first()
+    assert card.model_error < 0.2 * card.baseline_error
 
 
 def test_holdout_prices_teach_nothing_and_odd_listings_get_a_price(spark, warehouse):
@@ -61,7 +74,18 @@ def test_pickup_is_predicted_for_unseen_listings(spark, warehouse, largest):
     taken = holdout.was_closed
     area = (holdout.close_probability.rank()[taken].mean() - (taken.sum() + 1) / 2) / (~taken).sum()
     assert area >= 0.70 and holdout.close_probability.between(0, 1).all()
-    assert warehouse.read(model_card(night_pickup.NAME)).first().roc_area == pytest.approx(area, abs=0.001)
+    assert warehouse.read(model_card(night_pickup.NAME)).first().roc_area == pytest.approx(area, abs=1e-12)
+
+
+def test_pickup_learns_from_lead_times_within_one_month(spark, warehouse):
+    calendar = [
+        seen(snapshot, listing_id=listing, date=f"2025-03-{day:02}", available="f" if day <= taken else "t")
+        for snapshot, taken in ((JAN, 0), (FEB, 10))
+        for listing in (1, 5)
+        for day in range(1, 31)
+    ]
+    scored = night_pickup.train_and_score(warehouse, star_of(spark, calendar=calendar).calendar_months)
+    assert bag(scored.selectExpr("was_closed", "close_probability > 0.5").collect()) == {(True, True): 20, (False, False): 40}
 
 
 @pytest.mark.parametrize(("listing", "chance"), [(5, 0.5), (1, 1.0)], ids=["no training", "one outcome"])

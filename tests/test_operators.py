@@ -7,7 +7,6 @@ from itertools import groupby, pairwise
 from random import Random
 from statistics import median
 
-import pytest
 from hypothesis import Phase, example, given
 from hypothesis import settings as search_settings
 from hypothesis import strategies as st
@@ -20,7 +19,7 @@ from staylake.operators.dedup import keep_first
 from staylake.operators.frames import small_frame
 from staylake.operators.history import scd2
 from staylake.operators.joins import group_join, lookup_join, point_in_time_join
-from staylake.operators.quantiles import exact_median
+from staylake.operators.quantiles import exact_median, with_running_count
 from staylake.operators.ranking import with_position
 from tests.rows import JAN, bag
 
@@ -67,16 +66,20 @@ def test_each_observation_lies_in_the_one_version_that_describes_it(spark, state
     assert bag(point_in_time_join(asked, versions, "k", "snapshot_date", ["a", "b"])) == bag(rows)
 
 
-@pytest.mark.parametrize("most_values", [None, 10_000], ids=["banded", "buffered"])
-def test_exact_median(spark, most_values):
+def test_exact_medians_and_running_counts(spark):
     random = Random(1)
     draws = (lambda: random.uniform(-1e9, 1e9), lambda: random.gauss(1, 1e-4), lambda: random.randint(-2, 2))
     groups = {size: [float(draws[size % 3]()) for _ in range(size)] for size in (*range(1, 30), 1000, 1001)}
     groups[None] = [-1e300, 0.0, 1e-300, 1e300]
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [(-1, None)]
     histogram = small_frame(spark, "k int, v double", rows).groupBy("k", "v").count()
-    found = {row.k: (row.n, row.median) for row in exact_median(histogram, ["k"], "v", most_values).collect()}
+    found = {row.k: (row.n, row.median) for row in exact_median(histogram, ["k"], "v").collect()}
     assert found == {key: (len(values), median(values)) for key, values in groups.items()}
+    assert bag(with_running_count(histogram.dropna(subset="v"), ["k"], "v"), "k", "v", "reached", "n") == bag(
+        (key, value, sum(other <= value for other in values), len(values))
+        for key, values in groups.items()
+        for value in set(values)
+    )
 
 
 def test_positions_run_on_across_partitions(spark, settings):
