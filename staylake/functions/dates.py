@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def utc_now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def instant(clock: datetime) -> Column:
     """A timestamp_ntz literal. `lit` would shift the value through the machine's time zone."""
     return F.expr(f"TIMESTAMP_NTZ '{clock.isoformat(sep=' ')}'")

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_STEPS_AT_ONCE = 16
+
 # These settings change speed only, never a result.
 TUNING = {
     # Calendars compress to about a byte per row, so Spark's smallest split of 4 MB would hand
@@ -26,7 +28,10 @@ TUNING = {
 def build_session(
     app_name: str = "staylake", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Cluster settings come from `spark-submit` or from `settings`."""
+    """Start or reuse a session. Cluster settings come from `spark-submit` or from `settings`.
+
+    `TUNING` is applied where neither of them has made a choice.
+    """
     chosen = {
         "spark.sql.session.timeZone": "UTC",
         # Beyond 2,000 shuffle partitions Spark otherwise averages block sizes, and overlooks hot keys.
@@ -37,11 +42,7 @@ def build_session(
         "spark.sql.codegen.cache.maxEntries": "2000",
         **(settings or {}),
     }
-    return tune(SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate())
-
-
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply `TUNING`, leaving alone every setting that the session's owner has made."""
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
     for key, value in TUNING.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -50,6 +51,6 @@ def tune(spark: SparkSession) -> SparkSession:
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at once, so that the tail of one job does not idle the cluster."""
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.feeds import FEEDS, Feed
-from staylake.session import tune
 
 LOAD_LOG_SCHEMA = (
     "load_id bigint, file_name string, table_name string, status string, row_count bigint, "
@@ -18,7 +17,7 @@ class Dataset:
     """Reads `<data_dir>/<table>.parquet`, a file or a folder of files, with declared schemas."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = tune(spark)
+        self.spark = spark
         self._data_dir = data_dir
 
     def _read(self, table: str, schema: str) -> DataFrame:

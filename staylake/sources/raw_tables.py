@@ -25,7 +25,8 @@ def _with_partition(raw: DataFrame) -> DataFrame:
     return raw.withColumn(PARTITION, F.array_join(snapshot_tags("_source_file"), _SEPARATOR))
 
 
-RAW_TABLES = {feed: Table("raw", feed.name, PARTITION, _with_partition) for feed in FEEDS}
+_AS_DELIVERED = ("_source_file", "_loaded_at", "_file_row")
+RAW_TABLES = {feed: Table("raw", feed.name, PARTITION, _with_partition, _AS_DELIVERED) for feed in FEEDS}
 
 
 def with_snapshot_date(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -37,6 +38,12 @@ def with_snapshot_date(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame
     return evaluate_once(dated.selectExpr(*columns, "snapshot_date"), "snapshot_date")
 
 
+def snapshots_of(raw: DataFrame) -> list[date]:
+    """The snapshot dates among raw rows, in order. There is one a day at most."""
+    named = raw.select(PARTITION if PARTITION in raw.columns else "_source_file").distinct()
+    return sorted(snapshot for (snapshot,) in with_snapshot_date(named).distinct().collect() if snapshot)
+
+
 def partitions_naming(snapshot: date) -> PartitionFilter:
     """The partitions of the rows whose path contains `dt=<snapshot>`."""
     return lambda tags: snapshot.isoformat() in (tags or "").split(_SEPARATOR)
@@ -60,7 +67,8 @@ def create_raw_tables(warehouse: Warehouse) -> None:
         warehouse.publish(*missing)
 
 
-def import_raw_tables(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> None:
-    """Store copies of raw tables that were loaded elsewhere, in place of the warehouse's own."""
-    steps = (partial(warehouse.stage_replace, RAW_TABLES[feed], rows) for feed, rows in raw.items())
+def import_raw_tables(warehouse: Warehouse, raw: Mapping[Feed, DataFrame], append: bool = False) -> None:
+    """Store copies of raw rows that were loaded elsewhere, in place of the warehouse's own or after them."""
+    stage = warehouse.stage_append if append else warehouse.stage_replace
+    steps = (partial(stage, RAW_TABLES[feed], rows) for feed, rows in raw.items())
     warehouse.publish(*side_by_side(warehouse.spark, *steps))

@@ -14,9 +14,10 @@ One application writes to a warehouse at a time, from any number of threads.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from threading import RLock
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -37,12 +38,16 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class Table:
-    """Where a table is kept. `layout` arranges rows into files just before they are written."""
+    """Where a table is kept. `layout` arranges rows into files just before they are written.
+
+    When files are merged later, their rows are sorted by the SQL expressions in `order`.
+    """
 
     layer: str
     name: str
     partition_by: str | None = None
     layout: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    order: tuple[str, ...] = ()
 
     @property
     def path(self) -> str:
@@ -51,12 +56,16 @@ class Table:
 
 @dataclass(frozen=True)
 class Change:
-    """Written but unpublished work on one table: folders to add and folders to let go."""
+    """Written but unpublished work on one table: folders to add and folders to let go.
+
+    A table that follows another one folder by folder names all those it has taken in as `sources`.
+    """
 
     table: Table
     schema: str
     added: tuple[str, ...] = ()
     dropped: tuple[str, ...] = ()
+    sources: tuple[str, ...] | None = None
 
 
 def partition_of(folder: str) -> str | None:
@@ -76,7 +85,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root)
         self._lock = RLock()
-        self._own_writes: dict[tuple[Table, str], OwnFolder] = {}
+        self._own_writes: dict[tuple[str, str], OwnFolder] = {}
         self._manifest: dict = {"tables": {}, "batches": {}}
         published = self.root.children("manifests")
         self._next_number = int(published[-1].removesuffix(".json")) if published else 0
@@ -94,6 +103,14 @@ class Warehouse:
         entry = self._current()["tables"].get(table.path, {"folders": []})
         return tuple(folder for folder in entry["folders"] if partitions(partition_of(folder)))
 
+    def sources(self, table: Table) -> list[str] | None:
+        """The `sources` of the table's last change."""
+        return self._current()["tables"].get(table.path, {}).get("sources")
+
+    def notes(self) -> dict[str, Any]:
+        """The small values that were published beside the tables, such as the parameters of views."""
+        return self._current().get("notes", {})
+
     def schema(self, table: Table) -> str:
         if not self.exists(table):
             raise MissingTable(f"There is no table {table.path} in {self.root.url}.")
@@ -107,11 +124,6 @@ class Warehouse:
         """The rows that a change has written."""
         return self.read_folders(change.table, change.schema, change.added)
 
-    def rows_after(self, change: Change) -> DataFrame:
-        """The table as it will be once the change is published."""
-        folders = set(self.folders(change.table)).difference(change.dropped).union(change.added)
-        return self.read_folders(change.table, change.schema, sorted(folders))
-
     def read_folders(self, table: Table, schema: str, folders: Iterable[str]) -> DataFrame:
         """The rows in some of a table's folders, published or not."""
         base = f"{self.root.url}/{table.path}"
@@ -135,7 +147,7 @@ class Warehouse:
             added = tuple(f"{write}/{child}" for child in self.root.children(target.name))
         else:
             added = (write,)
-        self._own_writes.update({(table, folder): target for folder in added})
+        self._own_writes.update({(table.path, folder): target for folder in added})
         return Change(table, schema_of(rows), added)
 
     def stage_replace(
@@ -150,8 +162,10 @@ class Warehouse:
         """Let go of the chosen partitions, without reading or writing a row."""
         return Change(table, self.schema(table), dropped=self.folders(table, partitions))
 
-    def publish(self, *changes: Change, batch: tuple[str, int] | None = None) -> None:
-        """Make all changes visible at once, noting the stream and `batch` number they came from."""
+    def publish(
+        self, *changes: Change, batch: tuple[str, int] | None = None, notes: Mapping[str, Any] | None = None
+    ) -> None:
+        """Make all changes and `notes` visible at once, with the stream and `batch` number they came from."""
         with self._lock:
             current = self._current()
             tables = dict(current["tables"])
@@ -160,9 +174,10 @@ class Warehouse:
                 if not folders.issuperset(change.dropped):
                     raise RuntimeError(f"{change.table.path} was changed by another job meanwhile.")
                 folders = folders.difference(change.dropped).union(change.added)
-                tables[change.table.path] = {"schema": change.schema, "folders": sorted(folders)}
+                entry = {"schema": change.schema, "folders": sorted(folders), "sources": change.sources}
+                tables[change.table.path] = entry
             batches = current["batches"] | dict([batch] if batch else [])
-            manifest = {"tables": tables, "batches": batches}
+            manifest = {"tables": tables, "batches": batches, "notes": {**self.notes(), **(notes or {})}}
             self.root.create_text(self._next_manifest(), json.dumps(manifest, indent=1))
             self._manifest = manifest
             self._next_number += 1
@@ -184,12 +199,22 @@ class Warehouse:
         """
         left = []
         for folder in sorted(set(change.dropped).difference(self.folders(change.table))):
-            if own := self._own_writes.pop((change.table, folder), None):
+            if own := self._own_writes.pop((change.table.path, folder), None):
                 own.remove(folder.partition("/")[2])
             else:
                 left.append(f"{self.root.url}/{change.table.path}/{folder}")
         return left
 
+    def erase_unused(self) -> list[str]:
+        """Erase every folder that this run wrote and no table names, and return the other unused ones.
+
+        No job may be running, and frames that were read from replaced tables become unusable.
+        """
+        used = {(path, folder) for path, entry in self._current()["tables"].items() for folder in entry["folders"]}
+        for path, folder in self._own_writes.keys() - used:
+            self._own_writes.pop((path, folder)).remove(folder.partition("/")[2])
+        return self.unused_folders()
+
     def unused_folders(self) -> list[str]:
         """The paths that no table names: replaced data, and writes of stopped or still running jobs."""
         unused = []
@@ -199,8 +224,8 @@ class Warehouse:
             found = [write for write in self.root.children(path) if write not in partly_used]
             for write in partly_used:
                 found += [f"{write}/{partition}" for partition in self.root.children(f"{path}/{write}")]
-            unused += [f"{self.root.url}/{path}/{folder}" for folder in found if folder not in used]
-        return sorted(unused)
+            unused += [f"{path}/{folder}" for folder in found if folder not in used]
+        return sorted(f"{self.root.url}/{folder}" for folder in unused if self.root.children(folder))
 
     def _next_manifest(self) -> str:
         return f"manifests/{self._next_number:012d}.json"
