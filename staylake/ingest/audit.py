@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staylake.feeds import CALENDAR, FEEDS, LISTINGS, ROOM_TYPES, Feed
 from staylake.functions.dates import instant
-from staylake.functions.parsing import snapshot_date_from_path
+from staylake.functions.parsing import snapshot_date_from_path, snapshot_tags
 from staylake.ingest.ledger import FAILED, LOADED
 from staylake.operators.frames import evaluate_once, union_tagged
 from staylake.operators.joins import group_join
@@ -91,12 +91,16 @@ def header_drift(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def load_history(load_log: DataFrame, clock: datetime, days: int = HISTORY_DAYS) -> DataFrame:
-    """The attempts on the raw tables in the `days` up to `clock`, numbered from the newest."""
-    recent = load_log.where(
+def recent_loads(load_log: DataFrame, clock: datetime, days: int = HISTORY_DAYS) -> DataFrame:
+    """The attempts on the raw tables in the `days` up to `clock`. This is only a filter, and so suits a view."""
+    return load_log.drop("loader", "stored_name").where(
         F.col("table_name").isin([feed.log_name for feed in FEEDS])
         & F.col("last_load_time").between(instant(clock - timedelta(days)), instant(clock))
     )
+
+
+def load_history(recent: DataFrame) -> DataFrame:
+    """`recent_loads`, numbered from the newest."""
     return with_position(recent, [F.desc("last_load_time"), F.desc("load_id")]).drop("load_id")
 
 
@@ -182,48 +186,90 @@ def shifted_files(raw: Mapping[Feed, DataFrame]) -> DataFrame:
 def snapshots_to_reload(shifted: DataFrame, verdicts: DataFrame, raw: Mapping[Feed, DataFrame]) -> DataFrame:
     """Each snapshot with `shifted_files`, and whether the inspected landed files allow its reload.
 
-    A reload replaces the whole snapshot. It is refused if a file is broken, and it would lose the
-    rows of every loaded file that has since left the landing area.
+    A reload drops every row whose path names the snapshot, but reads only the snapshot's own folder,
+    and is refused if a file there is broken. It would lose rows of `missing_files`, which were loaded
+    but do not lie in that folder, and of `short_files`, which now end before their last stored record.
     """
-    loaded = union_tagged("feed", {feed.name: _loads(rows) for feed, rows in raw.items()})
-    sources = {
-        "shifted": shifted.selectExpr("feed", "_source_file AS path"),
-        "loaded": loaded.selectExpr("feed", "_source_file AS path"),
+    stored = {
+        feed.name: rows.groupBy(F.col("_source_file").alias("path")).agg(F.max("_file_row").alias("last_record"))
+        for feed, rows in raw.items()
     }
-    landed = verdicts.selectExpr("if(problem IS NULL, 'sound', 'broken') AS mark", "feed", "path")
+    counted = {
+        "sound_files": "is_read AND problem IS NULL",
+        "broken_files": "is_read AND problem IS NOT NULL",
+        "missing_files": "NOT is_read AND last_record IS NOT NULL",
+        "short_files": "is_read AND problem IS NULL AND records < last_record",
+    }
+    outlook = (
+        union_tagged("feed", stored)
+        .join(verdicts, ["feed", "path"], "full")
+        .withColumn("tag", F.explode(F.array_distinct(snapshot_tags("path"))))
+        .withColumn("is_read", F.expr("records IS NOT NULL AND startswith(path, feed || '/dt=' || tag || '/')"))
+        .groupBy("feed", F.expr("try_cast(tag AS date) AS snapshot_date"))
+        .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in counted.items()))
+    )
+    return (
+        shifted.groupBy("feed", "snapshot_date")
+        .agg(F.count("*").alias("shifted_files"))
+        .join(outlook, ["feed", "snapshot_date"], "left")
+        .fillna(0)
+        .withColumn("can_reload", F.expr("sound_files > 0 AND broken_files + missing_files + short_files = 0"))
+    )
+
+
+def _file_volumes(raw: DataFrame) -> DataFrame:
+    """Rows and distinct records per file. Record numbers are shuffled as bit masks, 64 to a row."""
     return (
-        union_tagged("mark", sources)
-        .unionByName(landed)
-        .groupBy("feed", "path")
-        .agg(*(F.expr(f"bool_or(mark = '{mark}') AS {mark}") for mark in ("shifted", "sound", "broken")))
-        .groupBy("feed", snapshot_date_from_path("path").alias("snapshot_date"))
+        raw.groupBy("_source_file", F.shiftright("_file_row", 6))
         .agg(
-            F.count_if("shifted").alias("shifted_files"),
-            F.count_if("sound").alias("sound_files"),
-            F.count_if("broken").alias("broken_files"),
-            F.expr("count_if(NOT sound AND NOT broken)").alias("missing_files"),
+            F.count("*").alias("rows"),
+            F.expr("bit_count(bit_or(shiftleft(1L, int(_file_row & 63)))) AS records"),
+            F.min("_loaded_at").alias("first_load"),
+            F.max("_loaded_at").alias("last_load"),
+        )
+        .groupBy("_source_file")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum("records").alias("records"),
+            (F.min("first_load") < F.max("last_load")).alias("is_reloaded"),
         )
-        .where("shifted_files > 0")
-        .withColumn("can_reload", F.expr("snapshot_date IS NOT NULL AND broken_files + missing_files = 0"))
     )
 
 
 def snapshot_volumes(raw: Mapping[Feed, DataFrame], tolerance: float = 0.2) -> DataFrame:
-    """Files and rows per feed and snapshot, flagged where the rows jump against the snapshot before.
+    """Files and rows per feed and snapshot, with the `reasons` to suspect a partial delivery or double load.
 
-    A fall suggests files that never came, and a rise files that were loaded twice.
+    `record_count` counts each record once however often it was loaded, so a double load cannot hide a
+    missing file; `growth` compares it with the snapshot before. `expected_files` is the most that
+    one of the three snapshots before had, or for the first snapshot, what the second has.
     """
-    previous = F.lag("row_count").over(Window.partitionBy("feed").orderBy("snapshot_date"))
+    in_order = Window.partitionBy("feed").orderBy("snapshot_date")
+    previous = F.lag("record_count").over(in_order)
+    expected = F.coalesce(
+        F.max("file_count").over(in_order.rowsBetween(-3, -1)), F.lead("file_count").over(in_order), "file_count"
+    )
+    signs = {
+        "files loaded twice": "reloaded_files > 0",
+        "files missing": "file_count < expected_files",
+        "records fell": f"growth < -{tolerance}",
+        "records rose": f"growth > {tolerance}",
+    }
     return (
-        union_tagged("feed", {feed.name: rows.groupBy("_source_file").count() for feed, rows in raw.items()})
+        union_tagged("feed", {feed.name: _file_volumes(rows) for feed, rows in raw.items()})
         .groupBy("feed", snapshot_date_from_path("_source_file").alias("snapshot_date"))
-        .agg(F.count("*").alias("file_count"), F.sum("count").alias("row_count"))
+        .agg(
+            F.count("*").alias("file_count"),
+            F.count_if("is_reloaded").alias("reloaded_files"),
+            F.sum("rows").alias("row_count"),
+            F.sum("records").alias("record_count"),
+        )
         # Otherwise the filter would move down to the scan, and parse the path of every row.
         .transform(evaluate_once, "snapshot_date")
         .where("snapshot_date IS NOT NULL")
-        .select("feed", "snapshot_date", "file_count", "row_count")
-        .withColumn("growth", (F.col("row_count") - previous) / previous)
-        .withColumn("is_unusual", F.abs(F.zeroifnull("growth")) > tolerance)
+        .select("feed", "snapshot_date", "file_count", "reloaded_files", "row_count", "record_count")
+        .withColumns({"expected_files": expected, "growth": (F.col("record_count") - previous) / previous})
+        .withColumn("reasons", F.concat_ws(", ", *(F.when(F.expr(test), sign) for sign, test in signs.items())))
+        .withColumn("is_unusual", F.col("reasons") != "")
     )
 
 

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from staylake.functions.dates import instant
 from staylake.operators.frames import empty_frame
 from staylake.sources.dataset import LOAD_LOG_SCHEMA
-from staylake.sources.warehouse import Table, Warehouse
+from staylake.sources.warehouse import Change, Table, Warehouse
 
 LOAD_LOG = Table("audit", "load_log")
 
 # The library's own entries also say which kind of job made them, and under what name the file lay.
 _SCHEMA = f"{LOAD_LOG_SCHEMA}, loader string, stored_name string"
+NO_ENTRIES = Change(LOAD_LOG, _SCHEMA)
 
 # The outcomes of an attempt, as the log spells them.
 LOADED = "Loaded"
@@ -31,15 +32,11 @@ def read_load_log(warehouse: Warehouse) -> DataFrame:
     return empty_frame(warehouse.spark, _SCHEMA)
 
 
-def import_load_log(warehouse: Warehouse, load_log: DataFrame) -> None:
-    """Start the warehouse's log with attempts that were made elsewhere."""
+def import_load_log(warehouse: Warehouse, load_log: DataFrame, append: bool = False) -> None:
+    """Start the warehouse's log, or extend it, with attempts that were made elsewhere."""
     entries = empty_frame(warehouse.spark, _SCHEMA).unionByName(load_log, allowMissingColumns=True)
-    warehouse.publish(warehouse.stage_replace(LOAD_LOG, entries))
-
-
-def compact_load_log(warehouse: Warehouse) -> None:
-    """Put the log, to which every load adds a folder, into few files. No load may be running."""
-    warehouse.store(LOAD_LOG, read_load_log(warehouse).hint("rebalance"))
+    stage = warehouse.stage_append if append else warehouse.stage_replace
+    warehouse.publish(stage(LOAD_LOG, entries))
 
 
 def pending_files(files: DataFrame, load_log: DataFrame) -> DataFrame:

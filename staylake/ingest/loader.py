@@ -11,15 +11,20 @@ from datetime import datetime
 from enum import Enum
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.feeds import Feed
 from staylake.ingest import ledger
-from staylake.sources.landing import Landing
+from staylake.operators.joins import group_join
+from staylake.sources.landing import Landing, dealt_by_size
 from staylake.sources.raw_tables import RAW_TABLES, create_raw_tables
+from staylake.sources.scratch import materialize, release
 from staylake.sources.warehouse import Change, Warehouse
 
+# The gzipped bytes that one task should unpack, if there is enough to keep all tasks busy.
+_TASK_BYTES = 32 << 20
+
 
 class OnError(Enum):
     """What a broken file holds back besides itself: the files that share this SQL expression with it."""
@@ -48,32 +53,39 @@ def stage_load(
     force: bool = False,
 ) -> StagedLoad:
     """Check and read the pending ones among `files`, or all of them if forced."""
-    # The listing is split by file size. A shuffle would pack its tiny rows into a few tasks, so that
-    # split is restored before each of the two passes over the files' contents.
-    tasks = max(files.rdd.getNumPartitions(), 1)
     if not force:
-        files = ledger.pending_files(files, ledger.read_load_log(warehouse)).repartition(tasks)
-    outcomes = _with_status(landing.inspect(files), on_error)
-    log = warehouse.stage_append(ledger.LOAD_LOG, ledger.log_entries(outcomes, loader, clock))
+        files = ledger.pending_files(files, ledger.read_load_log(warehouse))
+    # A stored listing stays the same for a retried task, even while more files land.
+    files = materialize(files)
+    count, size = files.selectExpr("count(*)", "coalesce(sum(stored_bytes), 0)").first()
+    tasks = min(count, max(size // _TASK_BYTES, warehouse.spark.sparkContext.defaultParallelism))
+    if not count:
+        release(files)
+        return StagedLoad(Change(RAW_TABLES[feed], warehouse.schema(RAW_TABLES[feed])), ledger.NO_ENTRIES)
+
+    verdicts = materialize(landing.inspect(dealt_by_size(files, "stored_bytes", tasks)))
+    entries = ledger.log_entries(_with_status(verdicts, on_error), loader, clock)
+    log = warehouse.stage_append(ledger.LOAD_LOG, entries)
+    release(files, verdicts)
 
     accepted = warehouse.added_rows(log).where("row_count > 0").withColumnRenamed("file_name", "path")
-    rows = landing.read(accepted.repartition(tasks), feed, clock)
+    rows = landing.read(dealt_by_size(accepted, "row_count", tasks), feed, clock)
     return StagedLoad(warehouse.stage_append(RAW_TABLES[feed], rows), log)
 
 
 def _with_status(verdicts: DataFrame, on_error: OnError) -> DataFrame:
-    culprit = F.when(F.isnotnull("problem"), F.col("path"))
     if on_error.value:
-        # This window holds one small row per file, and so no more than the folder's listing does.
-        culprit = F.min(culprit).over(Window.partitionBy(F.expr(on_error.value)))
+        verdicts = verdicts.withColumn("scope", F.expr(on_error.value))
+        culprits = verdicts.where("problem IS NOT NULL").groupBy("scope").agg(F.min("path").alias("culprit"))
+        verdicts = group_join(verdicts, culprits, ["scope"], "left")
+    else:
+        verdicts = verdicts.withColumn("culprit", F.lit(None))
     status = (
         F.when(F.isnotnull("problem"), ledger.FAILED)
         .when(F.isnotnull("culprit"), ledger.SKIPPED)
         .otherwise(ledger.LOADED)
     )
-    return verdicts.withColumn("culprit", culprit).withColumns(
-        {"status": status, "message": F.expr("coalesce(message, 'Held back by ' || culprit)")}
-    )
+    return verdicts.withColumns({"status": status, "message": F.expr("coalesce(message, 'Held back by ' || culprit)")})
 
 
 def bulk_load(

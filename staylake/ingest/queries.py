@@ -123,13 +123,13 @@ def delete_snapshot(
 def validate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed data file as sound or broken, with its problem or its number of records."""
     landing = Landing.unpacked(Dataset(spark, data_dir).landing_files())
-    return audit.file_soundness(landing.inspect(landing.data_files()))
+    return audit.file_soundness(landing.inspect_all())
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layouts among the landed files, and how each differs from its raw table."""
     landing = Landing.unpacked(Dataset(spark, data_dir).landing_files())
-    return audit.header_drift(landing.inspect(landing.data_files(), header_only=True))
+    return audit.header_drift(landing.inspect_all(header_only=True))
 
 
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,10 +141,9 @@ def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_history(
     spark: SparkSession, data_dir: str, clock: datetime = defaults.AUDIT_CLOCK
 ) -> DataFrame:
-    """The last two weeks of file loads, newest first, also published as the view `load_history`."""
-    history = audit.load_history(Dataset(spark, data_dir).load_log(), clock)
-    history.createOrReplaceTempView("load_history")
-    return history
+    """The last two weeks of file loads, newest first, read through the session's view `load_history`."""
+    audit.recent_loads(Dataset(spark, data_dir).load_log(), clock).createOrReplaceTempView("load_history")
+    return audit.load_history(spark.table("load_history"))
 
 
 def rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +166,7 @@ def snapshots_to_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots that have shifted files, and whether each can be reloaded without losing rows."""
     data = Dataset(spark, data_dir)
     landing, raw = Landing.unpacked(data.landing_files()), data.raw_tables()
-    return audit.snapshots_to_reload(audit.shifted_files(raw), landing.inspect(landing.data_files()), raw)
+    return audit.snapshots_to_reload(audit.shifted_files(raw), landing.inspect_all(), raw)
 
 
 def snapshot_volumes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The landing area, where snapshot files arrive as `<feed>/dt=YYYY-MM-DD/<name>.csv.gz`.
 
-Files are handled as rows of a DataFrame, so choosing, checking and reading them is all distributed.
+Files are handled as rows of a DataFrame, so listing, choosing, checking and reading them is all
+distributed. Spark's own listing is not used, because it hides empty files and names such as `_a`.
 """
 
 from __future__ import annotations
@@ -13,17 +14,17 @@ from pyspark.sql import functions as F
 
 from staylake.feeds import FEEDS, Feed
 from staylake.functions.dates import instant
-from staylake.operators.frames import empty_frame
+from staylake.operators.frames import small_frame
 from staylake.sources import snapshot_csv
 from staylake.sources.folders import Folder
 from staylake.sources.scratch import scratch_path
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-# An object store takes any name, but Spark overlooks or misreads some, such as `_a` or `a:b`, and
-# `..` would leave the folder. `deliver` stores such a part of a path in hex, behind this mark.
-_HEX_MARK = "~hex~"
-_PLAIN_PART = r"^[A-Za-z0-9][\w=. -]*\z"
+# An object store takes any path, but a file system has no place for an empty or very long part, for
+# `..`, or for a folder that is also a file. `deliver` stores such a part in hex behind the first mark,
+# and carries a long one on in subfolders behind the second.
+_HEX_MARK, _MORE_MARK = "~hex~", "~more~"
+_AWKWARD_PART = rf"^\.{{0,2}}\z|\x00|^{_HEX_MARK}|^{_MORE_MARK}"
+_NAME_BYTES = 240
 
 
 def feed_of(path: str) -> Column:
@@ -33,7 +34,14 @@ def feed_of(path: str) -> Column:
 
 
 def _map_parts(path: str, part_to_text: str) -> Column:
-    return F.expr(f"array_join(transform(split({path}, '/'), part -> {part_to_text}), '/')")
+    return F.expr(f"array_join(transform(split({path}, '/'), (part, i) -> {part_to_text}), '/')")
+
+
+def dealt_by_size(files: DataFrame, size: str, tasks: int) -> DataFrame:
+    """Deal files to tasks in turn, from the largest down, so that all get about as much to read."""
+    turn = F.monotonically_increasing_id() % (1 << 33) + F.hash(F.spark_partition_id())
+    in_order = files.sortWithinPartitions(F.desc(size), "path").withColumn("_task", F.pmod(turn, tasks).cast("int"))
+    return in_order.repartitionById(tasks, "_task").drop("_task")
 
 
 class Landing:
@@ -56,28 +64,44 @@ class Landing:
         return landing
 
     def deliver(self, objects: DataFrame) -> None:
-        """Write each archived object, a `path` and a `body`, as a gzip file."""
-        name = _map_parts("path", f"if(part RLIKE r'{_PLAIN_PART}', part, '{_HEX_MARK}' || hex(part))")
-        write = partial(snapshot_csv.write_files, self.root.url)
-        written = objects.select(name.alias("stored_name"), "body").mapInArrow(write, "stored_name string")
+        """Write the data files among archived objects, each a `path`, a `body` and perhaps `modified_at`."""
+        awkward = (
+            f"part RLIKE r'{_AWKWARD_PART}' OR octet_length(part) > {_NAME_BYTES}"
+            " OR endswith(part, '.csv.gz') AND i < regexp_count(path, '/')"
+        )
+        in_hex = f"regexp_replace(hex(part), '(.{{{_NAME_BYTES}}})(?=.)', '$1/{_MORE_MARK}')"
+        files = objects.where(feed_of("path").isNotNull()).select(
+            _map_parts("path", f"if({awkward}, '{_HEX_MARK}' || {in_hex}, part)").alias("stored_name"),
+            F.expr("modified_at" if "modified_at" in objects.columns else "date(NULL) AS modified_at"),
+            "body",
+        )
+        written = files.mapInArrow(partial(snapshot_csv.write_files, self.root.url), "stored_name string")
         written.write.format("noop").mode("append").save()
 
     def data_files(self, feed: Feed | None = None, snapshot: date | None = None) -> DataFrame:
-        """The data files that are there now: all, those of a feed, or those of one snapshot of it."""
-        folder = feed.name if feed else ""
-        if snapshot:
-            folder += f"/dt={snapshot.isoformat()}"
-        if not self.root.exists(folder):
-            return self._described(empty_frame(self.spark, _LISTING_SCHEMA))
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return self._described(reader.load(f"{self.root.url}/{folder}"))
-
-    def arriving_files(self, feed: Feed, files_per_batch: int) -> DataFrame:
-        """A feed's data files as a stream, oldest first. No file is ever too old to be taken."""
-        self.root.make(feed.name)
-        reader = self.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-        reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        return self._described(reader.load(f"{self.root.url}/{feed.name}"))
+        """All data files, those of a feed, or those of one snapshot of it, whenever the frame is computed."""
+        below = f"/dt={snapshot.isoformat()}" if snapshot else ""
+        folders = [(named.name + below, True, None, None) for named in ([feed] if feed else FEEDS)]
+        schema, expand = snapshot_csv.LISTING_SCHEMA, partial(snapshot_csv.list_folders, self.root.url)
+        decoded = f"coalesce(string(unhex(substring(part, {len(_HEX_MARK) + 1}))), part)"
+        path = _map_parts(
+            f"replace(stored_name, '/{_MORE_MARK}')", f"if(startswith(part, '{_HEX_MARK}'), {decoded}, part)"
+        )
+        return (
+            small_frame(self.spark, schema, folders)
+            .mapInArrow(partial(expand, False), schema)
+            .repartition(self.spark.sparkContext.defaultParallelism, "stored_name")
+            .mapInArrow(partial(expand, True), schema)
+            .where("NOT is_folder")
+            .select(path.alias("path"), "stored_name", "stored_bytes", "modified_at")
+            .withColumn("feed", feed_of("path"))
+            .where("feed IS NOT NULL")
+        )
+
+    def inspect_all(self, header_only: bool = False) -> DataFrame:
+        """`inspect` every data file."""
+        tasks = self.spark.sparkContext.defaultParallelism
+        return self.inspect(dealt_by_size(self.data_files(), "stored_bytes", tasks), header_only)
 
     def inspect(self, files: DataFrame, header_only: bool = False) -> DataFrame:
         """Check files against their feed, adding `header`, `records`, `problem` and `message`.
@@ -99,17 +123,3 @@ class Landing:
             f"{feed.payload_schema}, _source_file string, _file_row bigint",
         )
         return records.withColumn("_loaded_at", instant(loaded_at))
-
-    def _described(self, listing: DataFrame) -> DataFrame:
-        decoded = f"cast(unhex(substring(part, {len(_HEX_MARK) + 1})) AS string)"
-        path = _map_parts("stored_name", f"if(startswith(part, '{_HEX_MARK}'), {decoded}, part)")
-        return (
-            listing.selectExpr(
-                f"substring(path, {len(self.root.url) + 2}) AS stored_name",
-                "length AS stored_bytes",
-                "modificationTime AS modified_at",
-            )
-            .withColumn("path", path)
-            .withColumn("feed", feed_of("path"))
-            .where("feed IS NOT NULL")
-        )

@@ -1,4 +1,4 @@
-"""Task-side reading and writing of gzip CSV files, for use with `mapInArrow`.
+"""Task-side listing, reading and writing of gzip CSV files, for use with `mapInArrow`.
 
 Spark's CSV source cannot give a load what it needs. It maps fields by position, so it shifts a file
 whose layout has changed; it does not number records; and it passes a file that was cut off inside a
@@ -11,12 +11,15 @@ This module is shipped to the executors with each job, and so imports nothing fr
 
 from __future__ import annotations
 
+import codecs
 import gzip
+import os
 import re
 import sys
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import chain
+from datetime import UTC
+from itertools import batched, chain
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -38,16 +41,25 @@ _VERDICT = pa.struct(
     {"header": pa.list_(pa.string()), "records": pa.int64(), "problem": pa.string(), "message": pa.string()}
 )
 
-BLOCK_BYTES = 4 << 20
+LISTING_SCHEMA = "stored_name string, is_folder boolean, stored_bytes bigint, modified_at timestamp"
+_LISTING = pa.struct(
+    {
+        "stored_name": pa.string(),
+        "is_folder": pa.bool_(),
+        "stored_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+    }
+)
 
-# A record that has not ended after this many bytes is taken for a runaway quote.
-_MAX_RECORD_BYTES = 256 << 20
+BLOCK_BYTES = 4 << 20
 
 # A quote opens a field only at the field's start, and must then close it. Elsewhere it is text.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _RECORD = rf'(?:[^"\n]++|(?<=[^,\n])"|{_QUOTED}(?=,|\r?\n))*+\n'
 _RECORDS = re.compile(f"(?:{_RECORD})*+".encode())
 _HEADER = re.compile(rf"(?:\r?\n)*+({_RECORD})".encode())
+_FIELD = re.compile(rf'(?:{_QUOTED}|(?!")[^,\n]*+),'.encode())
+_RECORD_SO_FAR = re.compile(rb'((?:%b)*+)(?:"[^"]*+(?:""[^"]*+)*+("\r?|)|(?!")([^,\n]*+))' % _FIELD.pattern)
 
 # Arrow takes a lone carriage return for a line end and may trip over a NUL, so these are escaped
 # while it parses. Each entry is a character, the pattern that finds it, and its escape.
@@ -62,18 +74,35 @@ def _file_system(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(root, safe=":/@")))
 
 
-def _blocks(store: fs.FileSystem, location: str) -> Iterator[bytes | None]:
-    """A file in pieces of whole, well quoted records, then None if any other text is left."""
+def _abridged(so_far: re.Match, columns: int) -> bytes:
+    """A few bytes that stand for an unfinished record: its fields, and the state of its last one's quoting."""
+    fields, closing, plain = so_far.groups()
+    last = b'"?' + closing if plain is None else plain if len(plain) <= 1 else b"?"
+    # A record with more fields than its feed has columns is broken, however many more.
+    return b"?," * min(_FIELD.subn(b"", fields)[1], columns) + last
+
+
+def _blocks(store: fs.FileSystem, location: str, abridge_to: int | None = None) -> Iterator[bytes | None]:
+    """A file in pieces of whole, well quoted records, then None if any other text is left.
+
+    A check needs no values. Given the number of the feed's columns as `abridge_to`, a record that
+    outgrows a block is carried on in abridged form, so neither it nor a runaway quote is buffered.
+    """
     with store.open_input_stream(location, compression=None, buffer_size=1 << 20) as packed:
-        text, rest = gzip.GzipFile(fileobj=packed), bytearray()
-        for more in chain(iter(lambda: text.read(BLOCK_BYTES), b""), [b"\r\n"]):
-            rest += more
+        text, decoder = gzip.GzipFile(fileobj=packed), codecs.getincrementaldecoder("utf-8")()
+        rest, more = b"", True
+        while more:
+            more = text.read(max(BLOCK_BYTES, len(rest)))
+            if text.mtime is None:
+                raise EOFError("the file has no bytes")
+            rest += decoder.decode(more, final=not more).encode() + (b"" if more else b"\r\n")
             if block := _RECORDS.match(rest)[0]:
-                block.decode()  # Raises unless the block is UTF-8.
+                rest = rest[len(block) :]
                 yield block
-                del rest[: len(block)]
-            elif len(rest) > _MAX_RECORD_BYTES:
+            if not (so_far := _RECORD_SO_FAR.fullmatch(rest)):
                 break
+            if abridge_to and len(rest) > BLOCK_BYTES:
+                rest = _abridged(so_far, abridge_to)
     if rest:
         yield None
 
@@ -95,7 +124,7 @@ def _tables(header: list[str], blocks: Iterator[bytes | None]) -> Iterator[tuple
     before, faults = 0, []
 
     def refuse(row: csv.InvalidRow) -> str:
-        fault = f"{row.actual_columns} fields where the header has {len(header)}"
+        fault = f"{'more' if row.actual_columns > len(header) else 'fewer'} fields than the header's {len(header)}"
         faults.append(BadRecord(before + row.number - 1, fault))
         return "error"
 
@@ -122,11 +151,14 @@ def _tables(header: list[str], blocks: Iterator[bytes | None]) -> Iterator[tuple
         before += table.num_rows
 
 
-def _verdict(blocks: Iterator[bytes | None], columns: Sequence[str], header_only: bool) -> tuple:
+def _verdict(store: fs.FileSystem, location: str, columns: Sequence[str], header_only: bool) -> tuple:
     """The fields of `VERDICT_SCHEMA`. `records` counts the data records before the first problem."""
     header, records = None, 0
     try:
-        header, blocks = _split_header(blocks)
+        header, blocks = _split_header(_blocks(store, location, len(columns)))
+        if not set(header) <= set(columns):
+            # Its names may have been abridged. Now that it is known to end, it can be read in full.
+            header, _ = _split_header(_blocks(store, location))
         for position, name in enumerate(header):
             if name not in columns or name in header[:position]:
                 fault = "repeated" if name in columns else "unknown"
@@ -143,6 +175,18 @@ def _verdict(blocks: Iterator[bytes | None], columns: Sequence[str], header_only
     return header or None, records, None, None
 
 
+def list_folders(root: str, recursive: bool, entries: Batches) -> Batches:
+    """Put each folder's entries in its place among rows of `LISTING_SCHEMA`. A missing folder has none."""
+    store, base = _file_system(root)
+    for batch in entries:
+        yield batch.filter(pc.invert(batch["is_folder"])).cast(pa.schema(_LISTING))
+        for folder in batch["stored_name"].filter(batch["is_folder"]).to_pylist():
+            selector = fs.FileSelector(f"{base}/{folder}", allow_not_found=True, recursive=recursive)
+            for found in batched(store.get_file_info(selector), 10_000):
+                rows = [(entry.path[len(base) + 1 :], not entry.is_file, entry.size, entry.mtime) for entry in found]
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, _LISTING))
+
+
 def inspect_files(
     root: str, columns: Mapping[str, Sequence[str]], header_only: bool, files: Batches
 ) -> Batches:
@@ -150,7 +194,7 @@ def inspect_files(
     store, base = _file_system(root)
     for batch in files:
         verdicts = [
-            _verdict(_blocks(store, f"{base}/{file['stored_name']}"), columns[file["feed"]], header_only)
+            _verdict(store, f"{base}/{file['stored_name']}", columns[file["feed"]], header_only)
             for file in batch.to_pylist()
         ]
         added = pa.array(verdicts, _VERDICT).flatten()
@@ -172,14 +216,20 @@ def read_files(root: str, columns: Sequence[str], files: Batches) -> Batches:
 
 
 def write_files(root: str, objects: Batches) -> Batches:
-    """Gzip each `body` into its `stored_name`. A file appears whole, so a task may be retried."""
+    """Gzip each `body` into its `stored_name`. A file appears whole, so a task may be retried.
+
+    On a local file system it is dated `modified_at`, unless that is null. Other stores set their own time.
+    """
     store, base = _file_system(root)
     for batch in objects:
-        for name, body in zip(batch["stored_name"].to_pylist(), batch["body"], strict=True):
+        names, times = batch["stored_name"].to_pylist(), batch["modified_at"].to_pylist()
+        for name, modified_at, body in zip(names, times, batch["body"], strict=True):
             folder = f"{base}/{name}".rpartition("/")[0]
             draft = f"{folder}/_draft-{uuid4().hex}"
             store.create_dir(folder)
             with store.open_output_stream(draft, compression=None) as output:
                 output.write(gzip.compress(body.as_buffer(), compresslevel=1))
+            if modified_at and store.type_name == "local":
+                os.utime(draft, (modified_at.replace(tzinfo=UTC).timestamp(),) * 2)
             store.move(draft, f"{base}/{name}")
         yield batch.select(["stored_name"])

@@ -6,14 +6,17 @@ import gzip
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from staylake.feeds import CALENDAR, LISTINGS, REVIEWS
-from staylake.ingest import repair
+from staylake.ingest import audit, repair
 from staylake.ingest.ledger import FAILED, LOADED, SKIPPED, read_load_log
 from staylake.ingest.loader import OnError, bulk_load
+from staylake.sources.landing import dealt_by_size
 from staylake.sources.raw_tables import RAW_TABLES, import_raw_tables
 from staylake.sources.warehouse import Warehouse
-from tests.rows import CLOCK, FEB, JAN, bag, deliver, raw, seen
+from staylake.streaming.loads import start_load
+from tests.rows import CLOCK, FEB, JAN, MAR, bag, deliver, raw, seen
 
 
 def test_awkward_texts_survive_a_load_whole(warehouse, landing):
@@ -82,6 +85,62 @@ def test_files_that_cannot_be_unpacked_are_broken_and_stop_nothing(landing):
     )
 
 
+@pytest.mark.parametrize("continuous", [False, True], ids=["bulk", "continuous"])
+def test_every_file_on_disk_gets_an_outcome_whatever_its_name(warehouse, landing, continuous):
+    names = ["a", "_b", ".c", "_late/d", "e:f*[g] %20", "~hex~zz", "empty"]
+    for name in names:
+        path = Path(landing.root.url.removeprefix("file:"), "calendar", f"{name}.csv.gz")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(b"" if name == "empty" else gzip.compress(b"listing_id\n1\n"))
+    if continuous:
+        start_load(warehouse, landing, CALENDAR).awaitTermination()
+    else:
+        bulk_load(warehouse, landing, CALENDAR, CLOCK, OnError.SKIP_FILE)
+    assert bag(read_load_log(warehouse), "file_name", "status") == bag(
+        (f"calendar/{name}.csv.gz", FAILED if name == "empty" else LOADED) for name in names
+    )
+    assert warehouse.read(RAW_TABLES[CALENDAR]).count() == 6
+
+
+def test_folder_markers_and_long_names_stop_no_delivery(landing):
+    names = [f"dt={JAN}/a", "[" + "n" * 130, "é" * 400, "x", "x.csv.gz/y", "../~more~/./~hex~41//z", "nul\0"]
+    paths = [f"calendar/{name}.csv.gz" for name in names]
+    deliver(landing, dict.fromkeys([*paths, f"calendar/dt={JAN}", "calendar", "calendar/"], "listing_id\n1\n"))
+    assert bag(landing.inspect_all(), "path", "records") == bag((path, 1) for path in paths)
+
+
+def test_files_are_dealt_to_tasks_by_size(spark):
+    files = spark.range(64, numPartitions=1).selectExpr("string(id) AS path", "if(id % 8 = 0, 1000, 1) AS size")
+    shares = dealt_by_size(files, "size", 8).groupBy(F.spark_partition_id()).agg(F.sum("size").alias("bytes"))
+    assert bag(shares, "bytes") == {(1007,): 8}
+
+
+def test_a_reload_is_approved_only_if_it_loses_no_record(spark, warehouse, landing):
+    april, may, june = (MAR.replace(month=month) for month in (4, 5, 6))
+    own = {day: f"calendar/dt={day}/a.csv.gz" for day in (JAN, FEB, MAR, april, may, june)}
+    elsewhere = [f"calendar/redo/dt={FEB}/b.csv.gz", f"calendar/dt={may}/from_dt={april}/b.csv.gz"]
+    paths = [*own.values(), *elsewhere]
+    rows = [{"price": "3", "_source_file": path, "_file_row": number} for path in paths for number in (1, 2)]
+    import_raw_tables(warehouse, {CALENDAR: raw(spark, CALENDAR, rows)})
+    changed = {own[MAR]: "minimum_nights\n", own[june]: "what\n1\n2\n"}
+    deliver(landing, dict.fromkeys(paths, "minimum_nights\n3\n3\n") | changed)
+
+    tables = {CALENDAR: warehouse.read(RAW_TABLES[CALENDAR]), LISTINGS: raw(spark, LISTINGS, [])}
+    outlook = audit.snapshots_to_reload(audit.shifted_files(tables), landing.inspect_all(), tables).collect()
+    assert {row.snapshot_date: row[3:] for row in outlook} == {
+        JAN: (1, 0, 0, 0, True),
+        FEB: (1, 0, 1, 0, False),
+        MAR: (1, 0, 0, 1, False),
+        april: (1, 0, 1, 0, False),
+        may: (2, 0, 0, 0, True),
+        june: (0, 1, 0, 0, False),
+    }
+    for row in outlook:
+        assert not row.can_reload or repair.reload_snapshot(warehouse, landing, CALENDAR, row.snapshot_date, CLOCK)
+    records = ("_source_file", "_file_row")
+    assert bag(warehouse.read(RAW_TABLES[CALENDAR]), *records) == bag(tables[CALENDAR], *records)
+
+
 def test_a_stopped_load_is_finished_by_the_next_and_a_third_adds_nothing(spark, warehouse, landing, stop_at):
     deliver(landing, {f"calendar/dt={JAN}/a.csv.gz": "listing_id\n1\n1\n"})
     with stop_at(warehouse, "before"):

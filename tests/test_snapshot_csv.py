@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import tracemalloc
 from collections import Counter
 from random import Random
 
@@ -61,3 +62,23 @@ def test_random_files_wherever_the_blocks_are_cut(tmp_path, monkeypatch, block_b
         batches = snapshot_csv.read_files(root, ["x", "y"], files)
         assert [row for batch in batches for row in batch.to_pylist()] == expected, text
     assert min(problems[None], problems["bad record"]) > 300
+
+
+@pytest.mark.parametrize(
+    ("start", "end", "problem"),
+    [('x,y\n1,"', '"\n2,3', None), ('x,y\n1,"', "\n2,3", "bad record"), ('x,"', "", "bad header")],
+    ids=["long field", "runaway quote", "runaway header"],
+)
+def test_a_record_of_many_blocks_is_checked_without_being_held(tmp_path, monkeypatch, start, end, problem):
+    monkeypatch.setattr(snapshot_csv, "BLOCK_BYTES", 10_001)
+    field = 'é, ""quoted""\n' * 500_000
+    root, files = f"file:{tmp_path}", [pa.record_batch({"path": ["p"], "feed": ["f"], "stored_name": ["n"]})]
+    (tmp_path / "n").write_bytes(gzip.compress((start + field + end).encode(), compresslevel=1))
+    tracemalloc.start()
+    [verdict] = next(snapshot_csv.inspect_files(root, {"f": ["x", "y"]}, False, files)).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert verdict["problem"] == problem and peak < len(field) / 10
+    if not problem:
+        table = pa.Table.from_batches(snapshot_csv.read_files(root, ["x", "y"], files))
+        assert table["y"].to_pylist() == [field.replace('""', '"'), "3"] and verdict["records"] == 2
