@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.keys import key_or_unknown, surrogate_key
-from staylake.models.staging import NIGHT
+from staylake.models.staging import NIGHT, SIGHTING
 from staylake.operators.history import with_validity
-from staylake.operators.joins import point_in_time_join
+from staylake.operators.joins import lookup_join, point_in_time_join, valid_at
 
 
 def sighting_periods(sightings: DataFrame, dim_listing: DataFrame) -> DataFrame:
@@ -28,26 +31,27 @@ def listing_timeline(sightings: DataFrame, dim_listing: DataFrame, dim_host: Dat
     return point_in_time_join(periods, dim_host, "host_id", "seen_on", ["host_key"])
 
 
-def with_dimension_keys(calendar: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Add `listing_key` and `host_key` as of `snapshot_date` to calendar rows, or to totals of them.
+def keys_on(timeline: DataFrame, snapshots: Sequence[date]) -> DataFrame:
+    """Each listing's `listing_key` and `host_key` in those of the given snapshots that know it.
 
     A listing keeps its version while it is missing from snapshots, but its host is known only in
     the snapshots that show it.
     """
-    found = point_in_time_join(
-        calendar, timeline, "listing_id", "snapshot_date", ["seen_on", "listing_key", "host_key"]
+    days = F.lit([snapshot.isoformat() for snapshot in snapshots]).cast("array<date>")
+    return timeline.withColumn("snapshot_date", F.explode(F.filter(days, lambda day: valid_at(day)))).selectExpr(
+        *SIGHTING, "listing_key", "if(seen_on = snapshot_date, host_key, NULL) AS host_key"
     )
-    return found.withColumns(
-        {
-            "listing_key": key_or_unknown("listing_key"),
-            "host_key": key_or_unknown(F.expr("if(seen_on = snapshot_date, host_key, NULL)")),
-        }
-    ).drop("seen_on")
 
 
-def fct_calendar_day(stg_calendar: DataFrame, timeline: DataFrame) -> DataFrame:
+def with_dimension_keys(calendar: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add the `keys_on` their snapshots to calendar rows, or to totals of them."""
+    found = lookup_join(calendar, keys, SIGHTING)
+    return found.withColumns({key: key_or_unknown(key) for key in ("listing_key", "host_key")})
+
+
+def fct_calendar_day(stg_calendar: DataFrame, keys: DataFrame) -> DataFrame:
     """One row per staged calendar row, with the versions valid when its snapshot was taken."""
-    return _with_day_key(with_dimension_keys(stg_calendar, timeline))
+    return _with_day_key(with_dimension_keys(stg_calendar, keys))
 
 
 def clustered_by_calendar_date(fact: DataFrame) -> DataFrame:

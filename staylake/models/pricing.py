@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staylake.operators.dedup import latest_snapshot
 from staylake.operators.joins import all_present, current_version_join, group_join
 from staylake.operators.quantiles import exact_median
+from staylake.sources.scratch import materialize
 
 PEER_GROUP = ("neighbourhood", "room_type")
 
@@ -37,9 +38,14 @@ def with_peer_gap(
     )
 
 
+def latest_prices(stg_listings: DataFrame) -> DataFrame:
+    """The few columns of the latest snapshot that the comparison with peers needs."""
+    return latest_snapshot(stg_listings).select("listing_id", *PEER_GROUP, "price")
+
+
 def latest_price_gaps(stg_listings: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
     """How far each price of the latest snapshot lies from the median of its peers."""
-    latest = latest_snapshot(stg_listings).select("listing_id", *PEER_GROUP, "price")
+    latest = materialize(latest_prices(stg_listings))
     return with_peer_gap(latest, min_peers=min_peers).withColumnRenamed("price", "current_price")
 
 

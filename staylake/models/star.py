@@ -12,20 +12,26 @@ from pyspark.sql import functions as F
 
 from staylake import defaults
 from staylake.feeds import CALENDAR, FEEDS, LISTINGS, REVIEWS, Feed
-from staylake.functions.dates import instant
+from staylake.functions.dates import day, instant
 from staylake.models import dimensions, facts, occupancy, pricing, staging
 from staylake.models.calendar_months import open_and_closed_days
 from staylake.operators.frames import union_tagged
 from staylake.session import side_by_side
 from staylake.sources.dataset import Dataset
-from staylake.sources.raw_tables import RAW_TABLES
+from staylake.sources.raw_tables import RAW_TABLES, snapshots_of
 from staylake.sources.scratch import materialize
 from staylake.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 VIEWS = tuple(spec.model for spec in staging.STAGINGS)
-CALENDAR_FACT = Table("marts", "fct_calendar_day", "snapshot_date", facts.clustered_by_calendar_date)
+CALENDAR_FACT = Table(
+    "marts",
+    "fct_calendar_day",
+    "snapshot_date",
+    facts.clustered_by_calendar_date,
+    ("trunc(calendar_date, 'week')", "listing_id", "calendar_date"),
+)
 MARTS = {
     table.name: table
     for table in (
@@ -40,6 +46,9 @@ MARTS = {
 }
 QUARANTINE = Table("audit", "staging_rejects")
 
+# The note in which a warehouse without raw tables names the data folder that it was built from.
+INPUTS = "inputs"
+
 _HISTORY_DIMENSIONS = ("dim_listing", "dim_host")
 
 
@@ -66,8 +75,14 @@ class Star:
 
     @classmethod
     def of_warehouse(cls, warehouse: Warehouse, run_date: date = defaults.RUN_DATE) -> Star:
-        """The models over a warehouse's raw tables."""
-        return cls(warehouse.spark, lambda feed: warehouse.read(RAW_TABLES[feed]), run_date)
+        """The models over a warehouse's raw tables, or else over those that it was built from."""
+
+        def raw(feed: Feed) -> DataFrame:
+            if INPUTS in warehouse.notes() and not warehouse.exists(RAW_TABLES[feed]):
+                return Dataset(warehouse.spark, warehouse.notes()[INPUTS]).raw(feed)
+            return warehouse.read(RAW_TABLES[feed])
+
+        return cls(warehouse.spark, raw, run_date)
 
     @classmethod
     def as_built(cls, warehouse: Warehouse) -> Star:
@@ -138,10 +153,8 @@ class Star:
         return facts.listing_timeline(self.listing_sightings, self.dim_listing, self.dim_host)
 
     @cached_property
-    def stored_timeline(self) -> DataFrame:
-        # Unless Spark knows the timeline's size up front, it shuffles the whole calendar first and
-        # only then finds out whether a broadcast would have done.
-        return materialize(self.listing_timeline)
+    def calendar_snapshots(self) -> list[date]:
+        return snapshots_of(self.raw(CALENDAR))
 
     @cached_property
     def fct_reviews(self) -> DataFrame:
@@ -149,7 +162,7 @@ class Star:
 
     @cached_property
     def fct_calendar_day(self) -> DataFrame:
-        return self.fact_of(self.stg_calendar)
+        return self._fact_of(self.stg_calendar, self.calendar_snapshots)
 
     @cached_property
     def est_occupancy(self) -> DataFrame:
@@ -165,9 +178,15 @@ class Star:
     def pricing_gap(self) -> DataFrame:
         return pricing.pricing_gap(self.latest_price_gaps, self.dim_listing)
 
-    def fact_of(self, calendar: DataFrame) -> DataFrame:
-        """The fact rows for any part of the staged calendar."""
-        return facts.fct_calendar_day(calendar, self.stored_timeline)
+    def fact_since(self, first_snapshot: date) -> DataFrame:
+        """The fact rows from one snapshot on."""
+        calendar = self.stg_calendar.where(F.col("snapshot_date") >= day(first_snapshot))
+        return self._fact_of(calendar, [later for later in self.calendar_snapshots if later >= first_snapshot])
+
+    def _fact_of(self, calendar: DataFrame, snapshots: list[date]) -> DataFrame:
+        # Unless Spark knows the size of the keys up front, it shuffles the whole calendar first and
+        # only then finds out whether a broadcast would have done.
+        return facts.fct_calendar_day(calendar, materialize(facts.keys_on(self.listing_timeline, snapshots)))
 
     def rejects(self, models: Iterable[str] = VIEWS) -> DataFrame:
         """Every raw value that keeps its row out of one of the given staging models."""
@@ -194,7 +213,7 @@ class Star:
         """Read a mart from the warehouse from now on."""
         setattr(self, mart, warehouse.read(MARTS[mart]))
         if mart in _HISTORY_DIMENSIONS:
-            self._forget("listing_timeline", "stored_timeline")
+            self._forget("listing_timeline")
         return self[mart]
 
     def quarantine(self, warehouse: Warehouse, models: Iterable[str] = VIEWS) -> DataFrame:

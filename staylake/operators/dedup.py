@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylake.functions.dates import day
+
 
 def keep_first(
     rows: DataFrame,
@@ -26,6 +28,6 @@ def keep_first(
 
 
 def latest_snapshot(rows: DataFrame) -> DataFrame:
-    """The rows of the greatest `snapshot_date`."""
-    newest = rows.agg(F.max("snapshot_date")).scalar()
-    return rows.where(F.col("snapshot_date") == newest)
+    """The rows of the greatest `snapshot_date`. It is fetched first, so that a stored table is pruned by it."""
+    newest = rows.agg(F.max("snapshot_date")).first()[0]
+    return rows.where(F.col("snapshot_date") == day(newest)) if newest else rows.limit(0)
