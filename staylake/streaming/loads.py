@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylake.feeds import Feed
+from staylake.functions.dates import utc_now
 from staylake.ingest import ledger
 from staylake.ingest.loader import OnError, stage_load
 from staylake.operators.frames import union_tagged
 from staylake.sources.landing import Landing
-from staylake.sources.raw_tables import create_raw_tables
+from staylake.sources.raw_tables import RAW_TABLES, create_raw_tables
 from staylake.sources.warehouse import Change, Warehouse
 from staylake.streaming.models import LiveModel
 from staylake.streaming.sink import start_sink
@@ -23,40 +24,37 @@ from staylake.streaming.sink import start_sink
 LOADER = "continuous"
 
 
-def utc_now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
 def start_load(
     warehouse: Warehouse,
     landing: Landing,
     feed: Feed,
     clock: Callable[[], datetime] = utc_now,
     every: str | None = None,
-    files_per_batch: int = 10_000,
     live: Sequence[LiveModel] = (),
 ) -> StreamingQuery:
     """Watch a feed's folder. A broken file is logged and skipped whole; it holds up no other.
 
-    The stream carries only the names of files, and each batch is an ordinary load. A name is offered
+    At each trigger, tasks list the folder, and the files that the log has not seen make up an ordinary
+    load. Spark's file source would keep that state too, but it overlooks some names. A name is tried
     once, so a file that is corrected in place needs a bulk load or a reload.
 
-    Those of the `live` models that read this feed are updated in the same step as the raw table. A
-    new one starts from all raw rows; after that it sees only what this load adds.
+    Those of the `live` models that read this feed are updated in the same step as the raw table. They
+    also catch up with whatever bulk loads, reloads and withdrawals have done to it since.
     """
 
-    def stage(files: DataFrame) -> list[Change]:
+    def stage(_tick: DataFrame) -> list[Change]:
+        tried = ledger.read_load_log(warehouse).where(F.col("loader") == LOADER).selectExpr("file_name AS path")
+        files = landing.data_files(feed).join(tried, "path", "left_anti")
         load = stage_load(warehouse, landing, feed, files, clock(), loader=LOADER, on_error=OnError.SKIP_FILE)
-        changes = list(load)
+        changes = list(load) if load.log.added else []
         for model in live:
             if model.staging.feed == feed:
-                unseen = warehouse.added_rows if warehouse.exists(model.table) else warehouse.rows_after
-                changes += model.stage(warehouse, unseen(load.rows))
+                changes += model.catch_up(warehouse, warehouse.folders(RAW_TABLES[feed]) + load.rows.added)
         return changes
 
     create_raw_tables(warehouse)
-    files = landing.arriving_files(feed, files_per_batch)
-    return start_sink(files, warehouse, f"load_{feed.name}", stage, every)
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return start_sink(ticks, warehouse, f"watch_{feed.name}", stage, every)
 
 
 def _state(load: StreamingQuery) -> str:
@@ -68,7 +66,10 @@ def _state(load: StreamingQuery) -> str:
 def load_status(
     warehouse: Warehouse, landing: Landing, loads: Mapping[Feed, StreamingQuery]
 ) -> DataFrame:
-    """One row per load: its state, the files that still wait for it, and what it has taken in."""
+    """One row per load: its state, the files that still wait for it, and what it has taken in.
+
+    `last_file` is the last to have arrived among the files of its latest batch.
+    """
     own = F.col("loader") == LOADER
     attempts = (
         ledger.read_load_log(warehouse)
@@ -88,7 +89,7 @@ def load_status(
             "count_if(taken_at IS NOT NULL AND is_loaded) AS loaded_files",
             "count_if(taken_at IS NOT NULL AND NOT is_loaded) AS failed_files",
             "coalesce(sum(rows), 0) AS loaded_rows",
-            "max_by(path, (taken_at, path)) FILTER (WHERE taken_at IS NOT NULL) AS last_file",
+            "max_by(path, (taken_at, modified_at, path)) FILTER (WHERE taken_at IS NOT NULL) AS last_file",
             "max(taken_at) AS last_load_time",
         )
         for feed, load in loads.items()

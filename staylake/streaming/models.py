@@ -2,12 +2,14 @@
 
 Snapshots come months late and must still count, so no watermark could ever let state go. The state
 therefore lives in warehouse tables instead of executor memory, and each batch is folded into it in
-a way that does not depend on arrival order. A batch rewrites only the partitions that it touches.
+a way that does not depend on arrival order. A batch reads and writes only the keys that it holds.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staylake.feeds import FILE_ORDER, LINEAGE
 from staylake.functions.dates import month_start
 from staylake.models.dimensions import LISTING_ATTRIBUTES, dim_listing
-from staylake.models.facts import fct_calendar_day
+from staylake.models.facts import fct_calendar_day, keys_on
 from staylake.models.occupancy import LISTING_MONTH
 from staylake.models.staging import (
     CALENDAR_STAGING,
@@ -29,17 +31,16 @@ from staylake.models.staging import (
 )
 from staylake.models.star import CALENDAR_FACT
 from staylake.operators.dedup import keep_first
-from staylake.operators.frames import union_tagged
+from staylake.operators.history import with_unknown_member
 from staylake.operators.joins import all_present, group_join
-from staylake.operators.merge import stage_merge, stage_upsert
+from staylake.operators.journal import Journal
 from staylake.quality.checks import grade
 from staylake.session import side_by_side
-from staylake.sources.scratch import materialize
+from staylake.sources.raw_tables import RAW_TABLES, snapshots_of
+from staylake.sources.scratch import materialize, release
 from staylake.sources.warehouse import Change, Table, Warehouse
 from staylake.streaming.sink import start_sink
 
-LIVE_REJECTS = Table("audit", "stream_rejects")
-
 
 class LiveModel(ABC):
     """A `table` that follows the raw rows that `staging` reads.
@@ -51,45 +52,45 @@ class LiveModel(ABC):
     staging: Staging
 
     @abstractmethod
-    def fold(self, warehouse: Warehouse, raw: DataFrame) -> list[Change]:
-        """Write what a batch changes in the model's tables."""
+    def fold(self, warehouse: Warehouse, raw: DataFrame, afresh: bool) -> list[Change]:
+        """Write what a batch changes in the model's tables. `afresh` discards all that they held."""
+
+    @abstractmethod
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The model's current rows."""
+
+    @property
+    def rejects(self) -> Journal:
+        """The unreadable ids and dates that kept rows out of the model."""
+        return Journal("audit", f"live_{self.table.name}_rejects", "_source_file")
 
-    def stage(self, warehouse: Warehouse, raw: DataFrame) -> list[Change]:
+    def stage(self, warehouse: Warehouse, raw: DataFrame, afresh: bool = False) -> list[Change]:
         """`fold` a batch, and quarantine the rows that it rejects."""
-        rejects = union_tagged("model", {self.table.name: self.staging.rejects(raw)})
         changes, quarantined = side_by_side(
             warehouse.spark,
-            partial(self.fold, warehouse, raw),
-            partial(warehouse.stage_append, LIVE_REJECTS, rejects),
+            partial(self.fold, warehouse, raw, afresh),
+            partial(self.rejects.stage, warehouse, self.staging.rejects(raw), afresh),
         )
         return [*changes, quarantined]
 
+    def catch_up(self, warehouse: Warehouse, raw_folders: Sequence[str]) -> list[Change]:
+        """`stage` the raw table's folders that the model has not seen, or all if one it has seen is gone."""
+        seen, raw_table = warehouse.sources(self.table), RAW_TABLES[self.staging.feed]
+        afresh = seen is None or not set(seen) <= set(raw_folders)
+        unseen = raw_folders if afresh else sorted(set(raw_folders) - set(seen))
+        if not (afresh or unseen):
+            return []
+        raw = warehouse.read_folders(raw_table, warehouse.schema(raw_table), unseen)
+        return [
+            replace(change, sources=tuple(raw_folders)) if change.table.path == self.table.path else change
+            for change in self.stage(warehouse, raw, afresh)
+        ]
+
     def start(self, warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of raw rows: at the given interval, or else until it has caught up."""
         rows = raw.select(self.staging.raw_columns)
         return start_sink(rows, warehouse, self.table.name, partial(self.stage, warehouse), every)
 
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        """The table without the columns that only serve its upkeep."""
-        return warehouse.read(self.table).drop("bucket", "year", *LINEAGE)
-
-
-class BucketedModel(LiveModel):
-    """A live model whose keys have no natural partitioning, and are spread over hash buckets.
-
-    More buckets make small batches cheaper and files smaller. The number is fixed for good by the
-    first batch. It does not limit parallelism, because a large bucket is written as many files.
-    """
-
-    def __init__(self, buckets: int = 8):
-        self.buckets = buckets
-
-    def with_bucket(self, warehouse: Warehouse, rows: DataFrame, key: str) -> DataFrame:
-        suffix = f"_of_{self.buckets}"
-        if not all(folder.endswith(suffix) for folder in warehouse.folders(self.table)):
-            raise ValueError(f"{self.table.path} is not stored in {self.buckets} buckets.")
-        return rows.withColumn("bucket", F.expr(f"pmod(xxhash64({key}), {self.buckets}) || '{suffix}'"))
-
 
 class CalendarFact(LiveModel):
     """The calendar fact, appended to with keys from a stored listing timeline."""
@@ -100,68 +101,85 @@ class CalendarFact(LiveModel):
     def __init__(self, timeline: DataFrame):
         self.timeline = timeline
 
-    def fold(self, warehouse: Warehouse, raw: DataFrame) -> list[Change]:
-        rows = fct_calendar_day(self.staging.accepted(raw), self.timeline)
-        return [warehouse.stage_append(self.table, rows)]
+    def fold(self, warehouse: Warehouse, raw: DataFrame, afresh: bool) -> list[Change]:
+        rows = fct_calendar_day(self.staging.accepted(raw), keys_on(self.timeline, snapshots_of(raw)))
+        return [(warehouse.stage_replace if afresh else warehouse.stage_append)(self.table, rows)]
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        return warehouse.read(self.table)
+
+
+_LOAD_COUNTS = {
+    "total_rows": "true",
+    "rejected_rows": "is_rejected",
+    "null_id_rows": "NOT is_rejected AND listing_id IS NULL",
+    "null_price_rows": "NOT is_rejected AND price IS NULL",
+}
+
+
+def _load_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("load_day", "snapshot_date").agg(*(F.sum(name).alias(name) for name in _LOAD_COUNTS))
 
 
 class CalendarLoadQuality(LiveModel):
     """Rows, rejects, missing ids and missing prices per load day and snapshot, graded."""
 
-    table = Table("live", "calendar_load_quality")
+    _totals = Journal("live", "calendar_load_quality", "load_day", _load_totals)
+    table = _totals.table
     staging = CALENDAR_STAGING.only("listing_id", "calendar_date", "price")
 
-    _COUNTS = {
-        "total_rows": "true",
-        "rejected_rows": "is_rejected",
-        "null_id_rows": "NOT is_rejected AND listing_id IS NULL",
-        "null_price_rows": "NOT is_rejected AND price IS NULL",
-    }
-
-    def fold(self, warehouse: Warehouse, raw: DataFrame) -> list[Change]:
+    def fold(self, warehouse: Warehouse, raw: DataFrame, afresh: bool) -> list[Change]:
         counts = self.staging.graded(raw).selectExpr(
             "cast(_loaded_at AS date) AS load_day",
             "snapshot_date",
-            *(f"bigint({condition}) AS {name}" for name, condition in self._COUNTS.items()),
+            *(f"bigint({condition}) AS {name}" for name, condition in _LOAD_COUNTS.items()),
         )
-        return [stage_merge(warehouse, self.table, counts, self._graded_totals)]
+        return [self._totals.stage(warehouse, counts, afresh)]
 
-    def stage(self, warehouse: Warehouse, raw: DataFrame) -> list[Change]:
+    def stage(self, warehouse: Warehouse, raw: DataFrame, afresh: bool = False) -> list[Change]:
         """Rejected rows are counted here and not left out, so there is nothing to quarantine."""
-        return self.fold(warehouse, raw)
+        return self.fold(warehouse, raw, afresh)
 
-    def _graded_totals(self, counts: DataFrame) -> DataFrame:
-        totals = (F.sum(name).alias(name) for name in self._COUNTS)
+    def read(self, warehouse: Warehouse) -> DataFrame:
         status = grade(error="rejected_rows + null_id_rows > 0", warn="null_price_rows > 0")
-        return counts.groupBy("load_day", "snapshot_date").agg(*totals).select("*", status)
+        return self._totals.read(warehouse).select("*", status)
+
 
+def _first_seen(reviews: DataFrame) -> DataFrame:
+    return keep_first(
+        reviews,
+        ["review_id"],
+        first_seen_order("first_seen_snapshot"),
+        [*REVIEW_STAGING.columns[1:], "first_seen_snapshot", *LINEAGE],
+        F.max("last_seen_snapshot").alias("last_seen_snapshot"),
+        F.sum("times_seen").alias("times_seen"),
+    )
 
-class FirstSeenReviews(BucketedModel):
+
+class FirstSeenReviews(LiveModel):
     """Each review as its earliest snapshot showed it, whenever that snapshot arrives."""
 
-    table = Table("live", "reviews", "bucket")
+    _reviews = Journal("live", "reviews", "review_id", _first_seen)
+    table = _reviews.table
     staging = REVIEW_STAGING
 
-    def fold(self, warehouse: Warehouse, raw: DataFrame) -> list[Change]:
+    def fold(self, warehouse: Warehouse, raw: DataFrame, afresh: bool) -> list[Change]:
         seen = self.staging.accepted(raw).selectExpr(
-            *self.staging.columns,
-            *LINEAGE,
-            "snapshot_date AS first_seen_snapshot",
-            "snapshot_date AS last_seen_snapshot",
-            "1L AS times_seen",
-        )
-        seen = self.with_bucket(warehouse, seen, "review_id")
-        return [stage_merge(warehouse, self.table, seen, self._first_seen)]
-
-    def _first_seen(self, reviews: DataFrame) -> DataFrame:
-        return keep_first(
-            reviews,
-            ["review_id", "bucket"],
-            first_seen_order("first_seen_snapshot"),
-            [*self.staging.columns[1:], "first_seen_snapshot", *LINEAGE],
-            F.max("last_seen_snapshot").alias("last_seen_snapshot"),
-            F.sum("times_seen").alias("times_seen"),
+            "*", "snapshot_date AS first_seen_snapshot", "snapshot_date AS last_seen_snapshot", "1L AS times_seen"
         )
+        return [self._reviews.stage(warehouse, seen, afresh)]
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        return self._reviews.read(warehouse).drop(*LINEAGE)
+
+
+def _earliest_showing(showings: DataFrame) -> DataFrame:
+    return showings.groupBy("review_id").agg(F.min("showing").alias("showing"))
+
+
+def _net_counts(counts: DataFrame) -> DataFrame:
+    total = F.sum("reviews_in_month").alias("reviews_in_month")
+    return counts.groupBy(*LISTING_MONTH).agg(total).where("reviews_in_month != 0")
 
 
 class MonthlyReviews(LiveModel):
@@ -171,60 +189,63 @@ class MonthlyReviews(LiveModel):
     late snapshot corrects is also counted out of the month it had.
     """
 
-    table = Table("live", "monthly_reviews", "year")
+    _counted = Journal("state", "counted_reviews", "review_id", _earliest_showing)
+    _counts = Journal("live", "monthly_reviews", "listing_id", _net_counts)
+    table = _counts.table
     staging = REVIEW_STAGING
 
-    _COUNTED = Table("state", "counted_reviews")
-
-    def fold(self, warehouse: Warehouse, raw: DataFrame) -> list[Change]:
-        counted = warehouse.stage_append(self._COUNTED, self._new_or_corrected(warehouse, raw))
+    def fold(self, warehouse: Warehouse, raw: DataFrame, afresh: bool) -> list[Change]:
+        rank = F.struct(*first_seen_order()).alias("rank")
+        showing = F.struct(rank, "listing_id", month_start("review_date").alias("month_start"))
+        offered = materialize(_earliest_showing(self.staging.accepted(raw).withColumn("showing", showing)))
+        standing = self._counted.matching(warehouse, offered, afresh).withColumnRenamed("showing", "old")
+        news = materialize(
+            group_join(offered, standing, ["review_id"], "left").where("old IS NULL OR showing.rank < old.rank")
+        )
         moves = (
-            warehouse.added_rows(counted)
-            .selectExpr("stack(2, new, 1L, old, -1L) AS (review, reviews_in_month)")
+            news.selectExpr("stack(2, showing, 1L, old, -1L) AS (review, reviews_in_month)")
             .select("review.listing_id", "review.month_start", "reviews_in_month")
             .where(all_present(*LISTING_MONTH))
-            .withColumn("year", F.year("month_start"))
         )
-        return [counted, stage_merge(warehouse, self.table, moves, self._net_counts)]
+        changes = [self._counted.stage(warehouse, news, afresh), self._counts.stage(warehouse, moves, afresh)]
+        release(offered, news)
+        return changes
 
-    def _new_or_corrected(self, warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-        """The reviews that a batch shows first, or from an earlier snapshot: their `new` and `old` rows."""
-        rank = F.struct(*first_seen_order()).alias("rank")
-        row = F.struct(rank, "listing_id", month_start("review_date").alias("month_start"))
-        offered = self.staging.accepted(raw).groupBy("review_id").agg(F.min(row).alias("new"))
-        if not warehouse.exists(self._COUNTED):
-            return offered.withColumn("old", F.lit(None).cast(offered.schema["new"].dataType))
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        return self._counts.read(warehouse)
+
+
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    return keep_first(rows, SIGHTING, FILE_ORDER, [*LISTING_ATTRIBUTES, *LINEAGE], F.sum("rows").alias("rows"))
 
-        # With its size known, a small batch is broadcast, and the state is only scanned.
-        offered = materialize(offered)
-        known = group_join(warehouse.read(self._COUNTED), offered.select("review_id"), ["review_id"], "semi")
-        standing = known.groupBy("review_id").agg(F.min("new").alias("old"))
-        compared = group_join(offered, standing, ["review_id"], "left")
-        return compared.where("old IS NULL OR new.rank < old.rank")
 
-    def _net_counts(self, counts: DataFrame) -> DataFrame:
-        total = F.sum("reviews_in_month").alias("reviews_in_month")
-        return counts.groupBy(*LISTING_MONTH, "year").agg(total).where("reviews_in_month != 0")
+def _fullest_history(histories: DataFrame) -> DataFrame:
+    return keep_first(histories, ["listing_id"], [-F.col("rows")], ["rows", "versions"])
 
 
-class ListingHistory(BucketedModel):
+class ListingHistory(LiveModel):
     """The listing dimension over all rows seen so far.
 
     A late snapshot can split a version or move its start, which the versions alone cannot show. So
-    the sightings are kept too, and each listing in a batch has all its versions derived anew.
+    the sightings are kept too, and each listing in a batch has all its versions derived anew. They
+    supersede those that were derived from fewer raw rows. A listing has a version per snapshot at most.
     """
 
-    table = Table("live", "dim_listing", "bucket")
+    _sightings = Journal("state", "listing_sightings", "listing_id", _first_sightings)
+    _histories = Journal("live", "dim_listing", "listing_id", _fullest_history)
+    table = _histories.table
     staging = LISTING_STAGING.only("listing_id", *LISTING_ATTRIBUTES)
 
-    _SIGHTINGS = Table("state", "listing_sightings", "snapshot_date")
-
-    def fold(self, warehouse: Warehouse, raw: DataFrame) -> list[Change]:
+    def fold(self, warehouse: Warehouse, raw: DataFrame, afresh: bool) -> list[Change]:
         rows = self.staging.accepted(raw).where(all_present(*SIGHTING))
-        seen = stage_merge(warehouse, self._SIGHTINGS, rows, self._first_sightings)
-        affected = warehouse.rows_after(seen).join(rows.select("listing_id").distinct(), "listing_id", "semi")
-        versions = self.with_bucket(warehouse, dim_listing(affected), "listing_id")
-        return [seen, stage_upsert(warehouse, self.table, versions, ["listing_id"])]
+        new = materialize(_first_sightings(rows.withColumn("rows", F.lit(1))))
+        affected = materialize(_first_sightings(new.union(self._sightings.matching(warehouse, new, afresh))))
+        versions = dim_listing(affected).groupBy("listing_id").agg(F.collect_list(F.struct("*")).alias("versions"))
+        histories = affected.groupBy("listing_id").agg(F.sum("rows").alias("rows")).join(versions, "listing_id")
+        changes = [self._sightings.stage(warehouse, new, afresh), self._histories.stage(warehouse, histories, afresh)]
+        release(new, affected)
+        return changes
 
-    def _first_sightings(self, rows: DataFrame) -> DataFrame:
-        return keep_first(rows, SIGHTING, FILE_ORDER, [*LISTING_ATTRIBUTES, *LINEAGE])
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        versions = self._histories.read(warehouse).select(F.inline("versions"))
+        return with_unknown_member(versions, "listing_key", "listing_name")

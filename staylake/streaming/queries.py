@@ -101,7 +101,8 @@ def _replayed(spark: SparkSession, data_dir: str, model: models.LiveModel) -> Da
 
 def stream_calendar_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar fact, appended to batch by batch against complete dimensions."""
-    return _replayed(spark, data_dir, models.CalendarFact(Star.of(spark, data_dir).stored_timeline))
+    timeline = materialize(Star.of(spark, data_dir).listing_timeline)
+    return _replayed(spark, data_dir, models.CalendarFact(timeline))
 
 
 def stream_calendar_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def start_sink(
             # Each stream has a session of its own, which would start its own Python workers and may
             # have adaptive execution turned off. A union belongs to the session of its left side.
             rows = empty_frame(warehouse.spark, schema_of(batch)).union(batch)
-            warehouse.publish(*stage_batch(rows), batch=(name, number))
+            if changes := stage_batch(rows):
+                warehouse.publish(*changes, batch=(name, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)

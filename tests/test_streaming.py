@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import os
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from staylake.feeds import CALENDAR, REVIEWS
+from staylake.ingest import repair
 from staylake.ingest.ledger import FAILED, LOADED, read_load_log
+from staylake.ingest.loader import bulk_load
+from staylake.operators import journal
+from staylake.operators.frames import small_frame
 from staylake.sources.raw_tables import RAW_TABLES, import_raw_tables
+from staylake.sources.scratch import scratch_path
 from staylake.sources.warehouse import Warehouse
 from staylake.sql_specs import sql_spec
 from staylake.streaming import loads, models, queries
@@ -32,14 +38,14 @@ def send(spark, warehouse, tmp_path):
 
 @pytest.mark.parametrize("moment", ["before", "after"])
 def test_a_crashed_load_loses_and_repeats_nothing(spark, warehouse, landing, stop_at, tmp_path, moment):
-    def run(target):
-        load = loads.start_load(target, landing, CALENDAR, lambda: CLOCK)
+    def run(target, now=CLOCK):
+        load = loads.start_load(target, landing, CALENDAR, lambda: now)
         load.awaitTermination()
         return load
 
     deliver(landing, {"calendar/a.csv.gz": "listing_id\n1\n", "calendar/b.csv.gz": 'listing_id\n2\n"3'})
     with stop_at(warehouse, moment):
-        run(warehouse)
+        run(warehouse, CLOCK - timedelta(1))
 
     deliver(landing, {"calendar/old.csv.gz": "listing_id\n4\n"})
     os.utime(next(tmp_path.glob("**/old.csv.gz")), (1e9, 1e9))
@@ -50,7 +56,16 @@ def test_a_crashed_load_loses_and_repeats_nothing(spark, warehouse, landing, sto
 
     deliver(landing, {"calendar/new.csv.gz": "listing_id\n5\n"})
     status = loads.load_status(restarted, landing, {CALENDAR: load})
-    assert bag(status) == bag([("calendar", "stopped", 1, 2, 1, 2, "calendar/old.csv.gz", CLOCK)])
+    last_file = "calendar/b.csv.gz" if moment == "before" else "calendar/old.csv.gz"
+    assert bag(status) == bag([("calendar", "stopped", 1, 2, 1, 2, last_file, CLOCK)])
+
+
+def test_the_last_file_of_a_batch_is_the_last_to_arrive(spark, warehouse, landing):
+    objects = [("reviews/a.csv.gz", CLOCK, ""), ("reviews/z.csv.gz", CLOCK - timedelta(1), "")]
+    landing.deliver(small_frame(spark, "path string, modified_at timestamp_ntz, body string", objects))
+    load = loads.start_load(warehouse, landing, REVIEWS)
+    load.awaitTermination()
+    assert loads.load_status(warehouse, landing, {REVIEWS: load}).first().last_file == "reviews/a.csv.gz"
 
 
 def test_a_load_keeps_a_live_model_in_step_with_its_raw_table(spark, warehouse, landing):
@@ -76,7 +91,7 @@ def test_a_late_snapshot_moves_a_review_to_another_month(warehouse, send):
     model = models.MonthlyReviews()
     send(model, seen(MAR, id=1, listing_id=7, date="2024-12-31"), seen(MAR, id="?"))
     assert bag(send(model, seen(FEB, id=1, listing_id=8, date=JAN))) == bag([(8, JAN.replace(day=1), 1)])
-    assert bag(warehouse.read(models.LIVE_REJECTS), "column_name", "raw_value") == bag([("id", "?")])
+    assert bag(model.rejects.read(warehouse), "column_name", "raw_value") == bag([("id", "?")])
 
 
 def test_late_snapshots_move_and_split_listing_versions(send):
@@ -91,10 +106,55 @@ def test_late_snapshots_move_and_split_listing_versions(send):
         assert len(stored) == len(versions) + 1
 
 
-def test_the_number_of_buckets_cannot_change(send):
-    send(models.FirstSeenReviews(), seen(JAN, id=1))
-    with pytest.raises(StreamingQueryException, match="not stored in 64 buckets"):
-        send(models.FirstSeenReviews(buckets=64), seen(FEB, id=1))
+def test_live_models_catch_up_with_bulk_loads_reloads_and_withdrawals(warehouse, landing):
+    reviews, monthly = models.FirstSeenReviews(), models.MonthlyReviews()
+
+    def land(snapshot, *ids):
+        body = "id,listing_id,date\n" + "".join(f"{review},7,{JAN}\n" for review in ids)
+        deliver(landing, {f"reviews/dt={snapshot}/a.csv.gz": body})
+
+    def watch():
+        loads.start_load(warehouse, landing, REVIEWS, live=[reviews, monthly]).awaitTermination()
+        return dict(reviews.read(warehouse)["review_id", "times_seen"].collect()), monthly.read(warehouse).first()[2]
+
+    land(JAN, 1)
+    assert watch() == ({1: 1}, 1)
+    land(FEB, 1, 2)
+    bulk_load(warehouse, landing, REVIEWS, CLOCK)
+    land(MAR, 3)
+    assert watch() == ({1: 2, 2: 1, 3: 1}, 3)
+    land(FEB, 4, 5)
+    repair.reload_snapshot(warehouse, landing, REVIEWS, FEB, CLOCK)
+    assert watch() == ({1: 1, 3: 1, 4: 1, 5: 1}, 4)
+    repair.delete_snapshot(warehouse, JAN)
+    assert watch() == ({3: 1, 4: 1, 5: 1}, 3)
+
+
+@pytest.mark.parametrize("kind", [models.FirstSeenReviews, models.MonthlyReviews, models.ListingHistory])
+def test_a_small_batch_writes_only_its_own_keys_and_leaves_no_working_files(spark, warehouse, kind):
+    def batch(snapshot, ids):
+        return raw(spark, model.staging.feed, [seen(snapshot, id=n, listing_id=n, date=snapshot) for n in ids])
+
+    model, working = kind(), Path(scratch_path(spark, "any").removeprefix("file:")).parent
+    warehouse.publish(*model.stage(warehouse, batch(FEB, range(3000))))
+    before = set(working.iterdir())
+    changes = model.stage(warehouse, batch(JAN, range(0, 3000, 100)))
+    assert not any(change.dropped for change in changes)
+    assert 30 <= sum(warehouse.added_rows(change).count() for change in changes) <= 90
+    assert set(working.iterdir()) == before
+
+
+def test_a_journal_keeps_few_folders_and_looks_keys_up_by_range(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(journal, "FOLDERS_PER_TIER", 2)
+    totals = journal.Journal("test", "totals", "k", lambda rows: rows.groupBy("k").sum("n").toDF("k", "n"))
+    for number in range(1, 7):
+        batch = small_frame(spark, "k bigint, n bigint", [(None, 1), (number % 3, number)])
+        warehouse.publish(totals.stage(warehouse, batch))
+        assert len(warehouse.folders(totals.table)) == number.bit_count()
+    assert bag(totals.read(warehouse)) == bag([(None, 6), (0, 9), (1, 5), (2, 7)])
+    matching = totals.matching(warehouse, batch)
+    assert bag(matching) == bag([(None, 6), (0, 9)])
+    assert "PushedFilters: [Or(IsNull(k),And(" in matching._jdf.queryExecution().executedPlan().toString()
 
 
 def test_the_ledger_has_one_entry_per_pending_file(spark, odd_dir):
