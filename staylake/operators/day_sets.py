@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from staylake.operators.joins import group_join
 from staylake.sources.scratch import materialize
 
+DAY_COUNTERS = tuple(f"_day_{number}" for number in range(1, 32))
+
 
 def day_set(day: str, where: str = "true") -> Column:
     """Aggregate the days of one month into a mask. Bit 0 is the first of the month.
@@ -45,14 +47,18 @@ def days_not_in(rows: DataFrame, others: DataFrame, keys: Sequence[str], day: st
     return group_join(rows, left, month, "semi", F.expr(f"(_left & {_bit_of(day)}) != 0")).drop("_month")
 
 
+def day_counters(rows: DataFrame, keys: Sequence[str], day: str, *totals: Column) -> DataFrame:
+    """Per key and `_month`: how often each day occurs, in `DAY_COUNTERS`, and any further `totals`."""
+    counters = (F.expr(f"count_if(_day = {number}) AS {name}") for number, name in enumerate(DAY_COUNTERS, 1))
+    dated = rows.selectExpr("*", f"trunc({day}, 'month') AS _month", f"coalesce(dayofmonth({day}), 1) AS _day")
+    return dated.groupBy(*keys, "_month").agg(*counters, *totals)
+
+
 def day_counts(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """The same as `rows.groupBy(*keys, day).count()`, shuffling a row of 31 counters per month."""
-    counters = ", ".join(f"count_if(_day = {number})" for number in range(1, 32))
     return (
-        rows.selectExpr(*keys, f"trunc({day}, 'month') AS _month", f"coalesce(dayofmonth({day}), 1) AS _day")
-        .groupBy(*keys, "_month")
-        .agg(F.expr(f"array({counters}) AS _counts"))
-        .selectExpr(*keys, "_month", "posexplode(_counts) AS (_offset, count)")
+        day_counters(rows, keys, day)
+        .selectExpr(*keys, "_month", f"posexplode(array({', '.join(DAY_COUNTERS)})) AS (_offset, count)")
         .where("count > 0")
         .selectExpr(*keys, f"date_add(_month, _offset) AS {day}", "count")
     )

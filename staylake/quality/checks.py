@@ -13,7 +13,7 @@ from staylake.functions.dates import instant
 from staylake.functions.keys import UNKNOWN_KEY, surrogate_key
 from staylake.models.occupancy import OCCUPANCY_CAP
 from staylake.models.staging import NIGHT, SIGHTING
-from staylake.operators.day_sets import day_counts
+from staylake.operators.day_sets import DAY_COUNTERS, day_counters, day_counts
 from staylake.operators.frames import union_tagged
 from staylake.operators.joins import all_present
 
@@ -29,6 +29,10 @@ IS_ORPHAN = f"listing_key = '{UNKNOWN_KEY}'"
 IS_NOT_POSITIVE = "price <= 0"
 IS_OUT_OF_BOUNDS = f"est_occupancy NOT BETWEEN 0 AND {OCCUPANCY_CAP}"
 
+# Aggregates `day_counters` to the number of days that occur more than once.
+REPEATED_DAYS = f"sum({' + '.join(f'int({counter} > 1)' for counter in DAY_COUNTERS)})"
+
+_CURRENT_COUNT = "current-row count <> 1"
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
 
@@ -66,16 +70,28 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return repeated_combinations(rows.where(all_present(column)), [column])
 
 
-def repeated_day_keys(fact: DataFrame) -> DataFrame:
-    """`repeated_values` of `calendar_day_key`.
+def fact_months(fact: DataFrame) -> DataFrame:
+    """All that checks need of the fact, from one scan and in a thirtieth of its rows.
 
-    Shuffling every one of these random keys is needless if each is the hash of its own row's grain,
-    which a scan can tell.
+    These are `day_counters` per listing, snapshot and dimension keys, with the number of `rows`, of
+    `null_keys`, and of `odd_keys`: day keys that are not the hash of their row's grain.
     """
-    due = surrogate_key(*NIGHT)
-    if fact.where(~due.eqNullSafe(F.col("calendar_day_key"))).count():
-        return repeated_values(fact, "calendar_day_key")
-    return repeated_nights(fact).select(due.alias("calendar_day_key"), "n_records")
+    return day_counters(
+        fact,
+        [*SIGHTING, "listing_key", "host_key"],
+        "calendar_date",
+        F.count("*").alias("rows"),
+        F.count_if(F.isnull("calendar_day_key")).alias("null_keys"),
+        F.count_if(~surrogate_key(*NIGHT).eqNullSafe(F.col("calendar_day_key"))).alias("odd_keys"),
+    )
+
+
+def repeated_day_keys(fact: DataFrame, months: DataFrame) -> DataFrame:
+    """One row with the number of `repeated_keys`. Unless `fact_months` has odd keys, it tells that too."""
+    if not months.where("odd_keys > 0").isEmpty():
+        return repeated_values(fact, "calendar_day_key").selectExpr("count(*) AS repeated_keys")
+    nights = months.groupBy(*SIGHTING, "_month").agg(*(F.sum(counter).alias(counter) for counter in DAY_COUNTERS))
+    return nights.selectExpr(f"{REPEATED_DAYS} AS repeated_keys")
 
 
 def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
@@ -84,18 +100,19 @@ def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) ->
     return strays.groupBy(column).agg(F.count("*").alias("n_records"))
 
 
+def without_parent(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """The rows with a non-null key that the dimension lacks."""
+    return rows.where(all_present(key)).join(dimension.select(key), key, "left_anti")
+
+
 def dangling_keys(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """The fact's non-null keys that the dimension lacks. The fact is reduced before the join."""
-    used = (
-        fact.where(all_present(key))
-        .groupBy(key)
-        .agg(
-            F.count("*").alias("fact_rows"),
-            F.min("snapshot_date").alias("first_snapshot"),
-            F.max("snapshot_date").alias("last_snapshot"),
-        )
+    """The keys of the fact's rows `without_parent`. The fact is reduced before the join."""
+    used = fact.groupBy(key).agg(
+        F.count("*").alias("fact_rows"),
+        F.min("snapshot_date").alias("first_snapshot"),
+        F.max("snapshot_date").alias("last_snapshot"),
     )
-    return used.join(dimension.select(key), key, "left_anti").withColumnRenamed(key, "missing_key")
+    return without_parent(used, dimension, key).withColumnRenamed(key, "missing_key")
 
 
 def non_positive_prices(stg_listings: DataFrame) -> DataFrame:
@@ -138,28 +155,31 @@ def history_faults(dimension: DataFrame, key: str, strict: bool = False) -> Data
     """The `problem`s in the history of each natural key `nk`.
 
     A version must not end after the next one starts, and exactly one must be current. With `strict`
-    a version must not end before the next one starts either, nor stay open.
+    a version must not end before the next one starts either, nor stay open. A fault between two
+    versions comes with the dates of the first and the start of the second.
     """
     entity = Window.partitionBy(key)
     faults = {
-        "window overlap": "valid_to > next_from",
-        "current-row count <> 1": "version = 1 AND current_versions != 1",
+        "window overlap": "valid_to > next_valid_from",
+        _CURRENT_COUNT: "version = 1 AND current_versions != 1",
     }
     if strict:
-        faults["window gap"] = "valid_to < next_from"
-        faults["window left open"] = "valid_to IS NULL AND next_from IS NOT NULL"
+        faults["window gap"] = "valid_to < next_valid_from"
+        faults["open version with successor"] = "valid_to IS NULL AND next_valid_from IS NOT NULL"
     found = (F.when(F.expr(condition), problem) for problem, condition in faults.items())
+    dates = ("valid_from", "valid_to", "next_valid_from")
     return (
         dimension.where(all_present(key))
         .withColumns(
             {
                 "version": F.row_number().over(entity.orderBy("valid_from")),
-                "next_from": F.lead("valid_from").over(entity.orderBy("valid_from")),
+                "next_valid_from": F.lead("valid_from").over(entity.orderBy("valid_from")),
                 "current_versions": F.count_if("is_current").over(entity),
             }
         )
-        .select(F.col(key).alias("nk"), F.explode(F.array(*found)).alias("problem"))
+        .select(F.col(key).alias("nk"), F.explode(F.array(*found)).alias("problem"), *dates)
         .where("problem IS NOT NULL")
+        .withColumns({date: F.when(F.col("problem") != _CURRENT_COUNT, F.col(date)) for date in dates})
     )
 
 

@@ -168,17 +168,23 @@ def review_count_reconciliation(sightings: DataFrame, raw_reviews: DataFrame) ->
 def availability_reconciliation(sightings: DataFrame, months: DataFrame) -> DataFrame:
     """Each sighting's stated open nights against its calendar's, in the 365 days from the snapshot.
 
-    `months` has the `open` days per listing, snapshot and month.
+    `months` has the `open` and `closed` days per listing, snapshot and month, which together are the
+    `nights_covered`. If the other nights could make up the difference, the verdict is 'short calendar'.
     """
 
     def days_before(offset: int) -> str:
         return f"shiftleft(1L, least(greatest(datediff(snapshot_date, month_start) + {offset}, 0), 31)) - 1"
 
     in_year = f"({days_before(365)}) & ~({days_before(0)})"
-    found = months.groupBy(*SIGHTING).agg(F.expr(f"sum(bit_count(open & {in_year})) AS found_nights"))
+    found = months.groupBy(*SIGHTING).agg(
+        F.expr(f"sum(bit_count(open & {in_year})) AS found_nights"),
+        F.expr(f"sum(bit_count((open | closed) & {in_year})) AS nights_covered"),
+    )
     verdict = """CASE WHEN found_nights IS NULL THEN 'no calendar'
                       WHEN stated_nights IS NULL THEN 'not stated'
                       WHEN stated_nights = found_nights THEN 'match'
+                      WHEN stated_nights BETWEEN found_nights AND found_nights + 365 - nights_covered
+                      THEN 'short calendar'
                       ELSE 'differs' END"""
     stated = sightings.selectExpr(*SIGHTING, "availability_365 AS stated_nights")
     return stated.join(found, list(SIGHTING), "left").withColumn("verdict", F.expr(verdict))

@@ -88,9 +88,16 @@ def test_history_faults(spark):
     rows += [(5, JAN, FEB, False), (None, JAN, FEB, False)]
     versions = small_frame(spark, VERSIONS, rows)
     faults = [(2, "window overlap"), (3, "current-row count <> 1"), (5, "current-row count <> 1")]
-    assert bag(checks.history_faults(versions, "id")) == bag(faults)
-    faults += [(3, "window left open"), (4, "window gap")]
-    assert bag(checks.history_faults(versions, "id", strict=True)) == bag(faults)
+    assert bag(checks.history_faults(versions, "id"), "nk", "problem") == bag(faults)
+    assert bag(checks.history_faults(versions, "id", strict=True)) == bag(
+        [
+            (2, "window overlap", JAN, MAR, FEB),
+            (3, "open version with successor", JAN, None, FEB),
+            (3, "current-row count <> 1", None, None, None),
+            (4, "window gap", JAN, JAN + timedelta(1), FEB),
+            (5, "current-row count <> 1", None, None, None),
+        ]
+    )
 
 
 def test_freshness_limits_are_inclusive(spark):

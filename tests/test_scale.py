@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 
 from staylake.analytics.prices import pricing_gap_extremes
 from staylake.feeds import CALENDAR
-from staylake.models.facts import with_dimension_keys
+from staylake.models.facts import keys_on, with_dimension_keys
+from staylake.models.pricing import latest_prices
 from staylake.models.star import Star
 from staylake.operators.joins import group_join
+from staylake.quality.suite import SUITE, grade_checks
 from staylake.sources.raw_tables import import_raw_tables
-from tests.rows import FEB, JAN, raw, seen, star_of
+from tests.rows import FEB, JAN, MAR, bag, raw, seen, star_of
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -40,7 +43,9 @@ def nothing_is_small(settings):
 def skewed(spark):
     """Rows of which one listing holds a third."""
     return spark.range(90_000, numPartitions=8).selectExpr(
-        "if(id % 3 = 0, 0, id) AS listing_id", f"DATE '{JAN}' AS snapshot_date", "xxhash64(id) AS load"
+        "if(id % 3 = 0, 0, id) AS listing_id",
+        f"if(id % 2 = 0, DATE '{JAN}', DATE '{FEB}') AS snapshot_date",
+        "xxhash64(id) AS load",
     )
 
 
@@ -51,7 +56,30 @@ def test_a_hot_key_is_split_even_between_two_groupings_on_it(skewed):
 
 def test_a_hot_listing_is_split_when_the_fact_gets_its_keys(spark, skewed):
     timeline = star_of(spark, listings=[seen(JAN, id=0, host_id=1)]).listing_timeline
-    assert "skew=true" in executed_plan(with_dimension_keys(skewed, timeline))
+    plan = executed_plan(with_dimension_keys(skewed, keys_on(timeline, [JAN])))
+    assert re.search(r"SortMergeJoin\(skew=true\) \[[^\]]*listing_id[^\]]*snapshot_date.*LeftOuter\n", plan)
+
+
+def test_only_the_keys_of_the_wanted_snapshots_are_made(spark):
+    star = star_of(spark, listings=[seen(JAN, id=1, host_id=1), seen(FEB, id=2, host_id=1), seen(MAR, id=3)])
+    keys = keys_on(star.listing_timeline, [FEB]).selectExpr("listing_id", "snapshot_date", "isnull(host_key)")
+    assert bag(keys.collect()) == bag([(1, FEB, True), (2, FEB, False)])
+
+
+def test_the_checks_read_the_fact_and_the_calendar_once_each(spark):
+    star = star_of(spark, calendar=[seen(JAN, listing_id=1, date=FEB)] * 3)
+    reads = {model: spark.sparkContext.accumulator(0) for model in ("fct_calendar_day", "stg_calendar")}
+
+    def counted(total, batches):
+        for batch in batches:
+            total.add(len(batch))
+            yield batch
+
+    for model, total in reads.items():
+        setattr(star, model, star[model].mapInArrow(partial(counted, total), star[model].schema))
+    results = grade_checks(star, [check for check in SUITE if check.model in reads])
+    assert bag(results.where("check_name LIKE 'unique%'"), "failures") == {(1,): 2}
+    assert [total.value for total in reads.values()] == [3, 3]
 
 
 def test_a_snapshot_filter_on_staging_prunes_the_raw_partitions(spark, warehouse):
@@ -61,7 +89,9 @@ def test_a_snapshot_filter_on_staging_prunes_the_raw_partitions(spark, warehouse
 
 
 def test_a_report_reads_only_its_columns_and_cuts_groups_before_the_shuffle(spark, odd_dir):
-    plan = executed_plan(pricing_gap_extremes(Star.of(spark, odd_dir).latest_price_gaps))
-    read = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: struct<(.*)>", plan))))
+    star = Star.of(spark, odd_dir)
+    scan = executed_plan(latest_prices(star.stg_listings))
+    read = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: struct<(.*)>", scan))))
     assert read == {"id", "host_id", "neighbourhood_cleansed", "room_type", "price", "_source_file"}
-    assert re.search("WindowGroupLimit .*Partial", plan)
+    plan = executed_plan(pricing_gap_extremes(star.latest_price_gaps))
+    assert re.search("WindowGroupLimit .*Partial", plan) and "raw_listings" not in plan
