@@ -12,19 +12,22 @@ from datetime import date, datetime
 from functools import partial
 
 from staylake.feeds import FEEDS, Feed
+from staylake.functions.dates import utc_now
 from staylake.ingest import audit, ledger, repair
 from staylake.ingest.loader import OnError, bulk_load
-from staylake.models.star import Star
+from staylake.models.star import MARTS, Star
 from staylake.plans.build import BuildError, build_models
+from staylake.plans.catalog import Catalog
 from staylake.plans.refresh import refresh
+from staylake.plans.storage import reclaim
 from staylake.quality.checks import ERROR, source_freshness
 from staylake.quality.suite import SUITE, run_checks
 from staylake.session import build_session
 from staylake.sources.dataset import Dataset
 from staylake.sources.landing import Landing
-from staylake.sources.raw_tables import import_raw_tables
+from staylake.sources.raw_tables import RAW_TABLES, import_raw_tables
 from staylake.sources.warehouse import MissingTable, Warehouse
-from staylake.streaming.loads import load_status, start_load, utc_now
+from staylake.streaming.loads import load_status, start_load
 from staylake.streaming.models import CalendarLoadQuality, FirstSeenReviews, ListingHistory, MonthlyReviews
 
 log = logging.getLogger(__name__)
@@ -128,7 +131,7 @@ def _freshness(warehouse: Warehouse, args: Namespace) -> bool:
 
 def _history(warehouse: Warehouse, args: Namespace) -> bool:
     """Show the newest file loads of the last two weeks."""
-    history = audit.load_history(ledger.read_load_log(warehouse), args.clock())
+    history = audit.load_history(audit.recent_loads(ledger.read_load_log(warehouse), args.clock()))
     history.orderBy("position").show(args.rows, truncate=False)
     return True
 
@@ -139,8 +142,8 @@ def _refresh(warehouse: Warehouse, args: Namespace) -> bool:
 
 
 def _sql(warehouse: Warehouse, args: Namespace) -> bool:
-    """Run a Spark SQL query over the raw tables, the models, `load_log` and any `live_*` tables."""
-    views = Star.as_built(warehouse).relations() | {"load_log": ledger.read_load_log(warehouse)}
+    """Run a Spark SQL query over the raw tables, models, `load_log`, `load_history` and `live_*` tables."""
+    views = dict(Catalog(warehouse, args.clock))
     views |= {f"live_{m.table.name}": m.read(warehouse) for m in _LIVE_MODELS if warehouse.exists(m.table)}
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
@@ -149,8 +152,9 @@ def _sql(warehouse: Warehouse, args: Namespace) -> bool:
 
 
 def _tidy(warehouse: Warehouse, args: Namespace) -> bool:
-    """Compact the load log, and list the folders that no table uses any more. Nothing is erased."""
-    ledger.compact_load_log(warehouse)
+    """Merge the small files of all tables, and list the folders of earlier runs that none uses any more."""
+    tables = (*RAW_TABLES.values(), *MARTS.values(), ledger.LOAD_LOG)
+    reclaim(warehouse, {table.path: table for table in tables if warehouse.exists(table)}).show(truncate=False)
     print(*warehouse.unused_folders(), sep="\n")
     return True
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from staylake.models.star import CALENDAR_FACT, VIEWS, Star
 from staylake.operators.frames import union_tagged
 from staylake.plans.calendar_fact import reprocess_fact, update_fact
+from staylake.plans.catalog import Catalog
 from staylake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -79,6 +80,7 @@ def build_models(
             step = inheritable_thread_target(star.spark)(build)
             running[model] = pool.submit(step, model, [running[name] for name in inputs])
         if views := [view for view in VIEWS if running[view].result() == BUILT]:
+            Catalog(warehouse).publish_staging(views)
             star.quarantine(warehouse, views)
 
     outcomes = {model: outcome.result() for model, outcome in running.items()}

@@ -13,21 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake import defaults
-from staylake.feeds import CALENDAR, LISTINGS
-from staylake.functions.dates import day, instant
+from staylake.feeds import CALENDAR, FEEDS, LISTINGS
+from staylake.functions.dates import day, instant, month_start
+from staylake.ingest.audit import load_history, recent_loads
 from staylake.ingest.ledger import import_load_log
-from staylake.models.star import CALENDAR_FACT, Star
-from staylake.operators.frames import union_tagged
+from staylake.ingest.repair import delete_snapshot
+from staylake.models.star import CALENDAR_FACT, INPUTS, MARTS, Star
+from staylake.operators.frames import union_all, union_tagged
 from staylake.plans import calendar_fact
-from staylake.plans.build import build_models, model_summary
+from staylake.plans.build import MODEL_INPUTS, build_models, model_summary
+from staylake.plans.catalog import Catalog
 from staylake.plans.current_calendar import merge_nights, read_current_calendar
 from staylake.plans.refresh import refresh
+from staylake.plans.staleness import staleness
+from staylake.plans.storage import reclaim
 from staylake.quality.checks import dangling_keys
 from staylake.quality.suite import run_checks
 from staylake.session import side_by_side
 from staylake.sources.dataset import Dataset
+from staylake.sources.folders import Folder
 from staylake.sources.landing import Landing
-from staylake.sources.raw_tables import import_raw_tables
+from staylake.sources.raw_tables import RAW_TABLES, import_raw_tables
 from staylake.sources.warehouse import Warehouse
 
 
@@ -37,17 +43,28 @@ def build_warehouse(
     output_dir: str | None = None,
     run_date: date = defaults.RUN_DATE,
 ) -> DataFrame:
-    """Build all eleven models, in a temporary warehouse unless one is named, and count their rows."""
+    """Build all eleven models, in a temporary warehouse unless one is named, and count their rows.
+
+    The warehouse notes where its input lies, so that its staging views can be read when it is reopened.
+    """
     star = Star.of(spark, data_dir, run_date)
-    build_models(Warehouse(spark, output_dir) if output_dir else Warehouse.temporary(spark), star)
+    warehouse = Warehouse(spark, output_dir) if output_dir else Warehouse.temporary(spark)
+    warehouse.publish(notes={INPUTS: Folder(spark, data_dir).url})
+    build_models(warehouse, star)
     return model_summary(star)
 
 
-def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all models and grade every declared check on them as pass, warn or error."""
+def quality_suite(spark: SparkSession, data_dir: str, fail_on_error: bool = False) -> DataFrame:
+    """Build all models and grade every declared check on them as pass, warn or error.
+
+    Errors are logged, and with `fail_on_error` they raise `QualityError` once all checks have run.
+    """
     star, warehouse = Star.of(spark, data_dir), Warehouse.temporary(spark)
     build_models(warehouse, star)
-    return run_checks(warehouse, star).results
+    report = run_checks(warehouse, star)
+    if fail_on_error:
+        report.raise_on_error()
+    return report.results
 
 
 def _row_counts(star: Star, name: str) -> DataFrame:
@@ -129,3 +146,61 @@ def current_calendar_upsert(
     merge_nights(warehouse, raw.where(in_first_run))
     merge_nights(warehouse, raw.where(~in_first_run))
     return read_current_calendar(warehouse)
+
+
+def fct_calendar_day_after_withdrawal(
+    spark: SparkSession, data_dir: str, snapshot: date = defaults.WITHDRAWN_SNAPSHOT
+) -> DataFrame:
+    """The stored calendar fact, built in full, after one snapshot has been withdrawn from it."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    import_raw_tables(warehouse, {feed: data.raw(feed) for feed in (CALENDAR, LISTINGS)})
+    star = Star.of_warehouse(warehouse)
+    star.store_dimensions(warehouse)
+    star.store(warehouse, CALENDAR_FACT.name)
+    return calendar_fact.withdraw_from_fact(warehouse, snapshot)
+
+
+def warehouse_staleness(
+    spark: SparkSession,
+    data_dir: str,
+    first_run_at: datetime = defaults.FIRST_RUN_AT,
+    clock: datetime = defaults.AUDIT_CLOCK,
+) -> DataFrame:
+    """How far each model lags behind in a warehouse that was built once and has only been loaded since."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+
+    def load(early: bool) -> None:
+        raw, log = ((F.col(time) < instant(first_run_at)) == early for time in ("_loaded_at", "last_load_time"))
+        import_raw_tables(warehouse, {feed: data.raw(feed).where(raw) for feed in FEEDS}, append=True)
+        import_load_log(warehouse, data.load_log().where(log), append=True)
+
+    load(early=True)
+    build_models(warehouse, Star.of_warehouse(warehouse))
+    Catalog(warehouse).publish_load_history(clock)
+    load(early=False)
+
+    reopened = Catalog(Warehouse(spark.newSession(), warehouse.root.url))
+    whole = Star.of(spark, data_dir)
+    expected = {model: whole[model] for model in MODEL_INPUTS}
+    expected["load_history"] = load_history(recent_loads(data.load_log(), clock))
+    return staleness({name: reopened[name] for name in expected}, expected)
+
+
+def reclaim_warehouse_storage(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    snapshot: date = defaults.WITHDRAWN_SNAPSHOT,
+) -> DataFrame:
+    """Rows, files and bytes per table, around tidying up after monthly loads, a withdrawal and a rebuild."""
+    raw = Dataset(spark, data_dir).raw_tables()
+    warehouse = Warehouse(spark, output_dir) if output_dir else Warehouse.temporary(spark)
+    import_raw_tables(warehouse, {feed: rows.limit(0) for feed, rows in raw.items()})
+    load_month = month_start(F.col("_loaded_at").cast("date")).alias("month")
+    for (month,) in sorted(union_all(rows.select(load_month) for rows in raw.values()).distinct().collect()):
+        loaded = {feed: rows.where(load_month == day(month)) for feed, rows in raw.items()}
+        import_raw_tables(warehouse, loaded, append=True)
+    build_models(warehouse, Star.of_warehouse(warehouse), full_refresh=True)
+    delete_snapshot(warehouse, snapshot)
+    build_models(warehouse, Star.of_warehouse(warehouse), full_refresh=True)
+    return reclaim(warehouse, {feed.raw_name: table for feed, table in RAW_TABLES.items()} | MARTS)

@@ -1,16 +1,27 @@
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from staylake.cli import main
-from staylake.feeds import CALENDAR
+from staylake.feeds import CALENDAR, LISTINGS, REVIEWS
+from staylake.ingest.loader import bulk_load
 from staylake.models import dimensions
 from staylake.models.star import CALENDAR_FACT, MARTS, Star
-from staylake.plans import calendar_fact
+from staylake.operators.frames import small_frame
+from staylake.plans import calendar_fact, queries
 from staylake.plans.build import BUILT, BuildError, build_models
+from staylake.plans.catalog import Catalog
 from staylake.plans.current_calendar import merge_nights, read_current_calendar
+from staylake.plans.staleness import row_differences
+from staylake.plans.storage import reclaim
+from staylake.quality.suite import QualityError, grade_checks
+from staylake.sources.raw_tables import import_raw_tables
+from staylake.sources.warehouse import Warehouse
+from staylake.sql_specs import complete, sql_spec
+from tests.compare import assert_same_rows, run_sql
 from tests.rows import CLOCK, FEB, JAN, MAR, bag, deliver, raw, seen, star_of
 
 
@@ -65,6 +76,78 @@ def test_the_dependents_of_a_failed_model_are_skipped(spark, warehouse, monkeypa
     assert {name for name, table in MARTS.items() if not warehouse.exists(table)} == set(unbuilt)
 
 
+def test_a_withdrawal_relinks_later_nights_and_survives_a_stop(spark, warehouse, stop_at):
+    listings = [seen(JAN, id=1, beds=1), seen(FEB, id=1, beds=2), seen(MAR, id=1, beds=2), seen(FEB, id=2)]
+    calendar = [night(JAN, 1, 10), night(FEB, 1, 10), night(MAR, 1, 10), night(MAR, 2, 10), night(None, 1, 10)]
+    import_raw_tables(warehouse, {CALENDAR: raw(spark, CALENDAR, calendar), LISTINGS: raw(spark, LISTINGS, listings)})
+    Star.of_warehouse(warehouse).store(warehouse, CALENDAR_FACT.name)
+    untouched = warehouse.folders(CALENDAR_FACT, lambda snapshot: snapshot in (None, str(JAN)))
+
+    with stop_at(warehouse, "before"):
+        calendar_fact.withdraw_from_fact(warehouse, FEB)
+    fact = calendar_fact.withdraw_from_fact(warehouse, FEB)
+    versions = warehouse.read(MARTS["dim_listing"]).where("listing_id IS NOT NULL").select("listing_key", "valid_from")
+    assert bag(fact.join(versions, "listing_key", "left"), "snapshot_date", "listing_id", "valid_from") == bag(
+        [(JAN, 1, JAN), (MAR, 1, MAR), (MAR, 2, None), (None, 1, None)]
+    )
+    assert fact.where("listing_key = '-1'").count() == 2 and set(untouched) < set(warehouse.folders(CALENDAR_FACT))
+
+
+def test_a_built_warehouse_can_be_reopened_and_checked(spark, odd_dir, tmp_path):
+    queries.build_warehouse(spark, odd_dir, str(tmp_path))
+    reopened = Star.as_built(Warehouse(spark.newSession(), str(tmp_path)))
+    assert_same_rows(grade_checks(reopened), run_sql(sql_spec("quality_suite"), odd_dir))
+
+
+def test_the_suite_can_fail_its_job(spark, odd_dir):
+    with pytest.raises(QualityError, match="stg_listings room_types"):
+        queries.quality_suite(spark, odd_dir, fail_on_error=True)
+
+
+def test_published_views_show_later_loads(spark, warehouse, landing):
+    Catalog(warehouse).publish_staging(["stg_reviews"])
+    catalog = Catalog(Warehouse(spark.newSession(), warehouse.root.url), lambda: CLOCK)
+    for number in (1, 2):
+        deliver(landing, {f"reviews/{number}.csv.gz": f"id\n{number}\n"})
+        bulk_load(warehouse, landing, REVIEWS, CLOCK - timedelta(2 - number))
+        assert catalog["stg_reviews"].count() == number
+        assert catalog["load_history"].where("position = 1").first().file_name == f"reviews/{number}.csv.gz"
+    assert "stg_calendar" not in catalog
+
+
+def test_stale_rows_count_one_by_one_and_doubles_may_differ_slightly(spark):
+    shown = [(1, 1.0), (1, 2.0), (2, None), (2, None), (None, 5.0), (3, 1.0)]
+    due = [(1, 1.0 + 1e-12), (1, 2.001), (2, None), (None, 5.0), (4, None)]
+    published, expected = (small_frame(spark, "k int, v double", rows) for rows in (shown, due))
+    assert bag(row_differences(published, expected)) == bag([(6, 5, 2, 3)])
+    assert bag(row_differences(published.drop("v"), expected.drop("v"))) == bag([(6, 5, 1, 2)])
+
+
+def test_reclaiming_merges_files_in_order_and_erases_only_what_this_run_wrote(spark, warehouse, stop_at):
+    days = [MAR - timedelta(8 * number) for number in range(6)]
+    fact = star_of(spark, calendar=[seen(JAN, listing_id=1, date=day) for day in days]).fct_calendar_day
+    later_run, tables = Warehouse(spark, warehouse.root.url), {"fact": CALENDAR_FACT}
+    for run in (warehouse, later_run, later_run):
+        run.publish(run.stage_append(CALENDAR_FACT, fact))
+    rows = bag(later_run.read(CALENDAR_FACT))
+
+    with stop_at(later_run, "before"):
+        reclaim(later_run, tables)
+    assert reclaim(later_run, tables).first()[:5] == ("fact", 18, 24, 4, 2)
+    assert reclaim(later_run, tables).first()[:5] == ("fact", 18, 24, 2, 2)
+    assert bag(later_run.read(CALENDAR_FACT)) == rows and len(later_run.unused_folders()) == 1
+    [folder] = later_run.folders(CALENDAR_FACT)
+    merged = pq.read_table(f"{warehouse.root.url.removeprefix('file:')}/{CALENDAR_FACT.path}/{folder}")
+    assert merged["calendar_date"].to_pylist() == sorted(days * 3)
+
+
+def test_reclaimed_storage_holds_just_the_rows_of_the_tables(spark, odd_dir):
+    report = queries.reclaim_warehouse_storage(spark, odd_dir)
+    sizes = "SELECT * FROM withdrawn__relation_sizes WHERE relation NOT LIKE 'stg%'"
+    assert_same_rows(report.select("relation", "row_count"), run_sql(complete(sizes), odd_dir))
+    assert report.where("rows_in_storage != row_count OR files_after >= files_before").isEmpty()
+
+
 def test_deliveries_from_the_command_line(warehouse, landing, capsys):
     def run(*words):
         return main(["--warehouse", warehouse.root.url, "--clock", CLOCK.isoformat(), *map(str, words)])
