@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake import defaults
-from staylake.analytics import availability, hosts, listings, prices, revenue, reviews
+from staylake.analytics import amenities, availability, comparables, hosts, listings, prices, revenue, reviews
 from staylake.feeds import LISTINGS, REVIEWS
 from staylake.models.star import Star
 from staylake.sources.dataset import Dataset
+from staylake.sources.warehouse import Warehouse
 
 
 def availability_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +108,17 @@ def peer_price_median_polish(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.peer_price_median_polish(Star.of(spark, data_dir).listing_sightings)
 
 
+def nearest_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's five nearest competitors of its room type within two kilometres, and their prices."""
+    return comparables.nearest_comparables(comparables.located_listings(Dataset(spark, data_dir).raw(LISTINGS)))
+
+
+def amenity_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How common each amenity is, and how listings with and without it are priced against their peers."""
+    equipped = amenities.equipped_sightings(Warehouse.temporary(spark), Dataset(spark, data_dir).raw(LISTINGS))
+    return amenities.amenity_price_premium(equipped)
+
+
 def reviews_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review with the listing and host versions of the day it was written."""
     star = Star.of(spark, data_dir)

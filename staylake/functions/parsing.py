@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 _NUMBER = r"^ *[+-]?(\d++\.?\d*+|\.\d++) *\z"
 _DATE = r"\d{4}-\d\d-\d\d"
 
+# The JSON grammar of an array of strings. Spark's parser alone would also take numbers and trailing text.
+_JSON_SPACE = r"[ \t\r\n]*+"
+_JSON_STRING = rf'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}})*+"{_JSON_SPACE}'
+_JSON_STRINGS = rf"^{_JSON_SPACE}\[{_JSON_SPACE}(?:{_JSON_STRING}(?:,{_JSON_SPACE}{_JSON_STRING})*+)?\]{_JSON_SPACE}\z"
+
 
 def _decimal(text: str, precision: int, scale: int) -> str:
     return f"if({text} RLIKE r'{_NUMBER}', try_cast({text} AS decimal({precision}, {scale})), NULL)"
@@ -45,6 +50,16 @@ def parse_percent(column: str) -> Column:
     return F.expr(f"cast({percent} * 0.01 AS decimal(38, 6))")
 
 
+def parse_degrees(column: str) -> Column:
+    """A latitude or longitude to six places, as decimal(9,6)."""
+    return F.expr(_decimal(f"`{column}`", 9, 6))
+
+
+def parse_text_list(column: str) -> Column:
+    """A JSON array that holds only strings, as an array."""
+    return F.when(F.col(column).rlike(_JSON_STRINGS), F.from_json(column, "array<string>"))
+
+
 def parse_flag(column: str) -> Column:
     """True for exactly `t`, false for any other text."""
     return F.expr(f"`{column}` = 't'")

@@ -210,10 +210,13 @@ def stg_reviews(raw_reviews: DataFrame) -> DataFrame:
     return reviews.withColumnRenamed("snapshot_date", "first_seen_snapshot")
 
 
-def listing_sightings(raw_listings: DataFrame) -> DataFrame:
-    """One row per listing and snapshot, however many `copies` repeats and double loads left."""
-    rows = LISTING_STAGING.accepted(raw_listings).where(all_present(*SIGHTING))
-    columns = LISTING_STAGING.columns
+def listing_sightings(raw_listings: DataFrame, *more: Field) -> DataFrame:
+    """One row per listing and snapshot, however many `copies` repeats and double loads left.
+
+    Any `more` fields are read from the same raw row as the usual ones.
+    """
+    reading = LISTING_STAGING.plus(*more)
+    rows, columns = reading.accepted(raw_listings).where(all_present(*SIGHTING)), reading.columns
     sightings = keep_first(rows, SIGHTING, FILE_ORDER, columns[1:], F.count("*").alias("copies"))
     return sightings.select(*columns, "snapshot_date", "copies")
 

@@ -25,6 +25,7 @@ _SHORTHANDS = {
     "as_whole": f"try_cast({_NUMBER.format(text='@', type='DECIMAL(38, 0)')} AS BIGINT)",
     "as_money": _NUMBER.format(text="translate(@, '$,', '')", type="DECIMAL(10, 2)"),
     "as_rating": _NUMBER.format(text="@", type="DECIMAL(3, 2)"),
+    "as_degrees": _NUMBER.format(text="@", type="DECIMAL(9, 6)"),
     "as_percent": _NUMBER.format(text="translate(@, '%', '')", type="DECIMAL(34, 0)"),
     "as_day": _DAY.format(text="@"),
     "as_snapshot": _DAY.format(text="regexp_extract(@, 'dt=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1)"),

@@ -27,6 +27,9 @@ PRICES = ["$80.00", "$90.00", "$100.01", "$1,250.00", "110"] * 4 + [
 COUNTS = ["1", "2"] * 12 + [None, "0", "-1", "2.5", "30", "many", "1,000", "2147483648"]
 FLAGS = ["t", "f"] * 4 + [None, "T", " t", ""]
 RATES = ["100%"] * 12 + [None, "97.5%", "%9%7", "-0.5%", "high", "150"]
+AMENITIES = ['["Wifi", "wifi", "Wifi"]', ' [ "Caf\\u00e9","a\\"b" ]\n', '["Café", ""]', "[]"] * 3 + [
+    *(None, "", "Wifi", '["Wifi", 1]', '["Wifi", null]', '["Wifi",]', "['Wifi']", '["Wifi"] x', '[["Wifi"]]', '["a\tb"]'),
+]
 SNAPSHOTS = ["2025-03-17", "2025-09-22", "2025-12-20", "2026-01-15", "2026-06-24", "2026-06-24"]
 FOLDERS = [f"dt={day}" for day in SNAPSHOTS] * 2 + [
     *("manual", "dt=2025-02-30", "dt=0000-01-01", "dt=soon/dt=2025-06-19", "dt=2025-03-17/dt=2025-06-19"),
@@ -67,6 +70,9 @@ POOLS = {
         "availability_365": COUNTS,
         "number_of_reviews": COUNTS,
         "review_scores_rating": ["4.87", "9.994", "9.995", "10.0", "new", None],
+        "latitude": ["0", "0.0000004", "0.001", " 0.0179 ", "89.9999", "90", "90.0000005", "north", None] + ["0"] * 9,
+        "longitude": ["180", "-180", "179.999", "-179.9995", "180.1", None] + ["179.99"] * 6,
+        "amenities": AMENITIES,
         "license": [None] * 8 + ["Exempt", " str-1 ", "STR-1", "é1", "É1", "\tSTR-1"],
     },
     "reviews": {
