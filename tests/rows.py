@@ -42,3 +42,8 @@ def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:
     if isinstance(rows, DataFrame):
         rows = rows.select(*columns or rows.columns).collect()
     return Counter(map(tuple, rows))
+
+
+def rounded(rows: DataFrame) -> Counter:
+    """A `bag` with doubles rounded to six places."""
+    return bag([round(value, 6) if isinstance(value, float) else value for value in row] for row in rows.collect())

@@ -1,15 +1,35 @@
-"""Corners of the reports that the comparison with SQL does not reach."""
+"""The reports on cases that were worked out by hand."""
 
 from __future__ import annotations
 
 from datetime import date, timedelta
+from decimal import Decimal
 from random import Random
 
 import pytest
 
-from staylake.analytics.prices import peer_price_median_polish
-from staylake.operators import quantiles
-from tests.rows import CLOCK, JAN, bag, seen, star_of
+from staylake.analytics import amenities, availability, comparables, hosts, prices, revenue, reviews
+from staylake.analytics.listings import listing_change_log, listing_churn, listings_as_of
+from staylake.feeds import LISTINGS, REVIEWS
+from tests.rows import CLOCK, FEB, JAN, MAR, bag, raw, rounded, seen, star_of
+
+
+def listing(snapshot, number, area="North", room_type="Home", **values):
+    return seen(snapshot, id=number, neighbourhood_cleansed=area, room_type=room_type, **values)
+
+
+def over_time(number, **series):
+    """A listing in the three snapshots, with three values for each attribute."""
+    return [
+        listing(snapshot, number, **{name: values[step] for name, values in series.items()})
+        for step, snapshot in enumerate((JAN, FEB, MAR))
+    ]
+
+
+def flagged(snapshot, first_night, flags):
+    """The calendar of listing 1 from one night on. A space is a night without a row."""
+    nights = ((first_night + timedelta(step), flag) for step, flag in enumerate(flags))
+    return [seen(snapshot, listing_id=1, date=night, available=flag) for night, flag in nights if flag != " "]
 
 
 def test_overlapping_strips_of_nights_give_way_in_file_order(spark):
@@ -38,13 +58,209 @@ def test_overlapping_strips_of_nights_give_way_in_file_order(spark):
     assert bag(found) == bag((*night, flag) for night, flag in first.items() if flag)
 
 
-def test_median_polish_of_groups_too_large_to_buffer_ignores_an_outlier(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "MAX_BUFFERED_VALUES", 0)
+def test_median_polish_ignores_an_outlier(spark):
     levels, factors = {"North": 100, "South": 60, "West": 80}, {"Home": 2, "Room": 1, "Bed": 0.5}
     fair = {(area, room): levels[area] * factors[room] for area in levels for room in factors}
     listings = [
         seen(JAN, id=number, neighbourhood_cleansed=area, room_type=room, price=price)
         for number, ((area, room), price) in enumerate((fair | {("North", "Home"): 9000}).items())
     ]
-    polished = peer_price_median_polish(star_of(spark, listings=listings).listing_sightings, sweeps=2)
+    polished = prices.peer_price_median_polish(star_of(spark, listings=listings).listing_sightings, sweeps=2)
     assert {row[:2]: row.expected_price for row in polished.collect()} == pytest.approx(fair)
+
+
+def test_a_missing_host_is_no_transfer_and_an_earlier_one_is_a_return(spark):
+    listings = over_time(1, host_id=(10, None, 10)) + over_time(2, host_id=(10, 20, 10))
+    listings += over_time(3, host_id=(10, None, 20))
+    assert bag(hosts.host_transfers(star_of(spark, listings=listings).listing_sightings)) == bag(
+        [(2, FEB, JAN, 10, 20, False), (2, MAR, FEB, 20, 10, True), (3, MAR, JAN, 10, 20, False)]
+    )
+
+
+def test_a_listing_is_gone_from_its_last_neighbourhood_and_can_return(spark):
+    listings = [listing(JAN, 1), listing(MAR, 1), listing(JAN, 2), listing(FEB, 2, "South"), listing(MAR, 3, None)]
+    assert bag(listing_churn(star_of(spark, listings=listings).listing_sightings)) == bag(
+        [
+            (JAN, "North", 2, 0, 0, 0),
+            (FEB, "North", 0, 0, 0, 1),
+            (FEB, "South", 0, 1, 0, 0),
+            (MAR, "North", 0, 0, 1, 0),
+            (MAR, "South", 0, 0, 0, 1),
+            (MAR, None, 1, 0, 0, 0),
+        ]
+    )
+
+
+def test_changes_are_logged_from_version_to_version_and_prices_are_none(spark):
+    star = star_of(spark, listings=over_time(1, beds=(1, 1, None), price=(10, 20, 30), area=("A", "A", "B")))
+    assert bag(listing_change_log(star.dim_listing)) == bag(
+        [(1, MAR, "beds", "1", None, 59), (1, MAR, "neighbourhood", "A", "B", 59)]
+    )
+
+
+def test_a_past_day_shows_vanished_listings_with_their_host_as_it_was_then(spark):
+    listings = over_time(1, host_id=(7, 7, 7), host_is_superhost="ftf", price=(10, 20, 30))
+    listings += [listing(JAN, 2, host_id=7, price=5), listing(MAR, 3)]
+    star = star_of(spark, listings=listings)
+    known = listings_as_of(star.listing_sightings, star.dim_listing, star.dim_host, MAR - timedelta(1))
+    assert bag(known, "listing_id", "last_seen", "price", "is_superhost") == bag([(1, FEB, 20, True), (2, JAN, 5, True)])
+
+
+def test_only_a_change_between_known_statuses_is_a_transition(spark):
+    listings = over_time(1, host_id=(7, 7, 7), host_is_superhost="ftf", host_response_rate=(None, "50%", None))
+    listings += [*over_time(2, host_id=(8, 8, 8), host_is_superhost=("f", None, "t")), listing(FEB, 3, host_id=7)]
+    star = star_of(spark, listings=listings)
+    assert bag(hosts.superhost_transitions(star.dim_host, star.listing_sightings)) == bag(
+        [(FEB, "gained", 1, 2, 0.5), (MAR, "lost", 1, 1, None)]
+    )
+
+
+def test_of_equally_large_hosts_the_lowest_id_leads(spark):
+    listings = [listing(JAN, number, host_id=host) for number, host in enumerate((9, 9, 8, 8, 7, None))]
+    concentration = hosts.host_concentration(star_of(spark, listings=listings).listing_sightings)
+    assert rounded(concentration) == bag([(JAN, "North", "Home", 5, 3, 8, 0.4, 0.36)])
+
+
+def test_permits_and_listings_chain_hosts_together_but_words_do_not(spark):
+    listings = over_time(1, host_id=(3, 2, 2), license=(None, None, "str-1"))
+    listings += [listing(JAN, n, host_id=host, license=text) for n, host, text in [(2, 4, " STR-1 "), (3, 4, "Exempt")]]
+    listings.append(listing(JAN, 4, host_id=1, license="Exempt"))
+    assert bag(hosts.host_operator_groups(raw(spark, LISTINGS, listings))) == bag(
+        [(1, 1, 1, 1), (2, 2, 3, 3), (3, 2, 3, 3), (4, 2, 3, 3)]
+    )
+
+
+def test_revenue_falls_back_to_the_last_listing_price_or_else_the_earliest(spark):
+    listings = over_time(1, price=(None, 100, 200), host_id=(7, 7, 8)) + [listing(JAN, 2, "South")]
+    stays = [(1, "2024-12-31"), (1, "2025-03-01"), (1, "2025-04-10"), (2, "2025-04-10")]
+    star = star_of(
+        spark,
+        listings=listings,
+        calendar=[seen(MAR, listing_id=1, date="2025-04-20", price=50)],
+        reviews=[seen(MAR, id=number, listing_id=where, date=day) for number, (where, day) in enumerate(stays)],
+    )
+    # At this rate one review stands for two stays of three nights.
+    estimate = star.est_occupancy.where("review_rate = 0.5")
+    monthly = revenue.est_revenue_with_fallback(estimate, star.listing_sightings)
+    assert rounded(monthly.select("listing_id", "nightly_price", "price_source", "est_revenue")) == bag(
+        [(1, 100, "listing", 600), (1, 200, "listing", 1200), (1, 50, "calendar", 300), (2, None, "none", 0)]
+    )
+    yearly = revenue.host_year_revenue(monthly, star.listing_sightings)
+    assert rounded(yearly.drop("avg_occupancy")) == bag([(7, 2024, 0.5, 1, 1, 600), (8, 2025, 0.5, 1, 2, 1500)])
+    april = revenue.neighbourhood_month_occupancy(estimate, star.dim_listing).where("month(month_start) = 4")
+    assert rounded(april.drop("month_start")) == bag([("North", 0.5, 1, 1, 0.2, 300), ("South", 0.5, 1, 1, 0.2, 0)])
+
+
+def test_gaps_need_five_peers_and_feed_the_extremes_and_the_occupancy_bands(spark):
+    asked = {JAN: (100, 100, 100, 100, 120), FEB: (100, 100, 100, 100, None), MAR: (20, 95, 100, 300, 300)}
+    listings = [listing(day, number, price=price) for day in asked for number, price in enumerate(asked[day], 1)]
+    stays = [seen(MAR, id=number, listing_id=4, date=day) for number, day in enumerate(("2024-04-30", "2025-03-01"))]
+    star = star_of(spark, listings=listings, reviews=stays)
+
+    history = prices.pricing_gap_history(star.listing_sightings, star.dim_listing).where("listing_id >= 4")
+    fifth = Decimal("0.2")
+    assert bag(history, "listing_id", "snapshot_date", "price_gap_pct", "previous_gap_pct") == bag(
+        [(4, JAN, 0, None), (4, FEB, None, 0), (4, MAR, 2, None), (5, JAN, fifth, None), (5, MAR, 2, fifth)]
+    )
+    extremes = prices.pricing_gap_extremes(star.latest_price_gaps, limit=1)
+    assert bag(extremes, "side", "position", "listing_id") == bag([("over", 1, 4), ("under", 1, 1)])
+    bands = prices.price_gap_vs_occupancy(star.latest_price_gaps, star.est_occupancy, star.stg_listings)
+    assert rounded(bands.where("review_rate = 0.5").drop("review_rate")) == bag(
+        [(-0.5, 1, 0, 0), (Decimal("-0.1"), 1, 0, 0), (0, 1, 0, 0), (1, 2, 1, round(0.2 / 12 / 2, 6))]
+    )
+
+
+def test_price_movement_counts_only_listings_priced_in_both_adjacent_snapshots(spark):
+    listings = over_time(1, price=(100, 150, 150)) + over_time(2, price=(100, 50, 0)) + over_time(3, price=(1, None, 9))
+    assert bag(prices.same_listing_price_change(star_of(spark, listings=listings).listing_sightings)) == bag(
+        [(FEB, "North", JAN, 2, 1, 1, 1.0), (MAR, "North", FEB, 1, 0, 0, 1.0)]
+    )
+
+
+def test_calendar_totals_by_peer_group_and_by_weekend(spark):
+    nights = [(1, 6, "t", 10), (1, 7, "f", 20), (1, 8, None, 50), (1, 9, "t", None), (2, 7, "f", 80)]
+    star = star_of(
+        spark,
+        listings=[listing(JAN, 1, host_id=7, host_is_superhost="t")],
+        calendar=[seen(JAN, listing_id=n, date=f"2025-06-0{day}", available=flag, price=p) for n, day, flag, p in nights],
+    )
+    known = (4, 1, round(2 / 3, 6), round(80 / 3, 6))
+    assert rounded(availability.availability_rollup(star.stg_calendar, star.dim_listing)) == bag(
+        [
+            (JAN, "room_type", "North", "Home", *known),
+            (JAN, "room_type", None, None, 1, 1, 0, 80),
+            (JAN, "neighbourhood", "North", None, *known),
+            (JAN, "neighbourhood", None, None, 1, 1, 0, 80),
+            (JAN, "snapshot", None, None, 5, 2, 0.5, 40),
+        ]
+    )
+    rates = availability.weekend_rates_by_host_status(
+        star.stg_calendar, star.listing_sightings, star.dim_host, star.dim_date
+    )
+    assert bag(rates.drop("snapshot_date", "year", "month_num")) == bag(
+        [(False, True, 2, 2, 1, 10), (True, True, 2, 0, 2, 35), (True, None, 1, 0, 1, 80)]
+    )
+    quartiles = prices.peer_price_quartiles(star.stg_calendar, star.dim_listing)
+    assert bag(quartiles) == bag([(JAN, "North", "Home", 3, 10, 20, 50)])
+
+
+def test_pickup_compares_shared_nights_and_a_missing_night_ends_a_run(spark):
+    first = date(2025, 5, 30)
+    months = star_of(spark, calendar=flagged(JAN, first, "ttftf") + flagged(MAR, first, "fff tf f")).calendar_months
+    assert bag(availability.booking_pickup(months)) == bag([(1, MAR, JAN, 4, 2, 2, 1, 1.0)])
+    runs = availability.unavailable_night_runs(months).where(f"snapshot_date = '{MAR}'")
+    assert bag(runs, "run_start", "nights", "lead_days") == bag(
+        [(first, 3, 76), (date(2025, 6, 4), 1, 81), (date(2025, 6, 6), 1, 83)]
+    )
+
+
+def test_a_review_is_withdrawn_only_if_its_listing_was_delivered_again(spark):
+    rows = [seen(snapshot, id=1, listing_id=7, comments="Fine") for snapshot in (JAN, FEB)]
+    rows += [seen(JAN, id=2, listing_id=7, comments="Fine"), seen(FEB, id=2, listing_id=7, date=JAN)]
+    rows += [seen(JAN, id=3, listing_id=7), seen(JAN, id=4, listing_id=8)]
+    assert bag(reviews.review_revisions(raw(spark, REVIEWS, rows))) == bag(
+        [(2, 7, JAN, FEB, 2, 2, False), (3, 7, JAN, JAN, 1, 1, True)]
+    )
+
+
+def test_reviews_get_the_host_of_their_day_and_their_trend_has_no_gaps(spark):
+    days = [date(2024, 2, 1), FEB - timedelta(1), FEB]
+    stays = [seen(MAR, id=number, listing_id=1, date=day) for number, day in enumerate(days)]
+    star = star_of(spark, listings=over_time(1, host_id=(7, 8, 9)), reviews=stays)
+    placed = reviews.reviews_point_in_time(star.fct_reviews, star.listing_sightings, star.dim_listing, star.dim_host)
+    assert bag(placed.selectExpr("review_id", "host_id", "listing_key = '-1'").collect()) == bag(
+        [(0, None, True), (1, 7, False), (2, 8, False)]
+    )
+    trend = sorted(reviews.review_trend(star.fct_reviews, star.dim_listing, star.dim_date).collect())
+    assert [row[2:] for row in trend] == [(1, 1, None), *[(0, 1, None)] * 11, (2, 2, 1)]
+
+
+def test_comparables_across_the_date_line_at_the_limit_and_in_a_crowd(spark):
+    # On the equator, 0.017989 degrees are 2,000.3 metres and 0.017992 are 2,000.6.
+    places = {1: (0, 179.9995), 2: (0, -179.9995), 3: (0, 0), 4: (0, 0.017989), 5: (0, -0.017992), 6: (91, 0)}
+    places |= dict.fromkeys(range(100, 400), (50, 8))
+    listings = [listing(MAR, n, price=n, latitude=y, longitude=x) for n, (y, x) in places.items()]
+    here = {"latitude": 0, "longitude": 0}
+    listings += [listing(FEB, 7, price=1, **here), listing(MAR, 8, price=0, **here)]
+    listings.append(listing(MAR, 9, room_type="Tent", price=1, **here))
+    found = comparables.nearest_comparables(comparables.located_listings(raw(spark, LISTINGS, listings)))
+    expected = [(1, 1, 2, 111, 1, 2), (2, 1, 1, 111, 2, 1), (3, 1, 4, 2000, 3, 4), (4, 1, 3, 2000, 4, 3)]
+    for number in range(100, 400):
+        lowest = [other for other in range(100, 106) if other != number][:5]
+        expected += [(number, position, other, 0, number, other) for position, other in enumerate(lowest, 1)]
+    assert bag(found) == bag(expected)
+
+
+def test_listings_with_unusable_amenities_are_reported_and_remain_peers(spark, warehouse):
+    offers = [(50, "[]"), (80, '["Wifi"]'), (100, "Wifi"), (110, '["Wifi", "Wifi"]'), (200, '["Pool", "Wifi"]')]
+    offers.append((None, '["Pool", "Caf\\u00e9"]'))
+    listings = [listing(JAN, number, price=price, amenities=text) for number, (price, text) in enumerate(offers)]
+    premium = amenities.amenity_price_premium(amenities.equipped_sightings(warehouse, raw(spark, LISTINGS, listings)))
+    assert bag(premium.drop("snapshot_date")) == bag(
+        [
+            ("Wifi", 3, 0.6, Decimal("0.1"), -0.5),
+            ("Pool", 2, 0.4, 1, Decimal("-0.2")),
+            ("Café", 1, 0.2, None, Decimal("-0.05")),
+        ]
+    )
+    assert bag(warehouse.read(amenities.UNUSABLE_AMENITIES)) == bag([(2, JAN)])
