@@ -98,7 +98,7 @@ class _Page:
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._linked_words = 0
-        self._in_link = self._after_break = False
+        self._in_link = self._after_break = self._has_headline = False
         self._wordiest = (0, 0, 0)
         self._form_blocks: list[Block] = []
 
@@ -126,6 +126,8 @@ class _Page:
     def _start(self, tag: str, attributes: str) -> None:
         while self._stack[-1].tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
             self._close()
+        if tag == "h1" and self._open["article"] and not self._has_headline:
+            self._claim_article()
         parent = self._stack[-1]
         element = _Element(tag, _zone(tag, attributes, parent), len(self.blocks), parent.container)
         element.in_form = tag == "form" or (parent.in_form and tag not in ("article", "main"))
@@ -134,6 +136,13 @@ class _Page:
         self._stack.append(element)
         self._open[tag] += 1
 
+    def _claim_article(self) -> None:
+        """The first article with a headline is the page's own, even in a wrapper named `content-sidebar`."""
+        self._has_headline = True
+        if not any(block.zone == ARTICLE for block in self.blocks) and not any(map(self._open.get, _FURNITURE_TAGS)):
+            for element in self._stack[[element.tag for element in self._stack].index("article") :]:
+                element.zone = ARTICLE
+
     def _close(self) -> str:
         element = self._stack.pop()
         self._open[element.tag] -= 1
@@ -175,14 +184,14 @@ class _Page:
 
 
 def text_blocks(html: str) -> list[Block]:
-    """The page's blocks in order, with references decoded and white space collapsed.
+    """The page's blocks in order, with entities decoded and white space collapsed.
 
     Scripts, styles and comments hold no text. One line break is a space, and two in a row end a block.
     """
     page = _Page()
     for token in _TOKEN.finditer(html):
         if text := token["text"] or token["bracket"]:
-            # A reference of thousands of digits would overflow the integer parser.
+            # An entity of thousands of digits would overflow the integer parser.
             page.text(unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text)) if "&" in text else text)
         elif token["tag"]:
             page.tag(token["tag"].lower(), token["attributes"], bool(token["end"]))

@@ -24,6 +24,8 @@ LAYOUTS = {
     "named boxes": """<body class="sidebar-left"><div class="site-header">{menu}</div><p class="cookie-bar">{noise}
         <div class="wrap has-sidebar"><div id="c"><h1>{title}</h1>{body}</div><div id="sidebar"><p>{rant}</div></div>
         <form><p>{noise}<input name=q></form><div class="comment"><p>{rant}</div><div id=footer>{noise}</div>""",
+    "misnamed wrapper": """<div class="content-sidebar"><article class="post comments-open"><h1>{title}</h1>{body}
+        </article><div><article><h1>{noise}</h1>{rant}</article></div></div>""",
     "unnamed boxes": """<div>{menu}</div><div>{noise}</div><div><h1>{title}</h1>{body}</div>
         <div><ul><li>{menu}<li>{menu}</ul></div><div>{noise}</div>""",
     "table in a form": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<tr><td>{noise}</table></form>""",
@@ -38,7 +40,8 @@ def test_articles_come_whole_out_of_unseen_layouts(layout):
         title = prose(random, random.randint(4, 9))
         paragraphs = [prose(random, words) for words in (60, *random.choices([1, 3, 12, 40, 150], k=5))]
         body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-        page = LAYOUTS[layout].format(menu=MENU, title=title, body=body, noise=prose(random, 12), rant=prose(random, 90))
+        noise, rant = prose(random, 12), prose(random, 90)
+        page = LAYOUTS[layout].format(menu=MENU, title=title, body=body, noise=noise, rant=rant)
         assert main_text(page, TREE).split("\n") == [title, *paragraphs]
 
 
