@@ -207,9 +207,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return annotate(docs, "lang_pred string, score double", predict, chunk_bytes=_CHUNK_BYTES)
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
     """The documents that score above `min_score`, with their columns. A null `lang` is filled in.
 
+    The default lets a text pass that is evenly split between two known languages.
     A model that knows no language has no grounds to reject a text that has a letter.
     """
     if not model.languages:

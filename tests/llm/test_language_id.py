@@ -60,7 +60,8 @@ def test_odd_rows_and_a_rare_language_beside_a_flood_of_copies(spark):
 
     greek = prose(random, 20, ALPHABETS["greek"])
     late = "1234567 " * 200_000 + prose(random, 30, ALPHABETS["two"])
-    asked = [(1, None, "one"), (2, ""), (3, "12 + 😀"), (None, greek), (None, greek), (4, late, "given"), (5, "你好世界" * 9)]
+    asked = [(1, None, "one"), (2, ""), (3, "12 + 😀"), (None, greek), (None, greek)]
+    asked += [(4, late, "given"), (5, "你好世界" * 9)]
     docs = cluttered(documents(spark, asked))
     found = identify_languages(docs, model).where("doc_id IS DISTINCT FROM 5")
     assert bag(found.selectExpr("doc_id", "lang_pred", "round(score)").collect()) == bag(
@@ -81,6 +82,8 @@ def test_nothing_or_too_much_to_learn(spark):
         fit_languages(documents(spark, [(1, "a", "x"), (2, "b", "y")]), landmarks=1)
 
 
-def test_a_tie_goes_to_the_first_language(spark):
+def test_a_tie_goes_to_the_first_language_and_is_kept(spark):
     docs = documents(spark, [(1, "same text", "y"), (2, "same text", "x")])
-    assert bag(identify_languages(docs, fit_languages(docs)), "lang_pred") == {("x",): 2}
+    model = fit_languages(docs)
+    assert bag(identify_languages(docs, model), "lang_pred") == {("x",): 2}
+    assert bag(keep_known_languages(docs, model)) == bag(docs)
