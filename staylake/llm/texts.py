@@ -83,9 +83,7 @@ def annotate(
             yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     # Behind a generator, later filters cannot copy the call and so run it twice.
-    annotated = rows.select("*", F.inline(F.array(annotation(whole_text(column)))))
-    clashing = [rows[name] for name in rows.columns if name.lower() in added.names]
-    return annotated.drop(*clashing)
+    return rows.drop(*added.names).select("*", F.inline(F.array(annotation(whole_text(column)))))
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

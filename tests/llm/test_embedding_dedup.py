@@ -46,7 +46,8 @@ def test_clusters_chains_and_borderline_pairs_match_brute_force(spark, shard_siz
     for _ in range(40):
         chain.append(nudged(random, chain[-1], 0.15))
     crowd = nudged(random, singles[[1] * 400], 0.13)
-    vectors = np.vstack([singles, nudged(random, singles[:200], 0.2), *chain, crowd, singles[[2] * 80], 3 * singles[:9]])
+    borderline = nudged(random, singles[:200], 0.2)
+    vectors = np.vstack([singles, borderline, *chain, crowd, singles[[2] * 80], 3 * singles[:9]])
     vectors, labels = random.permutation(vectors), (random.random(len(vectors)) < 0.1).astype(int)
     rows = small_frame(spark, EMBEDDINGS, zip(range(len(vectors)), vectors.tolist(), labels.tolist(), strict=True))
     found = find_similar_vectors(rows, search=Search(shard_size=shard_size))

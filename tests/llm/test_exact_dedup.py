@@ -12,7 +12,8 @@ from tests.llm.corpus import cluttered, documents
 from tests.rows import bag
 
 LONG = "x" * 3_000_000
-ROWS = [(1, "a"), (2, "a"), (2, "a"), (None, "a"), (3, "A"), (4, None), (5, ""), (None, "b"), (6, LONG), (7, LONG + " ")]
+ROWS = [(1, "a"), (2, "a"), (2, "a"), (None, "a"), (3, "A"), (4, None), (5, ""), (None, "b")]
+ROWS += [(6, LONG), (7, LONG + " ")]
 
 
 def test_copies_match_their_sql(spark, corpus_dir):

@@ -83,7 +83,8 @@ def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "long " * 700_000, "en", "web"), *[(None, f"text {n}") for n in range(40)] * 2]
     docs = cluttered(documents(spark, rows))
     mixed = mix(with_topics(docs), temperature=1).collect()
-    assert bag((row.n_tokens, round(row.probability, 3)) for row in mixed) == {(0, 0.5): 2, (700_000, 0.5): 1, (2, 0.5): 80}
+    chances = bag((row.n_tokens, round(row.probability, 3)) for row in mixed)
+    assert chances == {(0, 0.5): 2, (700_000, 0.5): 1, (2, 0.5): 80}
     sample = sample_mixture(docs, temperature=1)
     assert sample.columns == docs.columns
     assert set(bag(sample.where("doc_id IS NULL AND topic = 'theirs'"), "text").values()) == {2}

@@ -56,7 +56,8 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, corpus_dir
     read, filled = Counter(), Counter()
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
         own = ids[piece.doc_id]
-        assert (piece.start, piece.offset, piece.doc_tokens) == (read[piece.doc_id], filled[piece.sequence_id], len(own))
+        assert (piece.start, piece.offset) == (read[piece.doc_id], filled[piece.sequence_id])
+        assert piece.doc_tokens == len(own)
         assert piece.length > 0 and piece.ids_crc32 == zlib.crc32(own[piece.start : piece.start + piece.length])
         read[piece.doc_id] += piece.length
         filled[piece.sequence_id] += piece.length
