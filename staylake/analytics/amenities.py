@@ -26,9 +26,8 @@ _RANKS_PER_BLOCK = 256
 def equipped_sightings(warehouse: Warehouse, raw_listings: DataFrame) -> DataFrame:
     """The `amenities` and pricing `gap` of each sighting. Those without a usable list are reported instead."""
     sightings = listing_sightings(raw_listings, Field("amenities"))
-    sightings = materialize(
-        sightings.select(*SIGHTING, *PEER_GROUP, "price", F.array_distinct(parse_text_list("amenities")).alias("amenities"))
-    )
+    names = F.array_distinct(parse_text_list("amenities")).alias("amenities")
+    sightings = materialize(sightings.select(*SIGHTING, *PEER_GROUP, "price", names))
     if unusable := warehouse.store(UNUSABLE_AMENITIES, sightings.where("amenities IS NULL").select(*SIGHTING)).count():
         log.warning("%d sightings with unusable amenities are listed in %s", unusable, UNUSABLE_AMENITIES.path)
     gaps = with_peer_gap(sightings, ["snapshot_date", *PEER_GROUP]).selectExpr(*SIGHTING, "price_gap_pct AS gap")
@@ -41,12 +40,13 @@ def _median_gaps_without(amenities: DataFrame, own: DataFrame, overall: DataFram
 
     The k-th of them has, among all sightings, the rank k plus the number of holders that come before it.
     """
-    others_reached = group_join(own, overall.selectExpr("snapshot_date", "gap", "reached AS all"), ["snapshot_date", "gap"])
+    places = overall.selectExpr("snapshot_date", "gap", "reached AS all_reached")
+    holders = group_join(own, places, ["snapshot_date", "gap"])
     middle = amenities.where("others > 0").selectExpr(
         *_AMENITY, "posexplode(array((others + 1) DIV 2, others DIV 2 + 1)) AS (side, k)"
     )
     ranks = (
-        group_join(middle, others_reached, _AMENITY, "left", F.expr("all - reached < k"))
+        group_join(middle, holders, _AMENITY, "left", F.expr("all_reached - reached < k"))
         .groupBy(*_AMENITY, "side", "k")
         .agg((F.col("k") + F.zeroifnull(F.sum("count"))).alias("rank"))
         .withColumn("block", F.expr(f"rank DIV {_RANKS_PER_BLOCK}"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 from datetime import date, datetime
 from functools import cache, cached_property, partial
 
@@ -52,6 +53,20 @@ INPUTS = "inputs"
 _HISTORY_DIMENSIONS = ("dim_listing", "dim_host")
 
 
+def _quarantine_new_rows(warehouse: Warehouse, specs: list[staging.Staging]) -> None:
+    """Add the rejects of raw folders that have not been searched. If a searched one is gone, start afresh."""
+    folders = {spec: warehouse.folders(RAW_TABLES[spec.feed]) for spec in specs}
+    sources = [f"{spec.model}:{folder}" for spec in specs for folder in folders[spec]]
+    unseen, afresh = warehouse.unseen_sources(QUARANTINE, sources)
+    rejects = {}
+    for spec in specs:
+        table, new = RAW_TABLES[spec.feed], [folder for folder in folders[spec] if f"{spec.model}:{folder}" in unseen]
+        rejects[spec.model] = spec.rejects(warehouse.read_folders(table, warehouse.schema(table), new))
+    if afresh or unseen:
+        stage = warehouse.stage_replace if afresh else warehouse.stage_append
+        warehouse.publish(replace(stage(QUARANTINE, union_tagged("model", rejects)), sources=tuple(sources)))
+
+
 class Star:
     """Each model is an attribute, planned on first use from the models it reads.
 
@@ -67,6 +82,7 @@ class Star:
         self.spark = spark
         self.raw = cache(raw)
         self.run_date = run_date
+        self.stored_in: Warehouse | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE) -> Star:
@@ -82,7 +98,10 @@ class Star:
                 return Dataset(warehouse.spark, warehouse.notes()[INPUTS]).raw(feed)
             return warehouse.read(RAW_TABLES[feed])
 
-        return cls(warehouse.spark, raw, run_date)
+        star = cls(warehouse.spark, raw, run_date)
+        if all(map(warehouse.exists, RAW_TABLES.values())):
+            star.stored_in = warehouse
+        return star
 
     @classmethod
     def as_built(cls, warehouse: Warehouse) -> Star:
@@ -218,7 +237,11 @@ class Star:
 
     def quarantine(self, warehouse: Warehouse, models: Iterable[str] = VIEWS) -> DataFrame:
         """Store the rejects of the given staging models, and warn of their number."""
-        stored = warehouse.store(QUARANTINE, self.rejects(models))
+        if self.stored_in is warehouse:
+            _quarantine_new_rows(warehouse, [spec for spec in staging.STAGINGS if spec.model in models])
+        else:
+            warehouse.store(QUARANTINE, self.rejects(models))
+        stored = warehouse.read(QUARANTINE)
         if rejected := stored.count():
             log.warning("%d unreadable ids or dates are listed in %s", rejected, QUARANTINE.path)
         return stored

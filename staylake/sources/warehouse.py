@@ -14,7 +14,7 @@ One application writes to a warehouse at a time, from any number of threads.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from threading import RLock
 from typing import Any
@@ -103,9 +103,11 @@ class Warehouse:
         entry = self._current()["tables"].get(table.path, {"folders": []})
         return tuple(folder for folder in entry["folders"] if partitions(partition_of(folder)))
 
-    def sources(self, table: Table) -> list[str] | None:
-        """The `sources` of the table's last change."""
-        return self._current()["tables"].get(table.path, {}).get("sources")
+    def unseen_sources(self, table: Table, sources: Collection[str]) -> tuple[set[str], bool]:
+        """The `sources` that a table has yet to take in, and whether it must start afresh as one it has is gone."""
+        seen = self._current()["tables"].get(table.path, {}).get("sources")
+        afresh = seen is None or not set(seen) <= set(sources)
+        return set(sources).difference(() if afresh else seen), afresh
 
     def notes(self) -> dict[str, Any]:
         """The small values that were published beside the tables, such as the parameters of views."""

@@ -75,12 +75,11 @@ class LiveModel(ABC):
 
     def catch_up(self, warehouse: Warehouse, raw_folders: Sequence[str]) -> list[Change]:
         """`stage` the raw table's folders that the model has not seen, or all if one it has seen is gone."""
-        seen, raw_table = warehouse.sources(self.table), RAW_TABLES[self.staging.feed]
-        afresh = seen is None or not set(seen) <= set(raw_folders)
-        unseen = raw_folders if afresh else sorted(set(raw_folders) - set(seen))
+        unseen, afresh = warehouse.unseen_sources(self.table, raw_folders)
         if not (afresh or unseen):
             return []
-        raw = warehouse.read_folders(raw_table, warehouse.schema(raw_table), unseen)
+        raw_table = RAW_TABLES[self.staging.feed]
+        raw = warehouse.read_folders(raw_table, warehouse.schema(raw_table), sorted(unseen))
         return [
             replace(change, sources=tuple(raw_folders)) if change.table.path == self.table.path else change
             for change in self.stage(warehouse, raw, afresh)

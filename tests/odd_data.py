@@ -28,7 +28,8 @@ COUNTS = ["1", "2"] * 12 + [None, "0", "-1", "2.5", "30", "many", "1,000", "2147
 FLAGS = ["t", "f"] * 4 + [None, "T", " t", ""]
 RATES = ["100%"] * 12 + [None, "97.5%", "%9%7", "-0.5%", "high", "150"]
 AMENITIES = ['["Wifi", "wifi", "Wifi"]', ' [ "Caf\\u00e9","a\\"b" ]\n', '["Café", ""]', "[]"] * 3 + [
-    *(None, "", "Wifi", '["Wifi", 1]', '["Wifi", null]', '["Wifi",]', "['Wifi']", '["Wifi"] x', '[["Wifi"]]', '["a\tb"]'),
+    *(None, "", "Wifi", '["Wifi", 1]', '["Wifi", null]', '["Wifi",]', "['Wifi']"),
+    *('["Wifi"] x', '[["Wifi"]]', '["a\tb"]'),
 ]
 SNAPSHOTS = ["2025-03-17", "2025-09-22", "2025-12-20", "2026-01-15", "2026-06-24", "2026-06-24"]
 FOLDERS = [f"dt={day}" for day in SNAPSHOTS] * 2 + [

@@ -103,7 +103,9 @@ def test_a_past_day_shows_vanished_listings_with_their_host_as_it_was_then(spark
     listings += [listing(JAN, 2, host_id=7, price=5), listing(MAR, 3)]
     star = star_of(spark, listings=listings)
     known = listings_as_of(star.listing_sightings, star.dim_listing, star.dim_host, MAR - timedelta(1))
-    assert bag(known, "listing_id", "last_seen", "price", "is_superhost") == bag([(1, FEB, 20, True), (2, JAN, 5, True)])
+    assert bag(known, "listing_id", "last_seen", "price", "is_superhost") == bag(
+        [(1, FEB, 20, True), (2, JAN, 5, True)]
+    )
 
 
 def test_only_a_change_between_known_statuses_is_a_transition(spark):
@@ -182,7 +184,10 @@ def test_calendar_totals_by_peer_group_and_by_weekend(spark):
     star = star_of(
         spark,
         listings=[listing(JAN, 1, host_id=7, host_is_superhost="t")],
-        calendar=[seen(JAN, listing_id=n, date=f"2025-06-0{day}", available=flag, price=p) for n, day, flag, p in nights],
+        calendar=[
+            seen(JAN, listing_id=number, date=f"2025-06-0{day}", available=flag, price=price)
+            for number, day, flag, price in nights
+        ],
     )
     known = (4, 1, round(2 / 3, 6), round(80 / 3, 6))
     assert rounded(availability.availability_rollup(star.stg_calendar, star.dim_listing)) == bag(

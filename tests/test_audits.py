@@ -96,7 +96,11 @@ def test_a_short_calendar_is_told_from_a_contradiction(spark):
     star = star_of(
         spark,
         listings=[seen(JAN, id=number, availability_365=count) for number, count in (stated | {6: 0}).items()],
-        calendar=[seen(JAN, listing_id=n, date=JAN + timedelta(day), available=nights[day]) for n in stated for day in nights],
+        calendar=[
+            seen(JAN, listing_id=number, date=JAN + timedelta(day), available=flag)
+            for number in stated
+            for day, flag in nights.items()
+        ],
     )
     verdicts = ["match", "short calendar", "differs", "differs", "not stated"]
     expected = [(n, JAN, stated[n], 2, 3, verdict) for n, verdict in enumerate(verdicts, 1)]
@@ -138,7 +142,8 @@ def test_stated_review_counts_are_held_against_distinct_reviews(spark):
 def test_each_reason_for_an_unmatched_calendar(spark):
     listings = [seen(MAR, id=2, host_id=9), seen(JAN, id=3, host_id=9), seen(FEB, id=4), seen(FEB, id=5, host_id=9)]
     star = star_of(spark, listings=listings, calendar=[seen(FEB, listing_id=n) for n in (1, 1, 2, 3, 4, 5)])
-    assert bag(diagnostics.unmatched_calendar_listings(star.stg_calendar, star.listing_sightings, star.dim_host)) == bag(
+    unmatched = diagnostics.unmatched_calendar_listings(star.stg_calendar, star.listing_sightings, star.dim_host)
+    assert bag(unmatched) == bag(
         [
             (1, FEB, 2, "never listed", None),
             (2, FEB, 1, "not yet listed", MAR),

@@ -85,7 +85,8 @@ def test_pickup_learns_from_lead_times_within_one_month(spark, warehouse):
         for day in range(1, 31)
     ]
     scored = night_pickup.train_and_score(warehouse, star_of(spark, calendar=calendar).calendar_months)
-    assert bag(scored.selectExpr("was_closed", "close_probability > 0.5").collect()) == {(True, True): 20, (False, False): 40}
+    guesses = scored.selectExpr("was_closed", "close_probability > 0.5 AS guess")
+    assert bag(guesses) == {(True, True): 20, (False, False): 40}
 
 
 @pytest.mark.parametrize(("listing", "chance"), [(5, 0.5), (1, 1.0)], ids=["no training", "one outcome"])

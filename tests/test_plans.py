@@ -8,8 +8,9 @@ import pytest
 from staylake.cli import main
 from staylake.feeds import CALENDAR, LISTINGS, REVIEWS
 from staylake.ingest.loader import bulk_load
+from staylake.ingest.repair import delete_snapshot
 from staylake.models import dimensions
-from staylake.models.star import CALENDAR_FACT, MARTS, Star
+from staylake.models.star import CALENDAR_FACT, MARTS, QUARANTINE, Star
 from staylake.operators.frames import small_frame
 from staylake.plans import calendar_fact, queries
 from staylake.plans.build import BUILT, BuildError, build_models
@@ -18,7 +19,7 @@ from staylake.plans.current_calendar import merge_nights, read_current_calendar
 from staylake.plans.staleness import row_differences
 from staylake.plans.storage import reclaim
 from staylake.quality.suite import QualityError, grade_checks
-from staylake.sources.raw_tables import import_raw_tables
+from staylake.sources.raw_tables import create_raw_tables, import_raw_tables
 from staylake.sources.warehouse import Warehouse
 from staylake.sql_specs import complete, sql_spec
 from tests.compare import assert_same_rows, run_sql
@@ -104,6 +105,21 @@ def test_the_suite_can_fail_its_job(spark, odd_dir):
         queries.quality_suite(spark, odd_dir, fail_on_error=True)
 
 
+def test_only_new_raw_rows_are_searched_for_rejects_until_some_are_withdrawn(spark, warehouse):
+    def rejected():
+        return sorted(row.raw_value for row in Star.of_warehouse(warehouse).quarantine(warehouse).collect())
+
+    create_raw_tables(warehouse)
+    import_raw_tables(warehouse, {REVIEWS: raw(spark, REVIEWS, [seen(JAN, id="x")])}, append=True)
+    assert rejected() == ["x"]
+    [first] = warehouse.folders(QUARANTINE)
+    import_raw_tables(warehouse, {REVIEWS: raw(spark, REVIEWS, [seen(FEB, id="y")])}, append=True)
+    assert rejected() == rejected() == ["x", "y"]
+    assert first in warehouse.folders(QUARANTINE) and len(warehouse.folders(QUARANTINE)) == 2
+    delete_snapshot(warehouse, JAN)
+    assert rejected() == ["y"]
+
+
 def test_published_views_show_later_loads(spark, warehouse, landing):
     Catalog(warehouse).publish_staging(["stg_reviews"])
     catalog = Catalog(Warehouse(spark.newSession(), warehouse.root.url), lambda: CLOCK)
