@@ -7,6 +7,9 @@ partitioned by hash, the tables are joined back to the n-grams, and scores are s
 A row per n-gram would shuffle many times the size of the corpus. So documents travel in blocks, and a
 row holds, as packed columns, the distinct n-grams of one block that fall into one shard. That also
 tames frequent n-grams, which appear once per block. Keys are 56-bit hashes.
+
+With millions of shards such rows would be nearly empty. A block therefore splits into a bounded number
+of key ranges, and relays merge many blocks' rows of one range before they split it further.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +35,8 @@ _WORDS_SCORED_AT_ONCE = 1 << 17
 
 _BLOCK_SCHEMA = "doc_ids array<bigint>, n_words bigint, lengths binary, vocabulary binary, codes binary"
 _ENTRY_SCHEMA = "high binary, low binary, counts binary"
+_NGRAM_SCHEMA = f"block bigint, length bigint, shard bigint, {_ENTRY_SCHEMA}"
+_ANSWER_SCHEMA = "block bigint, length bigint, shard bigint, totals binary"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -89,37 +95,35 @@ def _ngrams(words: np.ndarray, lengths: np.ndarray, order: int) -> Iterator[tupl
         yield length, ends, (runs[ends] >> 64 - _KEY_BITS).view(np.int64)
 
 
-def _explode(order: int, shards: int, batches: Batches) -> Batches:
+def _sharded(block: int, length: int, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.RecordBatch:
+    """Sorted keys as a row per shard. A shard is a value of a key's first `bits`."""
+    shards = keys >> _KEY_BITS - bits
+    rows = [
+        {"block": block, "length": length, "shard": shards[start]} | _pack_entries(keys[start:end], counts[start:end])
+        for start, end in pairwise([*np.flatnonzero(changes(shards)), len(keys)])
+    ]
+    return pa.RecordBatch.from_pylist(rows)
+
+
+def _explode(order: int, bits: int, batches: Batches) -> Batches:
     for blocks in batches:
         for row in range(len(blocks)):
             (block,) = blocks.slice(row, 1).to_pylist()
             for length, _, occurrences in _ngrams(*_words(block), order):
-                keys, counts = np.unique(occurrences, return_counts=True)
-                shard = keys // ((1 << _KEY_BITS) // shards + 1)
-                rows = [
-                    {"shard": int(shard[start]), "length": length, "block": block["block"]}
-                    | _pack_entries(keys[start:end], counts[start:end])
-                    for start, end in pairwise([*np.flatnonzero(changes(shard)), len(keys)])
-                ]
-                if rows:
-                    yield pa.RecordBatch.from_pylist(rows)
+                if len(occurrences):
+                    yield _sharded(block["block"], length, *np.unique(occurrences, return_counts=True), bits)
 
 
-def _count(ngrams: pa.Table) -> pa.Table:
-    """One shard's count table. An n-gram that occurs once is in no other document, and is left out."""
+def _summed(ngrams: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     rows = ngrams.to_pylist()
     keys = np.concatenate([_keys(row) for row in rows])
     order = np.argsort(keys)
     firsts = np.flatnonzero(changes(keys[order]))
-    counts = np.add.reduceat(np.concatenate([_unpack(row["counts"]) for row in rows])[order], firsts)
-    entries = _pack_entries(keys[order[firsts[counts > 1]]], counts[counts > 1])
-    return pa.Table.from_pylist([{"shard": rows[0]["shard"]} | entries])
+    return keys[order[firsts]], np.add.reduceat(np.concatenate([_unpack(row["counts"]) for row in rows])[order], firsts)
 
 
-def _join(ngrams: pa.Table, table: pa.Table) -> pa.Table:
-    """Merge-join a shard's n-grams to its count table. Their block knows the keys, so only counts return."""
-    (entries,) = table.to_pylist()
-    known, counts = _keys(entries), _unpack(entries["counts"])
+def _answers(ngrams: pa.Table, known: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """Merge-join n-grams to sorted counts. Their block knows the keys, so only the counts return."""
     answers = []
     for row in ngrams.to_pylist():
         found, places = find(known, _keys(row))
@@ -129,6 +133,45 @@ def _join(ngrams: pa.Table, table: pa.Table) -> pa.Table:
     return ngrams.select(["block", "length", "shard"]).append_column("totals", pa.array(answers, pa.binary()))
 
 
+def _totals(answers: pa.Table, length: int) -> np.ndarray:
+    """The counts that came back for a block's n-grams of one length, in the order of their keys."""
+    packed = answers.filter(pc.field("length") == length).sort_by("shard")["totals"].to_pylist()
+    return np.concatenate([np.empty(0, np.int64), *map(_unpack, packed)])
+
+
+def _count(ngrams: pa.Table) -> pa.Table:
+    """One shard's count table. An n-gram that occurs once is in no other document, and is left out."""
+    keys, counts = _summed(ngrams)
+    entries = _pack_entries(keys[counts > 1], counts[counts > 1])
+    return pa.Table.from_pylist([{"shard": ngrams["shard"][0].as_py()} | entries])
+
+
+def _join(ngrams: pa.Table, table: pa.Table) -> pa.Table:
+    (entries,) = table.to_pylist()
+    return _answers(ngrams, _keys(entries), _unpack(entries["counts"]))
+
+
+def _hand_back(ngrams: pa.Table, answers: pa.Table) -> pa.Table:
+    return _answers(ngrams, distinct(np.concatenate([_keys(row) for row in ngrams.to_pylist()])), _totals(answers, 0))
+
+
+def _joined_to_counts(ngrams: DataFrame, levels: list[int]) -> DataFrame:
+    """The corpus counts of n-grams that are sharded by the first of `levels`, from tables sharded by the last."""
+    bits, *finer = levels
+    if not finer:
+        tables = ngrams.groupBy("shard").applyInArrow(_count, f"shard bigint, {_ENTRY_SCHEMA}")
+        return ngrams.groupBy("shard").cogroup(tables.groupBy("shard")).applyInArrow(_join, _ANSWER_SCHEMA)
+
+    def pass_on(rows: pa.Table) -> pa.Table:
+        """To the next level, a relay is a block with n-grams of all lengths."""
+        return pa.table(_sharded(rows["relay"][0].as_py(), 0, *_summed(rows), finer[0]))
+
+    per_shard = 1 << finer[-1] - bits
+    relays = ngrams.withColumn("relay", F.col("shard") * per_shard + F.pmod(F.xxhash64("block"), per_shard))
+    answers = _joined_to_counts(relays.groupBy("relay").applyInArrow(pass_on, _NGRAM_SCHEMA), finer)
+    return relays.groupBy("relay").cogroup(answers.groupBy("block")).applyInArrow(_hand_back, _ANSWER_SCHEMA)
+
+
 def _counts_elsewhere(keys: np.ndarray, owners: np.ndarray, known: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """For each occurrence, the n-gram's count outside its document, given the `totals` of the `known` keys."""
     order = np.argsort(keys)
@@ -162,10 +205,8 @@ def _sums(words: np.ndarray, lengths: np.ndarray, tables: list[tuple], backoff:
 
 def _score(order: int, backoff: float, corpus_words: int, blocks: pa.Table, joined: pa.Table) -> pa.Table:
     (block,) = blocks.to_pylist()
-    (words, lengths), answers, tables = _words(block), joined.sort_by("shard").to_pylist(), []
-    for length, _, keys in _ngrams(words, lengths, order):
-        totals = (_unpack(answer["totals"]) for answer in answers if answer["length"] == length)
-        tables.append((distinct(keys), np.concatenate([keys[:0], *totals])))
+    words, lengths = _words(block)
+    tables = [(distinct(keys), _totals(joined, length)) for length, _, keys in _ngrams(words, lengths, order)]
     offsets = offsets_of(lengths)
     firsts = np.flatnonzero(changes(offsets[:-1] // _WORDS_SCORED_AT_ONCE))
     parts = (
@@ -176,7 +217,7 @@ def _score(order: int, backoff: float, corpus_words: int, blocks: pa.Table, join
 
 
 def score_documents(
-    docs: DataFrame, order: int = 3, backoff: float = 0.4, block_bytes: int = 20 << 20
+    docs: DataFrame, order: int = 3, backoff: float = 0.4, block_bytes: int = 20 << 20, fan_out_bits: int = 13
 ) -> DataFrame:
     """One row per document: `doc_id`, `n_words`, `n_matched`, `log10_score` and `perplexity`.
 
@@ -187,8 +228,8 @@ def score_documents(
     backs off to a count of 1. `n_matched` counts the words whose n-gram of full order was seen.
 
     A null or empty text has score 0 and a null perplexity. Every row is scored, even if its id is
-    null or repeated, and copies of a text support each other. `block_bytes` of text make one block;
-    this sets a task's memory, but no result.
+    null or repeated, and copies of a text support each other. `block_bytes` of text make one block,
+    which splits `2 ** fan_out_bits` ways at most; these set a task's memory and work, but no result.
     """
     blocks = materialize(
         docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
@@ -197,17 +238,10 @@ def score_documents(
     )
     corpus_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(2 * partitions, corpus_words // _SHARD_WORDS)
-
-    ngrams = blocks.drop("doc_ids").mapInArrow(
-        partial(_explode, order, shards), f"shard bigint, length bigint, block bigint, {_ENTRY_SCHEMA}"
-    )
-    counts = ngrams.groupBy("shard").applyInArrow(_count, f"shard bigint, {_ENTRY_SCHEMA}")
-    joined = (
-        ngrams.groupBy("shard")
-        .cogroup(counts.groupBy("shard"))
-        .applyInArrow(_join, "block bigint, length bigint, shard bigint, totals binary")
-    )
+    shard_bits = max(partitions, corpus_words // (2 * _SHARD_WORDS)).bit_length()
+    levels = [*range(fan_out_bits, shard_bits, fan_out_bits), shard_bits]
+    ngrams = blocks.drop("doc_ids").mapInArrow(partial(_explode, order, levels[0]), _NGRAM_SCHEMA)
+    joined = _joined_to_counts(ngrams, levels)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _score(order, backoff, corpus_words, block, answers)

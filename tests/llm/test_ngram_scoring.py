@@ -13,10 +13,11 @@ from tests.llm.corpus import cluttered, documents, prose
 from tests.rows import bag
 
 
-def test_scores_match_their_sql_in_blocks_of_any_size(spark, corpus_dir):
+def test_scores_match_their_sql_in_blocks_of_any_size_and_through_relays(spark, corpus_dir):
     expected = run_sql(sql_spec("backoff_scores"), corpus_dir)
     assert_same_rows(queries.backoff_scores(spark, corpus_dir), expected)
-    assert_same_rows(score_documents(queries.documents(spark, corpus_dir).repartition(3), block_bytes=9000), expected)
+    docs = queries.documents(spark, corpus_dir).repartition(3)
+    assert_same_rows(score_documents(docs, block_bytes=9000, fan_out_bits=1), expected)
 
 
 def test_each_level_of_backoff_by_hand(spark):
