@@ -44,8 +44,8 @@ class Search:
     shard_size: int = 25_000
     degree: int = 16
     beam: int = 32
-    min_recall: float = 0.99
-    audit_size: int = 256
+    min_recall: float = 0.999
+    audit_size: int = 512
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
