@@ -84,9 +84,15 @@ def rake(tokens: np.ndarray, levels: Sequence[np.ndarray], goals: Sequence[np.nd
     return weights.clip(max=1)
 
 
-def _large_levels(cells: DataFrame, margin: str, least_tokens: float) -> list[str]:
-    sizes = cells.where(F.col(margin).isNotNull()).groupBy(margin).agg(F.sum("tokens").alias("tokens"))
-    return sorted(row[0] for row in sizes.where(F.col("tokens") > least_tokens).collect())
+def _tempered(cells: DataFrame, margin: str, least_tokens: float, temperature: float) -> dict[str | None, float]:
+    """The wish of each large level, and under None the sum of the wishes of all others."""
+    sizes = cells.groupBy(margin).agg(F.sum("tokens").alias("tokens"))
+    level = F.when(F.col("tokens") > least_tokens, F.col(margin))
+    return dict(sizes.groupBy(level).agg(F.sum(F.pow("tokens", 1 / temperature))).collect())
+
+
+def _stated(shares: Mapping[str, float]) -> dict[str | None, float]:
+    return {str(level): share for level, share in shares.items()} | {None: round(1 - sum(shares.values()), 9)}
 
 
 def mix(
@@ -102,8 +108,8 @@ def mix(
     `docs` needs `n_tokens` and the columns of `MARGINS`; see `with_topics`. `targets` gives, for any
     margin, the wanted shares of named levels; null and all other levels share what is left to 1. A
     margin without targets is evened out, by raising its shares to the power `1 / temperature`. There,
-    null and levels with up to `min_share` of the tokens are raked as one, as is usual for sparse
-    levels. So the table of cells that is fetched and broadcast is bounded by the arguments alone.
+    null and levels with up to `min_share` of the tokens are raked together, to the sum of their
+    shares. So the table of cells that is fetched and broadcast is bounded by the arguments alone.
     A level that is too small for its target is kept whole; no document is repeated.
 
     Documents are read twice and never shuffled. A draw follows from `seed`, `doc_id` and `text`, null
@@ -115,10 +121,12 @@ def mix(
     keys = [F.col(margin).cast("string").alias(margin) for margin in MARGINS]
     cells = materialize(docs.groupBy(*keys).agg(F.sum(F.greatest("n_tokens", F.lit(0))).alias("tokens")))
     total = cells.agg(F.sum("tokens")).first()[0] or 0
-    named = {
-        margin: [*map(str, targets[margin])] if margin in targets else _large_levels(cells, margin, min_share * total)
+    least = min_share * total
+    wishes = {
+        margin: _stated(targets[margin]) if margin in targets else _tempered(cells, margin, least, temperature)
         for margin in MARGINS
     }
+    named = {margin: sorted(wishes[margin].keys() - {None}) for margin in MARGINS}
     cell = F.struct(*(position_in(named[margin], margin).alias(margin) for margin in MARGINS)).alias("cell")
     table = cells.groupBy(cell).agg(F.sum("tokens").cast("double").alias("tokens")).toArrow()
     table = table.sort_by([(("cell", margin), "ascending") for margin in MARGINS])
@@ -128,9 +136,8 @@ def mix(
     levels, goals = [pc.struct_field(table["cell"], margin).to_numpy() for margin in MARGINS], []
     for margin, level in zip(MARGINS, levels, strict=True):
         supplies = np.bincount(level, tokens, len(named[margin]) + 1)
-        shares = list(targets.get(margin, {}).values())
-        wishes = np.array([round(1 - sum(shares), 9), *shares]) if shares else supplies ** (1 / temperature)
-        goals.append(_goals(wishes, supplies, keep_share * total))
+        wished = np.array([wishes[margin].get(name, 0.0) for name in (None, *named[margin])])
+        goals.append(_goals(wished, supplies, keep_share * total))
     raked = table.select(["cell"]).append_column("probability", [rake(tokens, levels, goals)])
 
     draw = uniform_draw("doc_id", "text", F.lit(seed)).alias("draw")

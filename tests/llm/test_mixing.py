@@ -71,6 +71,13 @@ def test_without_targets_the_shares_are_tempered(spark, samples):
         assert shares(rows, margin, "probability") == pytest.approx(wanted, abs=1e-4)
 
 
+def test_thousands_of_small_sources_each_count_when_shares_are_tempered(lopsided):
+    rows = mix(lopsided, keep_share=0.05).toPandas().assign(whole=1)
+    roots = {level: share**0.5 for level, share in shares(rows, "source", "whole").items()}
+    assert len(roots) == 4002
+    assert shares(rows, "source", "probability")["web"] == pytest.approx(roots["web"] / sum(roots.values()), rel=1e-3)
+
+
 def test_like_texts_mostly_share_a_topic(spark):
     random = Random(1)
     texts = [prose(random, 200) for _ in range(100)]
