@@ -39,6 +39,9 @@ _PUBLIC_FORMS = {
 _PUBLIC = re.compile(f"(?<![A-Za-z0-9])(?:{'|'.join(_PUBLIC_FORMS.values())})(?![A-Za-z0-9])")
 _IDENTIFIER_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 
+# Rules, fillers and placeholders repeat a few characters, and tokenize badly too.
+_LEAST_DISTINCT_CHARACTERS = 7
+
 Span = tuple[str, int, int, int]
 
 
@@ -53,18 +56,16 @@ class _Scanner:
         self._runs = re.compile(f"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}")
         self.any_candidate = "|".join([self._runs.pattern, *(pattern for _, pattern, _ in RULES)])
 
-    def _inefficient(self, characters: int, text: str) -> bool:
-        return characters < self._limit * len(self._encoding.encode_ordinary(text))
+    def _chars_per_token(self, run: str) -> float:
+        """The better of the ratios as it stands and as words, since `getUserId` is efficient only as words."""
+        words = "".join(f" {word.lower()}" for word in _IDENTIFIER_PART.findall(run))
+        return len(run) / min(len(self._encoding.encode_ordinary(text)) for text in (run, words))
 
     def _is_random(self, run: str) -> bool:
-        """Whether a long part that is no digest tokenizes badly, both as it is and split into words."""
-        for rest in self._runs.findall(_PUBLIC.sub(" ", run)):
-            words = _IDENTIFIER_PART.findall(rest)
-            spelled_out = "".join(f" {word.lower()}" for word in words)
-            if len(set(rest)) > 6 and self._inefficient(len(rest), rest):
-                if self._inefficient(len(rest), spelled_out):
-                    return True
-        return False
+        return any(
+            len(set(rest)) >= _LEAST_DISTINCT_CHARACTERS and self._chars_per_token(rest) < self._limit
+            for rest in self._runs.findall(_PUBLIC.sub(" ", run))
+        )
 
     def spans(self, text: str) -> list[Span]:
         found = [
