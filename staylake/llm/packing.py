@@ -29,7 +29,7 @@ _PIECE_SCHEMA = (
 )
 
 # Large chunks repeat more words, and each distinct word of a chunk is encoded once.
-_CHUNK_BYTES = 40 << 20
+_CHUNK_BYTES = 20 << 20
 
 # A queue is numbered in buckets of about this many tokens, and in 256 buckets at least.
 _BUCKET_TOKENS = 1 << 24

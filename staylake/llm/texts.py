@@ -81,6 +81,8 @@ def annotate(
         for columns in compute(chunks):
             arrays = [pa.array(values, field.type) for values, field in zip(columns, fields, strict=True)]
             yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # Workers live on, and would otherwise carry the peak of one job into all later ones.
+        pa.default_memory_pool().release_unused()
 
     # Behind a generator, later filters cannot copy the call and so run it twice.
     return rows.drop(*added.names).select("*", F.inline(F.array(annotation(whole_text(column)))))

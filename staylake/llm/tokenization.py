@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -50,9 +51,9 @@ class TextEncoder:
         }
 
     def _packed(self, sequences: Iterable[list[int]]) -> pa.Array:
-        ids, offsets = [], [0]
+        ids, offsets = array("I"), array("q", [0])
         for sequence in sequences:
-            ids += sequence
+            ids.fromlist(sequence)
             offsets.append(len(ids))
         return from_bytes(pa.binary(), np.array(ids, self._dtype), np.array(offsets) * self._dtype.itemsize)
 
