@@ -17,29 +17,42 @@ from staylake.llm.packing import pack
 from staylake.llm.queries import documents
 from staylake.sources.scratch import materialize, release
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Spark's 10,000 texts to a batch hold hundreds of megabytes off the heap. The session's own choice stands."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or fit no labelled language. Fill in a null `lang`."""
+    _use_small_batches(spark)
     return keep_known_languages(docs, fit_languages(docs))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts, with null as empty, keep one row: that with the largest id."""
+    _use_small_batches(spark)
     return drop_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by sharing 80% of their five-word shingles, keep the least id. Null ids stay."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw half of the tokens, evening out sources, languages and topics. Null counts as a rare level."""
+    _use_small_batches(spark)
     return sample_mixture(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into pieces of sequences of 4,096 tokens, which all hold the same mix of sources."""
+    _use_small_batches(spark)
     return pack(docs)
 
 
