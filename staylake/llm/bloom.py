@@ -1,101 +1,150 @@
 """Bloom filters over a 64-bit hash column, built by the executors.
 
-Each task fills two filters: one of the hashes it has seen, and one of those it has seen again. They
-are merged segment by segment, where a bit that two tasks have set also counts as seen again. A hash
-sets a few bits of a single 64-bit word, and only words in use are sent.
-
-A filter has 16 bits per row up to `max_bytes`, which bounds what is fetched and broadcast. With more
-rows it lets more of them through, but it never misses one.
+Each task fills two filters: one of the hashes it has seen, and one of those it has seen again. A hash
+sets one bit in each lane of a single 64-bit word, and only words in use are sent. The filters are merged
+segment by segment, and where two of them overlap in every lane of a word, that also counts as seen again.
+
+The merged filters grow with the rows and never leave the executors. What is fetched and broadcast is a
+copy of at most `max_bytes`, in which neighbouring words are folded into one. So the copy fills up with
+the hashes it stands for, however many other rows there are. A fuller copy lets more rows through, but
+it never misses one.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.llm.arrays import scramble
+from staylake.llm.arrays import changes, scramble
 from staylake.llm.texts import from_bytes
 
 MAX_FILTER_BYTES = 64 << 20
 
-_ROWS_PER_WORD = 4
-_BITS_PER_HASH = 5
-_SEGMENTS = 512
-_PART_SCHEMA = "segment int, words binary, seen binary, again binary"
+_ROWS_PER_WORD = 2
+_LANE_BITS = 12
+_LANES = range(0, 5 * _LANE_BITS, _LANE_BITS)
+_LEAST_SEGMENTS = 512
+
+# These bound a task's memory: the hashes that it gathers before it sends them, and the words that it merges at once.
+_GATHERED_HASHES = 1 << 20
+_SEGMENT_WORDS = 1 << 22
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def _places(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word of each hash, and its bits in that word."""
-    hashes = hashes.view(np.uint64)
-    choices, bits = scramble(hashes), np.zeros_like(hashes)
-    for shift in range(0, 6 * _BITS_PER_HASH, 6):
-        bits |= np.uint64(1) << (choices >> shift & 63)
-    return (hashes % size).astype(np.int64), bits
+@dataclass(frozen=True)
+class _Layout:
+    """A filter of `size` words, in segments of `segment_size`. In its copy, `fold` of them become one."""
 
+    size: int
+    segment_size: int
+    fold: int
 
-def _parts(seen: np.ndarray, again: np.ndarray) -> pa.RecordBatch:
-    words = np.flatnonzero(seen)
-    segments, starts = np.unique(words * _SEGMENTS // len(seen), return_index=True)
-    offsets = np.append(starts, len(words))
-    values = {"words": words.astype(np.uint32), "seen": seen[words], "again": again[words]}
-    packed = {name: from_bytes(pa.binary(), part, offsets * part.itemsize) for name, part in values.items()}
-    return pa.record_batch({"segment": segments.astype(np.int32), **packed})
+    @classmethod
+    def of(cls, rows: int, max_bytes: int) -> _Layout:
+        size = rows // _ROWS_PER_WORD + 1
+        return cls(size, min(size // _LEAST_SEGMENTS + 1, _SEGMENT_WORDS), math.ceil(size / max(max_bytes // 8, 1)))
 
+    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The word of each hash, and its bits in that word."""
+        hashes = hashes.view(np.uint64)
+        choices, bits = scramble(hashes), np.zeros_like(hashes)
+        for lane in _LANES:
+            choices, bit = np.divmod(choices, _LANE_BITS)
+            bits |= np.uint64(1 << lane) << bit
+        return (hashes % self.size).astype(np.int64), bits
 
-def _fill(size: int, batches: Batches) -> Batches:
-    seen, again = np.zeros((2, size), np.uint64)
-    for batch in batches:
-        hashes, counts = np.unique(batch["hash"].to_numpy(), return_counts=True)
-        words, bits = _places(hashes, size)
-        repeated = (counts > 1) | (seen[words] & bits == bits)
-        np.bitwise_or.at(again, words[repeated], bits[repeated])
-        np.bitwise_or.at(seen, words, bits)
-    yield _parts(seen, again)
+
+def _in_every_lane(bits: np.ndarray) -> np.ndarray:
+    masks = np.array([(1 << _LANE_BITS) - 1 << lane for lane in _LANES], np.uint64)
+    return (bits[:, None] & masks).all(axis=1)
 
 
-def _merge(size: int, batches: Batches) -> Batches:
-    seen, again = np.zeros((2, size), np.uint64)
+def _gathered(batches: Batches) -> Iterator[np.ndarray]:
+    held, count = [], 0
     for batch in batches:
-        for part in batch.to_pylist():
+        held.append(batch["hash"].to_numpy())
+        count += len(batch)
+        if count >= _GATHERED_HASHES:
+            yield np.concatenate(held)
+            held, count = [], 0
+    if count:
+        yield np.concatenate(held)
+
+
+def _by_word(words: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words in order, and the union of the bits of each."""
+    order = np.argsort(words)
+    firsts = np.flatnonzero(changes(words[order]))
+    return words[order[firsts]], np.bitwise_or.reduceat(bits[..., order], firsts, axis=-1)
+
+
+def _fill(layout: _Layout, batches: Batches) -> Batches:
+    for gathered in _gathered(batches):
+        hashes, counts = np.unique(gathered, return_counts=True)
+        words, bits = layout.places(hashes)
+        words, (seen, again) = _by_word(words, np.stack([bits, bits * (counts > 1)]))
+        segments, words = np.divmod(words, layout.segment_size)
+        offsets = np.append(np.flatnonzero(changes(segments)), len(words))
+        values = {"words": words.astype(np.uint32), "seen": seen, "again": again}
+        yield pa.record_batch(
+            {"segment": segments[offsets[:-1]]}
+            | {name: from_bytes(pa.binary(), part.tobytes(), offsets * part.itemsize) for name, part in values.items()}
+        )
+
+
+def _merge(layout: _Layout, repeats_only: bool, batches: Batches) -> Batches:
+    """The words of the folded copy, from parts that are sorted by segment."""
+    parts = (part for batch in batches for part in batch.to_pylist())
+    for segment, own_parts in groupby(parts, itemgetter("segment")):
+        seen, again = np.zeros((2, layout.segment_size), np.uint64)
+        for part in own_parts:
             words, bits = np.frombuffer(part["words"], np.uint32), np.frombuffer(part["seen"], np.uint64)
-            again[words] |= np.frombuffer(part["again"], np.uint64) | (seen[words] & bits)
+            overlap = seen[words] & bits
+            again[words] |= np.frombuffer(part["again"], np.uint64) | overlap * _in_every_lane(overlap)
             seen[words] |= bits
-    yield _parts(seen, again)
+        wanted = again if repeats_only else seen
+        if len(used := np.flatnonzero(wanted)):
+            words, bits = _by_word((segment * layout.segment_size + used) // layout.fold, wanted[used])
+            yield pa.record_batch({"words": [words.astype(np.uint32).tobytes()], "bits": [bits.tobytes()]})
 
 
-def _passes(rows: DataFrame, hashed: Column, which: str, max_bytes: int) -> Column:
-    size = max(1, min(rows.count() // _ROWS_PER_WORD, max_bytes // 8))
-    parts = (
+def _passes(rows: DataFrame, hashed: Column, max_bytes: int, repeats_only: bool) -> Column:
+    layout = _Layout.of(rows.count(), max_bytes)
+    folded = (
         rows.select(hashed.alias("hash"))
-        .mapInArrow(partial(_fill, size), _PART_SCHEMA)
+        .mapInArrow(partial(_fill, layout), "segment bigint, words binary, seen binary, again binary")
         .repartition("segment")
-        .mapInArrow(partial(_merge, size), _PART_SCHEMA)
+        .sortWithinPartitions("segment")
+        .mapInArrow(partial(_merge, layout, repeats_only), "words binary, bits binary")
     )
-    merged = np.zeros(size, np.uint64)
-    for words, bits in parts.select("words", which).collect():
-        merged[np.frombuffer(words, np.uint32)] = np.frombuffer(bits, np.uint64)
-    shared = rows.sparkSession.sparkContext.broadcast(merged)
+    copy = np.zeros(math.ceil(layout.size / layout.fold), np.uint64)
+    for words, bits in folded.collect():
+        copy[np.frombuffer(words, np.uint32)] |= np.frombuffer(bits, np.uint64)
+    shared = rows.sparkSession.sparkContext.broadcast(copy)
 
     @F.arrow_udf("boolean")
     def in_bloom_filter(hashes: pa.Array) -> pa.Array:
-        words, bits = _places(hashes.to_numpy(), size)
-        return pa.array(shared.value[words] & bits == bits)
+        words, bits = layout.places(hashes.to_numpy())
+        return pa.array(shared.value[words // layout.fold] & bits == bits)
 
     return in_bloom_filter(hashed)
 
 
 def possibly_repeated(rows: DataFrame, hashed: Column, max_bytes: int = MAX_FILTER_BYTES) -> Column:
     """A condition that holds wherever `hashed` has a value that it has twice in `rows`, and seldom else."""
-    return _passes(rows, hashed, "again", max_bytes)
+    return _passes(rows, hashed, max_bytes, repeats_only=True)
 
 
 def possibly_among(rows: DataFrame, hashed: Column, max_bytes: int = MAX_FILTER_BYTES) -> Column:
     """A condition that holds wherever `hashed` has a value that it has in `rows`, and seldom else."""
-    return _passes(rows, hashed, "seen", max_bytes)
+    return _passes(rows, hashed, max_bytes, repeats_only=False)

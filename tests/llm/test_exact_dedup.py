@@ -33,6 +33,15 @@ def test_filters_miss_nothing_and_let_few_others_through(spark, settings):
     assert passed >= bag(members) and passed.total() < 1400
 
 
+def test_a_small_broadcast_stays_selective_among_far_more_rows_than_it_has_bits(spark):
+    # A third of the rows share key -1, and keys 1 and 2 of every 3 below 1,500 come again in the last task.
+    key = "if(id % 3 = 0, -1, id % 2998500) AS key"
+    rows = spark.range(3_000_000, numPartitions=2).selectExpr(key)
+    suspects = rows.where(possibly_repeated(rows, F.xxhash64("key"), max_bytes=16 << 10))
+    repeated, others = suspects.selectExpr("count_if(key < 1500)", "count_if(key >= 1500)").first()
+    assert repeated == 1_002_000 and others < 4000
+
+
 @pytest.mark.parametrize("filter_bytes", [8, MAX_FILTER_BYTES], ids=["full filter", "sparse filter"])
 def test_odd_rows_whatever_the_filter_lets_through(spark, filter_bytes):
     singles = range(100, 300)
