@@ -38,6 +38,9 @@ _BAND_ROWS = 6
 # In sizing cells a document counts as this many shingles more, which bounds their documents too.
 _DOCUMENT_WEIGHT = 1000
 
+# A long text that repeats itself has few shingles, so it counts as one for every so many bytes at least.
+_SHINGLE_BYTES = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -64,39 +67,58 @@ def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
             offsets = np.arange(len(texts) + 1) * similarity.bands
             yield sets.sizes, sets.digests(), pa.ListArray.from_arrays(offsets, keys)
 
-    return annotate(docs, "n_shingles bigint, digest binary, buckets array<bigint>", sign).drop("text")
+    weight = F.expr(f"greatest(n_shingles, octet_length(text) div {_SHINGLE_BYTES}) + {_DOCUMENT_WEIGHT}")
+    signed = annotate(docs, "n_shingles bigint, digest binary, buckets array<bigint>", sign)
+    return signed.withColumn("weight", weight).drop("text")
 
 
 def _shared_buckets(heads: DataFrame) -> DataFrame:
     """The members of buckets that have several, with the least of them as `leader`."""
-    members = heads.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    members = heads.select("doc_id", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
     return group_join(members, sizes.where("size > 1").drop("size"), ["bucket"])
 
 
-def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
-    ids = materialize(members.select("doc_id").distinct())
-    likely = docs.where(possibly_among(ids, F.xxhash64("doc_id")))
-    texts = materialize(group_join(likely, ids, ["doc_id"], "left_semi"))
-    release(ids)
-    return texts
+def _candidates(linkable: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per member: its `n_shingles`, the `weight` of its texts, and whether its id is `repeated`."""
+    sizes = linkable.groupBy("doc_id", "digest", "n_shingles", "weight").count()
+    return (
+        group_join(sizes, members.select("doc_id").distinct(), ["doc_id"], "left_semi")
+        .groupBy("doc_id")
+        .agg(
+            F.max("n_shingles").alias("n_shingles"),
+            F.sum("weight").alias("weight"),
+            (F.sum("count") > 1).alias("repeated"),
+        )
+    )
+
+
+def _rows_of(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    likely = docs.where(possibly_among(candidates, F.xxhash64("doc_id")))
+    return group_join(likely, candidates.select("doc_id", "repeated"), ["doc_id"])
+
+
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    """A repeated row must reach a cell only once. The other rows are spared the shuffle."""
+    return rows.where("NOT repeated").union(rows.where("repeated").distinct()).drop("repeated")
 
 
 def _slices(slice_shingles: int, counted: Column) -> Column:
-    weight = F.when(counted, F.col("n_shingles") + _DOCUMENT_WEIGHT).otherwise(0)
+    weight = F.when(counted, F.col("weight")).otherwise(0)
     return F.least(F.ceil(F.sum(weight) / slice_shingles), F.count_if(counted))
 
 
-def _pivot_cells(members: DataFrame, slice_shingles: int) -> DataFrame:
+def _pivot_cells(members: DataFrame, candidates: DataFrame, slice_shingles: int) -> DataFrame:
     """Cells that each hold a pivot and a slice of the documents that chose it."""
     choices = (
         members.where("doc_id != leader")
-        .groupBy("doc_id", "n_shingles", "leader")
+        .groupBy("doc_id", "leader")
         .count()
-        .groupBy("doc_id", "n_shingles")
+        .groupBy("doc_id")
         .agg(F.min_by("leader", F.struct(-F.col("count"), "leader")).alias("pivot"))
     )
-    pivots = choices.groupBy("pivot").agg(_slices(slice_shingles, F.lit(True)).alias("slices"))
+    weighed = group_join(choices, candidates, ["doc_id"])
+    pivots = weighed.groupBy("pivot").agg(_slices(slice_shingles, F.lit(True)).alias("slices"))
     followers = group_join(choices, pivots, ["pivot"]).selectExpr(
         "doc_id", "pivot", "pmod(xxhash64(doc_id), slices) AS slice"
     )
@@ -122,7 +144,7 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     )
     return (
         group_join(placed, mixed, ["bucket"])
-        .selectExpr("anchor", "doc_id", "n_shingles", "component != anchor AS outside")
+        .selectExpr("anchor", "doc_id", "component != anchor AS outside")
         .distinct()
     )
 
@@ -196,7 +218,8 @@ def find_near_duplicates(
 
     Words lie between ASCII white space and have A-Z lowered. A text with fewer words than a shingle
     is one shingle. The component is the least id reachable by links, and that document is kept. A
-    cell holds two slices of about `slice_shingles`; this sets a task's memory, but no result.
+    cell holds two slices of about `slice_shingles`, and of eight times as many bytes of text at most;
+    this sets a task's memory, but no result.
 
     A text that is null or has no word links with nothing. Neither does a row with a null id; it has
     a null component and is kept. Rows that repeat an id are one document, and each is reported.
@@ -204,16 +227,16 @@ def find_near_duplicates(
     docs = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     signed = materialize(_signed(docs, similarity))
     linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
-    heads = linkable.groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("n_shingles", "buckets"))
-    )
+    heads = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
     copies = group_join(linkable, heads.selectExpr("digest", "doc_id AS head"), ["digest"])
     members = materialize(_shared_buckets(heads))
-    texts = _texts_of(docs, members)
+    candidates = materialize(_candidates(linkable, members))
+    rows = materialize(_rows_of(docs, candidates))
+    texts = _distinct_texts(rows)
 
-    pivot_links = _links(_pivot_cells(members, slice_shingles), texts, similarity)
+    pivot_links = _links(_pivot_cells(members, candidates, slice_shingles), texts, similarity)
     around_pivots = connected_components(pivot_links, "node", "component")
-    unsettled = materialize(_unsettled(members, around_pivots))
+    unsettled = materialize(group_join(_unsettled(members, around_pivots), candidates, ["doc_id"]))
     crowded = _anchor_slices(unsettled, slice_shingles).where("outer > 1")
     hopeless = _out_of_reach(group_join(unsettled, crowded, ["anchor"], "left_semi"), texts, similarity)
     hopeful = materialize(group_join(unsettled, hopeless, ["anchor", "doc_id"], "left_anti"))
@@ -221,7 +244,7 @@ def find_near_duplicates(
 
     links = around_pivots.union(other_links).union(copies.select("doc_id", "head"))
     components = connected_components(links, "node", "component")
-    release(members, texts, unsettled, hopeful)
+    release(members, candidates, rows, unsettled, hopeful)
     return _with_components(signed, components).selectExpr(
         "doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
     )

@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from staylake.llm import minhash, near_dedup
 from staylake.llm.minhash import ShingleSets
@@ -93,6 +94,23 @@ def test_work_stays_in_proportion_when_many_documents_are_alike(spark, monkeypat
     assert max(cell_sizes) < 80 and sum(cell_sizes) < 2 * len(texts)
 
 
+def test_cells_stay_small_for_long_repetitive_texts_and_for_a_much_repeated_row(spark, monkeypatch):
+    random, cell_bytes, links = Random(5), [], near_dedup._links
+
+    def measured(cells, texts, similarity):
+        held = cells.join(texts, "doc_id").groupBy("cell").agg(F.sum(F.octet_length("text")))
+        cell_bytes.extend(size for _, size in held.collect())
+        return links(cells, texts, similarity)
+
+    monkeypatch.setattr(near_dedup, "_links", measured)
+    chorus, short = f"{prose(random, 40)} " * 400, prose(random, 150)
+    rows = [(number, f"{chorus} end{number}") for number in range(30)]
+    rows += [(100, short)] * 2000 + [(101, edited(random, short, 1))]
+    found = find_near_duplicates(documents(spark, rows), slice_shingles=20_000)
+    assert bag(found, "component_id") == {(0,): 30, (100,): 2001}
+    assert max(cell_bytes) < 8 * len(chorus)
+
+
 def test_odd_rows(spark):
     random = Random(4)
     long, short = prose(random, 200_000), prose(random, 30)
