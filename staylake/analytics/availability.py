@@ -7,9 +7,10 @@ or the stored fact, and `months` is `open_and_closed_days`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylake.functions.dates import month_start
 from staylake.functions.measures import total_cents
 from staylake.models.calendar_months import with_previous_calendar
 from staylake.models.dimensions import join_days
@@ -78,8 +79,7 @@ def weekend_rates_by_host_status(
     )
 
 
-def booking_pickup(months: DataFrame) -> DataFrame:
-    """The nights that closed or reopened since each listing's previous calendar."""
+def _pickup(months: DataFrame, *keys: Column | str) -> DataFrame:
     nights = {
         "nights_compared": "(was_open | was_closed) & (open | closed)",
         "open_before": "was_open & (open | closed)",
@@ -88,13 +88,27 @@ def booking_pickup(months: DataFrame) -> DataFrame:
     }
     return (
         with_previous_calendar(months)
-        .groupBy(*SIGHTING, "previous_snapshot")
+        .groupBy(*keys)
         .agg(*(F.expr(f"sum(bit_count({days})) AS {name}") for name, days in nights.items()))
         .where("nights_compared > 0")
         .withColumn("pickup_rate", F.try_divide("newly_closed", "open_before"))
     )
 
 
+def booking_pickup(months: DataFrame) -> DataFrame:
+    """The nights that closed or reopened since each listing's previous calendar."""
+    return _pickup(months, *SIGHTING, "previous_snapshot")
+
+
+def booking_curve(months: DataFrame) -> DataFrame:
+    """The pickup of all listings between two snapshots, by the calendar months from the later one to the night.
+
+    A listing that skipped a snapshot had longer to fill, so its nights are counted apart from the others'.
+    """
+    ahead = F.months_between("month_start", month_start("snapshot_date")).cast("int")
+    return _pickup(months, "snapshot_date", "previous_snapshot", ahead.alias("months_ahead"))
+
+
 def unavailable_night_runs(months: DataFrame) -> DataFrame:
     """Each unbroken run of closed nights in a calendar: a likely stay, or a block by the host."""
     return day_runs(months, SIGHTING, "closed").selectExpr(

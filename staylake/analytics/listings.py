@@ -12,7 +12,8 @@ from staylake.functions.keys import key_or_unknown
 from staylake.models.dimensions import LISTING_TRACKED
 from staylake.models.staging import SIGHTING
 from staylake.operators.history import with_adjacent_snapshots, with_validity
-from staylake.operators.joins import point_in_time_join, valid_at
+from staylake.operators.joins import group_join, point_in_time_join, valid_at
+from staylake.sources.scratch import materialize
 
 
 def listings_as_of(
@@ -77,3 +78,38 @@ def listing_churn(sightings: DataFrame) -> DataFrame:
         .groupBy(F.col("day").alias("snapshot_date"), "neighbourhood")
         .agg(*counts)
     )
+
+
+def listing_retention(sightings: DataFrame) -> DataFrame:
+    """How many listings of each cohort every snapshot since has shown, and how many of them never left.
+
+    A cohort is the listings that were first seen in the same snapshot with the same room type. The first
+    snapshot's cohorts also hold all older listings. A cohort that has died out is reported with zeros.
+    """
+    cohort = ["first_seen", "room_type"]
+    in_order = Window.partitionBy("listing_id").orderBy("snapshot_date")
+    present = (
+        with_adjacent_snapshots(sightings.select(*SIGHTING, "room_type"))
+        .withColumn("is_back", F.lag("snapshot_date").over(in_order) != F.col("previous_snapshot"))
+        .select(
+            F.first("snapshot_date").over(in_order).alias("first_seen"),
+            F.first("room_type").over(in_order).alias("room_type"),
+            "snapshot_date",
+            F.count_if("is_back").over(in_order).alias("returns"),
+        )
+        .groupBy(*cohort, "snapshot_date")
+        .agg(F.count("*").alias("listed"), F.count_if(F.col("returns") == 0).alias("never_left"))
+    )
+    present = materialize(present)
+    snapshots = present.agg(F.collect_set("snapshot_date")).scalar()
+    followed = (
+        present.where("snapshot_date = first_seen")
+        .select(*cohort, F.col("listed").alias("cohort_size"), snapshots.alias("snapshots"))
+        .select(*cohort, F.explode("snapshots").alias("snapshot_date"), "cohort_size")
+        .where("snapshot_date >= first_seen")
+    )
+    return (
+        group_join(followed, present, [*cohort, "snapshot_date"], "left")
+        .fillna(0, ["listed", "never_left"])
+        .withColumn("retention", F.col("listed") / F.col("cohort_size"))
+    )

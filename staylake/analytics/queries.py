@@ -33,6 +33,11 @@ def booking_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.booking_pickup(Star.of(spark, data_dir).calendar_months)
 
 
+def booking_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far ahead nights get booked: the pickup between snapshots, by months to go."""
+    return availability.booking_curve(Star.of(spark, data_dir).calendar_months)
+
+
 def unavailable_night_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each calendar's runs of consecutive unavailable nights."""
     return availability.unavailable_night_runs(Star.of(spark, data_dir).calendar_months)
@@ -54,6 +59,11 @@ def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.listing_churn(Star.of(spark, data_dir).listing_sightings)
 
 
+def listing_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings stay on the market, by the snapshot and room type they were first seen with."""
+    return listings.listing_retention(Star.of(spark, data_dir).listing_sightings)
+
+
 def host_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that changed hands, which the listing dimension does not track."""
     return hosts.host_transfers(Star.of(spark, data_dir).listing_sightings)

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 
 from staylake.analytics import amenities, availability, comparables, hosts, prices, revenue, reviews
-from staylake.analytics.listings import listing_change_log, listing_churn, listings_as_of
+from staylake.analytics.listings import listing_change_log, listing_churn, listing_retention, listings_as_of
 from staylake.feeds import LISTINGS, REVIEWS
 from tests.rows import CLOCK, FEB, JAN, MAR, bag, raw, rounded, seen, star_of
 
@@ -69,6 +69,27 @@ def test_median_polish_ignores_an_outlier(spark):
     assert {row[:2]: row.expected_price for row in polished.collect()} == pytest.approx(fair)
 
 
+def test_a_cohort_keeps_its_first_room_type_and_tells_returns_from_stays(spark):
+    listings = over_time(1, room_type=("Home", "Room", "Room")) + [listing(JAN, 2), listing(MAR, 2)]
+    listings += [listing(FEB, 3, room_type=None)] * 2 + [listing(None, 4)]
+    assert bag(listing_retention(star_of(spark, listings=listings).listing_sightings)) == bag(
+        [
+            (JAN, "Home", JAN, 2, 2, 2, 1.0),
+            (JAN, "Home", FEB, 2, 1, 1, 0.5),
+            (JAN, "Home", MAR, 2, 2, 1, 1.0),
+            (FEB, None, FEB, 1, 1, 1, 1.0),
+            (FEB, None, MAR, 1, 0, 0, 0.0),
+        ]
+    )
+
+
+def test_the_booking_curve_splits_at_month_ends_and_compares_only_nights_seen_twice(spark):
+    calendar = flagged(JAN, date(2025, 2, 27), "ttftt") + flagged(FEB, date(2025, 2, 27), "fttt ")
+    assert bag(availability.booking_curve(star_of(spark, calendar=calendar).calendar_months)) == bag(
+        [(FEB, JAN, 0, 2, 2, 1, 0, 0.5), (FEB, JAN, 1, 2, 1, 0, 1, 0.0)]
+    )
+
+
 def test_a_missing_host_is_no_transfer_and_an_earlier_one_is_a_return(spark):
     listings = over_time(1, host_id=(10, None, 10)) + over_time(2, host_id=(10, 20, 10))
     listings += over_time(3, host_id=(10, None, 20))
