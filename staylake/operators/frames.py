@@ -21,9 +21,14 @@ def union_tagged(tag: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def schema_of(rows: DataFrame) -> str:
     """Names and types as DDL text."""
-    return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in rows.dtypes)
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:

@@ -22,7 +22,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from staylake.operators.frames import empty_frame, schema_of
+from staylake.operators.frames import empty_frame, quoted, schema_of
 from staylake.sources.folders import Folder, OwnFolder
 from staylake.sources.scratch import scratch_path
 
@@ -133,7 +133,7 @@ class Warehouse:
         if not paths:
             return empty_frame(self.spark, schema)
         rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
-        return rows.selectExpr(*StructType.fromDDL(schema).names)
+        return rows.selectExpr(*map(quoted, StructType.fromDDL(schema).names))
 
     def stage_create(self, table: Table, like: DataFrame) -> Change:
         """Declare a table for rows such as those of `like`, without writing any."""

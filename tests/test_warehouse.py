@@ -100,3 +100,9 @@ def test_working_storage_is_where_the_session_says(spark, settings, tmp_path):
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     settings({"spark.checkpoint.dir": str(tmp_path)})
     assert scratch_path(spark, "rows").startswith(f"file:{tmp_path}/")
+
+
+def test_columns_may_have_names_that_need_quoting(spark, warehouse):
+    names = ["a.b", "two words", "back`tick"]
+    stored = warehouse.store(Table("marts", "odd"), spark.sql("SELECT 1, 2, 3").toDF(*names))
+    assert stored.columns == names and bag(stored.collect()) == bag([(1, 2, 3)])
