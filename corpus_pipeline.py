@@ -3,11 +3,18 @@
 Each stage takes the documents that the one before it kept, and all but the last return rows with the
 columns they were given. An empty table stays empty. The operators in `staylake.llm` say in full what
 becomes of nulls, empty texts and repeated rows.
+
+As a script it takes the folder of `documents.parquet` and a folder for the results; see `resume`.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylake.llm.exact_dedup import drop_copies
 from staylake.llm.language_id import fit_languages, keep_known_languages
@@ -15,7 +22,9 @@ from staylake.llm.mixing import sample_mixture
 from staylake.llm.near_dedup import drop_near_duplicates
 from staylake.llm.packing import pack
 from staylake.llm.queries import documents
+from staylake.session import build_session
 from staylake.sources.scratch import materialize, release
+from staylake.sources.warehouse import Table, Warehouse
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
@@ -73,3 +82,49 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if position:
             release(before)
     return docs
+
+
+def stage_table(name: str) -> Table:
+    """Where `resume` keeps the result of a stage."""
+    return Table("corpus", name)
+
+
+def _files_version(docs: DataFrame) -> str:
+    """A hash of the paths, sizes and modification times of the files that hold the rows."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return str(docs.select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()[0])
+
+
+def resume(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """Like `run`, but each stage's result is a table of the warehouse, which outlasts the application.
+
+    A stage is skipped if its table was made from the input that it would read now. So a run that was stopped
+    goes on with the stage it was in, and a changed input file starts all over. Changed stages or tokenizers
+    are not noticed, and need a new warehouse.
+    """
+    docs = documents(warehouse.spark, data_dir)
+    sources = (_files_version(docs),)
+    for name, stage in STAGES:
+        table = stage_table(name)
+        unseen, _ = warehouse.unseen_sources(table, sources)
+        if unseen:
+            written = warehouse.stage_replace(table, stage(warehouse.spark, docs, data_dir))
+            warehouse.publish(replace(written, sources=sources))
+        docs, sources = warehouse.read(table), warehouse.folders(table)
+    return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage gave."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("warehouse", help="the root folder of the results")
+    args = parser.parse_args(argv)
+    warehouse = Warehouse(build_session("corpus-pipeline"), args.warehouse)
+    resume(warehouse, args.data_dir)
+    for name, _ in STAGES:
+        print(f"{name}: {warehouse.read(stage_table(name)).count():,} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -2,8 +2,11 @@ from __future__ import annotations
 
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from staylake.sources.scratch import materialize
+from staylake.sources.warehouse import Warehouse
 from tests.llm.corpus import cluttered, documents, edited, prose
 from tests.rows import bag
 
@@ -37,3 +40,30 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_stopped_run_goes_on_where_it_was_and_new_input_starts_over(spark, tmp_path, monkeypatch, capsys):
+    started, data_dir, results = [], str(tmp_path), str(tmp_path / "results")
+
+    def dropping(doc_id):
+        def stage(spark, docs, data_dir):
+            started.append(doc_id)
+            if started == [1, 2]:
+                raise OSError("planted crash")
+            return docs.where(docs.doc_id != doc_id)
+
+        return stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", dropping(1)), ("second", dropping(2))])
+    docs = cluttered(documents(spark, [(1, "a"), (2, "b"), (3, None)]))
+    docs.write.parquet(f"{data_dir}/documents.parquet")
+    with pytest.raises(OSError, match="planted crash"):
+        corpus_pipeline.main([data_dir, results])
+    corpus_pipeline.main([data_dir, results])
+    assert capsys.readouterr().out.splitlines() == ["first: 2 rows", "second: 1 rows"]
+    assert bag(corpus_pipeline.resume(Warehouse(spark, results), data_dir).collect()) == bag(docs.tail(1))
+    assert started == [1, 2, 2]
+
+    cluttered(documents(spark, [(4, "d")])).write.mode("append").parquet(f"{data_dir}/documents.parquet")
+    assert bag(corpus_pipeline.resume(Warehouse(spark, results), data_dir), "doc_id") == bag([(3,), (4,)])
+    assert started == [1, 2, 2, 1, 2]
