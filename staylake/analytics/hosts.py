@@ -80,13 +80,16 @@ def _permit(column: str) -> Column:
     return F.when(F.col(column).rlike("[0-9]"), upper_case)
 
 
+PERMIT = Field("permit", _permit, "license")
+
+
 def host_operator_groups(raw_listings: DataFrame) -> DataFrame:
     """Each host's operator: all accounts tied together by chains of shared listings or permits.
 
     The holders of a listing or permit are each linked to the least of them, never to one another,
     so a permit that half the city uses costs no more than its rows.
     """
-    reading = LISTING_STAGING.only("listing_id", "host_id").plus(Field("permit", _permit, "license"))
+    reading = LISTING_STAGING.only("listing_id", "host_id").plus(PERMIT)
     asset = ["listing_id", "permit"]
     holdings = materialize(
         reading.accepted(raw_listings)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.functions.dates import month_start
+from staylake.functions.measures import mean_price
 from staylake.models.occupancy import for_each_rate
 from staylake.models.pricing import PEER_GROUP, with_peer_gap
 from staylake.models.staging import SIGHTING
 from staylake.operators.dedup import keep_first, latest_snapshot
 from staylake.operators.history import with_adjacent_snapshots
-from staylake.operators.joins import all_present, group_join, point_in_time_join
+from staylake.operators.joins import all_present, group_join, lookup_join, point_in_time_join
 from staylake.operators.quantiles import exact_median, values_at_ranks
 from staylake.operators.ranking import top_per_group
 from staylake.sources.scratch import materialize
@@ -137,3 +138,26 @@ def peer_price_median_polish(sightings: DataFrame, sweeps: int = 10) -> DataFram
     factors = rooms.selectExpr("room_type", "exp(effect) AS room_factor")
     effects = group_join(group_join(groups, levels, ["neighbourhood"]), factors, ["room_type"])
     return effects.withColumn("expected_price", F.expr("neighbourhood_level * room_factor"))
+
+
+def seasonal_price_index(calendar: DataFrame, sightings: DataFrame) -> DataFrame:
+    """What each month costs against the listings' own usual price, per snapshot and room type. 1.1 is a tenth more.
+
+    A listing's usual price is the geometric mean of its months in that calendar, and the index is the geometric
+    mean over listings, so each counts once whatever it charges. Only positive prices count. A calendar with one
+    priced month shows no season, and a listing that the snapshot's listings feed lacks has a null room type.
+    """
+    own_months = Window.partitionBy(*SIGHTING)
+    premiums = (
+        calendar.where(all_present(*SIGHTING, "calendar_date") & (F.col("price") > 0))
+        .groupBy(*SIGHTING, month_start("calendar_date").alias("month_start"))
+        .agg(F.log(mean_price("price")).alias("level"))
+        .withColumn("premium", F.col("level") - F.avg("level").over(own_months))
+        .withColumn("months", F.count("*").over(own_months))
+        .where("months > 1")
+    )
+    return (
+        lookup_join(premiums, sightings.select(*SIGHTING, "room_type"), SIGHTING)
+        .groupBy("snapshot_date", "room_type", "month_start")
+        .agg(F.count("*").alias("listings"), F.exp(F.avg("premium")).alias("price_index"))
+    )

@@ -7,7 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake import defaults
-from staylake.analytics import amenities, availability, comparables, hosts, listings, prices, revenue, reviews
+from staylake.analytics import (
+    amenities,
+    availability,
+    comparables,
+    hosts,
+    listings,
+    prices,
+    regulation,
+    revenue,
+    reviews,
+)
 from staylake.feeds import LISTINGS, REVIEWS
 from staylake.models.star import Star
 from staylake.sources.dataset import Dataset
@@ -85,6 +95,16 @@ def host_operator_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return hosts.host_operator_groups(Dataset(spark, data_dir).raw(LISTINGS))
 
 
+def permit_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many short-stay listings state a permit of their own, a shared one, an exemption or nothing."""
+    return regulation.permit_compliance(regulation.licensed_sightings(Dataset(spark, data_dir).raw(LISTINGS)))
+
+
+def minimum_stay_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings that moved between short and long stays, and whether they had a permit."""
+    return regulation.minimum_stay_switches(regulation.licensed_sightings(Dataset(spark, data_dir).raw(LISTINGS)))
+
+
 def pricing_gap_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's pricing gap in every snapshot."""
     star = Star.of(spark, data_dir)
@@ -107,6 +127,12 @@ def same_listing_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.same_listing_price_change(Star.of(spark, data_dir).listing_sightings)
 
 
+def seasonal_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month costs against the listings' own usual price."""
+    star = Star.of(spark, data_dir)
+    return prices.seasonal_price_index(star.stg_calendar, star.listing_sightings)
+
+
 def approx_peer_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles of nightly calendar prices per peer group."""
     star = Star.of(spark, data_dir)
@@ -148,6 +174,17 @@ def review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.review_trend(star.fct_reviews, star.dim_listing, star.dim_date)
 
 
+def review_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reviews of each past month a snapshot still lacked."""
+    star = Star.of(spark, data_dir)
+    return reviews.review_completeness(star.fct_reviews, star.raw(REVIEWS))
+
+
+def returning_guests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's guests, and how many came back to the city or to the same listing."""
+    return reviews.returning_guests(Star.of(spark, data_dir).fct_reviews)
+
+
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct guests per neighbourhood and year, with totals that count a guest once."""
     star = Star.of(spark, data_dir)

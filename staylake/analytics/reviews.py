@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.feeds import FILE_ORDER
+from staylake.functions.dates import month_start
 from staylake.functions.keys import key_or_unknown, text_identity
 from staylake.models.dimensions import join_days
 from staylake.models.facts import sighting_periods
 from staylake.models.occupancy import monthly_reviews
-from staylake.models.staging import REVIEW_STAGING, Field
+from staylake.models.staging import REVIEW_STAGING, SIGHTING, Field
 from staylake.operators.dedup import keep_first
 from staylake.operators.joins import all_present, current_version_join, lookup_join, point_in_time_join
 
@@ -96,3 +97,57 @@ def distinct_guests(reviews: DataFrame, dim_listing: DataFrame) -> DataFrame:
         )
         .select("level", "neighbourhood", "year", "reviews", "approx_reviewers")
     )
+
+
+def review_completeness(reviews: DataFrame, raw_reviews: DataFrame) -> DataFrame:
+    """How many reviews of each past month a snapshot still lacked, which makes its occupancy estimate too low.
+
+    A snapshot answers only for the listings that it delivered reviews of, so a new listing's old reviews are not
+    late. The newest snapshot always looks complete. Reviews without an id, a date or a dated file are left out.
+    """
+    months = (
+        reviews.where(all_present("review_id", "review_date", "first_seen_snapshot"))
+        .groupBy("listing_id", month_start("review_date").alias("month_start"), "first_seen_snapshot")
+        .count()
+    )
+    delivered = REVIEW_STAGING.accepted(raw_reviews).select(*SIGHTING).distinct()
+    return (
+        lookup_join(months, delivered, ["listing_id"], "inner")
+        .withColumn("months_back", F.months_between(month_start("snapshot_date"), "month_start").cast("int"))
+        .where("months_back > 0")
+        .groupBy("snapshot_date", "months_back")
+        .agg(
+            F.sum("count").alias("reviews"),
+            F.expr("sum(if(first_seen_snapshot > snapshot_date, count, 0))").alias("came_later"),
+        )
+        .withColumn("completeness", 1 - F.col("came_later") / F.col("reviews"))
+    )
+
+
+def returning_guests(reviews: DataFrame) -> DataFrame:
+    """Each year's guests, and how many had reviewed in an earlier year: anywhere, or a listing they came back to.
+
+    Reviews without a guest, a listing or a date are left out. Windows hold one row per year, so an account
+    with very many reviews is no burden.
+    """
+
+    def has_earlier_year(*keys: str) -> Column:
+        return F.min("year").over(Window.partitionBy(*keys)) < F.col("year")
+
+    return (
+        reviews.where(all_present("reviewer_id", "listing_id", "review_date"))
+        .groupBy("reviewer_id", "listing_id", F.year("review_date").alias("year"))
+        .count()
+        .withColumn("knows_listing", has_earlier_year("reviewer_id", "listing_id"))
+        .groupBy("reviewer_id", "year")
+        .agg(F.sum("count").alias("reviews"), F.bool_or("knows_listing").alias("knows_listing"))
+        .withColumn("knows_city", has_earlier_year("reviewer_id"))
+        .groupBy("year")
+        .agg(
+            F.sum("reviews").alias("reviews"),
+            F.count("*").alias("guests"),
+            F.count_if("knows_city").alias("back_in_city"),
+            F.count_if("knows_listing").alias("back_at_listing"),
+        )
+        .withColumn("returning_share", F.col("back_in_city") / F.col("guests"))
+    )

@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from staylake.analytics import amenities, availability, comparables, hosts, prices, revenue, reviews
+from staylake.analytics import amenities, availability, comparables, hosts, prices, regulation, revenue, reviews
 from staylake.analytics.listings import listing_change_log, listing_churn, listing_retention, listings_as_of
 from staylake.feeds import LISTINGS, REVIEWS
 from tests.rows import CLOCK, FEB, JAN, MAR, bag, raw, rounded, seen, star_of
@@ -290,3 +290,71 @@ def test_listings_with_unusable_amenities_are_reported_and_remain_peers(spark, w
         ]
     )
     assert bag(warehouse.read(amenities.UNUSABLE_AMENITIES)) == bag([(2, JAN)])
+
+
+def test_a_permit_is_shared_only_between_known_hosts_of_one_snapshot(spark):
+    # The permit numbers are made up for the test.
+    rows = [listing(JAN, 1, host_id=7, license=" ab-1"), listing(JAN, 1, host_id=7)]
+    rows += [listing(JAN, 2, "South", host_id=8, license="AB-1", minimum_nights=30)]
+    rows += [listing(JAN, 3, host_id=7, license="X9", minimum_nights=29), listing(JAN, 4, license="X9")]
+    rows += [listing(JAN, 5, host_id=5, license="Exempt"), listing(JAN, 6, host_id=6, license="Exempt")]
+    rows += [listing(JAN, 7, host_id=5, license=" "), listing(JAN, 8, host_id=6), listing(JAN, 9, minimum_nights=1)]
+    rows += [listing(FEB, 1, host_id=7, license="AB-1"), listing(None, 2, host_id=8, license="AB-1")]
+    report = regulation.permit_compliance(regulation.licensed_sightings(raw(spark, LISTINGS, rows)))
+    assert bag(report) == bag(
+        [
+            (JAN, "North", 8, 0, 1, 2, 2, 3, 0.375),
+            (JAN, "South", 1, 1, 0, 0, 0, 0, None),
+            (FEB, "North", 1, 0, 0, 1, 0, 0, 0.0),
+        ]
+    )
+
+
+def test_a_minimum_stay_switches_only_across_the_limit_and_past_unknown_values(spark):
+    rows = over_time(1, minimum_nights=(29, 30, 2), license=(None, "Exempt", "P1"))
+    rows += over_time(2, minimum_nights=(1, None, 90)) + over_time(3, minimum_nights=(30, 365, None))
+    switches = regulation.minimum_stay_switches(regulation.licensed_sightings(raw(spark, LISTINGS, rows)))
+    assert bag(switches) == bag(
+        [
+            (1, FEB, JAN, 29, 30, True, False, False),
+            (1, MAR, FEB, 30, 2, False, False, True),
+            (2, MAR, JAN, 1, 90, True, False, False),
+        ]
+    )
+
+
+def test_the_season_is_measured_within_listings_and_each_counts_once(spark):
+    nights = [(1, JAN, 40), (1, JAN + timedelta(1), 60), *[(1, FEB, 200)] * 5, (1, MAR, 0)]
+    nights += [(2, JAN, 900), (2, FEB, 900), (3, FEB, 5000), (4, JAN, 90), (4, FEB, 10)]
+    calendar = [seen(JAN, listing_id=number, date=night, price=price) for number, night, price in nights]
+    star = star_of(spark, calendar=calendar, listings=[listing(JAN, number) for number in (1, 2, 3)])
+    assert rounded(prices.seasonal_price_index(star.stg_calendar, star.listing_sightings)) == bag(
+        [
+            (JAN, "Home", date(2025, 1, 1), 2, 0.707107),
+            (JAN, "Home", date(2025, 2, 1), 2, 1.414214),
+            (JAN, None, date(2025, 1, 1), 1, 3.0),
+            (JAN, None, date(2025, 2, 1), 1, 0.333333),
+        ]
+    )
+
+
+def test_a_review_is_late_only_for_snapshots_that_delivered_its_listing(spark):
+    rows = [seen(snapshot, id=1, listing_id=7, date=JAN) for snapshot in (JAN, FEB, MAR)]
+    rows += [seen(MAR, id=2, listing_id=7, date=JAN), seen(MAR, id=3, listing_id=8, date=JAN)]
+    rows += [seen(MAR, id=4, listing_id=7, date=FEB), seen(None, id=5, listing_id=7, date=JAN)]
+    star = star_of(spark, reviews=rows)
+    assert bag(reviews.review_completeness(star.fct_reviews, star.raw(REVIEWS))) == bag(
+        [(FEB, 1, 2, 1, 0.5), (MAR, 2, 3, 0, 1.0), (MAR, 1, 1, 0, 1.0)]
+    )
+
+
+def test_a_guest_returns_only_in_a_later_year(spark):
+    stays = [(1, 7, 2022), (1, 7, 2022), (2, 7, 2022), (1, 7, 2024), (1, 8, 2024), (2, 8, 2024), (3, 7, 2024)]
+    stays += [(4, 8, 2024), (4, None, 2023), (None, 7, 2024)]
+    rows = [
+        seen(MAR, id=number, reviewer_id=guest, listing_id=place, date=date(year, 6, 1))
+        for number, (guest, place, year) in enumerate(stays)
+    ]
+    assert bag(reviews.returning_guests(star_of(spark, reviews=rows).fct_reviews)) == bag(
+        [(2022, 3, 2, 0, 0, 0.0), (2024, 5, 4, 2, 1, 0.5)]
+    )
