@@ -12,10 +12,10 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.llm.texts import Chunks, Words, annotate, position_in, uniform_draw
+from staylake.llm.texts import Chunks, Words, annotate, uniform_draw
 from staylake.sources.scratch import materialize, release
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,9 @@ _CONTENT_WORD_LETTERS = 6
 _SWEEPS = 1000
 _TOLERANCE = 1e-6
 
+# A weight that was scaled to 1 counts as such, whichever way it was rounded.
+_FULL = 1 - 1e-12
+
 
 def with_topics(docs: DataFrame, bits: int = 3) -> DataFrame:
     """Add `n_tokens` and `topic`, for a corpus that comes without them.
@@ -52,16 +55,70 @@ def with_topics(docs: DataFrame, bits: int = 3) -> DataFrame:
     return annotate(docs, "n_tokens bigint, topic int", describe, chunk_bytes=2 << 20)
 
 
-def _goals(wishes: np.ndarray, supplies: np.ndarray, budget: float) -> np.ndarray:
-    """Share out the budget by `wishes`. What a level cannot supply goes to the others."""
-    goals, open_levels = np.zeros(len(wishes)), wishes > 0
-    while open_levels.any():
-        rest = budget - goals[~open_levels].sum()
-        goals[open_levels] = rest * wishes[open_levels] / wishes[open_levels].sum()
-        if not (short := open_levels & (goals > supplies)).any():
-            break
-        goals[short], open_levels[short] = supplies[short], False
-    return goals
+def _level(margin: str, shares: Mapping[str, float] | None) -> Column:
+    """A join key that is never null: '=' and the value, or '' for null and for all that `shares` leaves unnamed."""
+    value = F.col(margin).cast("string")
+    is_named = value.isNotNull() if shares is None else value.isin([str(level) for level in shares])
+    return F.when(is_named, F.concat(F.lit("="), value)).otherwise("").alias(margin)
+
+
+def _wish(margin: str, shares: Mapping[str, float] | None, temperature: float) -> Column:
+    if shares is None:
+        return F.pow("supply", 1 / temperature)
+    wishes = {f"={level}": share for level, share in shares.items()} | {"": round(1 - sum(shares.values()), 9)}
+    stated = F.map_from_arrays(F.lit(list(wishes)), F.lit([max(float(wish), 0.0) for wish in wishes.values()]))
+    return stated[F.col(margin)]
+
+
+def _goals(cells: DataFrame, margin: str, wish: Column, budget: float) -> DataFrame:
+    """Share out the budget by each level's `wish`. What a level cannot supply goes to the others."""
+    levels = cells.groupBy(margin).agg(F.sum("tokens").alias("supply")).withColumn("wish", wish)
+    rate, known_short = 0.0, -1
+    while True:
+        is_short = F.col("wish") * rate > F.col("supply")
+        short, supplied, wished = levels.agg(
+            F.count_if(is_short), F.sum(F.when(is_short, F.col("supply"))), F.sum(F.when(~is_short, F.col("wish")))
+        ).first()
+        if short <= known_short or not wished:
+            return levels.select(margin, F.least(F.col("wish") * rate, "supply").alias(f"{margin}_goal"))
+        rate, known_short = (budget - (supplied or 0)) / wished, short
+
+
+def _is_settled(miss: float, moved: float) -> bool:
+    """Whether the goals are met, or else contradict each other so that a sweep ends where it began."""
+    return miss < _TOLERANCE or moved < _TOLERANCE * miss
+
+
+def _warn_of(miss: float) -> None:
+    if miss > 0.01:
+        log.warning("The corpus cannot meet all target shares at once; one is missed by %.1f%%.", 100 * miss)
+
+
+def _scaled(tokens: np.ndarray, weights: np.ndarray, level: np.ndarray, goal: np.ndarray) -> tuple[np.ndarray, float]:
+    """The weights scaled to one margin's goals, and the tokens by which these were missed before.
+
+    A level yields the tokens of its `full` cells, whose weights are 1 or more, and those `drawn` from the
+    others. Only the latter respond to a factor until the lightest full cell drops under 1. Allowing for
+    that saves sweeps where many levels are kept whole, and never overshoots a goal.
+    """
+
+    def least_weight(among: np.ndarray) -> np.ndarray:
+        least = np.full(len(goal), np.inf)
+        np.minimum.at(least, level[among], weights[among])
+        return np.where(np.isinf(least), 1, least)
+
+    is_live, is_full = (tokens > 0) & (weights > 1e-100), (tokens > 0) & (weights >= _FULL)
+    supply, full, drawn = (
+        np.bincount(level, tokens * part, len(goal)) for part in (is_live, is_full, weights * ~is_full)
+    )
+    lightest, lightest_full = least_weight(is_live), least_weight(is_full)
+    with np.errstate(all="ignore"):
+        factors = np.select(
+            [goal == 0, supply == 0, goal >= supply, (drawn > 0) & (goal > full + drawn / lightest_full)],
+            [0, 1, 1 / lightest, (goal - full) / drawn],
+            goal / (full * lightest_full + drawn),
+        )
+    return (weights * factors[level]).clip(max=1e100), np.abs(full + drawn - goal).sum()
 
 
 def rake(tokens: np.ndarray, levels: Sequence[np.ndarray], goals: Sequence[np.ndarray]) -> np.ndarray:
@@ -69,30 +126,73 @@ def rake(tokens: np.ndarray, levels: Sequence[np.ndarray], goals: Sequence[np.nd
 
     If the goals contradict each other, a warning is logged and the first margin is met best.
     """
-    weights = np.ones(len(tokens))
+    weights, budget = np.ones(len(tokens)), max(goals[0].sum(), 1)
     for _ in range(_SWEEPS):
-        miss = 0.0
+        before, miss = weights, 0.0
         for level, goal in zip(reversed(levels), reversed(goals), strict=True):
-            reached = np.bincount(level, tokens * weights.clip(max=1), len(goal))
-            factors = np.divide(goal, reached, out=(goal > 0) * 1.0, where=reached > 1e-100)
-            weights = (weights * factors[level]).clip(max=1e100)
-            miss = max(miss, np.abs(reached - goal).sum() / max(goal.sum(), 1))
-        if miss < _TOLERANCE:
+            weights, missed = _scaled(tokens, weights, level, goal)
+            miss = max(miss, missed / budget)
+        # A weight that sinks towards 1 is on its way too, though its probability has not changed yet.
+        moves = np.maximum((before - weights) / before.clip(min=1), weights.clip(max=1) - before.clip(max=1))
+        if _is_settled(miss, (tokens * moves).sum() / budget):
             break
-    if miss > 0.01:
-        log.warning("The corpus cannot meet all target shares at once; one is missed by %.1f%%.", 100 * miss)
+    _warn_of(miss)
     return weights.clip(max=1)
 
 
-def _tempered(cells: DataFrame, margin: str, least_tokens: float, temperature: float) -> dict[str | None, float]:
-    """The wish of each large level, and under None the sum of the wishes of all others."""
-    sizes = cells.groupBy(margin).agg(F.sum("tokens").alias("tokens"))
-    level = F.when(F.col("tokens") > least_tokens, F.col(margin))
-    return dict(sizes.groupBy(level).agg(F.sum(F.pow("tokens", 1 / temperature))).collect())
-
-
-def _stated(shares: Mapping[str, float]) -> dict[str | None, float]:
-    return {str(level): share for level, share in shares.items()} | {None: round(1 - sum(shares.values()), 9)}
+def _raked_in_memory(cells: DataFrame) -> DataFrame:
+    """`rake` a table of few cells, each of which carries the goals of its levels."""
+    table = cells.toArrow().sort_by([(margin, "ascending") for margin in MARGINS])
+    levels = [table[margin].combine_chunks().dictionary_encode().indices.to_numpy() for margin in MARGINS]
+    goals = [
+        table[f"{margin}_goal"].to_numpy()[np.unique(level, return_index=True)[1]]
+        for margin, level in zip(MARGINS, levels, strict=True)
+    ]
+    raked = table.select(MARGINS).append_column("probability", [rake(table["tokens"].to_numpy(), levels, goals)])
+    return F.broadcast(cells.sparkSession.createDataFrame(raked))
+
+
+def _scaled_by_join(cells: DataFrame, margin: str) -> DataFrame:
+    """`_scaled` for a table of cells. Each cell gets an equal part of the tokens that its level missed."""
+    is_live, is_full = "tokens > 0 AND weight > 1e-100", f"tokens > 0 AND weight >= {_FULL}"
+    levels = cells.groupBy(margin).agg(
+        F.expr(f"max({margin}_goal) AS goal"),
+        F.expr("count(*) AS cells"),
+        F.expr(f"sum(if({is_live}, tokens, 0)) AS supply"),
+        F.expr(f"sum(if({is_full}, tokens, 0)) AS full"),
+        F.expr(f"sum(if({is_full}, 0, tokens * weight)) AS drawn"),
+        F.expr(f"min(weight) FILTER (WHERE {is_live}) AS lightest"),
+        F.expr(f"coalesce(min(weight) FILTER (WHERE {is_full}), 1) AS lightest_full"),
+    )
+    factor = """CASE
+        WHEN goal = 0 THEN 0
+        WHEN supply = 0 THEN 1
+        WHEN goal >= supply THEN 1 / lightest
+        WHEN drawn > 0 AND goal > full + drawn / lightest_full THEN (goal - full) / drawn
+        ELSE goal / (full * lightest_full + drawn)
+    END AS factor"""
+    factors = levels.selectExpr(margin, factor, f"abs(full + drawn - goal) / cells AS {margin}_miss")
+    return cells.join(factors, margin).withColumn("weight", F.expr("least(weight * factor, 1e100)")).drop("factor")
+
+
+def _raked_by_joins(cells: DataFrame) -> DataFrame:
+    """The sweeps of `rake` over any number of cells. Only a few totals are fetched after each."""
+    weighted = materialize(cells.withColumn("weight", F.lit(1.0)))
+    goals = weighted.groupBy(MARGINS[0]).agg(F.max(f"{MARGINS[0]}_goal").alias("goal"))
+    budget = max(goals.agg(F.sum("goal")).first()[0], 1)
+    moves = F.expr("tokens * greatest((before - weight) / greatest(before, 1), least(weight, 1) - least(before, 1))")
+    for _ in range(_SWEEPS):
+        swept = weighted.select(*cells.columns, "weight", F.col("weight").alias("before"))
+        for margin in reversed(MARGINS):
+            swept = _scaled_by_join(swept, margin)
+        earlier, weighted = weighted, materialize(swept)
+        release(earlier)
+        moved, *missed = weighted.agg(F.sum(moves), *(F.sum(f"{margin}_miss") for margin in MARGINS)).first()
+        miss = max(missed) / budget
+        if _is_settled(miss, moved / budget):
+            break
+    _warn_of(miss)
+    return weighted.selectExpr(*MARGINS, "least(weight, 1) AS probability")
 
 
 def mix(
@@ -100,51 +200,42 @@ def mix(
     targets: Mapping[str, Mapping[str, float]] | None = None,
     keep_share: float = 0.5,
     temperature: float = 2.0,
-    min_share: float = 0.005,
     seed: int = 0,
+    cells_in_memory: int = 100_000,
 ) -> DataFrame:
     """Add each document's `probability` and whether it is `sampled`, to keep `keep_share` of all tokens.
 
     `docs` needs `n_tokens` and the columns of `MARGINS`; see `with_topics`. `targets` gives, for any
     margin, the wanted shares of named levels; null and all other levels share what is left to 1. A
     margin without targets is evened out, by raising its shares to the power `1 / temperature`. There,
-    null and levels with up to `min_share` of the tokens are raked together, to the sum of their
-    shares. So the table of cells that is fetched and broadcast is bounded by the arguments alone.
+    every level has a target of its own, however small it is, and so has null.
     A level that is too small for its target is kept whole; no document is repeated.
 
-    Documents are read twice and never shuffled. A draw follows from `seed`, `doc_id` and `text`, null
-    or not, so repeated rows share their fate. A null `n_tokens` counts as 0.
+    Up to `cells_in_memory` combinations of levels are raked in memory, which spares them several Spark
+    jobs per sweep. More take the same sweeps as joins, so the number sets memory and time, but no result.
+
+    Documents are read twice, and shuffled only if the table of cells is too large to broadcast. A draw
+    follows from `seed`, `doc_id` and `text`, null or not, so repeated rows share their fate. A null
+    `n_tokens` counts as 0.
     """
     targets = targets or {}
     if unknown := set(targets) - set(MARGINS):
         raise ValueError(f"Targets can be set for {MARGINS}, but not for {sorted(unknown)}.")
-    keys = [F.col(margin).cast("string").alias(margin) for margin in MARGINS]
+    keys = [_level(margin, targets.get(margin)) for margin in MARGINS]
     cells = materialize(docs.groupBy(*keys).agg(F.sum(F.greatest("n_tokens", F.lit(0))).alias("tokens")))
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    least = min_share * total
-    wishes = {
-        margin: _stated(targets[margin]) if margin in targets else _tempered(cells, margin, least, temperature)
-        for margin in MARGINS
-    }
-    named = {margin: sorted(wishes[margin].keys() - {None}) for margin in MARGINS}
-    cell = F.struct(*(position_in(named[margin], margin).alias(margin) for margin in MARGINS)).alias("cell")
-    table = cells.groupBy(cell).agg(F.sum("tokens").cast("double").alias("tokens")).toArrow()
-    table = table.sort_by([(("cell", margin), "ascending") for margin in MARGINS])
+    count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
+    with_goals = cells
+    for margin in MARGINS:
+        wish = _wish(margin, targets.get(margin), temperature)
+        with_goals = with_goals.join(_goals(cells, margin, wish, keep_share * (total or 0)), margin)
+    raked = _raked_in_memory(with_goals) if count <= cells_in_memory else _raked_by_joins(with_goals)
     release(cells)
 
-    tokens = table["tokens"].to_numpy()
-    levels, goals = [pc.struct_field(table["cell"], margin).to_numpy() for margin in MARGINS], []
-    for margin, level in zip(MARGINS, levels, strict=True):
-        supplies = np.bincount(level, tokens, len(named[margin]) + 1)
-        wished = np.array([wishes[margin].get(name, 0.0) for name in (None, *named[margin])])
-        goals.append(_goals(wished, supplies, keep_share * total))
-    raked = table.select(["cell"]).append_column("probability", [rake(tokens, levels, goals)])
-
     draw = uniform_draw("doc_id", "text", F.lit(seed)).alias("draw")
     return (
         docs.drop("probability", "sampled")
-        .select(F.struct("*").alias("row"), cell, draw)
-        .join(F.broadcast(docs.sparkSession.createDataFrame(raked)), "cell", "left")
+        .select(F.struct("*").alias("row"), *keys, draw)
+        .join(raked, list(MARGINS), "left")
         .select("row.*", "probability", (F.col("draw") < F.col("probability")).alias("sampled"))
     )
 

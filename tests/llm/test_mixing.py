@@ -73,9 +73,34 @@ def test_without_targets_the_shares_are_tempered(spark, samples):
 
 def test_thousands_of_small_sources_each_count_when_shares_are_tempered(lopsided):
     rows = mix(lopsided, keep_share=0.05).toPandas().assign(whole=1)
-    roots = {level: share**0.5 for level, share in shares(rows, "source", "whole").items()}
-    assert len(roots) == 4002
-    assert shares(rows, "source", "probability")["web"] == pytest.approx(roots["web"] / sum(roots.values()), rel=1e-3)
+    sizes = rows.groupby("source").n_tokens.sum()
+    assert len(sizes) == 4002
+    # Sources of up to six tokens cannot supply their targets, and leave the rest to the others.
+    budget, short = 0.05 * sizes.sum(), sizes <= 6
+    rate = (budget - sizes[short].sum()) / (sizes[~short] ** 0.5).sum()
+    assert 6 < rate**2 < 7
+    wanted = sizes.where(short, rate * sizes**0.5) / budget
+    assert shares(rows, "source", "probability") == pytest.approx(wanted.to_dict(), rel=1e-6)
+
+
+@pytest.mark.parametrize("margin", ["source", "lang"])
+def test_every_small_level_and_null_get_their_own_share(spark, margin):
+    sizes = {"hot": 3333, None: 20} | {f"small {n}": 40 for n in range(100)} | {f"rare {n}": 1 for n in range(2647)}
+    docs = spark.createDataFrame(list(sizes.items()), "level string, n_tokens long").selectExpr(
+        "*", "0L AS doc_id", "'' AS text", "'web' AS source", "'en' AS lang", "0 AS topic"
+    )
+    found = dict(mix(docs.withColumn(margin, docs.level)).select("level", "probability").collect())
+    # The rare levels stay whole, and the others share the rest of 5,000 tokens by the roots of their sizes.
+    rate = (5000 - 2647) / (3333**0.5 + 20**0.5 + 100 * 40**0.5)
+    assert found == pytest.approx({level: min(1, rate / size**0.5) for level, size in sizes.items()}, rel=1e-5)
+
+
+def test_raking_by_joins_gives_the_same_probabilities(lopsided):
+    docs = lopsided.replace("books", None, "source")
+    in_memory, by_joins = (
+        dict(mix(docs, **options).select("doc_id", "probability").collect()) for options in ({}, {"cells_in_memory": 0})
+    )
+    assert len(by_joins) == 40_000 and by_joins == pytest.approx(in_memory, rel=1e-9)
 
 
 def test_like_texts_mostly_share_a_topic(spark):
