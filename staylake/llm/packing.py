@@ -1,8 +1,11 @@
 """Packing documents into training sequences that each hold the same mixture of sources.
 
-Every source has a queue of tokens, and deficit round robin (Shreedhar and Varghese, 1995) fills each
+Every large source has a queue of tokens, and deficit round robin (Shreedhar and Varghese, 1995) fills each
 window from all queues. The deficits at any window follow from the window's number, so tasks carry
 them across partitions without waiting for each other, and the result does not depend on partitioning.
+
+Small sources would get a token or two at a time. They pass through one shared queue instead, in which
+they take turns by whole documents, each when its deficit is due.
 """
 
 from __future__ import annotations
@@ -14,12 +17,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from staylake.llm.arrays import offsets_of, spread
-from staylake.llm.texts import Chunks, annotate, bytes_of, from_bytes, position_in, read_vocabulary
+from staylake.llm.texts import Chunks, annotate, bytes_of, from_bytes, position_in, read_vocabulary, uniform_draw
 from staylake.llm.tokenization import TextEncoder
 from staylake.sources.scratch import materialize
 
@@ -42,13 +45,22 @@ class DeficitRoundRobin:
     In each window a queue earns its weight's part of the slots that earlier queues left, takes the
     whole tokens it has earned, and carries the fraction on as its deficit. Summed over windows, it has
     taken the whole part of all it has earned. Queues that run dry first must come first; their slots
-    then go to the others in proportion.
+    then go to the others in proportion. Queues without weight wait until all others are dry, and then
+    share the slots by their supplies.
     """
 
     supplies: np.ndarray
     weights: np.ndarray
     window: int
 
+    def _earned(self, queue: int, slots: np.ndarray) -> np.ndarray:
+        """A queue's whole part of the slots. The smaller side is computed, since rounding could swamp it."""
+        weights = self.weights[queue:] if self.weights[queue:].any() else self.supplies[queue:].clip(min=1.0)
+        own, others = weights[0], weights[1:].sum()
+        if own <= others:
+            return (slots * own / weights.sum()).astype(np.int64)
+        return slots - np.ceil(slots * others / weights.sum()).astype(np.int64)
+
     def served(self, queues: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens taken before each window by the queues ahead of the given one, and by itself."""
         behind = self.supplies.sum()
@@ -56,8 +68,7 @@ class DeficitRoundRobin:
         ahead, own = np.zeros_like(slots), np.zeros_like(slots)
         for queue, supply in enumerate(self.supplies):
             behind -= supply
-            earned = (left * self.weights[queue] / self.weights[queue:].sum()).astype(np.int64)
-            taken = earned.clip(left - behind, supply)
+            taken = self._earned(queue, left).clip(left - behind, supply)
             np.subtract(slots, left, out=ahead, where=queues == queue)
             np.copyto(own, taken, where=queues == queue)
             left = left - taken
@@ -87,21 +98,42 @@ def _tokenized(docs: DataFrame, definition: str, end_id: int, dtype: str) -> Dat
     return annotate(needed, "doc_tokens bigint, ids binary", tokenize, chunk_bytes=_CHUNK_BYTES).drop("text")
 
 
-def _queued(docs: DataFrame, total: int, seed: int) -> DataFrame:
-    """Shuffle each queue, and add `position`: the tokens ahead of a document in it.
+def _numbered(docs: DataFrame, line: Column, order: Column, total: int) -> DataFrame:
+    """Add `position`: the tokens ahead of a document in its `line`, by an `order` that spreads over 64 bits.
 
-    A queue is cut into ranges of its order, so the largest source is still numbered by many tasks.
+    A line is cut into ranges of its order, so the largest source is still numbered by many tasks.
     """
     bits = max(8, (total // _BUCKET_TOKENS).bit_length())
-    docs = docs.withColumn("draw", F.xxhash64("doc_id", "doc_tokens", F.lit(seed)))
-    docs = docs.withColumn("bucket", F.shiftright("draw", 64 - bits))
-    buckets = docs.groupBy("queue", "bucket").agg(F.sum("doc_tokens").alias("tokens"))
-    in_queue = Window.partitionBy("queue").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
-    bases = buckets.withColumn("base", F.sum("tokens").over(in_queue) - F.col("tokens"))
-    in_bucket = Window.partitionBy("queue", "bucket").orderBy("draw", "doc_id", "source", "ids")
+    lined = docs.withColumns({"line": line, "turn": order, "bucket": F.shiftright(order, 64 - bits)})
+    buckets = lined.groupBy("line", "bucket").agg(F.sum("doc_tokens").alias("tokens"))
+    in_line = Window.partitionBy("line").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    bases = buckets.withColumn("base", F.sum("tokens").over(in_line) - F.col("tokens"))
+    in_bucket = Window.partitionBy("line", "bucket").orderBy("turn", "doc_id", "source", "digest")
     so_far = F.sum("doc_tokens").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
     position = F.col("base") + so_far - F.col("doc_tokens")
-    return docs.join(bases, ["queue", "bucket"]).withColumn("position", position)
+    return lined.join(bases, ["line", "bucket"]).select(*docs.columns, position.alias("position"))
+
+
+def _interleaved(docs: DataFrame, draw: Column, total: int) -> DataFrame:
+    """Add `position` in a queue that sources share in proportion to their tokens.
+
+    A document is due when the queue has advanced as far as its source has at some point of the document.
+    So all sources advance together, each to within one document. The point is drawn, or else all sources
+    of a single document would be due at once. Token ids take only the last join.
+    """
+    light = docs.select("row", "doc_id", "source", "doc_tokens", "digest", F.struct("source").alias("origin"))
+    sizes = light.groupBy("origin").agg(F.sum("doc_tokens").alias("supply"))
+    progress = (F.col("position") + F.col("doc_tokens") * uniform_draw(draw, "source")) / F.col("supply")
+    due = ((progress - 0.5) * np.nextafter(2.0**64, 0).item()).cast("bigint").alias("due")
+    timed = _numbered(light, F.col("origin"), draw, total).join(sizes, "origin").select(*light.columns, due)
+    return docs.join(_numbered(timed, F.lit(0), F.col("due"), total).select("row", "position"), "row")
+
+
+def _queued(docs: DataFrame, shared: int, total: int, seed: int) -> DataFrame:
+    """Shuffle each source, and add `position`: the tokens ahead of a document in its queue."""
+    draw, is_shared = F.xxhash64("doc_id", "doc_tokens", F.lit(seed)), F.col("queue") == shared
+    alone = _numbered(docs.where(~is_shared), F.col("queue"), draw, total)
+    return alone.unionByName(_interleaved(docs.where(is_shared), draw, total))
 
 
 def _cut(rounds: DeficitRoundRobin, dtype: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,16 +178,20 @@ def pack(
 
     `shares` gives sources their part of each window for as long as their tokens last; by default it is
     their part of the corpus, so all last to the end. One more queue takes what is left, and holds null
-    and unnamed sources or, by default, those too small for `min_quantum` tokens a window. No queue earns
-    less than that.
+    and unnamed sources or, by default, those too small for `min_quantum` tokens a window. Each of
+    them keeps pace with its part of that queue's tokens, by whole documents. A source whose share is 0
+    is packed after all others.
 
     A null or empty text is `end_id` alone, and a long one spans many sequences. Every row is packed,
-    even if its id is null or repeated. `seed` decides the order within a queue.
+    even if its id is null or repeated. `seed` decides the order within a source.
     """
+    if shares and min(shares.values()) < 0:
+        raise ValueError("Shares cannot be negative.")
     definition = read_vocabulary(tokenizer, "word_bpe_49k.json")
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     dtype = "<u2" if largest_id < 1 << 16 else "<u4"
-    tokenized = materialize(_tokenized(docs, definition, end_id, dtype))
+    marks = {"row": F.monotonically_increasing_id(), "digest": F.xxhash64("ids")}
+    tokenized = materialize(_tokenized(docs, definition, end_id, dtype).withColumns(marks))
 
     sizes = tokenized.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
     total = tokenized.agg(F.sum("doc_tokens")).first()[0] or 0
@@ -164,16 +200,18 @@ def pack(
     named = dict(sorted(sizes.where(F.col("source").isNotNull() & has_queue).collect()))
     supplies = np.array([total - sum(named.values()), *named.values()])
     if shares:
-        weights = np.array([1 - sum(shares.values()), *(shares[source] for source in named)])
+        rest = max(round(1 - sum(shares.values()), 15), 0)
+        weights = np.array([rest, *(shares[source] for source in named)], float)
     else:
         weights = supplies / max(total, 1)
-    weights = weights.clip(min=least)
-    turns = np.argsort(supplies / weights, kind="stable")
+    lifetimes = np.divide(supplies, weights, out=np.full(len(weights), np.inf), where=weights > 0)
+    turns = np.argsort(lifetimes, kind="stable")
     rounds = DeficitRoundRobin(supplies[turns], weights[turns], window)
 
-    queue = F.lit(np.argsort(turns).tolist())[position_in(list(named), "source")]
+    queues = np.argsort(turns).tolist()
+    queue = F.lit(queues)[position_in(list(named), "source")]
     return (
-        _queued(tokenized.withColumn("queue", queue), total, seed)
+        _queued(tokenized.withColumn("queue", queue), queues[0], total, seed)
         .select("doc_id", "source", "doc_tokens", "ids", "queue", "position")
         .mapInArrow(partial(_cut, rounds, dtype), _PIECE_SCHEMA)
     )

@@ -83,6 +83,33 @@ def test_each_window_holds_the_target_mixture_however_rows_are_partitioned(spark
     assert last_rare > 20 and windows[last_rare + 1] == pytest.approx({"hot": 48, None: 16}, abs=1)
 
 
+def test_each_of_hundreds_of_small_sources_keeps_pace_with_its_share(spark):
+    small = [None, *(f"site {n}" for n in range(299))]
+    docs = documents(spark, [(n, "a b c", None, source) for n, source in enumerate(small * 20 + ["hot"] * 3000)])
+    pieces = pack(docs).collect()
+    assert bag(pack(docs.repartition(5))) == bag(pieces)
+    so_far = Counter()
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        assert 4096 * piece.sequence_id + piece.offset == so_far.total()
+        so_far[piece.source] += piece.length
+        if so_far.total() % 4096 == 0:
+            assert [so_far[source] for source in small] == pytest.approx([so_far.total() / 450] * 300, abs=4)
+    assert so_far == dict.fromkeys(small, 80) | {"hot": 12_000}
+
+
+def test_a_tiny_share_is_not_raised_and_sources_without_one_come_last(spark):
+    sizes = {"hot": 40_920, "rare": 41, "unwanted": 300, None: 100}
+    docs = documents(spark, [(n, "a " * (size - 1), None, source) for n, (source, size) in enumerate(sizes.items())])
+    pieces = pack(docs, shares={"hot": 0.999, "rare": 0.001, "unwanted": 0}).collect()
+    so_far = Counter()
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        assert 4096 * piece.sequence_id + piece.offset == so_far.total()
+        so_far[piece.source] += piece.length
+        if so_far.total() % 4096 == 0:
+            assert so_far == pytest.approx({"hot": 0.999 * so_far.total(), "rare": 0.001 * so_far.total()}, abs=1)
+    assert so_far == sizes
+
+
 def test_odd_rows_survive_the_round_trip_through_sequences(spark):
     rows = [(None, "a b c"), (None, "a b c"), (1, None), (1, ""), (2, "long text " * 20_000, None, "web")]
     pieces = pack(cluttered(documents(spark, rows)), window=1000)
