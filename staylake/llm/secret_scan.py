@@ -38,6 +38,10 @@ _PUBLIC_FORMS = {
 }
 _PUBLIC = re.compile(f"(?<![A-Za-z0-9])(?:{'|'.join(_PUBLIC_FORMS.values())})(?![A-Za-z0-9])")
 _IDENTIFIER_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
+_SEGMENT = re.compile(r"[A-Za-z0-9]+=*")
+
+# A segment of a run that tokenizes this well is a word, and no part of a key.
+_WORD_CHARS_PER_TOKEN = 3
 
 # Rules, fillers and placeholders repeat a few characters, and tokenize badly too.
 _LEAST_DISTINCT_CHARACTERS = 7
@@ -52,6 +56,7 @@ class _Scanner:
             "secret-scan", pat_str=_SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={}
         )
         self._limit = max_chars_per_token
+        self._word_limit = max(max_chars_per_token, _WORD_CHARS_PER_TOKEN)
         self._rules = [(kind, re.compile(pattern, re.ASCII), least) for kind, pattern, least in RULES]
         self._runs = re.compile(f"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}")
         self.any_candidate = "|".join([self._runs.pattern, *(pattern for _, pattern, _ in RULES)])
@@ -67,6 +72,25 @@ class _Scanner:
             for rest in self._runs.findall(_PUBLIC.sub(" ", run))
         )
 
+    def _random_parts(self, run: str) -> Iterator[tuple[int, int]]:
+        """The whole run if it is random. Words can hide a key in the average, so else the parts between them.
+
+        A part is a stretch of segments without a word, since keys may hold separators, or failing that one segment.
+        """
+        if self._is_random(run):
+            yield 0, len(run)
+            return
+        private = _PUBLIC.sub(_blank, run)
+        for stretch in self._runs.finditer(_SEGMENT.sub(self._unless_word, private)):
+            segments = [segment.span() for segment in _SEGMENT.finditer(private, *stretch.span())]
+            if len(segments) > 1 and self._is_random(run[segments[0][0] : segments[-1][1]]):
+                yield segments[0][0], segments[-1][1]
+            else:
+                yield from ((start, end) for start, end in segments if self._is_random(run[start:end]))
+
+    def _unless_word(self, segment: re.Match) -> str:
+        return _blank(segment) if self._chars_per_token(segment[0]) >= self._word_limit else segment[0]
+
     def spans(self, text: str) -> list[Span]:
         found = [
             (kind, *match.span(), match.start(1))
@@ -76,11 +100,16 @@ class _Scanner:
         ]
         unexplained = _masked(text, [(start, end) for _, start, end, _ in found])
         for run in self._runs.finditer(unexplained):
-            if not text.endswith(";base64,", 0, run.start()) and self._is_random(run[0]):
-                found.append(("random", *run.span(), run.start()))
+            if not text.endswith(";base64,", 0, run.start()):
+                at = run.start()
+                found += [("random", at + start, at + end, at + start) for start, end in self._random_parts(run[0])]
         return sorted(found, key=lambda span: span[1])
 
 
+def _blank(match: re.Match) -> str:
+    return " " * len(match[0])
+
+
 def _masked(text: str, ranges: list[tuple[int, int]]) -> str:
     parts, done = [], 0
     for start, end in sorted(ranges):
@@ -101,7 +130,8 @@ def find_secrets(
     from 0 with the end exclusive. Only an assignment starts before its value, at the keyword. Spans
     of different rules may overlap; they are ordered by start, then by kind as listed. Runs of at
     least `min_length` characters that no rule explains take the token-efficiency test, under the
-    tiktoken rank file `vocabulary`.
+    tiktoken rank file `vocabulary`. So do their parts of that length between '/', '_', '-' and '+',
+    which finds a key within a path or behind a prefix.
 
     Rows are scanned one by one without a shuffle, so repeated rows repeat their result, and other
     columns may be null. A null or empty text has no spans. `redacted` is null where there are none.

@@ -58,6 +58,22 @@ def test_random_strings_are_found_but_no_digests_or_identifiers(spark):
     assert found == dict(enumerate(expected))
 
 
+def test_a_key_is_found_within_a_path_or_behind_a_prefix(spark):
+    random = Random(3)
+    # These keys and addresses are made up for the test.
+    keys = ["".join(random.choices(ascii_letters + digits, k=24)) for _ in range(20)]
+    keys += [f"{key[:8]}-{key[8:16]}/{key[16:]}" for key in keys]
+    settings = [
+        ("é https://example.com/docs/latest/api/python/reference/", ""),
+        ("https://example.com/services/incoming/", "/messages/general/index.html"),
+        ("production_payment_service_signing_", "-rotated-yesterday"),
+    ]
+    cases = [(before, key, after) for before, after in settings for key in keys]
+    found = find_secrets(documents(spark, enumerate(map("".join, cases)))).select("doc_id", "secrets")
+    expected = [[("random", len(before), len(before + key), len(before))] for before, key, _ in cases]
+    assert dict(found.collect()) == dict(enumerate(expected))
+
+
 def test_odd_rows_and_redaction(spark):
     filler, leak = "word " * 600_000, f"token = '{'ab12' * 10}' end"
     docs = cluttered(documents(spark, [(1, None), (2, ""), (None, leak), (None, leak), (3, filler + leak)]))
