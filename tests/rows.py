@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +24,16 @@ def seen(snapshot: date | None, **values: object) -> dict:
     return {"_source_file": f"feed/{folder}/a.csv.gz", **texts}
 
 
+def whole_years(*snapshots: date, listings: int = 10) -> list[dict]:
+    """Raw calendar rows: 365 nights for each listing in each snapshot."""
+    return [
+        seen(snapshot, listing_id=listing, date=snapshot + timedelta(ahead), available="tf"[ahead % 2], price=80)
+        for snapshot in snapshots
+        for listing in range(listings)
+        for ahead in range(365)
+    ]
+
+
 def raw(spark: SparkSession, feed: Feed, rows: Iterable[dict]) -> DataFrame:
     numbered = ({"_file_row": number, "_loaded_at": CLOCK, **row} for number, row in enumerate(rows, 1))
     return small_frame(spark, feed.raw_schema, numbered)
