@@ -6,7 +6,7 @@ from staylake.feeds import CALENDAR
 from staylake.plans import storage
 from staylake.sources.raw_tables import RAW_TABLES, import_raw_tables
 from tests.effort import effort
-from tests.rows import FEB, JAN, bag, raw, whole_years
+from tests.rows import FEB, JAN, bag, raw, seen, whole_years
 
 
 def test_raw_rows_are_stored_and_merged_without_sorting_or_shuffling_them(spark, warehouse, monkeypatch):
@@ -24,3 +24,11 @@ def test_raw_rows_are_stored_and_merged_without_sorting_or_shuffling_them(spark,
     assert len(merged.inputFiles()) == 4 and bag(merged, *rows.columns) == bag(rows.collect() * 3)
     storage.merge_small_files(warehouse, table)
     assert set(warehouse.read(table).inputFiles()) == set(merged.inputFiles())
+
+
+def test_a_large_raw_file_can_be_read_by_several_tasks(spark, warehouse, settings):
+    rows = spark.range(2_000_000, numPartitions=1).crossJoin(raw(spark, CALENDAR, [seen(JAN)]).hint("broadcast"))
+    import_raw_tables(warehouse, {CALENDAR: rows.withColumn("_file_row", rows.id).drop("id")})
+    settings({"spark.sql.files.maxPartitionBytes": "128k"})
+    tasks = warehouse.read(RAW_TABLES[CALENDAR]).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert bag(tasks, "count") == {(1_000_000,): 2}
