@@ -38,3 +38,14 @@ def test_a_withdrawal_shuffles_fewer_rows_than_it_writes(spark, warehouse):
     Star.of_warehouse(warehouse).store(warehouse, CALENDAR_FACT.name)
     assert 0 < effort(spark, lambda: calendar_fact.withdraw_from_fact(warehouse, JAN)).shuffled_rows < 7300 / 4
     assert warehouse.read(CALENDAR_FACT).count() == 7300
+
+
+def test_reprocessing_and_its_report_shuffle_fewer_rows_than_are_written(spark, warehouse):
+    before = star_of(spark, calendar=whole_years(JAN)).store(warehouse, CALENDAR_FACT.name)
+    star = star_of(spark, calendar=whole_years(JAN, FEB), listings=[seen(JAN, id=1, host_id=1)])
+
+    def reprocess():
+        changes = calendar_fact.fact_changes(before, calendar_fact.reprocess_fact(warehouse, star, JAN))
+        assert bag(changes) == bag([(JAN, 3650, 3650, 0, 365), (FEB, 0, 3650, 3650, 0)])
+
+    assert 0 < effort(spark, reprocess).shuffled_rows < 7300 / 2
