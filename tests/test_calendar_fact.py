@@ -49,3 +49,10 @@ def test_reprocessing_and_its_report_shuffle_fewer_rows_than_are_written(spark,
         assert bag(changes) == bag([(JAN, 3650, 3650, 0, 365), (FEB, 0, 3650, 3650, 0)])
 
     assert 0 < effort(spark, reprocess).shuffled_rows < 7300 / 2
+
+
+def test_an_update_shuffles_fewer_rows_than_it_writes(spark, warehouse):
+    calendar_fact.update_fact(warehouse, star_of(spark, calendar=whole_years(JAN)))
+    star = star_of(spark, calendar=whole_years(JAN, FEB))
+    assert 0 < effort(spark, lambda: calendar_fact.update_fact(warehouse, star)).shuffled_rows < 7300 / 2
+    assert warehouse.read(CALENDAR_FACT).count() == 7300
