@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staylake.feeds import FILE_ORDER, LINEAGE
 from staylake.functions.dates import month_start
 from staylake.models.dimensions import LISTING_ATTRIBUTES, dim_listing
-from staylake.models.facts import fct_calendar_day, keys_on
+from staylake.models.facts import clustered_fact, keys_on
 from staylake.models.occupancy import LISTING_MONTH
 from staylake.models.staging import (
     CALENDAR_STAGING,
@@ -36,7 +36,7 @@ from staylake.operators.joins import all_present, group_join
 from staylake.operators.journal import Journal
 from staylake.quality.checks import grade
 from staylake.session import side_by_side
-from staylake.sources.raw_tables import RAW_TABLES, snapshots_of
+from staylake.sources.raw_tables import RAW_TABLES, snapshot_rows
 from staylake.sources.scratch import materialize, release
 from staylake.sources.warehouse import Change, Table, Warehouse
 from staylake.streaming.sink import start_sink
@@ -101,8 +101,10 @@ class CalendarFact(LiveModel):
         self.timeline = timeline
 
     def fold(self, warehouse: Warehouse, raw: DataFrame, afresh: bool) -> list[Change]:
-        rows = fct_calendar_day(self.staging.accepted(raw), keys_on(self.timeline, snapshots_of(raw)))
-        return [(warehouse.stage_replace if afresh else warehouse.stage_append)(self.table, rows)]
+        sizes = snapshot_rows(raw)
+        keys = keys_on(self.timeline, sorted(filter(None, sizes)))
+        rows = clustered_fact(self.staging.accepted(raw), keys, sizes.values())
+        return [(warehouse.stage_replace if afresh else warehouse.stage_append)(self.table.as_arranged, rows)]
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         return warehouse.read(self.table)

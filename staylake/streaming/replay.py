@@ -20,6 +20,9 @@ from staylake.sources.warehouse import Warehouse
 from staylake.streaming.loads import start_load
 from staylake.streaming.models import LiveModel
 
+# Calendars compress so well that a file of many million rows is one row group, which only one task can read.
+INBOX_FILE_ROWS = 500_000
+
 
 def time_slices(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
     """All rows, in order of a non-null time column, as up to `count` slices of like size."""
@@ -36,7 +39,7 @@ def replay_rows(raw: DataFrame, warehouse: Warehouse, model: LiveModel, slices:
     """Stream a raw table to a live model, in the order in which its rows were loaded."""
     inbox = scratch_path(warehouse.spark, "inbox")
     for rows in time_slices(raw.select(model.staging.raw_columns), "_loaded_at", slices):
-        rows.write.mode("append").parquet(inbox)
+        rows.write.mode("append").option("maxRecordsPerFile", INBOX_FILE_ROWS).parquet(inbox)
         stream = warehouse.spark.readStream.schema(rows.schema).parquet(inbox)
         model.start(warehouse, stream).awaitTermination()
 

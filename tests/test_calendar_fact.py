@@ -11,6 +11,7 @@ from staylake.models.star import CALENDAR_FACT, Star
 from staylake.operators import day_strips
 from staylake.plans import calendar_fact
 from staylake.sources.raw_tables import import_raw_tables
+from staylake.streaming.models import CalendarFact
 from tests.effort import effort
 from tests.rows import FEB, JAN, MAR, bag, raw, seen, star_of, whole_years
 
@@ -56,3 +57,11 @@ def test_an_update_shuffles_fewer_rows_than_it_writes(spark, warehouse):
     star = star_of(spark, calendar=whole_years(JAN, FEB))
     assert 0 < effort(spark, lambda: calendar_fact.update_fact(warehouse, star)).shuffled_rows < 7300 / 2
     assert warehouse.read(CALENDAR_FACT).count() == 7300
+
+
+def test_a_streamed_batch_shuffles_fewer_rows_than_it_writes(spark, warehouse):
+    star = star_of(spark, calendar=whole_years(JAN, FEB), listings=[seen(JAN, id=1, host_id=1)])
+    model = CalendarFact(star.listing_timeline)
+    spent = effort(spark, lambda: warehouse.publish(*model.stage(warehouse, star.raw(CALENDAR))))
+    assert 0 < spent.shuffled_rows < 7300 / 4
+    assert bag(model.read(warehouse)) == bag(star.fct_calendar_day)
