@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import date, timedelta
 from random import Random
 
+import pyarrow.parquet as pq
+
 from staylake.feeds import CALENDAR, LISTINGS
 from staylake.models import facts
 from staylake.models.star import CALENDAR_FACT, Star
@@ -65,3 +67,9 @@ def test_a_streamed_batch_shuffles_fewer_rows_than_it_writes(spark, warehouse):
     spent = effort(spark, lambda: warehouse.publish(*model.stage(warehouse, star.raw(CALENDAR))))
     assert 0 < spent.shuffled_rows < 7300 / 4
     assert bag(model.read(warehouse)) == bag(star.fct_calendar_day)
+
+
+def test_day_keys_are_stored_without_a_length_before_each(spark, warehouse, tmp_path):
+    star_of(spark, calendar=whole_years(JAN)).store(warehouse, CALENDAR_FACT.name)
+    keys = [pq.read_metadata(file).row_group(0).column(0) for file in tmp_path.glob("**/snapshot_date=*/*.parquet")]
+    assert keys and all("DELTA_BYTE_ARRAY" in column.encodings for column in keys)
