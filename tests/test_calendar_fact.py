@@ -12,6 +12,7 @@ from staylake.models import facts
 from staylake.models.star import CALENDAR_FACT, Star
 from staylake.operators import day_strips
 from staylake.plans import calendar_fact
+from staylake.quality.suite import SUITE, grade_checks
 from staylake.sources.raw_tables import import_raw_tables
 from staylake.streaming.models import CalendarFact
 from tests.effort import effort
@@ -73,3 +74,14 @@ def test_day_keys_are_stored_without_a_length_before_each(spark, warehouse, tmp_
     star_of(spark, calendar=whole_years(JAN)).store(warehouse, CALENDAR_FACT.name)
     keys = [pq.read_metadata(file).row_group(0).column(0) for file in tmp_path.glob("**/snapshot_date=*/*.parquet")]
     assert keys and all("DELTA_BYTE_ARRAY" in column.encodings for column in keys)
+
+
+def test_building_and_checking_the_fact_shuffles_fewer_rows_than_it_has(spark, warehouse):
+    star = star_of(spark, calendar=whole_years(JAN, FEB), listings=[seen(JAN, id=n, host_id=1) for n in range(10)])
+
+    def build_and_check():
+        star.store(warehouse, CALENDAR_FACT.name)
+        results = grade_checks(star, [check for check in SUITE if check.model == CALENDAR_FACT.name])
+        assert bag(results, "status") == {("pass",): 5}
+
+    assert 0 < effort(spark, build_and_check).shuffled_rows < 7300 / 2
