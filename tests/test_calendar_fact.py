@@ -12,6 +12,7 @@ from staylake.models import facts
 from staylake.models.star import CALENDAR_FACT, Star
 from staylake.operators import day_strips
 from staylake.plans import calendar_fact
+from staylake.plans.build import build_models
 from staylake.quality.suite import SUITE, grade_checks
 from staylake.sources.raw_tables import import_raw_tables
 from staylake.streaming.models import CalendarFact
@@ -85,3 +86,9 @@ def test_building_and_checking_the_fact_shuffles_fewer_rows_than_it_has(spark, w
         assert bag(results, "status") == {("pass",): 5}
 
     assert 0 < effort(spark, build_and_check).shuffled_rows < 7300 / 2
+
+
+def test_a_whole_build_shuffles_fewer_rows_than_the_calendar_has(spark, warehouse):
+    star = star_of(spark, calendar=whole_years(JAN, FEB))
+    assert 0 < effort(spark, lambda: build_models(warehouse, star)).shuffled_rows < 7300 / 2
+    assert warehouse.read(CALENDAR_FACT).count() == 7300
