@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.feeds import FILE_ORDER, LINEAGE
+from staylake.functions.dates import month_start
 from staylake.models.staging import CALENDAR_STAGING, NIGHT
-from staylake.operators.dedup import keep_first
+from staylake.operators.day_sets import day_set
 from staylake.operators.joins import all_present
 from staylake.operators.merge import stage_merge
 from staylake.sources.warehouse import Table, Warehouse
@@ -16,16 +17,51 @@ from staylake.sources.warehouse import Table, Warehouse
 CURRENT_CALENDAR = Table("marts", "current_calendar", "quarter")
 
 _KEY = ["listing_id", "calendar_date"]
+_MONTH = ["listing_id", "month_start"]
 _STATE = ["is_available", "price", "minimum_nights", "snapshot_date"]
 
 
+def _days_won(*order: Column | str) -> Column:
+    """Those of a strip's days that no strip before it holds."""
+    above = Window.partitionBy(*_MONTH).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.col("days").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("days").over(above))))
+
+
 def _newest_state(nights: DataFrame) -> DataFrame:
-    return keep_first(
-        nights,
-        [*_KEY, "quarter"],
-        [-F.unix_date("snapshot_date"), *FILE_ORDER],
-        [*_STATE, *LINEAGE],
-        F.min("first_snapshot").alias("first_snapshot"),
+    """Per night, the first row of its newest snapshot, with the least `first_snapshot` of all its rows.
+
+    As in `open_and_closed_days`, the nights of a month are shuffled as strips in which record number
+    minus day is constant, and whole strips are laid over one another.
+    """
+    strips = (
+        nights.withColumn("month_start", month_start("calendar_date"))
+        .withColumn("_file_row", F.col("_file_row") - F.dayofmonth("calendar_date"))
+        .groupBy(*_MONTH, "price", "minimum_nights", "snapshot_date", "first_snapshot", "quarter", *LINEAGE)
+        .agg(
+            day_set("calendar_date").alias("days"),
+            day_set("calendar_date", "is_available").alias("open"),
+            day_set("calendar_date", "is_available IS NULL").alias("unknown"),
+        )
+    )
+    firsts = F.collect_list(F.expr("if(oldest != 0, struct(first_snapshot, oldest), NULL)"))
+    return (
+        strips.withColumn("newest", _days_won(F.desc("snapshot_date"), *FILE_ORDER))
+        .withColumn("oldest", _days_won("first_snapshot"))
+        .where("(newest | oldest) != 0")
+        .withColumn("firsts", firsts.over(Window.partitionBy(*_MONTH)))
+        .drop("first_snapshot", "oldest")
+        .selectExpr("*", "inline(firsts)")
+        .where("(newest & oldest) != 0")
+        .selectExpr("*", "explode(sequence(0, 30)) AS bit")
+        .where("getbit(newest & oldest, bit) = 1")
+        .withColumns(
+            {
+                "calendar_date": F.date_add("month_start", "bit"),
+                "is_available": F.expr("if(getbit(unknown, bit) = 1, NULL, getbit(open, bit) = 1)"),
+                "_file_row": F.expr("_file_row + bit + 1"),
+            }
+        )
+        .select(*_KEY, "quarter", *_STATE, *LINEAGE, "first_snapshot")
     )
 
 
