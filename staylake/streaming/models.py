@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylake.feeds import FILE_ORDER, LINEAGE
 from staylake.functions.dates import month_start
+from staylake.models import calendar_strips
 from staylake.models.dimensions import LISTING_ATTRIBUTES, dim_listing
 from staylake.models.facts import clustered_fact, keys_on
 from staylake.models.occupancy import LISTING_MONTH
@@ -103,7 +104,7 @@ class CalendarFact(LiveModel):
     def fold(self, warehouse: Warehouse, raw: DataFrame, afresh: bool) -> list[Change]:
         sizes = snapshot_rows(raw)
         keys = keys_on(self.timeline, sorted(filter(None, sizes)))
-        rows = clustered_fact(self.staging.accepted(raw), keys, sizes.values())
+        rows = clustered_fact(calendar_strips.graded(raw), keys, sizes.values())
         return [(warehouse.stage_replace if afresh else warehouse.stage_append)(self.table.as_arranged, rows)]
 
     def read(self, warehouse: Warehouse) -> DataFrame:
